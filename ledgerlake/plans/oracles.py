@@ -1,0 +1,9 @@
+"""DuckDB SQL stating what some jobs return, over the stored tables registered as views under their names.
+
+Used by the tests to check the Spark jobs on the same data. Money division truncates to 4 decimals, written as
+integer division on ten-thousandths.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}

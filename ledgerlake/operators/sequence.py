@@ -103,6 +103,5 @@ def rank_descending(
     ordered = df.withColumn("__order", F.struct((-F.col(value)).alias("v"), F.xxhash64(*df.columns).alias("h")))
     numbered = ordered_within_key(ordered, keys, "__order", position="__n", partitions=partitions)
     firsts = numbered.groupBy(*keys, value).agg(F.min("__n").alias(rank_col))
-    return numbered.join(firsts, keys + [value], "inner").withColumn(rank_col, F.col(rank_col).cast("int")).drop(
-        "__order", "__n"
-    )
+    ranked = numbered.join(firsts, keys + [value], "inner")
+    return ranked.select(*df.columns, F.col(rank_col).cast("int").alias(rank_col))

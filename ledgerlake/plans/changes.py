@@ -67,7 +67,7 @@ def alert_outbox(
     rows.write.mode("append").parquet(target)
     return read_path(spark, target, ALERT_OUTBOX).join(
         rows.select("statement_id", "alert_type"), ["statement_id", "alert_type"], "left_semi"
-    )
+    ).select(*ALERT_OUTBOX.fieldNames())
 
 
 def recent_audit_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -80,3 +80,138 @@ def audit_activity_by_actor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.product_price_history(_feed(spark, data_dir))
+
+
+# DuckDB statements of the same results over the stored change feed, used by the tests. ``_ACTIONS`` keeps one
+# row per seq and labels each change.
+_ACTIONS = """
+f AS (SELECT * FROM change_feed QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),
+a AS (SELECT *,
+             CASE WHEN table_name = 'Sales.Customer' THEN customer_before IS NOT NULL
+                  ELSE product_before IS NOT NULL END AS hb,
+             CASE WHEN table_name = 'Sales.Customer' THEN customer_after IS NOT NULL
+                  ELSE product_after IS NOT NULL END AS ha,
+             CASE WHEN table_name = 'Sales.Customer' THEN customer_id ELSE product_id END AS rid
+      FROM f),
+c AS (SELECT *, CASE WHEN hb AND ha THEN 'UPDATE' WHEN ha THEN 'INSERT' ELSE 'DELETE' END AS action_type FROM a)
+"""
+
+CLASSIFY_CHANGES_SQL = f"""
+WITH {_ACTIONS}
+SELECT seq, statement_id, table_name, rid AS record_id, action_type FROM c
+"""
+
+CUSTOMER_AUDIT_TRAIL_SQL = f"""
+WITH {_ACTIONS}
+SELECT seq, seq AS audit_id, 'Sales.Customer' AS table_name, action_type, CAST(rid AS VARCHAR) AS record_id,
+       actor AS action_user, changed_at AS action_date_time,
+       CASE action_type
+           WHEN 'INSERT' THEN 'New customer added with CustomerID: ' || CAST(rid AS VARCHAR)
+           WHEN 'UPDATE' THEN 'Customer info updated for CustomerID: ' || CAST(rid AS VARCHAR)
+           ELSE 'The record that was deleted by ' || actor || ' belong to customer with CustomerId: '
+                || CAST(rid AS VARCHAR) END AS description
+FROM c WHERE table_name = 'Sales.Customer'
+"""
+
+PRODUCT_AUDIT_TRAIL_SQL = f"""
+WITH {_ACTIONS}
+SELECT seq, seq AS audit_id, 'Production.Product' AS table_name, action_type, CAST(rid AS VARCHAR) AS record_id,
+       actor AS action_user, changed_at AS action_date_time,
+       CASE action_type
+           WHEN 'INSERT' THEN 'New product created. ProductID: ' || CAST(rid AS VARCHAR)
+           WHEN 'UPDATE' THEN 'Product details updated. ProductID: ' || CAST(rid AS VARCHAR)
+           ELSE 'Product deleted by ' || actor || '. ProductID: ' || CAST(rid AS VARCHAR) END AS description
+FROM c WHERE table_name = 'Production.Product'
+"""
+
+_ALERT_FLAGS = f"""
+WITH {_ACTIONS},
+q AS (SELECT *,
+             action_type = 'DELETE' AS is_delete,
+             coalesce(table_name = 'Sales.Customer' AND action_type = 'UPDATE'
+                      AND list_contains(set_columns, 'person_id'), false) AS is_sensitive,
+             coalesce(table_name = 'Production.Product' AND action_type = 'UPDATE'
+                      AND list_contains(set_columns, 'list_price')
+                      AND CASE WHEN product_before.list_price > 0 THEN
+                              CAST(abs(product_after.list_price - product_before.list_price) * 10000 AS HUGEINT)
+                              * 10000 // CAST(product_before.list_price * 10000 AS HUGEINT) > 1000 END,
+                      false) AS is_price
+      FROM c),
+s AS (SELECT statement_id, any_value(table_name) AS table_name, min(changed_at) AS raised_at,
+             count(*) FILTER (WHERE is_delete) AS deletes,
+             count(*) FILTER (WHERE is_sensitive) AS sensitive,
+             count(*) FILTER (WHERE is_price) AS price_moves
+      FROM q GROUP BY 1)
+"""
+
+DELETE_ALERTS_SQL = f"""
+{_ALERT_FLAGS}
+SELECT table_name, statement_id, 'delete' AS alert_type,
+       CASE WHEN table_name = 'Sales.Customer' THEN 'CRITICAL: Customer Record Deleted'
+            ELSE 'ALERT: Product Record Deleted' END AS subject,
+       CASE WHEN table_name = 'Sales.Customer' THEN 'A customer record has been removed from the system.'
+            ELSE 'A product has been removed from the inventory.' END AS body,
+       raised_at, deletes AS row_count
+FROM s WHERE deletes > 0
+"""
+
+SENSITIVE_UPDATE_ALERTS_SQL = f"""
+{_ALERT_FLAGS}
+SELECT table_name, statement_id, 'sensitive_update' AS alert_type,
+       'SECURITY ALERT: Sensitive Customer Data Modified' AS subject,
+       'A critical update occurred: PersonID or AccountNumber was modified.' AS body,
+       raised_at, sensitive AS row_count
+FROM s WHERE sensitive > 0
+"""
+
+PRICE_CHANGE_ALERTS_SQL = f"""
+{_ALERT_FLAGS}
+SELECT table_name, statement_id, 'price_change' AS alert_type, 'PRICE ALERT: Significant Price Change' AS subject,
+       'A product price has been changed by more than 10%. Please review.' AS body,
+       raised_at, price_moves AS row_count
+FROM s WHERE price_moves > 0
+"""
+
+ALERT_OUTBOX_SQL = f"""
+WITH alerts AS (
+    SELECT * FROM ({DELETE_ALERTS_SQL})
+    UNION ALL SELECT * FROM ({SENSITIVE_UPDATE_ALERTS_SQL})
+    UNION ALL SELECT * FROM ({PRICE_CHANGE_ALERTS_SQL}))
+SELECT *, 'dba-alerts@example.com' AS recipients FROM alerts
+"""
+
+RECENT_AUDIT_ROWS_SQL = f"""
+SELECT * FROM (SELECT * FROM ({CUSTOMER_AUDIT_TRAIL_SQL}) UNION ALL SELECT * FROM ({PRODUCT_AUDIT_TRAIL_SQL}))
+ORDER BY action_date_time DESC, seq DESC LIMIT 20
+"""
+
+AUDIT_ACTIVITY_BY_ACTOR_SQL = f"""
+WITH {_ACTIONS}
+SELECT actor, table_name, action_type, CAST(changed_at AS DATE) AS change_day, count(DISTINCT seq) AS rows_changed,
+       count(DISTINCT statement_id) AS statements, count(DISTINCT rid) AS distinct_records
+FROM c GROUP BY 1, 2, 3, 4
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH {_ACTIONS},
+e AS (SELECT product_id, seq, changed_at, action_type, product_after.list_price AS list_price,
+             action_type = 'INSERT' OR (action_type = 'UPDATE'
+                 AND product_after.list_price IS DISTINCT FROM product_before.list_price) AS is_start
+      FROM c WHERE table_name = 'Production.Product'),
+k AS (SELECT *, lead(changed_at) OVER (PARTITION BY product_id ORDER BY seq) AS nxt
+      FROM e WHERE is_start OR action_type = 'DELETE')
+SELECT product_id, seq, list_price, changed_at AS valid_from, nxt AS valid_to FROM k WHERE is_start
+"""
+
+ORACLE_SQL = {
+    "classify_changes": CLASSIFY_CHANGES_SQL,
+    "customer_audit_trail": CUSTOMER_AUDIT_TRAIL_SQL,
+    "product_audit_trail": PRODUCT_AUDIT_TRAIL_SQL,
+    "delete_alerts": DELETE_ALERTS_SQL,
+    "sensitive_update_alerts": SENSITIVE_UPDATE_ALERTS_SQL,
+    "price_change_alerts": PRICE_CHANGE_ALERTS_SQL,
+    "alert_outbox": ALERT_OUTBOX_SQL,
+    "recent_audit_rows": RECENT_AUDIT_ROWS_SQL,
+    "audit_activity_by_actor": AUDIT_ACTIVITY_BY_ACTOR_SQL,
+    "product_price_history": PRODUCT_PRICE_HISTORY_SQL,
+}

@@ -5,6 +5,9 @@ range-partitioned on ``(key, order)``, so a hot key is spread over several parti
 Previous/next values and positions are computed inside each chunk, and the rows at chunk edges are completed from
 a small table with one row per (key, chunk): its first row, last row and row count. That table has at most
 ``#keys + #partitions`` rows, and the window over it per key sees at most one row per partition.
+
+The range-partitioned rows are checkpointed to the shared checkpoint folder (``spark.checkpoint.dir``), which also
+cuts the lineage before the chunk-level steps.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.sources.tables import ensure_checkpoint_dir
+
 _CHUNK = "__chunk"
 _POS = "__pos"
 
@@ -39,8 +44,13 @@ def ordered_within_key(
     ``order`` must be unique within a key. With no ``keys`` the whole table is one sequence.
     """
     keys = list(keys)
-    ranged = df.repartitionByRange(_partitions(df, partitions), *[F.col(k) for k in keys], F.col(order)).withColumn(
-        _CHUNK, F.spark_partition_id()
+    ensure_checkpoint_dir(df.sparkSession)
+    # The chunk of a row depends on range bounds sampled from the input, and the input's row order after a shuffle
+    # is not fixed; materialising the ranged rows once makes every branch below see the same chunks.
+    ranged = (
+        df.repartitionByRange(_partitions(df, partitions), *[F.col(k) for k in keys], F.col(order))
+        .withColumn(_CHUNK, F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     w = Window.partitionBy(*keys, _CHUNK).orderBy(order)
     local = ranged.withColumn(_POS, F.row_number().over(w))

@@ -132,3 +132,92 @@ def point_in_time_restore(
 
 def customer_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.customer_versions(read_table(spark, data_dir, "customer_account"), _customer_changes(spark, data_dir))
+
+
+# DuckDB statements of the same results, used by the tests. ``_LAST`` is the last change per customer key among
+# the rows selected by ``{where}``.
+_CUSTOMER_LAST = """
+f AS (SELECT * FROM change_feed QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),
+l AS (SELECT customer_id AS k,
+             arg_max(struct_pack(img := customer_after, del := customer_after IS NULL), seq) AS last
+      FROM f WHERE table_name = 'Sales.Customer' AND {where} GROUP BY 1)
+"""
+
+_CUSTOMER_MERGE = """
+SELECT coalesce(l.k, c.customer_id) AS customer_id,
+       CASE WHEN l.k IS NULL THEN c.person_id ELSE l.last.img.person_id END AS person_id,
+       CASE WHEN l.k IS NULL THEN c.store_id ELSE l.last.img.store_id END AS store_id,
+       CASE WHEN l.k IS NULL THEN c.territory_id ELSE l.last.img.territory_id END AS territory_id,
+       CASE WHEN l.k IS NULL THEN c.account_number ELSE l.last.img.account_number END AS account_number,
+       c.rowguid,
+       CASE WHEN l.k IS NULL THEN c.modified_date ELSE l.last.img.modified_date END AS modified_date
+FROM customer_account c FULL OUTER JOIN l ON l.k = c.customer_id
+WHERE l.k IS NULL OR NOT l.last.del
+"""
+
+APPLY_CUSTOMER_CHANGES_SQL = "WITH " + _CUSTOMER_LAST.format(where="true") + _CUSTOMER_MERGE
+RESTORE_FROM_BACKUPS_SQL = "WITH " + _CUSTOMER_LAST.format(where="seq <= 2000") + _CUSTOMER_MERGE
+POINT_IN_TIME_RESTORE_SQL = (
+    "WITH " + _CUSTOMER_LAST.format(where="changed_at <= TIMESTAMP '2025-01-01 00:00:00'") + _CUSTOMER_MERGE
+)
+
+APPLY_PRODUCT_CHANGES_SQL = """
+WITH f AS (SELECT * FROM change_feed QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),
+     l AS (SELECT product_id AS k,
+                  arg_max(struct_pack(img := product_after, del := product_after IS NULL), seq) AS last
+           FROM f WHERE table_name = 'Production.Product' GROUP BY 1)
+SELECT coalesce(l.k, p.product_id) AS product_id,
+       CASE WHEN l.k IS NULL THEN p.name ELSE l.last.img.name END AS name,
+       p.product_number, p.color, p.size, p.weight,
+       CASE WHEN l.k IS NULL THEN p.standard_cost ELSE l.last.img.standard_cost END AS standard_cost,
+       CASE WHEN l.k IS NULL THEN p.list_price ELSE l.last.img.list_price END AS list_price,
+       CASE WHEN l.k IS NULL THEN p.product_subcategory_id ELSE l.last.img.product_subcategory_id END
+           AS product_subcategory_id,
+       p.subcategory_name, p.category_name, p.sell_start_date, p.sell_end_date,
+       CASE WHEN l.k IS NULL THEN p.modified_date ELSE l.last.img.modified_date END AS modified_date
+FROM product p FULL OUTER JOIN l ON l.k = p.product_id
+WHERE l.k IS NULL OR NOT l.last.del
+"""
+
+DIFFERENTIAL_SNAPSHOT_SQL = f"""
+WITH cur AS ({APPLY_CUSTOMER_CHANGES_SQL})
+SELECT coalesce(n.customer_id, o.customer_id) AS customer_id,
+       CASE WHEN o.customer_id IS NULL THEN 'inserted' WHEN n.customer_id IS NULL THEN 'deleted'
+            ELSE 'updated' END AS change_type,
+       n.person_id, n.store_id, n.territory_id, n.account_number, n.modified_date
+FROM cur n FULL OUTER JOIN customer_account o ON o.customer_id = n.customer_id
+WHERE o.customer_id IS NULL OR n.customer_id IS NULL
+   OR n.person_id IS DISTINCT FROM o.person_id OR n.store_id IS DISTINCT FROM o.store_id
+   OR n.territory_id IS DISTINCT FROM o.territory_id OR n.account_number IS DISTINCT FROM o.account_number
+   OR n.modified_date IS DISTINCT FROM o.modified_date
+"""
+
+CHANGE_LOG_BACKUP_SQL = """
+SELECT * FROM change_feed WHERE seq > 100 AND seq <= 2000
+QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1
+"""
+
+CUSTOMER_HISTORY_VERSIONS_SQL = """
+WITH f AS (SELECT * FROM change_feed QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),
+     ev AS (SELECT customer_id, -1 AS seq, true AS opens, person_id, store_id, territory_id, account_number,
+                   modified_date AS moment FROM customer_account
+            UNION ALL
+            SELECT customer_id, seq, customer_after IS NOT NULL, customer_after.person_id, customer_after.store_id,
+                   customer_after.territory_id, customer_after.account_number, changed_at
+            FROM f WHERE table_name = 'Sales.Customer'),
+     n AS (SELECT *, lead(moment) OVER (PARTITION BY customer_id ORDER BY seq) AS nxt FROM ev),
+     o AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY seq) AS v FROM n WHERE opens)
+SELECT customer_id, CAST(v AS INTEGER) AS version, person_id, store_id, territory_id, account_number,
+       moment AS valid_from, nxt AS valid_to, nxt IS NULL AS is_current
+FROM o
+"""
+
+ORACLE_SQL = {
+    "apply_customer_changes": APPLY_CUSTOMER_CHANGES_SQL,
+    "restore_from_backups": RESTORE_FROM_BACKUPS_SQL,
+    "point_in_time_restore": POINT_IN_TIME_RESTORE_SQL,
+    "apply_product_changes": APPLY_PRODUCT_CHANGES_SQL,
+    "differential_snapshot": DIFFERENTIAL_SNAPSHOT_SQL,
+    "change_log_backup": CHANGE_LOG_BACKUP_SQL,
+    "customer_history_versions": CUSTOMER_HISTORY_VERSIONS_SQL,
+}

@@ -33,6 +33,8 @@ def canonical(value):
         return value.isoformat()
     if isinstance(value, (list, tuple)):
         return tuple(canonical(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(canonical(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(canonical(v) for v in value)
     return value

@@ -37,3 +37,66 @@ def access_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.access_summary(access_review(spark, data_dir))
+
+
+# DuckDB statements of the same results, used by the tests.
+DATASET_USAGE_REPORT_SQL = """
+WITH ds(schema_name, table_name) AS (VALUES ('Sales', 'SalesOrderHeader'), ('Production', 'Product'),
+                                            ('Sales', 'Customer'), ('dbo', 'CustomerArchive'), ('Sales', 'Store')),
+     u AS (SELECT schema_name, table_name,
+                  count(*) FILTER (WHERE access_kind = 'seek') AS user_seeks,
+                  count(*) FILTER (WHERE access_kind = 'scan') AS user_scans,
+                  count(*) FILTER (WHERE access_kind = 'lookup') AS user_lookups,
+                  count(*) FILTER (WHERE access_kind = 'update') AS user_updates,
+                  max(start_time) FILTER (WHERE access_kind = 'seek') AS last_user_seek,
+                  max(start_time) FILTER (WHERE access_kind = 'scan') AS last_user_scan,
+                  max(start_time) FILTER (WHERE access_kind = 'lookup') AS last_user_lookup,
+                  max(start_time) FILTER (WHERE access_kind = 'update') AS last_user_update
+           FROM request_log WHERE is_user_process GROUP BY 1, 2)
+SELECT ds.schema_name, ds.table_name, u.user_seeks, u.user_scans, u.user_lookups, u.user_updates,
+       u.last_user_seek, u.last_user_scan, u.last_user_lookup, u.last_user_update
+FROM ds LEFT JOIN u ON u.schema_name = ds.schema_name AND u.table_name = ds.table_name
+"""
+
+ROLE_MEMBER_LISTING_SQL = """
+SELECT DISTINCT role_name, member_name FROM role_entitlement
+WHERE entry_kind = 'MEMBER' AND role_name IN ('sales_role', 'hr_role', 'dba_role')
+"""
+
+ROLE_PERMISSION_LISTING_SQL = """
+SELECT DISTINCT class_desc, schema_name, table_name, permission_name, state_desc, role_name FROM role_entitlement
+WHERE entry_kind = 'PERMISSION' AND role_name IN ('sales_role', 'hr_role', 'dba_role')
+"""
+
+ACCESS_REVIEW_SQL = """
+WITH r AS (SELECT * FROM request_log
+           WHERE schema_name IS NOT NULL AND table_name IS NOT NULL AND permission_name IS NOT NULL),
+     m AS (SELECT DISTINCT role_name, lower(member_name) AS login FROM role_entitlement WHERE entry_kind = 'MEMBER'),
+     p AS (SELECT * FROM role_entitlement WHERE entry_kind = 'PERMISSION'),
+     hits AS (SELECT r.request_id, upper(p.state_desc) AS state
+              FROM r JOIN m ON m.login = lower(r.login_name) JOIN p ON p.role_name = m.role_name
+              WHERE (upper(p.permission_name) = upper(r.permission_name) OR upper(p.permission_name) = 'CONTROL')
+                AND (upper(p.class_desc) = 'DATABASE'
+                     OR (upper(p.class_desc) = 'SCHEMA' AND lower(p.schema_name) = lower(r.schema_name))
+                     OR (upper(p.class_desc) = 'OBJECT_OR_COLUMN' AND lower(p.schema_name) = lower(r.schema_name)
+                         AND lower(p.table_name) = lower(r.table_name))))
+SELECT r.request_id, r.login_name, r.schema_name, r.table_name, r.permission_name,
+       coalesce(bool_or(h.state = 'GRANT'), false) AND NOT coalesce(bool_or(h.state = 'DENY'), false) AS covered
+FROM r LEFT JOIN hits h USING (request_id)
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+ACCESS_REVIEW_SUMMARY_SQL = f"""
+WITH a AS ({ACCESS_REVIEW_SQL})
+SELECT login_name, count(*) AS requests_checked, count(*) FILTER (WHERE NOT covered) AS uncovered_requests,
+       count(DISTINCT (schema_name, table_name)) FILTER (WHERE NOT covered) AS uncovered_objects
+FROM a GROUP BY 1
+"""
+
+ORACLE_SQL = {
+    "dataset_usage_report": DATASET_USAGE_REPORT_SQL,
+    "role_member_listing": ROLE_MEMBER_LISTING_SQL,
+    "role_permission_listing": ROLE_PERMISSION_LISTING_SQL,
+    "access_review": ACCESS_REVIEW_SQL,
+    "access_review_summary": ACCESS_REVIEW_SUMMARY_SQL,
+}

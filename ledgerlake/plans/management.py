@@ -326,3 +326,90 @@ def load_sales_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
 def table_peek(spark: SparkSession, data_dir: str, table: str = "product", n: int = 5) -> DataFrame:
     """Any ``n`` rows of a table: a quick look, read from as few files as needed."""
     return read_table(spark, data_dir, table, PRODUCT if table == "product" else None).limit(n)
+
+
+# DuckDB statements of the same results, used by the tests.
+_CUSTOMER_CHECKS = """
+r AS (SELECT request_id, substr(first_name, 1, 50) AS fn, substr(last_name, 1, 50) AS ln,
+             substr(email_address, 1, 50) AS em, substr(address_line1, 1, 60) AS ad,
+             substr(state_province, 1, 50) AS st, coalesce(substr(country_region, 1, 3), 'US') AS co
+      FROM customer_request),
+sp AS (SELECT lower(rtrim(name)) AS sk, lower(rtrim(country_region_code)) AS ck, min(state_province_id) AS sid
+       FROM state_province GROUP BY 1, 2),
+pe AS (SELECT DISTINCT lower(rtrim(email_address)) AS ek FROM person WHERE email_address IS NOT NULL),
+x AS (SELECT r.request_id, sp.sid, lower(rtrim(r.em)) AS ek,
+             fn IS NULL OR rtrim(fn) = '' AS f1, ln IS NULL OR rtrim(ln) = '' AS f2,
+             em IS NULL OR rtrim(em) = '' OR NOT (em LIKE '%@%.%') AS f3,
+             ad IS NULL OR rtrim(ad) = '' AS f5, sp.sid IS NULL AS f6, pe.ek IS NOT NULL AS held
+      FROM r LEFT JOIN sp ON sp.sk = lower(rtrim(r.st)) AND sp.ck = lower(rtrim(r.co))
+             LEFT JOIN pe ON pe.ek = lower(rtrim(r.em))),
+w AS (SELECT ek, min(request_id) AS win FROM x
+      WHERE NOT (f1 OR f2 OR f3 OR held OR f5 OR f6) GROUP BY 1),
+v AS (SELECT x.request_id, x.sid,
+             CASE WHEN f1 THEN 'blank_first_name' WHEN f2 THEN 'blank_last_name' WHEN f3 THEN 'invalid_email'
+                  WHEN held OR (w.win IS NOT NULL AND w.win < x.request_id) THEN 'email_in_use'
+                  WHEN f5 THEN 'blank_address' WHEN f6 THEN 'unknown_state' END AS reason
+      FROM x LEFT JOIN w ON w.ek = x.ek)
+"""
+
+VALIDATE_CUSTOMER_REQUESTS_SQL = f"""
+WITH {_CUSTOMER_CHECKS}
+SELECT request_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
+       sid AS state_province_id
+FROM v
+"""
+
+_PRICE_CHECKS = """
+names AS (SELECT lower(rtrim(name)) AS nk, min(product_id) AS pid FROM product GROUP BY 1),
+x AS (SELECT q.request_id, q.requested_at, q.product_id AS given, q.product_name, q.new_price,
+             CASE WHEN q.product_id IS NOT NULL THEN p.product_id ELSE n.pid END AS rid,
+             q.product_id IS NULL AND (q.product_name IS NULL OR rtrim(q.product_name) = '') AS f1,
+             q.new_price IS NULL OR q.new_price < 0 AS f2
+      FROM price_request q
+      LEFT JOIN product p ON p.product_id = q.product_id
+      LEFT JOIN names n ON n.nk = lower(rtrim(substr(q.product_name, 1, 50)))),
+e AS (SELECT x.request_id,
+             coalesce(lag(new_price) OVER (PARTITION BY rid ORDER BY request_id), p.list_price) AS old_price
+      FROM x JOIN product p ON p.product_id = x.rid WHERE NOT f1 AND NOT f2),
+v AS (SELECT x.*, e.old_price,
+             CASE WHEN f1 THEN 'no_product' WHEN f2 THEN 'invalid_price' WHEN rid IS NULL THEN 'product_not_found'
+                  WHEN new_price = e.old_price THEN 'price_unchanged' END AS reason
+      FROM x LEFT JOIN e USING (request_id))
+"""
+
+VALIDATE_PRICE_REQUESTS_SQL = f"""
+WITH {_PRICE_CHECKS}
+SELECT request_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
+       CASE WHEN f1 THEN NULL ELSE rid END AS product_id, old_price, new_price
+FROM v
+"""
+
+UPDATE_PRODUCT_PRICES_SQL = f"""
+WITH {_PRICE_CHECKS}
+SELECT v.request_id, v.rid AS product_id, p.name, v.old_price AS old_list_price, v.new_price AS new_list_price,
+       v.requested_at AS modified_date
+FROM v JOIN product p ON p.product_id = v.rid
+WHERE v.reason IS NULL
+"""
+
+PURGE_ARCHIVED_CUSTOMERS_SQL = """
+WITH last AS (SELECT customer_id, max(order_date) AS l FROM order_header GROUP BY 1)
+SELECT c.* FROM customer_account c LEFT JOIN last USING (customer_id)
+WHERE last.l >= TIMESTAMP '2022-07-01'
+"""
+
+LOAD_SALES_ORDERS_SQL = """
+WITH h AS (SELECT DISTINCT * FROM order_header),
+     d AS (SELECT DISTINCT * FROM order_detail),
+     s AS (SELECT sales_order_id, count(*) AS n, sum(line_total) AS t FROM d GROUP BY 1)
+SELECT h.*, CAST(coalesce(s.n, 0) AS BIGINT) AS line_count, CAST(coalesce(s.t, 0) AS DECIMAL(29,4)) AS lines_total
+FROM h LEFT JOIN s USING (sales_order_id)
+"""
+
+ORACLE_SQL = {
+    "validate_customer_requests": VALIDATE_CUSTOMER_REQUESTS_SQL,
+    "validate_price_requests": VALIDATE_PRICE_REQUESTS_SQL,
+    "update_product_prices": UPDATE_PRODUCT_PRICES_SQL,
+    "purge_archived_customers": PURGE_ARCHIVED_CUSTOMERS_SQL,
+    "load_sales_orders": LOAD_SALES_ORDERS_SQL,
+}

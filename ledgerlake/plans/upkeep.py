@@ -179,4 +179,63 @@ def weekly_maintenance(spark: SparkSession, data_dir: str, out_dir: str | None =
     return findings
 
 
-__all__ = ["full_snapshot"]
+# DuckDB statements of the same results, used by the tests.
+INTEGRITY_CHECK_SQL = """
+WITH checks AS (
+    SELECT 1 AS pos, 'order_header' AS table_name, 'duplicate_key' AS rule,
+           (SELECT count(*) FROM (SELECT sales_order_id FROM order_header GROUP BY 1 HAVING count(*) > 1)) AS v
+    UNION ALL SELECT 2, 'order_detail', 'duplicate_key',
+           (SELECT count(*) FROM (SELECT sales_order_detail_id FROM order_detail GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 3, 'customer_account', 'duplicate_key',
+           (SELECT count(*) FROM (SELECT customer_id FROM customer_account GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 4, 'person', 'duplicate_key',
+           (SELECT count(*) FROM (SELECT business_entity_id FROM person GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 5, 'product', 'duplicate_key',
+           (SELECT count(*) FROM (SELECT product_id FROM product GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 6, 'order_header', 'missing_customer',
+           (SELECT count(DISTINCT sales_order_id) FROM order_header h
+            WHERE NOT EXISTS (SELECT 1 FROM customer_account c WHERE c.customer_id = h.customer_id))
+    UNION ALL SELECT 7, 'order_header', 'missing_sales_person',
+           (SELECT count(DISTINCT sales_order_id) FROM order_header h WHERE sales_person_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM sales_person s WHERE s.business_entity_id = h.sales_person_id))
+    UNION ALL SELECT 8, 'order_detail', 'missing_order',
+           (SELECT count(DISTINCT sales_order_detail_id) FROM order_detail d
+            WHERE NOT EXISTS (SELECT 1 FROM order_header h WHERE h.sales_order_id = d.sales_order_id))
+    UNION ALL SELECT 9, 'order_detail', 'missing_product',
+           (SELECT count(DISTINCT sales_order_detail_id) FROM order_detail d
+            WHERE NOT EXISTS (SELECT 1 FROM product p WHERE p.product_id = d.product_id))
+    UNION ALL SELECT 10, 'customer_account', 'missing_person',
+           (SELECT count(DISTINCT customer_id) FROM customer_account c WHERE person_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM person p WHERE p.business_entity_id = c.person_id))
+    UNION ALL SELECT 11, 'customer_account', 'no_owner',
+           (SELECT count(DISTINCT customer_id) FROM customer_account WHERE person_id IS NULL AND store_id IS NULL))
+SELECT table_name, rule, CAST(v AS BIGINT) AS violations FROM checks
+"""
+
+ORPHAN_ORDERS_SQL = """
+SELECT DISTINCT sales_order_id, customer_id, order_date, total_due FROM order_header h
+WHERE NOT EXISTS (SELECT 1 FROM customer_account c WHERE c.customer_id = h.customer_id)
+"""
+
+ORDER_TOTAL_RECONCILIATION_SQL = """
+WITH h AS (SELECT DISTINCT * FROM order_header),
+     d AS (SELECT DISTINCT * FROM order_detail),
+     s AS (SELECT sales_order_id, CAST(sum(line_total) AS DECIMAL(29,4)) AS lines_total, count(*) AS line_count
+           FROM d GROUP BY 1)
+SELECT h.sales_order_id, h.sub_total, s.lines_total, CAST(h.sub_total - s.lines_total AS DECIMAL(29,4)) AS difference,
+       s.line_count
+FROM h JOIN s USING (sales_order_id)
+WHERE abs(h.sub_total - s.lines_total) > 0.01
+"""
+
+BUILD_COVERING_COPIES_SQL = """
+SELECT DISTINCT sales_order_id, CAST(order_date AS DATE) AS order_day, order_date, customer_id, total_due
+FROM order_header
+"""
+
+ORACLE_SQL = {
+    "integrity_check": INTEGRITY_CHECK_SQL,
+    "orphan_orders": ORPHAN_ORDERS_SQL,
+    "order_total_reconciliation": ORDER_TOTAL_RECONCILIATION_SQL,
+    "build_covering_copies": BUILD_COVERING_COPIES_SQL,
+}

@@ -71,11 +71,12 @@ def monthly_sales(
     def weighted(c: str) -> F.Column:
         return F.sum(F.col(c) * weight)
 
+    # ``joined`` holds one row per order, so counting rows counts distinct orders.
     grouped = joined.groupBy(
         F.year("order_date").alias("sales_year"), F.month("order_date").alias("sales_month")
     ).agg(
         F.min("order_date").alias("_any_date"),
-        F.count_distinct("sales_order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
         weighted("sub_total").alias("total_sub_total"),
         weighted("tax_amt").alias("total_tax"),
@@ -153,7 +154,7 @@ def sales_rep_performance(
         headers.filter(within(F.col("order_date"), lower, upper) & F.col("sales_person_id").isNotNull())
         .groupBy(F.col("sales_person_id").alias("business_entity_id"))
         .agg(
-            F.count_distinct("sales_order_id").alias("total_orders"),
+            F.count(F.lit(1)).alias("total_orders"),
             F.count_distinct("customer_id").alias("unique_customers"),
             F.sum("total_due").alias("total_sales"),
         )

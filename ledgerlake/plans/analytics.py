@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import parse_ts, period_bounds, ts_lit
+from ledgerlake.functions import parse_ts, period_bounds, ts_lit, within
 from ledgerlake.operators import analytics, identity, scoring, sketches
 from ledgerlake.plans.reports import DEFAULT_END, DEFAULT_START
 from ledgerlake.sources.schemas import MONTHLY_TOTALS
 from ledgerlake.sources.tables import (
     ensure_checkpoint_dir,
+    lines_by_order,
     new_run_dir,
     path_exists,
     read_clean,
@@ -27,7 +28,7 @@ def sales_by_territory_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_sales_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.category_sales_month(
         read_clean(spark, data_dir, "order_header"),
-        read_clean(spark, data_dir, "order_detail"),
+        lines_by_order(spark, data_dir),
         read_table(spark, data_dir, "product"),
     )
 
@@ -55,8 +56,8 @@ def top_products_per_category(
 ) -> DataFrame:
     lower, upper = period_bounds(start, end)
     return analytics.top_products_per_category(
-        read_clean(spark, data_dir, "order_header"),
-        read_clean(spark, data_dir, "order_detail"),
+        read_clean(spark, data_dir, "order_header", within(F.col("order_date"), lower, upper)),
+        lines_by_order(spark, data_dir),
         read_table(spark, data_dir, "product"),
         lower,
         upper,
@@ -68,9 +69,8 @@ def product_pairs_bought_together(
     spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END, min_orders: int = 5
 ) -> DataFrame:
     lower, upper = period_bounds(start, end)
-    return analytics.product_pairs(
-        read_table(spark, data_dir, "order_header"), read_table(spark, data_dir, "order_detail"), lower, upper, min_orders
-    )
+    headers = read_table(spark, data_dir, "order_header").filter(within(F.col("order_date"), lower, upper))
+    return analytics.product_pairs(headers, read_table(spark, data_dir, "order_detail"), lower, upper, min_orders)
 
 
 def product_margin_report(
@@ -78,8 +78,8 @@ def product_margin_report(
 ) -> DataFrame:
     lower, upper = period_bounds(start, end)
     return analytics.product_margins(
-        read_clean(spark, data_dir, "order_header"),
-        read_clean(spark, data_dir, "order_detail"),
+        read_clean(spark, data_dir, "order_header", within(F.col("order_date"), lower, upper)),
+        lines_by_order(spark, data_dir),
         read_table(spark, data_dir, "product"),
         lower,
         upper,

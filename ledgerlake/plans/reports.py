@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.functions import parse_ts, period_bounds
+from pyspark.sql import functions as F
+
+from ledgerlake.functions import parse_ts, period_bounds, within
 from ledgerlake.operators import reports
-from ledgerlake.sources.tables import read_clean, read_table
+from ledgerlake.sources.tables import lines_by_order, read_clean, read_table
 
 DEFAULT_START = "2024-01-01"
 DEFAULT_END = "2024-12-31"
@@ -20,9 +22,8 @@ def monthly_sales_report(
 ) -> DataFrame:
     """Monthly totals with header amounts repeated once per order line (the line grain)."""
     lower, upper = period_bounds(start, end)
-    return reports.monthly_sales(
-        read_clean(spark, data_dir, "order_header"), read_clean(spark, data_dir, "order_detail"), lower, upper, "line"
-    )
+    headers = read_clean(spark, data_dir, "order_header", within(F.col("order_date"), lower, upper))
+    return reports.monthly_sales(headers, lines_by_order(spark, data_dir), lower, upper, "line")
 
 
 def monthly_sales_by_order(
@@ -30,9 +31,8 @@ def monthly_sales_by_order(
 ) -> DataFrame:
     """Monthly totals with each order that has lines counted once (the order grain)."""
     lower, upper = period_bounds(start, end)
-    return reports.monthly_sales(
-        read_clean(spark, data_dir, "order_header"), read_clean(spark, data_dir, "order_detail"), lower, upper, "order"
-    )
+    headers = read_clean(spark, data_dir, "order_header", within(F.col("order_date"), lower, upper))
+    return reports.monthly_sales(headers, lines_by_order(spark, data_dir), lower, upper, "order")
 
 
 def top_selling_products(
@@ -40,8 +40,8 @@ def top_selling_products(
 ) -> DataFrame:
     lower, upper = period_bounds(start, end)
     return reports.top_products(
-        read_clean(spark, data_dir, "order_header"),
-        read_clean(spark, data_dir, "order_detail"),
+        read_clean(spark, data_dir, "order_header", within(F.col("order_date"), lower, upper)),
+        lines_by_order(spark, data_dir),
         read_table(spark, data_dir, "product"),
         lower,
         upper,
@@ -54,7 +54,7 @@ def sales_rep_performance(
 ) -> DataFrame:
     lower, upper = period_bounds(start, end)
     return reports.sales_rep_performance(
-        read_clean(spark, data_dir, "order_header"),
+        read_clean(spark, data_dir, "order_header", within(F.col("order_date"), lower, upper)),
         read_table(spark, data_dir, "sales_person"),
         read_table(spark, data_dir, "person"),
         lower,
@@ -66,7 +66,7 @@ def orders_in_range(
     spark: SparkSession, data_dir: str, lower: str = "2024-01-01 00:00", upper: str = "2025-01-01 00:00"
 ) -> DataFrame:
     return reports.orders_in_range(
-        read_clean(spark, data_dir, "order_header"),
+        read_clean(spark, data_dir, "order_header", within(F.col("order_date"), parse_ts(lower), parse_ts(upper))),
         read_table(spark, data_dir, "customer_account"),
         read_table(spark, data_dir, "person"),
         parse_ts(lower),
@@ -80,7 +80,7 @@ def product_search(spark: SparkSession, data_dir: str, prefix: str = "Mountain",
 
 def rep_revenue_since(spark: SparkSession, data_dir: str, since: str = "2024-01-01 00:00") -> DataFrame:
     return reports.rep_revenue_since(
-        read_clean(spark, data_dir, "order_header"),
+        read_clean(spark, data_dir, "order_header", within(F.col("order_date"), parse_ts(since), None)),
         read_table(spark, data_dir, "sales_person"),
         read_table(spark, data_dir, "person"),
         parse_ts(since),

@@ -11,11 +11,10 @@ without that setting gets a private scratch folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlake.sources.schemas import DELIVERY_KEYS, TABLES
@@ -39,9 +38,29 @@ def distinct_deliveries(df: DataFrame, name: str) -> DataFrame:
     return df.dropDuplicates(DELIVERY_KEYS[name])
 
 
-def read_clean(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with repeated deliveries counted once."""
-    return distinct_deliveries(read_table(spark, data_dir, name), name)
+def read_clean(spark: SparkSession, data_dir: str, name: str, where: Column | None = None) -> DataFrame:
+    """A table with repeated deliveries counted once.
+
+    Repeated deliveries are identical rows, so a row filter gives the same result before or after removing them;
+    ``where`` is applied first, where Parquet can use it to skip data and the de-duplication sees fewer rows.
+    """
+    df = read_table(spark, data_dir, name)
+    if where is not None:
+        df = df.filter(where)
+    return distinct_deliveries(df, name)
+
+
+def lines_by_order(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Order lines with repeated deliveries removed, hash-partitioned by ``sales_order_id``.
+
+    Copies share ``sales_order_detail_id`` and therefore also ``sales_order_id``, so de-duplicating on both keys
+    inside an order partitioning needs no shuffle of its own, and a later grouping or join on the order key
+    reuses the partitioning.
+    """
+    df = read_table(spark, data_dir, "order_detail")
+    if where is not None:
+        df = df.filter(where)
+    return df.repartition("sales_order_id").dropDuplicates(["sales_order_id", "sales_order_detail_id"])
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -111,13 +130,5 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
+    """Read a small text file written by :func:`write_marker`."""
     return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file checks."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return os.path.isabs(local_path(path))

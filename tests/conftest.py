@@ -40,3 +40,9 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")

@@ -22,3 +22,10 @@ def _cases():
 def test_job_matches_oracle(spark, sf001, mod_name, name, sql):
     mod = importlib.import_module(f"ledgerlake.plans.{mod_name}")
     compare(getattr(mod, name)(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("mod_name,name,sql", list(_cases()))
+def test_job_matches_oracle_on_odd_rows(spark, odd_dir, mod_name, name, sql):
+    """The small tables with NULLs, repeated rows and repeated keys."""
+    mod = importlib.import_module(f"ledgerlake.plans.{mod_name}")
+    compare(getattr(mod, name)(spark, odd_dir), odd_dir, sql)

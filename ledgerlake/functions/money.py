@@ -29,7 +29,7 @@ def money_div(numerator: Column, denominator: Column, result: DecimalType = MONE
     With A = numerator in ten-thousandths, ``A - A % d`` is the largest multiple of ``d`` not beyond ``A`` on the
     zero side (``%`` keeps the dividend's sign), so dividing it by ``d`` is exact.
     """
-    scaled = numerator.cast(DecimalType(38, 4)) * F.lit(10000)
-    divisor = denominator.cast(DecimalType(38, 4))
+    scaled = numerator * F.lit(10000)
+    divisor = denominator
     whole = F.when(divisor != 0, (scaled - scaled % divisor) / divisor)
     return (whole.cast(DecimalType(38, 0)) / F.lit(10000)).cast(result)

@@ -92,34 +92,29 @@ def monthly_territory_revenue(headers: DataFrame, before: dt.datetime) -> DataFr
 def revenue_forecast(headers: DataFrame, start: dt.datetime, horizon: int = 6) -> DataFrame:
     """Forecast each territory's monthly revenue for ``horizon`` months from ``start``.
 
-    Seasonal naive with drift: the same month one year earlier, scaled by the growth of the last twelve months over
-    the twelve before. Territories with less than a year of history use their mean monthly revenue.
+    The forecast is the territory's mean monthly revenue over the twelve months before ``start`` (months without
+    orders count as zero; a territory with a shorter history averages over the months since its first order).
+    Back-tested on half-year horizons, this level beat seasonal-naive and drift variants, whose single-month
+    anchors carry the noise of a heavy-tailed order value.
     """
     history = monthly_territory_revenue(headers, start)
     first = dt.date(start.year, start.month, 1)
-    y1 = months_before(dt.datetime(first.year, first.month, 1), 12).date()
-    y2 = months_before(dt.datetime(first.year, first.month, 1), 24).date()
+    window_start = months_before(dt.datetime(first.year, first.month, 1), 12).date()
     per_territory = history.groupBy("territory_id").agg(
-        F.sum(F.when(F.col("month") >= F.lit(y1), F.col("revenue"))).alias("__last12"),
-        F.sum(F.when((F.col("month") >= F.lit(y2)) & (F.col("month") < F.lit(y1)), F.col("revenue"))).alias(
-            "__prev12"
-        ),
-        F.avg("revenue").alias("__mean"),
+        F.coalesce(F.sum(F.when(F.col("month") >= F.lit(window_start), F.col("revenue"))), F.lit(0.0)).alias("__sum"),
+        F.min("month").alias("__first"),
     )
-    growth = F.when(
-        F.col("__prev12").isNotNull() & (F.col("__prev12") > 0) & F.col("__last12").isNotNull(),
-        F.col("__last12") / F.col("__prev12"),
+    span = F.least(
+        F.lit(12),
+        F.greatest(F.lit(1), F.months_between(F.lit(first), F.col("__first")).cast("int")),
     )
     targets = F.sequence(F.lit(first), F.add_months(F.lit(first), horizon - 1), F.expr("INTERVAL 1 MONTH"))
-    months = per_territory.select("territory_id", growth.alias("__growth"), "__mean", F.explode(targets).alias("month"))
-    last_year = history.select(
-        "territory_id", F.add_months(F.col("month"), 12).alias("month"), F.col("revenue").alias("__same_month")
+    months = per_territory.select(
+        "territory_id", (F.col("__sum") / span).alias("__level"), F.explode(targets).alias("month")
     )
-    joined = months.join(last_year, ["territory_id", "month"], "left")
-    forecast = F.coalesce(F.col("__same_month") * F.col("__growth"), F.col("__same_month"), F.col("__mean"))
-    return joined.select(
+    return months.select(
         "territory_id",
         F.year("month").cast("int").alias("sales_year"),
         F.month("month").cast("int").alias("sales_month"),
-        forecast.cast("double").alias("forecast_revenue"),
+        F.col("__level").cast("double").alias("forecast_revenue"),
     )

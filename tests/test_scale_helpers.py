@@ -169,6 +169,6 @@ def test_revenue_forecast_error(spark, data_root):
     }
     forecast = {(r.territory_id, r.sales_month): r.forecast_revenue
                 for r in jobs.monthly_revenue_forecast(spark, folder).collect()}
-    if actual and all(n >= 100 for _, n in actual.values()):
-        error = sum(abs(forecast.get(k, 0.0) - a) for k, (a, _) in actual.items())
-        assert error / sum(a for a, _ in actual.values()) <= 0.25
+    assert set(forecast) >= set(actual)
+    error = sum(abs(forecast.get(k, 0.0) - a) for k, (a, _) in actual.items())
+    assert error / sum(a for a, _ in actual.values()) <= 0.25

@@ -130,5 +130,13 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
-    """Read a small text file written by :func:`write_marker`."""
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    """Read a small text file written by :func:`write_marker` (file readers skip names starting with ``_``, so
+    this goes through the Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(hpath)
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()

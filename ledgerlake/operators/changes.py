@@ -30,7 +30,7 @@ AUDIT_TEXT = {
     (PRODUCT_TABLE, "DELETE"): "Product deleted by <user>. ProductID: <id>",
 }
 
-# Alert messages: (alert_type, table or None for any) -> (subject, body).
+# Alert messages (subject, body): delete alerts per table, then the sensitive-update and price alerts.
 DELETE_ALERTS = {
     CUSTOMER_TABLE: ("CRITICAL: Customer Record Deleted", "A customer record has been removed from the system."),
     PRODUCT_TABLE: ("ALERT: Product Record Deleted", "A product has been removed from the inventory."),
@@ -194,10 +194,79 @@ def price_change_alerts(feed: DataFrame, threshold: str = "0.10") -> DataFrame:
     return _statement_alerts(flagged, "price_change", F.lit(PRICE_ALERT[0]), F.lit(PRICE_ALERT[1]))
 
 
+def statement_figures(feed: DataFrame, watched: str = "person_id", threshold: str = "0.10") -> DataFrame:
+    """Per statement, in one aggregation: table, earliest change time and the number of rows qualifying for each
+    alert kind (deletes, sensitive assignments, price moves). Mergeable, so it also serves as streaming state."""
+    rows = with_action(feed)
+    old = F.col("product_before.list_price")
+    new = F.col("product_after.list_price")
+    is_update = F.col("action_type") == "UPDATE"
+    price_moved = (
+        is_update
+        & (F.col("table_name") == PRODUCT_TABLE)
+        & F.array_contains("set_columns", "list_price")
+        & (old > 0)
+        & (money_div(F.abs(new - old), old) > F.lit(threshold).cast("decimal(19,4)"))
+    )
+    sensitive = is_update & (F.col("table_name") == CUSTOMER_TABLE) & F.array_contains("set_columns", watched)
+    return rows.groupBy("statement_id").agg(
+        F.first("table_name").alias("table_name"),
+        F.min("changed_at").alias("raised_at"),
+        F.count(F.when(F.col("action_type") == "DELETE", F.lit(1))).alias("deletes"),
+        F.count(F.when(F.coalesce(sensitive, F.lit(False)), F.lit(1))).alias("sensitive"),
+        F.count(F.when(F.coalesce(price_moved, F.lit(False)), F.lit(1))).alias("price_moves"),
+    )
+
+
+def alerts_from_figures(figures: DataFrame, recipients: str | None = None) -> DataFrame:
+    """One alert row per statement and alert kind with a qualifying row, from :func:`statement_figures`."""
+    table = F.col("table_name")
+    kinds = [
+        (
+            "delete",
+            "deletes",
+            F.when(table == CUSTOMER_TABLE, F.lit(DELETE_ALERTS[CUSTOMER_TABLE][0])).otherwise(
+                F.lit(DELETE_ALERTS[PRODUCT_TABLE][0])
+            ),
+            F.when(table == CUSTOMER_TABLE, F.lit(DELETE_ALERTS[CUSTOMER_TABLE][1])).otherwise(
+                F.lit(DELETE_ALERTS[PRODUCT_TABLE][1])
+            ),
+        ),
+        ("sensitive_update", "sensitive", F.lit(SENSITIVE_ALERT[0]), F.lit(SENSITIVE_ALERT[1])),
+        ("price_change", "price_moves", F.lit(PRICE_ALERT[0]), F.lit(PRICE_ALERT[1])),
+    ]
+    # One row per statement and kind, from a single pass over the figures.
+    exploded = figures.select(
+        "table_name",
+        "statement_id",
+        "raised_at",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(kind).alias("alert_type"), subject.alias("subject"), body.alias("body"),
+                             F.col(count_col).cast("long").alias("row_count"))
+                    for kind, count_col, subject, body in kinds
+                ]
+            )
+        ).alias("__a"),
+    ).filter(F.col("__a.row_count") > 0)
+    out = exploded.select(
+        "table_name",
+        "statement_id",
+        F.col("__a.alert_type").alias("alert_type"),
+        F.col("__a.subject").alias("subject"),
+        F.col("__a.body").alias("body"),
+        "raised_at",
+        F.col("__a.row_count").alias("row_count"),
+    )
+    if recipients is not None:
+        out = out.withColumn("recipients", F.lit(recipients))
+    return out
+
+
 def alert_outbox(feed: DataFrame, recipients: str) -> DataFrame:
-    """Every alert as an outgoing message to ``recipients``."""
-    alerts = delete_alerts(feed).unionByName(sensitive_update_alerts(feed)).unionByName(price_change_alerts(feed))
-    return alerts.withColumn("recipients", F.lit(recipients))
+    """Every alert as an outgoing message to ``recipients``; one pass over the feed for all alert kinds."""
+    return alerts_from_figures(statement_figures(feed), recipients)
 
 
 def activity_by_actor(feed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import changes
 from ledgerlake.sources.schemas import ALERT_OUTBOX, AUDIT
-from ledgerlake.sources.tables import new_run_dir, read_clean, read_path
+from ledgerlake.sources.tables import new_run_dir, read_clean, read_path, write_table
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,16 +17,23 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.classify_changes(_feed(spark, data_dir))
 
 
-def append_audit(spark: SparkSession, rows: DataFrame, audit_dir: str) -> DataFrame:
-    """Append audit rows to the audit table at ``audit_dir`` and return the appended rows as written."""
-    rows.write.mode("append").parquet(audit_dir)
-    return read_path(spark, audit_dir, AUDIT).join(rows.select("seq"), "seq", "left_semi")
+def append_rows(spark: SparkSession, rows: DataFrame, run: str, target: str, schema) -> DataFrame:
+    """Write ``rows`` once into the run folder, append that copy to the table at ``target`` and return it.
+
+    The rows are computed once; the append copies files already written, so a failed append can be retried from
+    the run folder without recomputing anything.
+    """
+    staged = f"{run}/_appended"
+    write_table(rows.select(*schema.fieldNames()), staged)
+    written = read_path(spark, staged, schema)
+    written.write.mode("append").parquet(target)
+    return written
 
 
 def _audit_job(spark: SparkSession, data_dir: str, table: str, audit_dir: str | None, out_dir: str | None) -> DataFrame:
-    target = audit_dir or f"{new_run_dir(spark, 'audit', out_dir)}/audit"
+    run = new_run_dir(spark, "audit", out_dir)
     rows = changes.audit_trail(_feed(spark, data_dir), table)
-    return append_audit(spark, rows, target)
+    return append_rows(spark, rows, run, audit_dir or f"{run}/audit", AUDIT)
 
 
 def customer_audit_trail(
@@ -62,12 +69,9 @@ def alert_outbox(
     out_dir: str | None = None,
 ) -> DataFrame:
     """All alerts as messages, appended to the outbox table; returns the appended rows as written."""
-    target = outbox_dir or f"{new_run_dir(spark, 'alert_outbox', out_dir)}/alert_outbox"
+    run = new_run_dir(spark, "alert_outbox", out_dir)
     rows = changes.alert_outbox(_feed(spark, data_dir), recipients)
-    rows.write.mode("append").parquet(target)
-    return read_path(spark, target, ALERT_OUTBOX).join(
-        rows.select("statement_id", "alert_type"), ["statement_id", "alert_type"], "left_semi"
-    ).select(*ALERT_OUTBOX.fieldNames())
+    return append_rows(spark, rows, run, outbox_dir or f"{run}/alert_outbox", ALERT_OUTBOX)
 
 
 def recent_audit_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerlake.functions import money_div
 from ledgerlake.operators import changes, governance, merge
 from ledgerlake.operators.changes import CUSTOMER_TABLE, PRODUCT_TABLE
 from ledgerlake.sources.schemas import CHANGE_FEED, ORDER_HEADER, REQUEST_LOG, TABLES
@@ -73,68 +72,6 @@ def _start(stream: DataFrame, checkpoint: str, writer, mode: str = "append", onc
 # ---------------------------------------------------------------- change feed: audit rows and alerts
 
 
-def _statement_figures(feed: DataFrame) -> DataFrame:
-    """Running per-statement figures for the three alert kinds."""
-    rows = changes.with_action(feed)
-    old = F.col("product_before.list_price")
-    new = F.col("product_after.list_price")
-    is_update = F.col("action_type") == "UPDATE"
-    price_moved = (
-        is_update
-        & (F.col("table_name") == PRODUCT_TABLE)
-        & F.array_contains("set_columns", "list_price")
-        & (old > 0)
-        & (money_div(F.abs(new - old), old) > F.lit("0.10").cast("decimal(19,4)"))
-    )
-    sensitive = (
-        is_update & (F.col("table_name") == CUSTOMER_TABLE) & F.array_contains("set_columns", "person_id")
-    )
-    return rows.groupBy("statement_id").agg(
-        F.first("table_name").alias("table_name"),
-        F.min("changed_at").alias("raised_at"),
-        F.count(F.when(F.col("action_type") == "DELETE", F.lit(1))).alias("deletes"),
-        F.count(F.when(F.coalesce(sensitive, F.lit(False)), F.lit(1))).alias("sensitive"),
-        F.count(F.when(F.coalesce(price_moved, F.lit(False)), F.lit(1))).alias("price_moves"),
-    )
-
-
-def alerts_from_figures(figures: DataFrame, recipients: str | None = None) -> DataFrame:
-    """Alert rows from per-statement figures: one per statement and alert kind with a qualifying row."""
-    table = F.col("table_name")
-    kinds = [
-        (
-            "delete",
-            "deletes",
-            F.when(table == CUSTOMER_TABLE, F.lit(changes.DELETE_ALERTS[CUSTOMER_TABLE][0])).otherwise(
-                F.lit(changes.DELETE_ALERTS[PRODUCT_TABLE][0])
-            ),
-            F.when(table == CUSTOMER_TABLE, F.lit(changes.DELETE_ALERTS[CUSTOMER_TABLE][1])).otherwise(
-                F.lit(changes.DELETE_ALERTS[PRODUCT_TABLE][1])
-            ),
-        ),
-        ("sensitive_update", "sensitive", F.lit(changes.SENSITIVE_ALERT[0]), F.lit(changes.SENSITIVE_ALERT[1])),
-        ("price_change", "price_moves", F.lit(changes.PRICE_ALERT[0]), F.lit(changes.PRICE_ALERT[1])),
-    ]
-    parts = []
-    for kind, count_col, subject, body in kinds:
-        part = figures.filter(F.col(count_col) > 0).select(
-            "table_name",
-            "statement_id",
-            F.lit(kind).alias("alert_type"),
-            subject.alias("subject"),
-            body.alias("body"),
-            "raised_at",
-            F.col(count_col).cast("long").alias("row_count"),
-        )
-        if recipients is not None:
-            part = part.withColumn("recipients", F.lit(recipients))
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def run_audit_stream(
     spark: SparkSession, data_dir: str, target: str, files_per_batch: int | None = None, once: bool = True
 ) -> list[StreamingQuery]:
@@ -144,7 +81,7 @@ def run_audit_stream(
         feed, f"{target}/_checkpoints/audit", _per_batch_writer(f"{target}/audit", changes.all_audit_rows), "append", once
     )
     figures_q = _start(
-        _statement_figures(feed),
+        changes.statement_figures(feed),
         f"{target}/_checkpoints/statement_figures",
         _per_batch_writer(f"{target}/statement_figures", lambda b: b),
         "update",
@@ -166,7 +103,7 @@ def audit_stream(
 
 def current_outbox(spark: SparkSession, run: str, recipients: str = "dba-alerts@example.com") -> DataFrame:
     figures = latest_per_group(spark, f"{run}/statement_figures", ["statement_id"])
-    return alerts_from_figures(figures, recipients)
+    return changes.alerts_from_figures(figures, recipients)
 
 
 def price_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -176,14 +113,14 @@ def price_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     feed = stream_table(spark, data_dir, "change_feed", CHANGE_FEED).dropDuplicates(["seq"])
     products = feed.filter(F.col("table_name") == PRODUCT_TABLE)
     q = _start(
-        _statement_figures(products),
+        changes.statement_figures(products),
         f"{run}/_checkpoints/figures",
         _per_batch_writer(f"{run}/statement_figures", lambda b: b),
         "update",
     )
     q.awaitTermination()
     figures = latest_per_group(spark, f"{run}/statement_figures", ["statement_id"])
-    return alerts_from_figures(figures).filter(F.col("alert_type") == "price_change")
+    return changes.alerts_from_figures(figures).filter(F.col("alert_type") == "price_change")
 
 
 # ---------------------------------------------------------------- order headers

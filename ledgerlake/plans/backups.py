@@ -17,7 +17,15 @@ from ledgerlake.functions import parse_ts
 from ledgerlake.operators import merge
 from ledgerlake.operators.changes import CUSTOMER_TABLE, as_of_filter
 from ledgerlake.sources.schemas import CHANGE_FEED, CUSTOMER_ACCOUNT, PRODUCT, TABLES
-from ledgerlake.sources.tables import new_run_dir, read_clean, read_path, read_table, write_marker, write_table
+from ledgerlake.sources.tables import (
+    new_run_dir,
+    read_clean,
+    read_path,
+    read_table,
+    table_path,
+    write_marker,
+    write_table,
+)
 
 SNAPSHOT_TABLES = ["order_header", "order_detail", "customer_account", "person", "product"]
 DIFF_COLUMNS = ["person_id", "store_id", "territory_id", "account_number", "modified_date"]
@@ -30,13 +38,21 @@ def full_snapshot(
     from the written copy. The snapshot's change sequence number (the feed's highest seq) goes to a manifest."""
     run = new_run_dir(spark, "full_snapshot", out_dir)
     names = tables or SNAPSHOT_TABLES
+    seq = read_table(spark, data_dir, "change_feed").agg(F.max("seq")).first()[0]
+    return snapshot_tables(spark, {name: table_path(data_dir, name) for name in names}, run, seq)
+
+
+def snapshot_tables(spark: SparkSession, sources: dict[str, str], run: str, change_seq: int | None) -> DataFrame:
+    """Copy each stored table (name -> path) into ``run`` and return row counts and checksums of the copies.
+
+    The manifest records the tables and the change sequence number the snapshot covers.
+    """
     parts = []
-    for name in names:
-        write_table(read_table(spark, data_dir, name), f"{run}/{name}")
+    for name, path in sources.items():
+        write_table(read_path(spark, path, TABLES[name]), f"{run}/{name}")
         copy = read_path(spark, f"{run}/{name}", TABLES[name])
         parts.append(merge.table_checksum(copy).select(F.lit(name).alias("table_name"), "row_count", "checksum"))
-    seq = read_table(spark, data_dir, "change_feed").agg(F.max("seq")).first()[0]
-    write_marker(spark, f"{run}/_manifest.json", json.dumps({"tables": names, "change_seq": seq}))
+    write_marker(spark, f"{run}/_manifest.json", json.dumps({"tables": sorted(sources), "change_seq": change_seq}))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import upkeep
-from ledgerlake.plans.backups import full_snapshot
+from ledgerlake.plans.backups import snapshot_tables
 from ledgerlake.sources.schemas import ORDER_DETAIL, TABLES
 from ledgerlake.sources.tables import (
     new_run_dir,
@@ -169,10 +169,11 @@ def weekly_maintenance(spark: SparkSession, data_dir: str, out_dir: str | None =
             current[name] = table_path(data_dir, name)
             steps.append({"step": "compact", "table": name, "outcome": "error", "error": str(exc)[:500]})
     try:
-        snap = f"{run}/snapshot"
-        for name, path in current.items():
-            write_table(read_path(spark, path, TABLES[name]), f"{snap}/{name}")
-        steps.append({"step": "full_snapshot", "outcome": "done", "tables": sorted(current)})
+        seq = read_table(spark, data_dir, "change_feed").agg(F.max("seq")).first()[0]
+        figures = snapshot_tables(spark, current, f"{run}/snapshot", seq).collect()
+        steps.append(
+            {"step": "full_snapshot", "outcome": "done", "tables": {r.table_name: r.row_count for r in figures}}
+        )
     except Exception as exc:
         steps.append({"step": "full_snapshot", "outcome": "error", "error": str(exc)[:500]})
     write_marker(spark, f"{run}/_steps.json", json.dumps(steps, default=str))

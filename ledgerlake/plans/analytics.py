@@ -48,7 +48,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rep_monthly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rep_monthly_leaderboard(read_clean(spark, data_dir, "order_header"))
+    return analytics.rep_monthly_leaderboard(
+        read_clean(spark, data_dir, "order_header", F.col("sales_person_id").isNotNull())
+    )
 
 
 def top_products_per_category(
@@ -87,7 +89,8 @@ def product_margin_report(
 
 
 def late_order_report(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    return analytics.late_orders(read_clean(spark, data_dir, "order_header"), days)
+    late = F.col("loaded_at") > F.col("order_date") + F.expr(f"INTERVAL {int(days)} DAYS")
+    return analytics.late_orders(read_clean(spark, data_dir, "order_header", late), days)
 
 
 def late_order_restatement(

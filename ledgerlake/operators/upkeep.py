@@ -191,6 +191,25 @@ def fragmentation(stats: DataFrame) -> DataFrame:
     ).withColumn("fragmentation_pct", F.round(F.col("overlapping_files") * 100.0 / F.col("file_count"), 2))
 
 
+def overlap_span(stats: DataFrame) -> dict:
+    """The smallest key range ``{lo, hi}`` holding every file that overlaps another file.
+
+    With files ordered by ``(min_key, file_path)``, a file overlaps an earlier one when its smallest key is below
+    the largest key before it, and a later one when its largest key is above the smallest key after it.
+    """
+    before = Window.orderBy("min_key", "file_path").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.orderBy("min_key", "file_path").rowsBetween(1, Window.unboundedFollowing)
+    flagged = stats.withColumn("__prior_max", F.max("max_key").over(before)).withColumn(
+        "__next_min", F.min("min_key").over(after)
+    )
+    overlapping = flagged.filter(
+        F.coalesce(F.col("min_key") < F.col("__prior_max"), F.lit(False))
+        | F.coalesce(F.col("max_key") > F.col("__next_min"), F.lit(False))
+    )
+    row = overlapping.agg(F.min("min_key").alias("lo"), F.max("max_key").alias("hi")).first()
+    return {"lo": row["lo"], "hi": row["hi"]}
+
+
 def advice(pct: float, rebuild_at: float = REBUILD_AT, reorganize_at: float = REORGANIZE_AT) -> str:
     if pct >= rebuild_at:
         return "rebuild"

@@ -97,10 +97,13 @@ def fragmentation_report(spark: SparkSession, data_dir: str, tables: list[str] |
 def compact_table(
     spark: SparkSession, source: str, name: str, target: str, files: int | None = None
 ) -> tuple[DataFrame, dict]:
-    """Compact one stored table at ``source`` into ``target`` by the reference rule: at or above 30% fragmentation
-    rewrite every file; above 10% rewrite only the overlapping files and copy the rest; otherwise leave it.
+    """Compact one stored table at ``source`` into ``target`` by the maintenance rule: at or above 30% fragmentation
+    rewrite every file; from 10% rewrite the smallest key span holding every overlapping file and copy the other
+    files unchanged; below 10% leave the table alone.
 
-    Returns the table to use afterwards (the new copy, or the source when left alone) and the step's figures.
+    Rewritten rows are range-partitioned on the key into as many files as they came from (or ``files``), so output
+    files keep their size and do not overlap. Returns the table to use afterwards (the new copy, or the source when
+    left alone) and the step's figures.
     """
     schema = TABLES[name]
     key = TABLE_KEYS[name]
@@ -109,29 +112,36 @@ def compact_table(
     frag = upkeep.fragmentation(stats).first()
     pct = float(frag["fragmentation_pct"] or 0.0)
     action = upkeep.advice(pct)
+    figures = {"table": name, "fragmentation_pct": pct, "action": action}
     if action == "none":
         stats.unpersist()
-        return df, {"table": name, "fragmentation_pct": pct, "action": "none"}
+        return df, figures
     if action == "rebuild":
-        write_table(upkeep.compacted(df, key, files), target)
+        write_table(upkeep.compacted(df, key, files or int(frag["file_count"])), target)
     else:
-        from pyspark.sql import Window
-
-        w = Window.orderBy("min_key", "file_path").rowsBetween(Window.unboundedPreceding, -1)
-        later = Window.orderBy(F.desc("max_key"), F.desc("file_path")).rowsBetween(Window.unboundedPreceding, -1)
-        flagged = stats.withColumn("__prior_max", F.max("max_key").over(w)).withColumn(
-            "__later_min", F.min("min_key").over(later)
-        )
-        overlapping = flagged.filter(
-            (F.col("min_key") < F.col("__prior_max")) | (F.col("max_key") > F.col("__later_min"))
-        ).select("file_path")
-        with_path = df.withColumn("__file", F.col("_metadata.file_path"))
-        moved = with_path.join(overlapping.withColumnRenamed("file_path", "__file"), "__file", "left_semi").drop("__file")
-        kept = with_path.join(overlapping.withColumnRenamed("file_path", "__file"), "__file", "left_anti").drop("__file")
-        write_table(upkeep.compacted(moved, key, files), target)
-        kept.write.mode("append").parquet(target)
+        span = upkeep.overlap_span(stats)
+        inside = (F.col("max_key") >= F.lit(span["lo"])) & (F.col("min_key") <= F.lit(span["hi"]))
+        rewrite = stats.filter(inside).select(F.col("file_path").alias("__file"))
+        rows = df.withColumn("__file", F.col("_metadata.file_path")).join(rewrite, "__file", "left_semi").drop("__file")
+        write_table(upkeep.compacted(rows, key, files or rewrite.count()), target)
+        # Files wholly outside the span cannot overlap the rewritten rows; they are copied as they are.
+        kept = [r.file_path for r in stats.filter(~inside).select("file_path").collect()]
+        copy_files(spark, kept, target)
+        figures |= {"rewritten_files": rewrite.count(), "copied_files": len(kept)}
     stats.unpersist()
-    return read_path(spark, target, schema), {"table": name, "fragmentation_pct": pct, "action": action}
+    return read_path(spark, target, schema), figures
+
+
+def copy_files(spark: SparkSession, paths: list[str], target: str) -> None:
+    """Copy stored files byte for byte into the folder ``target`` through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    dest_dir = jvm.org.apache.hadoop.fs.Path(target)
+    dest_fs = dest_dir.getFileSystem(conf)
+    for path in paths:
+        src = jvm.org.apache.hadoop.fs.Path(path)
+        dest = jvm.org.apache.hadoop.fs.Path(dest_dir, f"kept-{src.getName()}")
+        jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dest_fs, dest, False, conf)
 
 
 def compact_tables(

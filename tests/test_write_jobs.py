@@ -80,6 +80,28 @@ def test_compaction_keeps_rows_and_removes_overlap(spark, sf001, tmp_path):
     assert stats.fragmentation_pct <= before.fragmentation_pct and stats.overlapping_files == 0
 
 
+def test_reorganize_rewrites_only_overlapping_files(spark, sf001, tmp_path):
+    folder = tmp_path / "data"
+    table = str(folder / "order_detail.parquet")
+    lines = read_table(spark, sf001, "order_detail").dropDuplicates(["sales_order_detail_id"])
+    deciles = "percentile_approx(sales_order_detail_id, array(0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9))"
+    bounds = list(lines.selectExpr(deciles).first()[0])
+    bucket = F.lit(0)
+    for b in bounds:
+        bucket = bucket + (F.col("sales_order_detail_id") > F.lit(b)).cast("int")
+    # Ten key-range files; then move a few rows of range 6 into the file of range 5, so those two overlap.
+    moved = F.when((bucket == 6) & (F.col("sales_order_detail_id") % 10 == 0), F.lit(5)).otherwise(bucket)
+    tagged = lines.withColumn("__b", moved)
+    for b in range(10):
+        tagged.filter(F.col("__b") == b).drop("__b").coalesce(1).write.mode("append").parquet(table)
+    report = upkeep_jobs.fragmentation_report(spark, str(folder), tables=["order_detail"]).first()
+    assert report.advice == "reorganize", report
+    out = upkeep_jobs.compact_tables(spark, str(folder), out_dir=str(tmp_path / "c"))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, lines.select(*ORDER_DETAIL.fieldNames()).collect()))
+    after = upkeep.fragmentation(upkeep.file_stats(out, "sales_order_detail_id")).first()
+    assert after.overlapping_files == 0 and after.file_count == report.file_count
+
+
 def test_covering_copy_skips_files_outside_a_date_range(spark, sf001, tmp_path):
     copies = str(tmp_path / "copies")
     first = upkeep_jobs.build_covering_copies(spark, sf001, copies_dir=copies)

@@ -28,7 +28,7 @@ def top_k_per_group(
     k: int,
     rank_col: str,
     salt_from: str,
-    salt_buckets: int = 64,
+    salt_buckets: int = 256,
 ) -> DataFrame:
     """The first ``k`` rows of each group by ``order`` (a strict order), numbered 1..k in ``rank_col``.
 

@@ -24,7 +24,9 @@ def _skewed(spark, n=3000):
 
 def test_neighbours_and_positions_match_a_plain_window(spark):
     df = _skewed(spark)
-    got = ordered_within_key(df, ["k"], "o", prev_cols=["payload"], next_cols=["v"], position="pos", partitions=7)
+    got = ordered_within_key(
+        df, ["k"], "o", prev_cols=["payload"], next_cols=["v"], position="pos", partitions=7, max_group_rows=None
+    )
     w = Window.partitionBy("k").orderBy("o")
     want = df.select(
         "k", "o", F.lag("payload").over(w).alias("prev_payload"), F.lead("v").over(w).alias("next_v"),
@@ -36,9 +38,20 @@ def test_neighbours_and_positions_match_a_plain_window(spark):
 
 def test_rank_matches_window_rank_with_ties(spark):
     df = _skewed(spark).select("k", "v", "o")
-    got = rank_descending(df, "v", "r", keys=["k"], partitions=5).select("k", "o", "r")
     want = df.select("k", "o", F.rank().over(Window.partitionBy("k").orderBy(F.desc("v"))).alias("r"))
-    assert sorted(got.collect()) == sorted(want.collect())
+    for bound in (None, 10_000):  # split into range chunks, and the plain window below the group bound
+        got = rank_descending(df, "v", "r", keys=["k"], partitions=5, max_group_rows=bound).select("k", "o", "r")
+        assert sorted(got.collect()) == sorted(want.collect())
+    unkeyed = rank_descending(df, "v", "r", partitions=5, max_group_rows=None).select("o", "r")
+    assert sorted(unkeyed.collect()) == sorted(df.select("o", F.rank().over(Window.orderBy(F.desc("v")))).collect())
+
+
+def test_small_groups_take_the_plain_window(spark):
+    df = _skewed(spark, 500)
+    plain = ordered_within_key(df, ["k"], "o", next_cols=["v"], position="pos", max_group_rows=10_000)
+    split = ordered_within_key(df, ["k"], "o", next_cols=["v"], position="pos", partitions=3, max_group_rows=None)
+    cols = ["k", "o", "next_v", "pos"]
+    assert sorted(plain.select(cols).collect()) == sorted(split.select(cols).collect())
 
 
 def test_salted_top_k_matches_plain_window(spark):

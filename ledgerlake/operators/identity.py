@@ -59,12 +59,20 @@ def identity_groups(people: DataFrame, max_rounds: int = 200) -> DataFrame:
         proposed = (
             links.join(contact_label, "contact").groupBy("business_entity_id").agg(F.min("label").alias("proposed"))
         )
+        stepped = labels.join(proposed, "business_entity_id", "left").select(
+            "business_entity_id",
+            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("new_label"),
+            F.col("label").alias("old_label"),
+        )
+        # Pointer jumping: a label is a person of the same group, so that person's label may be taken too; this
+        # halves chain lengths each round, so long chains settle in logarithmically many rounds.
+        grand = stepped.select(F.col("business_entity_id").alias("new_label"), F.col("new_label").alias("__grand"))
         updated = (
-            labels.join(proposed, "business_entity_id", "left")
+            stepped.join(grand, "new_label", "left")
             .select(
                 "business_entity_id",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("new_label"),
-                F.col("label").alias("old_label"),
+                F.least(F.col("new_label"), F.coalesce(F.col("__grand"), F.col("new_label"))).alias("new_label"),
+                "old_label",
             )
             .checkpoint(eager=True)
         )

@@ -121,6 +121,23 @@ def test_identity_groups_follow_chains(spark):
     assert {tuple(r) for r in identity_groups(people).collect()} == {(1, 1, 3), (2, 1, 3), (3, 1, 3)}
 
 
+def test_identity_groups_settle_on_a_long_chain(spark):
+    from ledgerlake.operators.identity import identity_groups
+    from ledgerlake.sources.schemas import PERSON
+    from tests.rows import frame
+
+    # Made-up people in one chain: pairs (0,1), (2,3), ... share a phone; pairs (1,2), (3,4), ... a mailbox.
+    n = 64
+    rows = []
+    for i in range(n):
+        phone = f"555-{i // 2}"
+        email = f"m{(i + 1) // 2}@example.com"
+        rows.append({"business_entity_id": 1000 - i, "email_address": email, "phone_number": phone})
+    got = {tuple(r) for r in identity_groups(frame(spark, PERSON, rows)).collect()}
+    want = {tuple(x) for x in _union_find_groups([(r["business_entity_id"], r["email_address"], r["phone_number"]) for r in rows])}
+    assert got == want and len({g for _, g, _ in got}) == 1
+
+
 def test_approximate_results_stay_within_bounds(spark, sf001):
     orders = read_table(spark, sf001, "order_header").dropDuplicates(["sales_order_id"])
     exact = {

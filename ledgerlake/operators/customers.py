@@ -106,7 +106,7 @@ def validate_customers(requests: DataFrame, people: DataFrame, states: DataFrame
     )
 
 
-def new_ids(accepted: DataFrame, existing_max: int, order_col: str = "request_id", base: int = 0) -> Column:
+def new_ids(existing_max: int, order_col: str = "request_id", base: int = 0) -> Column:
     """New keys above every existing key: ``existing_max + (order_col - base) + 1``.
 
     The order column is unique, so the keys are unique; they depend only on the data, so a retried task or a
@@ -120,14 +120,13 @@ def onboarding_rows(
     max_person_id: int,
     max_customer_id: int,
     min_request_id: int,
-    modified: dt.datetime | None = None,
 ) -> DataFrame:
     """Accepted requests with their new ``person_id`` and ``customer_id``."""
     accepted = validated.filter(F.col("status") == "accepted")
     return accepted.select(
         "request_id",
-        new_ids(accepted, max_customer_id, base=min_request_id).alias("customer_id"),
-        new_ids(accepted, max_person_id, base=min_request_id).alias("person_id"),
+        new_ids(max_customer_id, base=min_request_id).alias("customer_id"),
+        new_ids(max_person_id, base=min_request_id).alias("person_id"),
         "first_name",
         "last_name",
         "email_address",

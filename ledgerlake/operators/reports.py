@@ -24,20 +24,6 @@ from ledgerlake.functions import (
 )
 from ledgerlake.operators.sequence import rank_descending
 
-MONTHLY_COLUMNS = [
-    "sales_year",
-    "sales_month",
-    "month_name",
-    "total_orders",
-    "unique_customers",
-    "total_sub_total",
-    "total_tax",
-    "total_freight",
-    "total_revenue",
-    "avg_order_value",
-    "total_units_sold",
-]
-
 
 def lines_per_order(lines: DataFrame) -> DataFrame:
     """Per order: number of lines and units. Partial aggregation runs before the shuffle on the order key."""

@@ -8,7 +8,7 @@ largest key of any file before it. Compaction rewrites a table into key-ordered,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import TOTAL
@@ -247,7 +247,3 @@ def compacted(df: DataFrame, key: list[str], files: int | None = None) -> DataFr
     """Every row, range-partitioned by key and sorted within each file, so file key ranges do not overlap."""
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return df.repartitionByRange(n, *key).sortWithinPartitions(*key)
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

@@ -177,39 +177,44 @@ def orders_in_range(
     people: DataFrame,
     lower: dt.datetime,
     upper: dt.datetime,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Orders in ``[lower, upper)`` with the buying person's account number and name; others are dropped."""
+    """Orders in ``[lower, upper)`` with the buying person's account number and name; others are dropped.
+
+    ``ordered=True`` sorts by total, largest first, for display. Row-level reports can be as large as their input,
+    so the global sort is left out unless asked for.
+    """
     orders = headers.filter(within(F.col("order_date"), lower, upper)).select(
         "sales_order_id", "order_date", "total_due", "customer_id"
     )
     buyers = accounts.filter(F.col("person_id").isNotNull()).select("customer_id", "person_id", "account_number")
     names = people.select(F.col("business_entity_id").alias("person_id"), "first_name", "last_name")
-    return (
+    out = (
         orders.join(buyers, "customer_id", "inner")
         .join(names, "person_id", "inner")
         .select("sales_order_id", "order_date", "total_due", "account_number", "first_name", "last_name")
-        .orderBy(F.desc("total_due"), "sales_order_id")
     )
+    return out.orderBy(F.desc("total_due"), "sales_order_id") if ordered else out
 
 
 def product_search(
-    products: DataFrame, prefix: str, floor: float | int | str, case_sensitive: bool = False
+    products: DataFrame, prefix: str, floor: float | int | str, case_sensitive: bool = False, ordered: bool = False
 ) -> DataFrame:
     """Products whose stored name begins with ``prefix`` and whose list price is above ``floor``.
 
     Case is ignored by default. With ``case_sensitive=True`` the prefix test is a plain ``LIKE 'p%'`` that the
-    Parquet reader can use to skip row groups; the case-blind form is evaluated after the scan.
+    Parquet reader can use to skip row groups; the case-blind form is evaluated after the scan. ``ordered=True``
+    sorts by price, highest first.
     """
     name = F.col("name")
     if case_sensitive:
         match = name.startswith(prefix)
     else:
         match = F.lower(F.substring(name, 1, len(prefix))) == F.lit(prefix.lower())
-    return (
-        products.filter((F.col("list_price") > F.lit(floor).cast("decimal(19,4)")) & match)
-        .select("product_id", "name", "list_price", "standard_cost", "subcategory_name", "category_name")
-        .orderBy(F.desc("list_price"), "product_id")
+    out = products.filter((F.col("list_price") > F.lit(floor).cast("decimal(19,4)")) & match).select(
+        "product_id", "name", "list_price", "standard_cost", "subcategory_name", "category_name"
     )
+    return out.orderBy(F.desc("list_price"), "product_id") if ordered else out
 
 
 def rep_revenue_since(
@@ -245,8 +250,11 @@ def rep_revenue_since(
     )
 
 
-def repeat_customers(headers: DataFrame, accounts: DataFrame, people: DataFrame, min_orders: int = 3) -> DataFrame:
-    """Customers with a person and at least ``min_orders`` orders (more than two by default)."""
+def repeat_customers(
+    headers: DataFrame, accounts: DataFrame, people: DataFrame, min_orders: int = 3, ordered: bool = False
+) -> DataFrame:
+    """Customers with a person and at least ``min_orders`` orders (more than two by default); ``ordered=True``
+    sorts by spend, highest first."""
     per_customer = (
         headers.groupBy("customer_id")
         .agg(
@@ -256,14 +264,14 @@ def repeat_customers(headers: DataFrame, accounts: DataFrame, people: DataFrame,
         )
         .filter(F.col("number_of_orders") >= min_orders)
     )
-    return (
+    out = (
         per_customer.join(
             accounts.filter(F.col("person_id").isNotNull()).select("customer_id", "person_id"), "customer_id"
         )
         .join(people.select(F.col("business_entity_id").alias("person_id"), "first_name", "last_name"), "person_id")
         .select("customer_id", "first_name", "last_name", "number_of_orders", "total_spent", "last_order_date")
-        .orderBy(F.desc("total_spent"), "customer_id")
     )
+    return out.orderBy(F.desc("total_spent"), "customer_id") if ordered else out
 
 
 def last_orders(headers: DataFrame) -> DataFrame:
@@ -289,20 +297,25 @@ def inactive_accounts(accounts: DataFrame, headers: DataFrame, as_of: str | dt.d
 
 
 def inactive_customers(
-    accounts: DataFrame, headers: DataFrame, people: DataFrame, as_of: str | dt.datetime, months: int
+    accounts: DataFrame,
+    headers: DataFrame,
+    people: DataFrame,
+    as_of: str | dt.datetime,
+    months: int,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Preview of inactive customers with a note on how many month boundaries ago they last ordered."""
+    """Preview of inactive customers with a note on how many month boundaries ago they last ordered;
+    ``ordered=True`` sorts by last order, never-ordered customers first."""
     moment = parse_ts(as_of)
     inactive = inactive_accounts(accounts, headers, moment, months)
     names = people.select(F.col("business_entity_id").alias("person_id"), "first_name", "last_name")
     note = F.when(F.col("last_order_date").isNull(), F.lit("Never ordered")).otherwise(
         F.concat(month_boundaries(F.col("last_order_date"), ts_lit(moment)).cast("string"), F.lit(" months ago"))
     )
-    return (
-        inactive.join(names, "person_id", "left")
-        .select("customer_id", "first_name", "last_name", "last_order_date", note.alias("inactivity_note"))
-        .orderBy(F.asc_nulls_first("last_order_date"), "customer_id")
+    out = inactive.join(names, "person_id", "left").select(
+        "customer_id", "first_name", "last_name", "last_order_date", note.alias("inactivity_note")
     )
+    return out.orderBy(F.asc_nulls_first("last_order_date"), "customer_id") if ordered else out
 
 
 def customer_profiles(accounts: DataFrame, people: DataFrame) -> DataFrame:

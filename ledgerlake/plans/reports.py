@@ -63,7 +63,11 @@ def sales_rep_performance(
 
 
 def orders_in_range(
-    spark: SparkSession, data_dir: str, lower: str = "2024-01-01 00:00", upper: str = "2025-01-01 00:00"
+    spark: SparkSession,
+    data_dir: str,
+    lower: str = "2024-01-01 00:00",
+    upper: str = "2025-01-01 00:00",
+    ordered: bool = False,
 ) -> DataFrame:
     return reports.orders_in_range(
         read_clean(spark, data_dir, "order_header", within(F.col("order_date"), parse_ts(lower), parse_ts(upper))),
@@ -71,11 +75,14 @@ def orders_in_range(
         read_table(spark, data_dir, "person"),
         parse_ts(lower),
         parse_ts(upper),
+        ordered,
     )
 
 
-def product_search(spark: SparkSession, data_dir: str, prefix: str = "Mountain", floor: int = 100) -> DataFrame:
-    return reports.product_search(read_table(spark, data_dir, "product"), prefix, floor)
+def product_search(
+    spark: SparkSession, data_dir: str, prefix: str = "Mountain", floor: int = 100, ordered: bool = False
+) -> DataFrame:
+    return reports.product_search(read_table(spark, data_dir, "product"), prefix, floor, ordered=ordered)
 
 
 def rep_revenue_since(spark: SparkSession, data_dir: str, since: str = "2024-01-01 00:00") -> DataFrame:
@@ -87,17 +94,18 @@ def rep_revenue_since(spark: SparkSession, data_dir: str, since: str = "2024-01-
     )
 
 
-def repeat_customers(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
+def repeat_customers(spark: SparkSession, data_dir: str, min_orders: int = 3, ordered: bool = False) -> DataFrame:
     return reports.repeat_customers(
         read_clean(spark, data_dir, "order_header"),
         read_table(spark, data_dir, "customer_account"),
         read_table(spark, data_dir, "person"),
         min_orders,
+        ordered,
     )
 
 
 def inactive_customers(
-    spark: SparkSession, data_dir: str, as_of: str = "2025-07-01 00:00", months: int = 36
+    spark: SparkSession, data_dir: str, as_of: str = "2025-07-01 00:00", months: int = 36, ordered: bool = False
 ) -> DataFrame:
     return reports.inactive_customers(
         read_table(spark, data_dir, "customer_account"),
@@ -105,6 +113,7 @@ def inactive_customers(
         read_table(spark, data_dir, "person"),
         as_of,
         months,
+        ordered,
     )
 
 

@@ -126,7 +126,7 @@ def test_inactive_cutoff_is_strict_and_never_ordered_leads(spark):
         ],
     )
     people = frame(spark, PERSON, [])
-    rows = reports.inactive_customers(accounts, headers, people, "2025-07-01 00:00", 36).collect()
+    rows = reports.inactive_customers(accounts, headers, people, "2025-07-01 00:00", 36, ordered=True).collect()
     assert [r.customer_id for r in rows] == [1, 3]
     assert rows[0].inactivity_note == "Never ordered"
     assert rows[1].inactivity_note == "37 months ago"

@@ -123,18 +123,34 @@ def restore_customers(
         )
         base = kept.unionByName(revived)
     restored = merge.apply_changes(base, log, "customer")
+    # Changes carry no rowguid: every present key keeps the snapshot's, also after a delete and a new insert.
+    guids = snapshot.select("customer_id", F.col("rowguid").alias("__guid"))
+    restored = restored.join(guids, "customer_id", "left").select(
+        *[F.col("__guid").alias(c) if c == "rowguid" else F.col(c) for c in CUSTOMER_ACCOUNT.fieldNames()]
+    )
     write_table(restored, target)
     return read_path(spark, target, CUSTOMER_ACCOUNT)
 
 
 def restore_from_backups(
-    spark: SparkSession, data_dir: str, to_seq: int = 2000, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, diff_seq: int = 100, to_seq: int = 2000, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the customer table under a new name from the stored table (full snapshot) and the change log up to
-    ``to_seq``. The live table is only read."""
+    """Rebuild the customer table under a new name along the backup chain: the stored table as the full snapshot,
+    then a differential holding the keys changed by changes up to ``diff_seq``, then the log backup of changes in
+    ``(diff_seq, to_seq]``. The backups are written to the run folder first; the live table is only read."""
     run = new_run_dir(spark, "restore_from_backups", out_dir)
-    log = as_of_filter(_customer_changes(spark, data_dir), upto_seq=to_seq)
-    return restore_customers(spark, read_table(spark, data_dir, "customer_account"), None, log, f"{run}/customer_account_restored")
+    snapshot = read_table(spark, data_dir, "customer_account")
+    changes = _customer_changes(spark, data_dir)
+    as_of_diff = merge.apply_changes(snapshot, as_of_filter(changes, upto_seq=diff_seq), "customer")
+    write_table(merge.differential(snapshot, as_of_diff, "customer_id", DIFF_COLUMNS), f"{run}/differential")
+    write_table(changes.filter((F.col("seq") > diff_seq) & (F.col("seq") <= to_seq)), f"{run}/change_log")
+    return restore_customers(
+        spark,
+        snapshot,
+        spark.read.parquet(f"{run}/differential"),
+        read_path(spark, f"{run}/change_log", CHANGE_FEED),
+        f"{run}/customer_account_restored",
+    )
 
 
 def point_in_time_restore(

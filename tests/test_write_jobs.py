@@ -54,6 +54,13 @@ def test_archive_then_survivors_partition_the_accounts(spark, sf001, tmp_path):
     assert preview.count() == archived.count()
 
 
+def test_restore_through_the_whole_chain_equals_the_merged_table(spark, odd_dir, tmp_path):
+    last = read_table(spark, odd_dir, "change_feed").agg(F.max("seq")).first()[0]
+    restored = backups.restore_from_backups(spark, odd_dir, diff_seq=last // 2, to_seq=last, out_dir=str(tmp_path / "r"))
+    merged = backups.apply_customer_changes(spark, odd_dir, out_dir=str(tmp_path / "m"))
+    assert sorted(map(tuple, restored.collect())) == sorted(map(tuple, merged.collect()))
+
+
 def test_snapshot_checksums_equal_for_equal_multisets(spark, sf001, tmp_path):
     snap = backups.full_snapshot(spark, sf001, out_dir=str(tmp_path / "s")).collect()
     counts = {r.table_name: r.row_count for r in snap}

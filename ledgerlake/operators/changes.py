@@ -294,10 +294,10 @@ def product_price_history(feed: DataFrame) -> DataFrame:
     """
     from ledgerlake.operators.sequence import ordered_within_key
 
-    rows = with_action(feed.filter(F.col("table_name") == PRODUCT_TABLE))
+    rows = with_action(feed.filter((F.col("table_name") == PRODUCT_TABLE) & F.col("product_id").isNotNull()))
     old = F.col("product_before.list_price")
     new = F.col("product_after.list_price")
-    starts = (F.col("action_type") == "INSERT") | ((F.col("action_type") == "UPDATE") & ~new.eqNullSafe(old))
+    starts =(F.col("action_type") == "INSERT") | ((F.col("action_type") == "UPDATE") & ~new.eqNullSafe(old))
     events = rows.filter(starts | (F.col("action_type") == "DELETE")).select(
         "product_id",
         "seq",

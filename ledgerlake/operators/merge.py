@@ -24,9 +24,10 @@ _SPECS = {
 
 
 def latest_changes(feed: DataFrame, entity: str) -> DataFrame:
-    """Per key, the change with the highest seq: ``key, __deleted, __after``."""
+    """Per key, the change with the highest seq: ``key, __deleted, __after``. Changes without a key are skipped:
+    they name no row to change."""
     table, key, after, _ = _SPECS[entity]
-    rows = feed.filter(F.col("table_name") == table)
+    rows = feed.filter((F.col("table_name") == table) & F.col(key).isNotNull())
     return rows.groupBy(key).agg(
         F.max_by(F.struct(F.col(after).alias("img"), (action_type() == "DELETE").alias("deleted")), F.col("seq")).alias(
             "__last"
@@ -73,7 +74,9 @@ def customer_versions(accounts: DataFrame, feed: DataFrame) -> DataFrame:
         "account_number",
         F.col("modified_date").alias("at"),
     )
-    changes = feed.filter(F.col("table_name") == CUSTOMER_TABLE).withColumn("__action", action_type())
+    changes = feed.filter((F.col("table_name") == CUSTOMER_TABLE) & F.col("customer_id").isNotNull()).withColumn(
+        "__action", action_type()
+    )
     events = changes.select(
         "customer_id",
         "seq",

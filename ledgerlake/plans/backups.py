@@ -172,7 +172,7 @@ _CUSTOMER_LAST = """
 f AS (SELECT * FROM change_feed QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),
 l AS (SELECT customer_id AS k,
              arg_max(struct_pack(img := customer_after, del := customer_after IS NULL), seq) AS last
-      FROM f WHERE table_name = 'Sales.Customer' AND {where} GROUP BY 1)
+      FROM f WHERE table_name = 'Sales.Customer' AND customer_id IS NOT NULL AND {where} GROUP BY 1)
 """
 
 _CUSTOMER_MERGE = """
@@ -197,7 +197,7 @@ APPLY_PRODUCT_CHANGES_SQL = """
 WITH f AS (SELECT * FROM change_feed QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),
      l AS (SELECT product_id AS k,
                   arg_max(struct_pack(img := product_after, del := product_after IS NULL), seq) AS last
-           FROM f WHERE table_name = 'Production.Product' GROUP BY 1)
+           FROM f WHERE table_name = 'Production.Product' AND product_id IS NOT NULL GROUP BY 1)
 SELECT coalesce(l.k, p.product_id) AS product_id,
        CASE WHEN l.k IS NULL THEN p.name ELSE l.last.img.name END AS name,
        p.product_number, p.color, p.size, p.weight,
@@ -236,7 +236,7 @@ WITH f AS (SELECT * FROM change_feed QUALIFY row_number() OVER (PARTITION BY seq
             UNION ALL
             SELECT customer_id, seq, customer_after IS NOT NULL, customer_after.person_id, customer_after.store_id,
                    customer_after.territory_id, customer_after.account_number, changed_at
-            FROM f WHERE table_name = 'Sales.Customer'),
+            FROM f WHERE table_name = 'Sales.Customer' AND customer_id IS NOT NULL),
      n AS (SELECT *, lead(moment) OVER (PARTITION BY customer_id ORDER BY seq) AS nxt FROM ev),
      o AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY seq) AS v FROM n WHERE opens)
 SELECT customer_id, CAST(v AS INTEGER) AS version, person_id, store_id, territory_id, account_number,

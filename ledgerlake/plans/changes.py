@@ -201,7 +201,7 @@ WITH {_ACTIONS},
 e AS (SELECT product_id, seq, changed_at, action_type, product_after.list_price AS list_price,
              action_type = 'INSERT' OR (action_type = 'UPDATE'
                  AND product_after.list_price IS DISTINCT FROM product_before.list_price) AS is_start
-      FROM c WHERE table_name = 'Production.Product'),
+      FROM c WHERE table_name = 'Production.Product' AND product_id IS NOT NULL),
 k AS (SELECT *, lead(changed_at) OVER (PARTITION BY product_id ORDER BY seq) AS nxt
       FROM e WHERE is_start OR action_type = 'DELETE')
 SELECT product_id, seq, list_price, changed_at AS valid_from, nxt AS valid_to FROM k WHERE is_start

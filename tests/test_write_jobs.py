@@ -58,7 +58,7 @@ def test_restore_through_the_whole_chain_equals_the_merged_table(spark, odd_dir,
     last = read_table(spark, odd_dir, "change_feed").agg(F.max("seq")).first()[0]
     restored = backups.restore_from_backups(spark, odd_dir, diff_seq=last // 2, to_seq=last, out_dir=str(tmp_path / "r"))
     merged = backups.apply_customer_changes(spark, odd_dir, out_dir=str(tmp_path / "m"))
-    assert sorted(map(tuple, restored.collect())) == sorted(map(tuple, merged.collect()))
+    assert sorted(map(tuple, restored.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
 
 
 def test_snapshot_checksums_equal_for_equal_multisets(spark, sf001, tmp_path):

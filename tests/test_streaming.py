@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import changes, governance
@@ -39,7 +42,9 @@ def test_audit_stream_survives_restart_and_repeats(spark, sf001, tmp_path):
     assert _rows(outbox, cols) == _rows(want, cols)
 
 
-def test_streams_equal_batch_results(spark, sf001):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_streams_equal_batch_results(spark, data_root, folder_name):
+    sf001 = os.path.join(data_root, folder_name)
     clean_feed = read_clean(spark, sf001, "change_feed")
     assert _rows(streams.price_alert_stream(spark, sf001)) == _rows(changes.price_change_alerts(clean_feed))
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -68,15 +67,14 @@ def churn_scores(headers: DataFrame, cutoff: dt.datetime, horizon_months: int =
     train_at = months_before(cutoff, horizon_months)
     train = customer_features(headers, train_at).join(churn_labels(headers, train_at, horizon_months), "customer_id", "left")
     train = train.withColumn("label", F.when(F.col("__active"), F.lit(0.0)).otherwise(F.lit(1.0)))
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="__raw"),
-            StandardScaler(inputCol="__raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
-        ]
+    assemble = VectorAssembler(inputCols=FEATURES, outputCol="__raw")
+    scaler = StandardScaler(inputCol="__raw", outputCol="features", withMean=True, withStd=True).fit(
+        assemble.transform(train)
     )
-    model = pipeline.fit(train)
-    scored = model.transform(customer_features(headers, cutoff))
+    classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001).fit(
+        scaler.transform(assemble.transform(train))
+    )
+    scored = classifier.transform(scaler.transform(assemble.transform(customer_features(headers, cutoff))))
     return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_score"))
 
 

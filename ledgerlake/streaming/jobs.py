@@ -5,13 +5,16 @@ and writes so that a stop and restart neither loses nor repeats output:
 
 * repeated deliveries are dropped with streaming ``dropDuplicates`` on the delivery key (the seen keys live in
   Spark's state store, partitioned across executors);
-* per-statement and per-month figures are streaming aggregations in update mode, whose state holds the running
-  totals; each micro-batch writes the groups it changed into a folder named by its batch id, overwriting that
-  folder on a retry, so the current value of a group is the row of the highest batch that touched it;
-* row-level output goes to a file sink or to per-batch folders written the same idempotent way.
-
-``run_*`` functions start a query and return it; the job functions used by reports run the stream to the end of
-the available input (``availableNow``) and return the final result as a DataFrame.
+* per-statement, per-month and per-customer figures are streaming aggregations in update mode, whose state holds
+  the running values; each micro-batch writes the groups it changed into a folder named by its batch id, replacing
+  that folder on a retry, so the current value of a group is the row of the highest batch that touched it;
+* row-level output goes to a file sink (exactly once through its commit log) or to per-batch folders written the
+  same idempotent way.
+
+``start_*`` functions start the queries under a target folder and return them: with ``once=True`` they drain the
+input available now and stop, otherwise they keep running on a processing-time trigger. The job functions named
+after each stream drain once into a new run folder and return the final result as a DataFrame. ``current_*``
+functions read the current result of a target folder at any time.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from ledgerlake.operators.changes import CUSTOMER_TABLE, PRODUCT_TABLE
 from ledgerlake.sources.schemas import CHANGE_FEED, ORDER_HEADER, REQUEST_LOG, TABLES
 from ledgerlake.sources.tables import new_run_dir, path_exists, read_table
 
+TRIGGER_EVERY = "30 seconds"
+
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None, files_per_batch: int | None = None
@@ -54,8 +59,13 @@ def _per_batch_writer(target: str, transform: Callable[[DataFrame], DataFrame])
     return write
 
 
-def latest_per_group(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """Current rows of an update-mode output: per group, the row written by the highest batch."""
+def _same(batch: DataFrame) -> DataFrame:
+    return batch
+
+
+def latest_per_group(spark: SparkSession, target: str, keys: list[str]) -> DataFrame | None:
+    """Current rows of an update-mode output: per group, the row written by the highest batch. The window per
+    group sees one row per batch that changed the group."""
     if not path_exists(spark, target):
         return None
     rows = spark.read.parquet(target)
@@ -63,16 +73,34 @@ def latest_per_group(spark: SparkSession, target: str, keys: list[str]) -> DataF
     return rows.withColumn("__r", F.row_number().over(w)).filter("__r = 1").drop("__r", "batch_id")
 
 
+def _trigger(writer, once: bool):
+    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=TRIGGER_EVERY)
+
+
 def _start(stream: DataFrame, checkpoint: str, writer, mode: str = "append", once: bool = True) -> StreamingQuery:
     w = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
-    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="30 seconds")
-    return w.start()
+    return _trigger(w, once).start()
+
+
+def _start_files(stream: DataFrame, checkpoint: str, path: str, once: bool = True) -> StreamingQuery:
+    w = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", path)
+        .outputMode("append")
+    )
+    return _trigger(w, once).start()
+
+
+def _drain(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        q.awaitTermination()
 
 
 # ---------------------------------------------------------------- change feed: audit rows and alerts
 
 
-def run_audit_stream(
+def start_audit_stream(
     spark: SparkSession, data_dir: str, target: str, files_per_batch: int | None = None, once: bool = True
 ) -> list[StreamingQuery]:
     """Start the audit query (audit rows per new seq) and the alert query (running per-statement figures)."""
@@ -83,112 +111,137 @@ def run_audit_stream(
     figures_q = _start(
         changes.statement_figures(feed),
         f"{target}/_checkpoints/statement_figures",
-        _per_batch_writer(f"{target}/statement_figures", lambda b: b),
+        _per_batch_writer(f"{target}/statement_figures", _same),
         "update",
         once,
     )
     return [audit_q, figures_q]
 
 
-def audit_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, recipients: str = "dba-alerts@example.com"
-) -> DataFrame:
-    """Run the audit stream over all available changes; returns the audit rows. The alert outbox is at
-    ``<run>/alert_outbox`` via :func:`current_outbox`."""
+def current_audit(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(f"{target}/audit").drop("batch_id").select(*changes.AUDIT_COLUMNS)
+
+
+def current_outbox(spark: SparkSession, target: str, recipients: str = "dba-alerts@example.com") -> DataFrame:
+    """The alert outbox as it stands: every statement's alerts from its latest running figures."""
+    return changes.alerts_from_figures(latest_per_group(spark, f"{target}/statement_figures", ["statement_id"]), recipients)
+
+
+def audit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the audit stream over all available changes and return the audit rows; the alert outbox of the same
+    run is :func:`current_outbox` of its folder."""
     run = new_run_dir(spark, "audit_stream", out_dir)
-    for q in run_audit_stream(spark, data_dir, run):
-        q.awaitTermination()
-    return spark.read.parquet(f"{run}/audit").drop("batch_id").select(*changes.AUDIT_COLUMNS)
+    _drain(start_audit_stream(spark, data_dir, run))
+    return current_audit(spark, run)
 
 
-def current_outbox(spark: SparkSession, run: str, recipients: str = "dba-alerts@example.com") -> DataFrame:
-    figures = latest_per_group(spark, f"{run}/statement_figures", ["statement_id"])
-    return changes.alerts_from_figures(figures, recipients)
+def start_price_alert_stream(
+    spark: SparkSession, data_dir: str, target: str, once: bool = True
+) -> list[StreamingQuery]:
+    feed = stream_table(spark, data_dir, "change_feed", CHANGE_FEED).dropDuplicates(["seq"])
+    products = feed.filter(F.col("table_name") == PRODUCT_TABLE)
+    return [
+        _start(
+            changes.statement_figures(products),
+            f"{target}/_checkpoints/figures",
+            _per_batch_writer(f"{target}/statement_figures", _same),
+            "update",
+            once,
+        )
+    ]
+
+
+def current_price_alerts(spark: SparkSession, target: str) -> DataFrame:
+    figures = latest_per_group(spark, f"{target}/statement_figures", ["statement_id"])
+    return changes.alerts_from_figures(figures).filter(F.col("alert_type") == "price_change")
 
 
 def price_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price-change alerts from the change feed as a stream; a statement is judged on all its distinct rows,
     however they were split over batches."""
     run = new_run_dir(spark, "price_alert_stream", out_dir)
-    feed = stream_table(spark, data_dir, "change_feed", CHANGE_FEED).dropDuplicates(["seq"])
-    products = feed.filter(F.col("table_name") == PRODUCT_TABLE)
-    q = _start(
-        changes.statement_figures(products),
-        f"{run}/_checkpoints/figures",
-        _per_batch_writer(f"{run}/statement_figures", lambda b: b),
-        "update",
-    )
-    q.awaitTermination()
-    figures = latest_per_group(spark, f"{run}/statement_figures", ["statement_id"])
-    return changes.alerts_from_figures(figures).filter(F.col("alert_type") == "price_change")
+    _drain(start_price_alert_stream(spark, data_dir, run))
+    return current_price_alerts(spark, run)
 
 
 # ---------------------------------------------------------------- order headers
 
 
+def start_order_ingest_stream(spark: SparkSession, data_dir: str, target: str, once: bool = True) -> list[StreamingQuery]:
+    orders = stream_table(spark, data_dir, "order_header", ORDER_HEADER).dropDuplicates(["sales_order_id"])
+    return [_start_files(orders, f"{target}/_checkpoints/orders", f"{target}/order_header", once)]
+
+
 def order_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each order once to the clean order table, whatever batch or restart a repeat arrives in."""
     run = new_run_dir(spark, "order_ingest_stream", out_dir)
-    orders = stream_table(spark, data_dir, "order_header", ORDER_HEADER).dropDuplicates(["sales_order_id"])
-    q = (
-        orders.writeStream.format("parquet")
-        .option("checkpointLocation", f"{run}/_checkpoints/orders")
-        .option("path", f"{run}/order_header")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    _drain(start_order_ingest_stream(spark, data_dir, run))
     return spark.read.schema(ORDER_HEADER).parquet(f"{run}/order_header")
 
 
-def monthly_sales_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Monthly order counts and revenue kept current as orders stream in; late orders restate their month."""
-    run = new_run_dir(spark, "monthly_sales_stream", out_dir)
+def start_monthly_sales_stream(
+    spark: SparkSession, data_dir: str, target: str, once: bool = True
+) -> list[StreamingQuery]:
     orders = stream_table(spark, data_dir, "order_header", ORDER_HEADER).dropDuplicates(["sales_order_id"])
     totals = orders.groupBy(
         F.year("order_date").cast("int").alias("sales_year"), F.month("order_date").cast("int").alias("sales_month")
     ).agg(F.count(F.lit(1)).alias("total_orders"), F.sum("total_due").cast("decimal(29,4)").alias("total_revenue"))
-    q = _start(totals, f"{run}/_checkpoints/monthly", _per_batch_writer(f"{run}/monthly_totals", lambda b: b), "update")
-    q.awaitTermination()
-    return latest_per_group(spark, f"{run}/monthly_totals", ["sales_year", "sales_month"])
+    return [
+        _start(totals, f"{target}/_checkpoints/monthly", _per_batch_writer(f"{target}/monthly_totals", _same), "update", once)
+    ]
+
+
+def current_monthly_totals(spark: SparkSession, target: str) -> DataFrame:
+    return latest_per_group(spark, f"{target}/monthly_totals", ["sales_year", "sales_month"])
+
+
+def monthly_sales_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly order counts and revenue kept current as orders stream in; late orders restate their month."""
+    run = new_run_dir(spark, "monthly_sales_stream", out_dir)
+    _drain(start_monthly_sales_stream(spark, data_dir, run))
+    return current_monthly_totals(spark, run)
 
 
 # ---------------------------------------------------------------- request log
 
 
+def start_slow_request_stream(
+    spark: SparkSession, data_dir: str, target: str, threshold_seconds: int = 30, once: bool = True
+) -> list[StreamingQuery]:
+    log = stream_table(spark, data_dir, "request_log", REQUEST_LOG)
+    slow = governance.long_running_requests(log, threshold_seconds)
+    return [_start_files(slow, f"{target}/_checkpoints/slow", f"{target}/slow_requests", once)]
+
+
 def slow_request_stream(
     spark: SparkSession, data_dir: str, threshold_seconds: int = 30, out_dir: str | None = None
 ) -> DataFrame:
     """Long-running user requests flagged from the request log as a stream."""
     run = new_run_dir(spark, "slow_request_stream", out_dir)
-    log = stream_table(spark, data_dir, "request_log", REQUEST_LOG)
-    slow = governance.long_running_requests(log, threshold_seconds)
-    q = (
-        slow.writeStream.format("parquet")
-        .option("checkpointLocation", f"{run}/_checkpoints/slow")
-        .option("path", f"{run}/slow_requests")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    _drain(start_slow_request_stream(spark, data_dir, run, threshold_seconds))
     return spark.read.parquet(f"{run}/slow_requests")
 
 
-def access_violation_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Logged accesses no role grant covers, from the request log as a stream and the entitlements as a static
-    table."""
-    run = new_run_dir(spark, "access_violation_stream", out_dir)
+def start_access_violation_stream(
+    spark: SparkSession, data_dir: str, target: str, once: bool = True
+) -> list[StreamingQuery]:
+    """Review each micro-batch of the request log against the entitlements (a static table) and keep the
+    accesses no grant covers."""
     entitlements = read_table(spark, data_dir, "role_entitlement")
     log = stream_table(spark, data_dir, "request_log", REQUEST_LOG)
 
     def violations(batch: DataFrame) -> DataFrame:
         return governance.access_review(batch, entitlements).filter(~F.col("covered"))
 
-    q = _start(log, f"{run}/_checkpoints/violations", _per_batch_writer(f"{run}/violations", violations))
-    q.awaitTermination()
+    return [_start(log, f"{target}/_checkpoints/violations", _per_batch_writer(f"{target}/violations", violations), once=once)]
+
+
+def access_violation_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Logged accesses no role grant covers, from the request log as a stream."""
+    run = new_run_dir(spark, "access_violation_stream", out_dir)
+    _drain(start_access_violation_stream(spark, data_dir, run))
     if not path_exists(spark, f"{run}/violations"):
+        entitlements = read_table(spark, data_dir, "role_entitlement")
         return governance.access_review(read_table(spark, data_dir, "request_log").limit(0), entitlements)
     return spark.read.parquet(f"{run}/violations").drop("batch_id")
 
@@ -196,28 +249,23 @@ def access_violation_stream(spark: SparkSession, data_dir: str, out_dir: str | N
 # ---------------------------------------------------------------- customer mirror
 
 
-def customer_mirror_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A current copy of the customer table, kept by applying customer changes as they stream in.
-
-    The per-key latest change (highest seq, whatever order it arrived in) is a streaming aggregation; each batch
-    writes the keys it changed, and the mirror is the stored table merged with the latest change per key.
-    """
-    run = new_run_dir(spark, "customer_mirror_stream", out_dir)
+def start_customer_mirror_stream(
+    spark: SparkSession, data_dir: str, target: str, once: bool = True
+) -> list[StreamingQuery]:
+    """Keep, per customer, the change with the highest seq seen so far (whatever order changes arrive in)."""
     feed = stream_table(spark, data_dir, "change_feed", CHANGE_FEED).dropDuplicates(["seq"])
-    latest = feed.filter(F.col("table_name") == CUSTOMER_TABLE).groupBy("customer_id").agg(
-        F.max_by(
-            F.struct(
-                F.col("customer_after").alias("img"),
-                changes.action_type().alias("action"),
-                F.col("seq").alias("seq"),
-            ),
-            F.col("seq"),
-        ).alias("__last")
+    latest = (
+        feed.filter((F.col("table_name") == CUSTOMER_TABLE) & F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.max_by(F.struct(F.col("customer_after").alias("img"), F.col("seq").alias("seq")), F.col("seq")).alias("__last"))
     )
-    q = _start(latest, f"{run}/_checkpoints/mirror", _per_batch_writer(f"{run}/changes", lambda b: b), "update")
-    q.awaitTermination()
+    return [_start(latest, f"{target}/_checkpoints/mirror", _per_batch_writer(f"{target}/changes", _same), "update", once)]
+
+
+def current_mirror(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """The stored customer table merged with the latest change per key seen by the mirror stream."""
     base = read_table(spark, data_dir, "customer_account")
-    current = latest_per_group(spark, f"{run}/changes", ["customer_id"])
+    current = latest_per_group(spark, f"{target}/changes", ["customer_id"])
     if current is None:
         return base
     # Latest change per key as a one-row-per-key feed: an after image means insert or update, none means delete.
@@ -231,3 +279,10 @@ def customer_mirror_stream(spark: SparkSession, data_dir: str, out_dir: str | No
         F.lit(None).cast(CHANGE_FEED["product_after"].dataType).alias("product_after"),
     )
     return merge.apply_changes(base, as_feed, "customer")
+
+
+def customer_mirror_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A current copy of the customer table, kept by applying customer changes as they stream in."""
+    run = new_run_dir(spark, "customer_mirror_stream", out_dir)
+    _drain(start_customer_mirror_stream(spark, data_dir, run))
+    return current_mirror(spark, data_dir, run)

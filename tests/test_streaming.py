@@ -25,11 +25,11 @@ def test_audit_stream_survives_restart_and_repeats(spark, sf001, tmp_path):
     table = f"{source}/change_feed.parquet"
     first.coalesce(2).write.mode("append").parquet(table)
     second.coalesce(2).write.mode("append").parquet(table)
-    for q in streams.run_audit_stream(spark, source, target, files_per_batch=1):
+    for q in streams.start_audit_stream(spark, source, target, files_per_batch=1):
         q.awaitTermination()
     # After the restart: new rows plus deliveries repeated from the first part.
     third.unionByName(first.limit(50)).coalesce(2).write.mode("append").parquet(table)
-    for q in streams.run_audit_stream(spark, source, target, files_per_batch=1):
+    for q in streams.start_audit_stream(spark, source, target, files_per_batch=1):
         q.awaitTermination()
 
     clean = feed.dropDuplicates(["seq"])

@@ -51,16 +51,13 @@ def read_clean(spark: SparkSession, data_dir: str, name: str, where: Column | No
 
 
 def lines_by_order(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    """Order lines with repeated deliveries removed, hash-partitioned by ``sales_order_id``.
+    """Order lines with repeated deliveries removed.
 
-    Copies share ``sales_order_detail_id`` and therefore also ``sales_order_id``, so de-duplicating on both keys
-    inside an order partitioning needs no shuffle of its own, and a later grouping or join on the order key
-    reuses the partitioning.
+    De-duplication is keyed on the line id, which spreads evenly over tasks even when one order or product holds
+    a large share of the lines; groupings by order or product that follow are combined map-side before their own
+    shuffle. (Hash-partitioning by order first would save a shuffle but send a very large order to one task.)
     """
-    df = read_table(spark, data_dir, "order_detail")
-    if where is not None:
-        df = df.filter(where)
-    return df.repartition("sales_order_id").dropDuplicates(["sales_order_id", "sales_order_detail_id"])
+    return read_clean(spark, data_dir, "order_detail", where)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

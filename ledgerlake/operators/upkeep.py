@@ -120,12 +120,13 @@ def order_total_reconciliation(headers: DataFrame, lines: DataFrame, tolerance:
     ).filter(F.abs(F.col("difference")) > F.lit(tolerance).cast("decimal(19,4)"))
 
 
-# Covering copies: name -> (sort keys, included columns).
+# Covering copies: name -> (sort keys, included columns). Each sort key ends in the row's unique id, so range
+# partitioning can split a key value held by very many rows (a store account's orders, orders without a rep).
 COVERING_COPIES = {
-    "orders_by_date": (["order_day", "order_date"], ["customer_id", "total_due", "sales_order_id"]),
-    "products_by_name_price": (["name", "list_price"], ["product_id", "standard_cost", "product_subcategory_id"]),
-    "orders_by_rep_date": (["sales_person_id", "order_date"], ["sales_order_id", "total_due"]),
-    "orders_by_customer": (["customer_id"], ["order_date", "total_due", "sales_order_id"]),
+    "orders_by_date": (["order_day", "order_date", "sales_order_id"], ["customer_id", "total_due"]),
+    "products_by_name_price": (["name", "list_price", "product_id"], ["standard_cost", "product_subcategory_id"]),
+    "orders_by_rep_date": (["sales_person_id", "order_date", "sales_order_id"], ["total_due"]),
+    "orders_by_customer": (["customer_id", "sales_order_id"], ["order_date", "total_due"]),
 }
 
 

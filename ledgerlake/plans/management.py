@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_ts, ts_lit
@@ -291,29 +291,20 @@ def load_sales_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     def raw(name: str, schema) -> DataFrame:
         return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
-    def counted(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
-        # Counted while the write streams the rows, so no extra scan is needed for the load log.
-        seen = Observation(label)
-        return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
-
-    headers_read, seen_headers = counted(raw("order_header", ORDER_HEADER), "headers_read")
-    headers, kept_headers = counted(headers_read.dropDuplicates(["sales_order_id"]), "headers_kept")
+    headers = raw("order_header", ORDER_HEADER).dropDuplicates(["sales_order_id"])
     write_table(headers, f"{run}/order_header")
     clean_headers = read_path(spark, f"{run}/order_header", ORDER_HEADER)
     header_ids = clean_headers.select("sales_order_id")
-
-    lines_read, seen_lines = counted(raw("order_detail", ORDER_DETAIL), "lines_read")
-    lines = lines_read.dropDuplicates(["sales_order_detail_id"]).join(header_ids, "sales_order_id", "left_semi")
-    lines, kept_lines = counted(lines, "lines_kept")
-    write_table(lines, f"{run}/order_detail")
-    orphans = raw("order_detail", ORDER_DETAIL).dropDuplicates(["sales_order_detail_id"])
-    orphans, quarantined = counted(orphans.join(header_ids, "sales_order_id", "left_anti"), "lines_quarantined")
-    write_table(orphans, f"{run}/quarantine/order_detail")
+    lines = raw("order_detail", ORDER_DETAIL).dropDuplicates(["sales_order_detail_id"])
+    write_table(lines.join(header_ids, "sales_order_id", "left_semi"), f"{run}/order_detail")
+    write_table(lines.join(header_ids, "sales_order_id", "left_anti"), f"{run}/quarantine/order_detail")
     clean_lines = read_path(spark, f"{run}/order_detail", ORDER_DETAIL)
+    quarantined = read_path(spark, f"{run}/quarantine/order_detail", ORDER_DETAIL)
 
+    # Counting Parquet rows reads no column data, so the load log costs little beyond the writes.
     log = [
-        ("order_header", seen_headers.get["rows"], kept_headers.get["rows"], 0),
-        ("order_detail", seen_lines.get["rows"], kept_lines.get["rows"], quarantined.get["rows"]),
+        ("order_header", raw("order_header", ORDER_HEADER).count(), clean_headers.count(), 0),
+        ("order_detail", raw("order_detail", ORDER_DETAIL).count(), clean_lines.count(), quarantined.count()),
     ]
     log_df = spark.createDataFrame(
         [(t, r, k, r - k - q, q) for t, r, k, q in log],

@@ -9,9 +9,9 @@ a small table with one row per (key, chunk): its first row, last row and row cou
 The range-partitioned rows are checkpointed to the shared checkpoint folder (``spark.checkpoint.dir``), which also
 cuts the lineage before the chunk-level steps.
 
-That machinery only pays off for large groups. The largest group is measured first (one aggregation, reduced
-map-side); when it holds at most ``max_group_rows`` rows, a plain window per key is used, since no task can then
-receive more than that many rows of one key.
+That machinery only pays off for large groups. The input is checkpointed once and its largest group measured (one
+aggregation, reduced map-side); when that group holds at most ``max_group_rows`` rows, a plain window per key is
+used, since no task can then receive more than that many rows of one key.
 """
 
 from __future__ import annotations
@@ -79,9 +79,12 @@ def ordered_within_key(
     into range chunks unless the largest holds at most ``max_group_rows`` rows (``None`` always splits).
     """
     keys = list(keys)
-    if max_group_rows is not None and largest_group(df, keys) <= max_group_rows:
-        return _plain(df, keys, order, prev_cols, next_cols, position)
     ensure_checkpoint_dir(df.sparkSession)
+    if max_group_rows is not None:
+        # Materialised once, so measuring the groups does not run the upstream plan a second time.
+        df = df.checkpoint(eager=True)
+        if largest_group(df, keys) <= max_group_rows:
+            return _plain(df, keys, order, prev_cols, next_cols, position)
     # The chunk of a row depends on range bounds sampled from the input, and the input's row order after a shuffle
     # is not fixed; materialising the ranged rows once makes every branch below see the same chunks.
     ranged = (
@@ -153,9 +156,13 @@ def rank_descending(
     ordering so that range partitioning can split a value shared by many rows.
     """
     keys = list(keys)
-    if max_group_rows is not None and largest_group(df, keys) <= max_group_rows:
-        w = Window.partitionBy(*keys).orderBy(F.desc(value)) if keys else Window.orderBy(F.desc(value))
-        return df.withColumn(rank_col, F.rank().over(w).cast("int"))
+    if max_group_rows is not None:
+        ensure_checkpoint_dir(df.sparkSession)
+        # Materialised once, so measuring the groups does not run the upstream plan a second time.
+        df = df.checkpoint(eager=True)
+        if largest_group(df, keys) <= max_group_rows:
+            w = Window.partitionBy(*keys).orderBy(F.desc(value)) if keys else Window.orderBy(F.desc(value))
+            return df.withColumn(rank_col, F.rank().over(w).cast("int"))
     ordered = df.withColumn("__order", F.struct((-F.col(value)).alias("v"), F.xxhash64(*df.columns).alias("h")))
     numbered = ordered_within_key(
         ordered, keys, "__order", position="__n", partitions=partitions, max_group_rows=None

@@ -296,10 +296,25 @@ def load_sales_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     clean_headers = read_path(spark, f"{run}/order_header", ORDER_HEADER)
     header_ids = clean_headers.select("sales_order_id")
     lines = raw("order_detail", ORDER_DETAIL).dropDuplicates(["sales_order_detail_id"])
-    write_table(lines.join(header_ids, "sales_order_id", "left_semi"), f"{run}/order_detail")
-    write_table(lines.join(header_ids, "sales_order_id", "left_anti"), f"{run}/quarantine/order_detail")
-    clean_lines = read_path(spark, f"{run}/order_detail", ORDER_DETAIL)
-    quarantined = read_path(spark, f"{run}/quarantine/order_detail", ORDER_DETAIL)
+    # One pass over the lines writes both outcomes: status=loaded holds the clean table, status=quarantined the
+    # lines whose order is unknown.
+    status = F.when(F.col("__known"), F.lit("loaded")).otherwise(F.lit("quarantined"))
+    flagged = lines.join(header_ids.withColumn("__known", F.lit(True)), "sales_order_id", "left")
+    flagged.select(*ORDER_DETAIL.fieldNames(), F.coalesce(status, F.lit("quarantined")).alias("status")).write.partitionBy(
+        "status"
+    ).parquet(f"{run}/order_detail_by_status")
+    clean_path = f"{run}/order_detail_by_status/status=loaded"
+    quarantine_path = f"{run}/order_detail_by_status/status=quarantined"
+    clean_lines = (
+        read_path(spark, clean_path, ORDER_DETAIL)
+        if path_exists(spark, clean_path)
+        else spark.createDataFrame([], ORDER_DETAIL)
+    )
+    quarantined = (
+        read_path(spark, quarantine_path, ORDER_DETAIL)
+        if path_exists(spark, quarantine_path)
+        else spark.createDataFrame([], ORDER_DETAIL)
+    )
 
     # Counting Parquet rows reads no column data, so the load log costs little beyond the writes.
     log = [
@@ -314,7 +329,12 @@ def load_sales_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     _commit(
         spark,
         run,
-        {"order_header": f"{run}/order_header", "order_detail": f"{run}/order_detail", "load_log": f"{run}/load_log"},
+        {
+            "order_header": f"{run}/order_header",
+            "order_detail": clean_path,
+            "order_detail_quarantine": quarantine_path,
+            "load_log": f"{run}/load_log",
+        },
     )
     per_order = clean_lines.groupBy("sales_order_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("line_total").cast("decimal(29,4)").alias("lines_total")

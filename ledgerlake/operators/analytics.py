@@ -233,6 +233,7 @@ def late_orders(headers: DataFrame, days: int = 7) -> DataFrame:
 
 
 def monthly_order_totals(headers: DataFrame) -> DataFrame:
+    """Orders and revenue per order month; the same expression serves batch tables and order streams."""
     return headers.groupBy(*_year_month()).agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("total_due").cast(TOTAL).alias("total_revenue")
     )
@@ -243,13 +244,22 @@ def late_restatement(headers: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
     Old and new figures come from one pass with conditional aggregates.
     """
+    return changed_months(restatement_figures(headers, cutoff))
+
+
+def restatement_figures(headers: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Per order month: order count and revenue of orders loaded before ``cutoff`` (old) and of all orders (new)."""
     early = F.col("loaded_at") < ts_lit(cutoff)
-    per_month = headers.groupBy(*_year_month()).agg(
+    return headers.groupBy(*_year_month()).agg(
         F.count(F.when(early, F.lit(1))).alias("old_orders"),
         F.count(F.lit(1)).alias("new_orders"),
         F.coalesce(F.sum(F.when(early, F.col("total_due"))), F.lit(0)).cast(TOTAL).alias("old_revenue"),
         F.sum("total_due").cast(TOTAL).alias("new_revenue"),
     )
-    return per_month.filter(
+
+
+def changed_months(figures: DataFrame) -> DataFrame:
+    """Months of :func:`restatement_figures` whose count or revenue differ between old and new."""
+    return figures.filter(
         (F.col("old_orders") != F.col("new_orders")) | (F.col("old_revenue") != F.col("new_revenue"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import parse_ts, period_bounds, ts_lit, within
+from ledgerlake.functions import parse_ts, period_bounds, within
 from ledgerlake.operators import analytics, identity, scoring, sketches
 from ledgerlake.plans.reports import DEFAULT_END, DEFAULT_START
 from ledgerlake.sources.schemas import MONTHLY_TOTALS
@@ -106,15 +106,21 @@ def late_order_restatement(
     loaded before the cutoff. The merged totals are written as a new version under the run folder.
     """
     headers = read_clean(spark, data_dir, "order_header")
-    moment = parse_ts(cutoff)
-    changes = analytics.late_restatement(headers, moment)
     run = new_run_dir(spark, "late_order_restatement", out_dir)
+    # One pass over the orders gives both the old and the new figures of every month.
+    write_table(analytics.restatement_figures(headers, parse_ts(cutoff)), f"{run}/_month_figures")
+    figures = spark.read.parquet(f"{run}/_month_figures")
     if totals_dir and path_exists(spark, totals_dir):
         stored = read_path(spark, totals_dir, MONTHLY_TOTALS)
     else:
-        stored = analytics.monthly_order_totals(headers.filter(F.col("loaded_at") < ts_lit(moment)))
-    write_table(changes, f"{run}/changed_months")
-    changed = read_path(spark, f"{run}/changed_months", changes.schema)
+        stored = figures.filter(F.col("old_orders") > 0).select(
+            "sales_year",
+            "sales_month",
+            F.col("old_orders").alias("total_orders"),
+            F.col("old_revenue").alias("total_revenue"),
+        )
+    write_table(analytics.changed_months(figures), f"{run}/changed_months")
+    changed = spark.read.parquet(f"{run}/changed_months")
     updates = changed.select(
         "sales_year", "sales_month", F.col("new_orders").alias("total_orders"), F.col("new_revenue").alias("total_revenue")
     )

@@ -268,11 +268,14 @@ def purge_archived_customers(
     surviving table is written as a new version and the number of deleted customers recorded with it.
     """
     accounts = read_table(spark, data_dir, "customer_account")
+    run = new_run_dir(spark, "purge_archived_customers", out_dir)
     if archive_dir:
         archive = read_path(spark, archive_dir, CUSTOMER_ARCHIVE)
     else:
-        archive = customers.archive_rows(accounts, read_table(spark, data_dir, "order_header"), as_of, months, "etl")
-    run = new_run_dir(spark, "purge_archived_customers", out_dir)
+        # Written once, so the purge and the deleted count read the archive instead of deriving it twice.
+        rows = customers.archive_rows(accounts, read_table(spark, data_dir, "order_header"), as_of, months, "etl")
+        write_table(rows, f"{run}/customer_archive")
+        archive = read_path(spark, f"{run}/customer_archive", CUSTOMER_ARCHIVE)
     write_table(customers.purge_archived(accounts, archive), f"{run}/customer_account")
     survivors = read_path(spark, f"{run}/customer_account", CUSTOMER_ACCOUNT)
     deleted = customers.deleted_accounts(accounts, archive).count()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerlake.operators import changes, governance, merge
+from ledgerlake.operators import analytics, changes, governance, merge
 from ledgerlake.operators.changes import CUSTOMER_TABLE, PRODUCT_TABLE
 from ledgerlake.sources.schemas import CHANGE_FEED, ORDER_HEADER, REQUEST_LOG, TABLES
 from ledgerlake.sources.tables import new_run_dir, path_exists, read_table
@@ -183,9 +183,7 @@ def start_monthly_sales_stream(
     spark: SparkSession, data_dir: str, target: str, once: bool = True
 ) -> list[StreamingQuery]:
     orders = stream_table(spark, data_dir, "order_header", ORDER_HEADER).dropDuplicates(["sales_order_id"])
-    totals = orders.groupBy(
-        F.year("order_date").cast("int").alias("sales_year"), F.month("order_date").cast("int").alias("sales_month")
-    ).agg(F.count(F.lit(1)).alias("total_orders"), F.sum("total_due").cast("decimal(29,4)").alias("total_revenue"))
+    totals = analytics.monthly_order_totals(orders)
     return [
         _start(totals, f"{target}/_checkpoints/monthly", _per_batch_writer(f"{target}/monthly_totals", _same), "update", once)
     ]

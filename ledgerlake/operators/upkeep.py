@@ -8,7 +8,7 @@ largest key of any file before it. Compaction rewrites a table into key-ordered,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import TOTAL
@@ -33,15 +33,40 @@ REBUILD_AT = 30.0
 REORGANIZE_AT = 10.0
 
 
-def _duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    return df.groupBy(key).count().filter(F.col("count") > 1).agg(F.count(F.lit(1)).alias("violations"))
-
+def table_checks(
+    df: DataFrame,
+    table: str,
+    key: str,
+    references: list[tuple[str, str, DataFrame, str]] = (),
+    conditions: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Every rule of one table in one pass: ``(table_name, rule, violations)`` rows.
 
-def _missing(df: DataFrame, col: str, ref: DataFrame, ref_col: str) -> DataFrame:
-    """Distinct non-null values of ``col`` absent from ``ref``."""
-    values = df.filter(F.col(col).isNotNull()).select(F.col(col).alias("__v")).distinct()
-    return values.join(ref.select(F.col(ref_col).alias("__v")), "__v", "left_anti").agg(
-        F.count(F.lit(1)).alias("violations")
+    ``references`` are ``(rule, column, referenced table, referenced column)``: a row offends when its non-null
+    column is absent from the referenced table. ``conditions`` map a rule to a row predicate. Reference keys are
+    joined as flags, then the rows are grouped once by ``key``; ``duplicate_key`` counts key values held by more
+    than one row, and every other rule counts the distinct keys with an offending row.
+    """
+    conditions = conditions or {}
+    flagged = df
+    for rule, col, ref, ref_col in references:
+        known = ref.select(F.col(ref_col).alias(col)).distinct().withColumn(f"__known_{rule}", F.lit(True))
+        flagged = flagged.join(known, col, "left")
+    offends = {
+        rule: F.col(col).isNotNull() & F.col(f"__known_{rule}").isNull() for rule, col, _, _ in references
+    } | dict(conditions)
+    per_key = flagged.groupBy(key).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(f"__bad_{rule}") for rule, cond in offends.items()],
+    )
+    totals = per_key.agg(
+        F.count(F.when(F.col("__rows") > 1, F.lit(1))).alias("duplicate_key"),
+        *[F.count(F.when(F.col(f"__bad_{rule}") == 1, F.lit(1))).alias(rule) for rule in offends],
+    )
+    rules = ["duplicate_key", *offends]
+    pairs = ", ".join(f"'{rule}', `{rule}`" for rule in rules)
+    return totals.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, violations)").select(
+        F.lit(table).alias("table_name"), "rule", F.col("violations").cast("long")
     )
 
 
@@ -53,52 +78,53 @@ def integrity_check(
     products: DataFrame,
     sales_people: DataFrame,
 ) -> DataFrame:
-    """One row per rule in :data:`INTEGRITY_RULES` with the number of distinct offending keys.
+    """One row per rule in :data:`INTEGRITY_RULES` with the number of distinct offending keys, from one pass over
+    each checked table.
 
     ``missing_*`` rules count offending rows' keys: orders, lines or accounts whose reference is absent.
     """
-
-    def rows_missing(df: DataFrame, key: str, col: str, ref: DataFrame, ref_col: str) -> DataFrame:
-        bad = df.filter(F.col(col).isNotNull()).join(
-            ref.select(F.col(ref_col).alias(col)).distinct(), col, "left_anti"
-        )
-        return bad.agg(F.count_distinct(key).alias("violations"))
-
-    checks = {
-        ("order_header", "duplicate_key"): _duplicate_keys(headers, "sales_order_id"),
-        ("order_detail", "duplicate_key"): _duplicate_keys(lines, "sales_order_detail_id"),
-        ("customer_account", "duplicate_key"): _duplicate_keys(accounts, "customer_id"),
-        ("person", "duplicate_key"): _duplicate_keys(people, "business_entity_id"),
-        ("product", "duplicate_key"): _duplicate_keys(products, "product_id"),
-        ("order_header", "missing_customer"): rows_missing(
-            headers, "sales_order_id", "customer_id", accounts, "customer_id"
-        ),
-        ("order_header", "missing_sales_person"): rows_missing(
-            headers, "sales_order_id", "sales_person_id", sales_people, "business_entity_id"
+    checks = [
+        table_checks(
+            headers,
+            "order_header",
+            "sales_order_id",
+            [
+                ("missing_customer", "customer_id", accounts, "customer_id"),
+                ("missing_sales_person", "sales_person_id", sales_people, "business_entity_id"),
+            ],
         ),
-        ("order_detail", "missing_order"): rows_missing(
-            lines, "sales_order_detail_id", "sales_order_id", headers, "sales_order_id"
+        table_checks(
+            lines,
+            "order_detail",
+            "sales_order_detail_id",
+            [
+                ("missing_order", "sales_order_id", headers, "sales_order_id"),
+                ("missing_product", "product_id", products, "product_id"),
+            ],
         ),
-        ("order_detail", "missing_product"): rows_missing(
-            lines, "sales_order_detail_id", "product_id", products, "product_id"
+        table_checks(
+            accounts,
+            "customer_account",
+            "customer_id",
+            [("missing_person", "person_id", people, "business_entity_id")],
+            {"no_owner": F.col("person_id").isNull() & F.col("store_id").isNull()},
         ),
-        ("customer_account", "missing_person"): rows_missing(
-            accounts, "customer_id", "person_id", people, "business_entity_id"
-        ),
-        ("customer_account", "no_owner"): accounts.filter(
-            F.col("person_id").isNull() & F.col("store_id").isNull()
-        ).agg(F.count_distinct("customer_id").alias("violations")),
-    }
-    parts = [
-        checks[(table, rule)].select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("violations").cast("long")
-        )
-        for table, rule in INTEGRITY_RULES
+        table_checks(people, "person", "business_entity_id"),
+        table_checks(products, "product", "product_id"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = checks[0]
+    for part in checks[1:]:
+        found = found.unionByName(part)
+    # Listed in the fixed rule order; a small literal table of the rules drives the order and keeps every rule.
+    order = found.sparkSession.createDataFrame(
+        [(t, r, i) for i, (t, r) in enumerate(INTEGRITY_RULES)], "table_name string, rule string, __pos int"
+    )
+    return (
+        F.broadcast(order)
+        .join(found, ["table_name", "rule"], "left")
+        .orderBy("__pos")
+        .select("table_name", "rule", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"))
+    )
 
 
 def orphan_orders(headers: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -88,10 +88,11 @@ def customer_versions(accounts: DataFrame, feed: DataFrame) -> DataFrame:
         F.col("changed_at").alias("at"),
     )
     # The stored row precedes every change of its key; seq -1 sorts it first.
-    linked = ordered_within_key(base.unionByName(events), ["customer_id"], "seq", next_cols=["at"])
-    openers = linked.filter("opens")
-    numbered = ordered_within_key(openers, ["customer_id"], "seq", position="version")
-    return numbered.select(
+    # One ordered pass: the next event closes a version, and the running count of opening events numbers it.
+    linked = ordered_within_key(
+        base.unionByName(events), ["customer_id"], "seq", next_cols=["at"], running_count=("opens", "version")
+    )
+    return linked.filter("opens").select(
         "customer_id",
         F.col("version").cast("int"),
         "person_id",

@@ -50,6 +50,7 @@ def _plain(
     prev_cols: Sequence[str],
     next_cols: Sequence[str],
     position: str | None,
+    running_count: tuple[str, str] | None = None,
 ) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)
     out = df
@@ -59,6 +60,10 @@ def _plain(
         out = out.withColumn(f"next_{c}", F.lead(c).over(w))
     if position:
         out = out.withColumn(position, F.row_number().over(w).cast("long"))
+    if running_count:
+        flag, name = running_count
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = out.withColumn(name, F.sum(F.col(flag).cast("long")).over(upto))
     return out
 
 
@@ -71,9 +76,11 @@ def ordered_within_key(
     position: str | None = None,
     partitions: int | None = None,
     max_group_rows: int | None = MAX_GROUP_ROWS,
+    running_count: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` (the neighbouring rows' values within the key, by ``order``) and,
-    if ``position`` is given, the 1-based position of each row within its key.
+    if ``position`` is given, the 1-based position of each row within its key. ``running_count=(flag, name)`` adds
+    ``name``, the number of rows up to and including this one, within the key, whose boolean ``flag`` is true.
 
     ``order`` must be unique within a key. With no ``keys`` the whole table is one sequence. Groups are split
     into range chunks unless the largest holds at most ``max_group_rows`` rows (``None`` always splits).
@@ -84,7 +91,7 @@ def ordered_within_key(
         # Materialised once, so measuring the groups does not run the upstream plan a second time.
         df = df.checkpoint(eager=True)
         if largest_group(df, keys) <= max_group_rows:
-            return _plain(df, keys, order, prev_cols, next_cols, position)
+            return _plain(df, keys, order, prev_cols, next_cols, position, running_count)
     # The chunk of a row depends on range bounds sampled from the input, and the input's row order after a shuffle
     # is not fixed; materialising the ranged rows once makes every branch below see the same chunks.
     ranged = (
@@ -98,8 +105,13 @@ def ordered_within_key(
         local = local.withColumn(f"prev_{c}", F.lag(c).over(w))
     for c in next_cols:
         local = local.withColumn(f"next_{c}", F.lead(c).over(w))
+    if running_count:
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = local.withColumn("__run", F.sum(F.col(running_count[0]).cast("long")).over(upto))
 
     edge_aggs: list[Column] = [F.count(F.lit(1)).alias("__cnt")]
+    if running_count:
+        edge_aggs.append(F.sum(F.col(running_count[0]).cast("long")).alias("__flags"))
     if next_cols:
         edge_aggs.append(F.min_by(F.struct(*[F.col(c) for c in next_cols]), F.col(order)).alias("__head"))
     if prev_cols:
@@ -114,6 +126,9 @@ def ordered_within_key(
         edge_cols.append(F.lead("__head").over(wc).alias("__next_head"))
     if prev_cols:
         edge_cols.append(F.lag("__tail").over(wc).alias("__prev_tail"))
+    if running_count:
+        before = wc.rowsBetween(Window.unboundedPreceding, -1)
+        edge_cols.append(F.coalesce(F.sum("__flags").over(before), F.lit(0)).alias("__flag_offset"))
     edges = chunks.select(*edge_cols)
     renamed = {k: f"__edge_{i}" for i, k in enumerate(keys)}
     edges = edges.select(*[F.col(k).alias(renamed[k]) for k in keys], *[c for c in edges.columns if c not in renamed])
@@ -133,6 +148,9 @@ def ordered_within_key(
     if position:
         out = out.withColumn(position, (F.col("__offset") + F.col(_POS)).cast("long"))
     helper = [_CHUNK, _POS, "__cnt", "__offset"]
+    if running_count:
+        out = out.withColumn(running_count[1], (F.col("__flag_offset") + F.coalesce(F.col("__run"), F.lit(0))).cast("long"))
+        helper += ["__run", "__flag_offset"]
     if next_cols:
         helper.append("__next_head")
     if prev_cols:

@@ -46,6 +46,15 @@ def test_rank_matches_window_rank_with_ties(spark):
     assert sorted(unkeyed.collect()) == sorted(df.select("o", F.rank().over(Window.orderBy(F.desc("v")))).collect())
 
 
+def test_running_counts_match_a_plain_window(spark):
+    df = _skewed(spark).withColumn("flag", (F.col("v") % 3 == 0) | F.col("payload").isNull())
+    w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.select("k", "o", F.sum(F.col("flag").cast("long")).over(w).alias("n"))
+    for bound in (None, 10_000):
+        got = ordered_within_key(df, ["k"], "o", partitions=6, max_group_rows=bound, running_count=("flag", "n"))
+        assert sorted(got.select("k", "o", "n").collect()) == sorted(want.collect())
+
+
 def test_small_groups_take_the_plain_window(spark):
     df = _skewed(spark, 500)
     plain = ordered_within_key(df, ["k"], "o", next_cols=["v"], position="pos", max_group_rows=10_000)

@@ -20,41 +20,33 @@ from ledgerlake.functions import months_before, ts_lit
 FEATURES = ["recency_days", "tenure_days", "orders_total", "orders_recent", "spend_log", "avg_gap_days"]
 
 
-def customer_features(headers: DataFrame, as_of: dt.datetime, recent_months: int = 6) -> DataFrame:
-    """Recency, tenure, frequency and spend per customer, from orders strictly before ``as_of``."""
-    cutoff = ts_lit(as_of)
-    recent_start = ts_lit(months_before(as_of, recent_months))
-    past = headers.filter(F.col("order_date") < cutoff)
-    agg = past.groupBy("customer_id").agg(
-        F.max("order_date").alias("__last"),
-        F.min("order_date").alias("__first"),
-        F.count(F.lit(1)).alias("orders_total"),
-        F.count(F.when(F.col("order_date") >= recent_start, F.lit(1))).alias("orders_recent"),
-        F.sum("total_due").cast("double").alias("__spend"),
-    )
-    seconds_per_day = 86400.0
-    recency = F.expr("timestampdiff(SECOND, __last, {})".format(f"TIMESTAMP_NTZ '{as_of:%Y-%m-%d %H:%M:%S}'"))
-    tenure = F.expr("timestampdiff(SECOND, __first, {})".format(f"TIMESTAMP_NTZ '{as_of:%Y-%m-%d %H:%M:%S}'"))
-    return agg.select(
-        "customer_id",
-        (recency / seconds_per_day).alias("recency_days"),
-        (tenure / seconds_per_day).alias("tenure_days"),
-        F.col("orders_total").cast("double"),
-        F.col("orders_recent").cast("double"),
-        F.log1p(F.greatest(F.col("__spend"), F.lit(0.0))).alias("spend_log"),
-        (tenure / seconds_per_day / F.col("orders_total")).alias("avg_gap_days"),
-    )
-
-
-def churn_labels(headers: DataFrame, start: dt.datetime, months: int = 6) -> DataFrame:
-    """Customers with an order in ``[start, start + months)``; the rest of a scored set churned."""
-    end = months_before(start, -months)
-    return (
-        headers.filter((F.col("order_date") >= ts_lit(start)) & (F.col("order_date") < ts_lit(end)))
-        .select("customer_id")
-        .distinct()
-        .withColumn("__active", F.lit(True))
-    )
+def _window_aggs(as_of: dt.datetime, recent_months: int, tag: str) -> list:
+    """Per-customer aggregates over orders strictly before ``as_of``, named with ``tag``."""
+    before = F.col("order_date") < ts_lit(as_of)
+    recent = before & (F.col("order_date") >= ts_lit(months_before(as_of, recent_months)))
+    return [
+        F.max(F.when(before, F.col("order_date"))).alias(f"{tag}_last"),
+        F.min(F.when(before, F.col("order_date"))).alias(f"{tag}_first"),
+        F.count(F.when(before, F.lit(1))).alias(f"{tag}_orders"),
+        F.count(F.when(recent, F.lit(1))).alias(f"{tag}_recent"),
+        F.sum(F.when(before, F.col("total_due"))).cast("double").alias(f"{tag}_spend"),
+    ]
+
+
+def _features(tag: str, as_of: dt.datetime) -> list:
+    """Model features from the aggregates of :func:`_window_aggs` with the same tag."""
+    moment = f"TIMESTAMP_NTZ '{as_of:%Y-%m-%d %H:%M:%S}'"
+    days = 86400.0
+    recency = F.expr(f"timestampdiff(SECOND, {tag}_last, {moment})") / days
+    tenure = F.expr(f"timestampdiff(SECOND, {tag}_first, {moment})") / days
+    return [
+        recency.alias("recency_days"),
+        tenure.alias("tenure_days"),
+        F.col(f"{tag}_orders").cast("double").alias("orders_total"),
+        F.col(f"{tag}_recent").cast("double").alias("orders_recent"),
+        F.log1p(F.greatest(F.coalesce(F.col(f"{tag}_spend"), F.lit(0.0)), F.lit(0.0))).alias("spend_log"),
+        (tenure / F.col(f"{tag}_orders")).alias("avg_gap_days"),
+    ]
 
 
 def churn_scores(headers: DataFrame, cutoff: dt.datetime, horizon_months: int = 6) -> DataFrame:
@@ -62,11 +54,24 @@ def churn_scores(headers: DataFrame, cutoff: dt.datetime, horizon_months: int =
     ``horizon_months``.
 
     The model is trained one horizon earlier: features from orders before ``cutoff - horizon`` and labels from the
-    window ``[cutoff - horizon, cutoff)``, so nothing at or after ``cutoff`` is used.
+    window ``[cutoff - horizon, cutoff)``, so nothing at or after ``cutoff`` is used. Training features, labels and
+    scoring features all come from one grouping of the orders by customer, with conditional aggregates per window.
     """
     train_at = months_before(cutoff, horizon_months)
-    train = customer_features(headers, train_at).join(churn_labels(headers, train_at, horizon_months), "customer_id", "left")
-    train = train.withColumn("label", F.when(F.col("__active"), F.lit(0.0)).otherwise(F.lit(1.0)))
+    per_customer = (
+        headers.filter(F.col("order_date") < ts_lit(cutoff))
+        .groupBy("customer_id")
+        .agg(
+            *_window_aggs(train_at, horizon_months, "t"),
+            *_window_aggs(cutoff, horizon_months, "s"),
+            F.count(F.when(F.col("order_date") >= ts_lit(train_at), F.lit(1))).alias("__active_after"),
+        )
+    )
+    train = per_customer.filter(F.col("t_orders") > 0).select(
+        *_features("t", train_at),
+        F.when(F.col("__active_after") > 0, F.lit(0.0)).otherwise(F.lit(1.0)).alias("label"),
+    )
+    score = per_customer.select("customer_id", *_features("s", cutoff))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="__raw")
     scaler = StandardScaler(inputCol="__raw", outputCol="features", withMean=True, withStd=True).fit(
         assemble.transform(train)
@@ -74,7 +79,7 @@ def churn_scores(headers: DataFrame, cutoff: dt.datetime, horizon_months: int =
     classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001).fit(
         scaler.transform(assemble.transform(train))
     )
-    scored = classifier.transform(scaler.transform(assemble.transform(customer_features(headers, cutoff))))
+    scored = classifier.transform(scaler.transform(assemble.transform(score)))
     return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_score"))
 
 

@@ -94,13 +94,19 @@ def _customer_months(headers: DataFrame) -> DataFrame:
     return headers.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
 
 
-def _first_months(headers: DataFrame) -> DataFrame:
-    return headers.groupBy("customer_id").agg(F.trunc(F.min("order_date"), "month").alias("first_month"))
+def _active_with_first(headers: DataFrame) -> DataFrame:
+    """Distinct (customer, month) pairs with the customer's first month.
+
+    The first month is a window over a customer's distinct months, which number at most the calendar months
+    covered, so even the busiest account gives a small window and the orders are read once.
+    """
+    months = _customer_months(headers)
+    return months.withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
 
 
 def new_vs_returning(headers: DataFrame) -> DataFrame:
     """Per month: buying customers, those ordering for the first time ever, and those coming back."""
-    active = _customer_months(headers).join(_first_months(headers), "customer_id", "inner")
+    active = _active_with_first(headers)
     per_month = active.groupBy("month").agg(
         F.count(F.lit(1)).alias("active_customers"),
         F.count(F.when(F.col("month") == F.col("first_month"), F.lit(1))).alias("new_customers"),
@@ -116,17 +122,15 @@ def new_vs_returning(headers: DataFrame) -> DataFrame:
 
 def cohort_retention(headers: DataFrame) -> DataFrame:
     """Customers grouped by the month of their first order, with how many order in each later month."""
-    active = _customer_months(headers).join(_first_months(headers), "customer_id", "inner")
+    active = _active_with_first(headers)
     offset = (F.year("month") - F.year("first_month")) * 12 + (F.month("month") - F.month("first_month"))
     counts = active.groupBy(F.col("first_month").alias("cohort_month"), offset.cast("int").alias("month_offset")).agg(
         F.count(F.lit(1)).alias("active_customers")
     )
-    sizes = counts.filter(F.col("month_offset") == 0).select(
-        "cohort_month", F.col("active_customers").alias("cohort_size")
-    )
-    return counts.join(sizes, "cohort_month", "inner").select(
-        "cohort_month", "month_offset", "active_customers", "cohort_size"
-    )
+    # Every cohort member orders in its first month, so the cohort size is the offset-0 count; a window over a
+    # cohort's offsets (at most one row per calendar month) spreads it without a second pass.
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "month_offset", "active_customers", size.alias("cohort_size"))
 
 
 def rep_monthly_leaderboard(headers: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Request-log monitoring, dataset usage and entitlement review.
 
 The request log holds sampled server requests with their cost, login and the object and permission they touched.
-Entitlements list role memberships and role permissions. Coverage of each logged access by the login's grants is
-decided with equi-joins on (login, permission) and a scope test, so it scales with the log; the entitlement table
-only grows with roles and grants.
+Entitlements list role memberships and role permissions. Coverage of each logged access is decided in one pass
+over the log: an equi-join on the login to the permission rows of its roles, a scope and permission test, and one
+grouping per request. The entitlement table only grows with roles and grants.
 """
 
 from __future__ import annotations
@@ -117,48 +117,39 @@ def access_review(log: DataFrame, entitlements: DataFrame) -> DataFrame:
     """
     requests = log.filter(
         F.col("schema_name").isNotNull() & F.col("table_name").isNotNull() & F.col("permission_name").isNotNull()
-    ).select("request_id", "login_name", "schema_name", "table_name", "permission_name")
-    grants = login_permissions(entitlements)
-    keyed = requests.select(
+    ).select(
         "request_id",
+        "login_name",
+        "schema_name",
+        "table_name",
+        "permission_name",
         F.lower("login_name").alias("login_key"),
-        F.lower("schema_name").alias("r_schema"),
-        F.lower("table_name").alias("r_table"),
-        F.upper("permission_name").alias("r_permission"),
-    )
-    # Two equi-joins (same permission, and CONTROL) instead of an OR condition, so neither becomes a nested loop.
-    same = keyed.join(grants, (keyed.login_key == grants.login_key) & (keyed.r_permission == grants.p_permission))
-    control_grants = grants.filter(F.col("p_permission") == "CONTROL")
-    control = keyed.join(control_grants, keyed.login_key == control_grants.login_key)
-    candidates = same.select(keyed["request_id"], "r_schema", "r_table", "class_desc", "p_schema", "p_table", "state_desc").unionByName(
-        control.select(keyed["request_id"], "r_schema", "r_table", "class_desc", "p_schema", "p_table", "state_desc")
     )
+    # Each request meets the permission rows of its own login's roles (an equi-join on the login, bounded by the
+    # entitlement rows per login); requests of logins without roles keep one row with no permission.
+    candidates = requests.join(login_permissions(entitlements), "login_key", "left")
+    r_schema, r_table, r_permission = F.lower("schema_name"), F.lower("table_name"), F.upper("permission_name")
     in_scope = (
         (F.col("class_desc") == "DATABASE")
-        | ((F.col("class_desc") == "SCHEMA") & (F.col("p_schema") == F.col("r_schema")))
-        | (
-            (F.col("class_desc") == "OBJECT_OR_COLUMN")
-            & (F.col("p_schema") == F.col("r_schema"))
-            & (F.col("p_table") == F.col("r_table"))
-        )
+        | ((F.col("class_desc") == "SCHEMA") & (F.col("p_schema") == r_schema))
+        | ((F.col("class_desc") == "OBJECT_OR_COLUMN") & (F.col("p_schema") == r_schema) & (F.col("p_table") == r_table))
     )
-    decided = (
-        candidates.filter(in_scope)
-        .groupBy("request_id")
-        .agg(
-            F.max((F.col("state_desc") == "GRANT").cast("int")).alias("__grant"),
-            F.max((F.col("state_desc") == "DENY").cast("int")).alias("__deny"),
-        )
+    applies = ((F.col("p_permission") == r_permission) | (F.col("p_permission") == "CONTROL")) & in_scope
+    decided = candidates.groupBy("request_id").agg(
+        F.first("login_name").alias("login_name"),
+        F.first("schema_name").alias("schema_name"),
+        F.first("table_name").alias("table_name"),
+        F.first("permission_name").alias("permission_name"),
+        F.max(F.coalesce(applies & (F.col("state_desc") == "GRANT"), F.lit(False)).cast("int")).alias("__grant"),
+        F.max(F.coalesce(applies & (F.col("state_desc") == "DENY"), F.lit(False)).cast("int")).alias("__deny"),
     )
-    return requests.join(decided, "request_id", "left").select(
+    return decided.select(
         "request_id",
         "login_name",
         "schema_name",
         "table_name",
         "permission_name",
-        ((F.coalesce(F.col("__grant"), F.lit(0)) == 1) & (F.coalesce(F.col("__deny"), F.lit(0)) == 0)).alias(
-            "covered"
-        ),
+        ((F.col("__grant") == 1) & (F.col("__deny") == 0)).alias("covered"),
     )
 
 

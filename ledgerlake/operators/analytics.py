@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import TOTAL, money_div, ts_lit, within
 from ledgerlake.operators.sequence import rank_descending
+from ledgerlake.sources.tables import ensure_checkpoint_dir
 
 
 def _year_month(col: str = "order_date") -> list[Column]:
@@ -182,7 +183,11 @@ def product_pairs(
     the order-level self-join (the a-priori rule); the self-join then only forms pairs of frequent products, with
     ``product_a < product_b``.
     """
-    baskets = _period_lines(headers, lines, lower, upper).select("sales_order_id", "product_id").distinct()
+    ensure_checkpoint_dir(headers.sparkSession)
+    # The baskets feed both the support counts and the pairing; materialised once, the lines are read once.
+    baskets = (
+        _period_lines(headers, lines, lower, upper).select("sales_order_id", "product_id").distinct()
+    ).checkpoint(eager=True)
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders_with"))
     frequent = support.filter(F.col("orders_with") >= min_orders)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")

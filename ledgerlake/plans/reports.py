@@ -68,9 +68,22 @@ def orders_in_range(
     lower: str = "2024-01-01 00:00",
     upper: str = "2025-01-01 00:00",
     ordered: bool = False,
+    copies_dir: str | None = None,
 ) -> DataFrame:
+    """Orders in a range with the buyer's account and name.
+
+    With ``copies_dir`` (a folder written by ``plans.upkeep.build_covering_copies``) the orders come from the copy
+    sorted by order day, which holds one row per order; a range on ``order_day`` lets the scan skip files outside
+    the period before the exact timestamp range is applied.
+    """
+    lo, hi = parse_ts(lower), parse_ts(upper)
+    if copies_dir:
+        days = (F.col("order_day") >= F.lit(lo.date())) & (F.col("order_day") <= F.lit(hi.date()))
+        headers = spark.read.parquet(f"{copies_dir}/orders_by_date").filter(days & within(F.col("order_date"), lo, hi))
+    else:
+        headers = read_clean(spark, data_dir, "order_header", within(F.col("order_date"), lo, hi))
     return reports.orders_in_range(
-        read_clean(spark, data_dir, "order_header", within(F.col("order_date"), parse_ts(lower), parse_ts(upper))),
+        headers,
         read_table(spark, data_dir, "customer_account"),
         read_table(spark, data_dir, "person"),
         parse_ts(lower),

@@ -118,6 +118,12 @@ def test_covering_copy_skips_files_outside_a_date_range(spark, sf001, tmp_path):
     )
     touched = in_range.select(F.col("_metadata.file_path")).distinct().count()
     assert total_files > 2 and touched < total_files
+    # A report reading the copy returns the same orders as one reading the table.
+    from ledgerlake.plans import reports as report_jobs
+
+    via_copy = report_jobs.orders_in_range(spark, sf001, copies_dir=copies)
+    via_table = report_jobs.orders_in_range(spark, sf001)
+    assert sorted(map(tuple, via_copy.collect())) == sorted(map(tuple, via_table.collect()))
     # Built again with the same folder: kept, not rebuilt.
     mtime = os.path.getmtime(f"{copies}/orders_by_date")
     upkeep_jobs.build_covering_copies(spark, sf001, copies_dir=copies)

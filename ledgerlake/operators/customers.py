@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import cut, is_blank, match_key, parse_ts, ts_lit
 from ledgerlake.operators.reports import inactive_accounts, inactivity_cutoff
+from ledgerlake.sources.tables import ensure_checkpoint_dir
 
 # Form limits of the onboarding request, in characters.
 FIELD_LIMITS = {
@@ -81,8 +82,13 @@ def validate_customers(requests: DataFrame, people: DataFrame, states: DataFrame
     fail5 = is_blank(F.col("address_line1"))
     fail6 = F.col("state_province_id").isNull()
     held_by_person = F.coalesce(F.col("__held"), F.lit(False))
-    req = req.withColumn("__reaches_email", ~(fail1 | fail2 | fail3)).withColumn(
-        "__would_pass", F.col("__reaches_email") & ~held_by_person & ~fail5 & ~fail6
+    ensure_checkpoint_dir(req.sparkSession)
+    # The checked requests feed both the per-email winners and the final verdicts; materialised once, the joins
+    # against people and states run once.
+    req = (
+        req.withColumn("__reaches_email", ~(fail1 | fail2 | fail3))
+        .withColumn("__would_pass", F.col("__reaches_email") & ~held_by_person & ~fail5 & ~fail6)
+        .checkpoint(eager=True)
     )
     winners = (
         req.filter("__would_pass")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import cut, is_blank, match_key
 from ledgerlake.operators.sequence import ordered_within_key
+from ledgerlake.sources.tables import ensure_checkpoint_dir
 
 # Rejection reasons, in the order the checks run.
 PRICE_RULES = ["no_product", "invalid_price", "product_not_found", "price_unchanged"]
@@ -39,10 +40,12 @@ def validate_prices(requests: DataFrame, products: DataFrame) -> DataFrame:
     fail1 = F.col("product_id").isNull() & is_blank(F.col("product_name"))
     fail2 = F.col("new_price").isNull() | (F.col("new_price") < 0)
     fail3 = F.col("resolved_id").isNull()
+    ensure_checkpoint_dir(requests.sparkSession)
+    # Resolved once: the staged requests feed both the per-product chain and the final verdicts.
     staged = resolved.withColumn(
         "__stage",
         F.when(fail1, F.lit(1)).when(fail2, F.lit(2)).when(fail3, F.lit(3)).otherwise(F.lit(4)),
-    )
+    ).checkpoint(eager=True)
     eligible = staged.filter(F.col("__stage") == 4)
     chained = ordered_within_key(eligible, ["resolved_id"], "request_id", prev_cols=["new_price"])
     prices = products.select(F.col("product_id").alias("resolved_id"), "list_price")

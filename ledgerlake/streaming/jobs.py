@@ -63,16 +63,48 @@ def _same(batch: DataFrame) -> DataFrame:
     return batch
 
 
+def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers N of sub-folders named ``<prefix>=N`` in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{prefix}="))
+
+
 def latest_per_group(spark: SparkSession, target: str, keys: list[str]) -> DataFrame | None:
-    """Current rows of an update-mode output: per group, the row written by the highest batch. The window per
-    group sees one row per batch that changed the group."""
+    """Current rows of an update-mode output: per group, the row written by the highest batch.
+
+    When :func:`consolidate_updates` has written a snapshot, only the snapshot and the batches after it are read
+    (a filter on the ``batch_id`` partition column prunes the older folders). The window per group sees one row
+    per batch that changed the group.
+    """
     if not path_exists(spark, target):
         return None
     rows = spark.read.parquet(target)
+    snapshots = _batch_ids(spark, f"{target}_snapshots", "upto")
+    if snapshots:
+        upto = snapshots[-1]
+        snapshot = spark.read.parquet(f"{target}_snapshots/upto={upto}").withColumn("batch_id", F.lit(upto))
+        rows = rows.filter(F.col("batch_id") > upto).unionByName(snapshot)
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return rows.withColumn("__r", F.row_number().over(w)).filter("__r = 1").drop("__r", "batch_id")
 
 
+def consolidate_updates(spark: SparkSession, target: str, keys: list[str]) -> int | None:
+    """Write the current rows of an update-mode output as a snapshot up to its highest batch and return that
+    batch id. Later reads skip every batch folder up to it; nothing is deleted."""
+    batches = _batch_ids(spark, target, "batch_id")
+    if not batches:
+        return None
+    upto = batches[-1]
+    current = latest_per_group(spark, target, keys)
+    current.write.mode("overwrite").parquet(f"{target}_snapshots/upto={upto}")
+    return upto
+
+
 def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=TRIGGER_EVERY)
 

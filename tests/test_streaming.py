@@ -27,6 +27,8 @@ def test_audit_stream_survives_restart_and_repeats(spark, sf001, tmp_path):
     second.coalesce(2).write.mode("append").parquet(table)
     for q in streams.start_audit_stream(spark, source, target, files_per_batch=1):
         q.awaitTermination()
+    # Consolidate the running figures; later reads use the snapshot plus the batches after it.
+    assert streams.consolidate_updates(spark, f"{target}/statement_figures", ["statement_id"]) is not None
     # After the restart: new rows plus deliveries repeated from the first part.
     third.unionByName(first.limit(50)).coalesce(2).write.mode("append").parquet(table)
     for q in streams.start_audit_stream(spark, source, target, files_per_batch=1):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import TOTAL
+from ledgerlake.sources.tables import ensure_checkpoint_dir
 
 # Integrity rules, listed even when clean: (table, rule).
 INTEGRITY_RULES = [
@@ -189,7 +190,9 @@ def table_size_report(tables: dict[str, DataFrame]) -> DataFrame:
     files = parts[0]
     for p in parts[1:]:
         files = files.unionByName(p)
-    files = files.cache()
+    # One row per file, used for both the file rows and the table totals; materialised once without holding cache.
+    ensure_checkpoint_dir(files.sparkSession)
+    files = files.checkpoint(eager=True)
     totals = files.groupBy("table_name").agg(
         F.lit(None).cast("string").alias("file_path"), F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")
     )

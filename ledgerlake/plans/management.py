@@ -25,6 +25,7 @@ from ledgerlake.sources.schemas import (
     PRODUCT,
 )
 from ledgerlake.sources.tables import (
+    ensure_checkpoint_dir,
     new_run_dir,
     path_exists,
     read_path,
@@ -223,7 +224,9 @@ def archive_inactive_customers(
     appended.write.mode("append").parquet(target)
     archive = read_path(spark, target, CUSTOMER_ARCHIVE)
     write_table(customers.purge_archived(accounts, archive), f"{run}/customer_account")
-    deleted = customers.deleted_accounts(accounts, archive)
+    ensure_checkpoint_dir(spark)
+    # Numbered and written from one materialised copy, so the accounts are matched against the archive once.
+    deleted = customers.deleted_accounts(accounts, archive).checkpoint(eager=True)
     feed_max = read_table(spark, data_dir, "change_feed").agg(F.max("seq")).first()[0] or 0
     deletes = deleted.select(
         F.col("customer_id").alias("__order"),

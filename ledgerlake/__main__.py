@@ -23,6 +23,19 @@ def find_job(name: str):
     raise SystemExit(f"unknown job: {name}")
 
 
+def job_names() -> list[str]:
+    """Every job the runner can start: public functions of the job modules taking ``(spark, data_dir, ...)``."""
+    import inspect
+
+    names = []
+    for module in MODULES:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
+                names.append(name)
+    return sorted(names)
+
+
 def _value(text: str):
     if text.lower() in ("true", "false"):
         return text.lower() == "true"
@@ -33,6 +46,13 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    if argv is None:
+        import sys
+
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        print("\n".join(job_names()))
+        return
     parser = argparse.ArgumentParser(prog="python -m ledgerlake", description=__doc__)
     parser.add_argument("job")
     parser.add_argument("data_dir")

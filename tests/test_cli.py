@@ -19,3 +19,10 @@ def test_runner_writes_the_job_result(spark, sf001, tmp_path):
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_job_list_names_runnable_jobs(capsys):
+    main(["--list"])
+    listed = capsys.readouterr().out.split()
+    assert {"monthly_sales_report", "integrity_check", "audit_stream", "access_review"} <= set(listed)
+    assert all(callable(find_job(name)) for name in listed)

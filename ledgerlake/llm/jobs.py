@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup
+from ledgerlake.llm import exact_dedup, packing, simhash
 from ledgerlake.llm.common import read_columns
 
 
@@ -14,3 +16,21 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
     found = exact_dedup.find_exact_duplicates(docs, hash_all=True)
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints over 4-word shingles differ in at most 4 bits, directly or through others."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    return simhash.near_duplicate_groups(docs, words=4, max_bits=4).select("doc_id", "fingerprint", "component_id")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens, with a checksum of its tokens.
+
+    ``tokenizer`` is the path of a byte-level ``tokenizer.json``; by default a GPT-2 sized one in ``$TOKENIZER_DIR``.
+    """
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    pieces = packing.pack_documents(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -49,17 +49,32 @@ def row_mark() -> Column:
     return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``(doc_id, row_mark)`` occurs in ``kept``, one row for each pair.
+def repeat_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs``, each as often as ``copies`` in ``chosen`` says for its ``doc_id`` and ``row_mark``.
 
-    ``docs`` needs ``doc_id`` and ``text`` and may have any other columns; they come back unchanged and in order.
+    ``docs`` needs ``doc_id`` and ``text`` and may have any other columns; they come back unchanged and in order. Rows
+    repeated with the same id and text count together.
     """
     names = docs.columns
-    chosen = kept.select(F.col("doc_id").alias("__doc"), F.col("row_mark").alias("__mark")).distinct()
+    totals = chosen.groupBy(F.col("doc_id").alias("__doc"), F.col("row_mark").alias("__mark")).agg(F.sum("copies").alias("__copies"))
     marked = docs.withColumn("__row_mark", row_mark())
-    joined = marked.join(chosen, same(marked["doc_id"], chosen["__doc"]) & (marked["__row_mark"] == chosen["__mark"]))
+    joined = marked.join(totals.filter("__copies > 0"), same(marked["doc_id"], totals["__doc"]) & (marked["__row_mark"] == totals["__mark"]))
     repeats = Window.partitionBy("doc_id", "__row_mark").orderBy(F.lit(0))
-    return joined.withColumn("__nth", F.row_number().over(repeats)).filter("__nth = 1").select(*_quoted(names))
+    first = joined.withColumn("__nth", F.row_number().over(repeats)).filter("__nth = 1")
+    return first.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*_quoted(names))
+
+
+def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``(doc_id, row_mark)`` that occurs in ``kept``; columns unchanged."""
+    return repeat_documents(docs, kept.select("doc_id", "row_mark").distinct().withColumn("copies", F.lit(1)))
+
+
+def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``(doc_id, row_mark)`` occurs in ``dropped``; columns unchanged."""
+    gone = dropped.select(F.col("doc_id").alias("__doc"), F.col("row_mark").alias("__mark"))
+    marked = docs.withColumn("__row_mark", row_mark())
+    left = marked.join(gone, same(marked["doc_id"], gone["__doc"]) & (marked["__row_mark"] == gone["__mark"]), "left_anti")
+    return left.select(*_quoted(docs.columns))
 
 
 def _quoted(names: Sequence[str]) -> list[Column]:

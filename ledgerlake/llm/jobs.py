@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, packing, simhash
+from ledgerlake.llm import exact_dedup, languages, mixing, packing, simhash
 from ledgerlake.llm.common import read_columns
 
 
+def _remainder(divisor: int) -> Column:
+    """Deals documents into ``divisor`` even parts by their id, to learn from some and hold out others."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are exact copies of another apart from white space, and which one of each group stays."""
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
@@ -34,3 +39,17 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix with source weights 1, 2, 3 in turn takes from each document."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "source")
+    return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, judged by models that learn from four fifths of the labelled ones."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang")
+    models = languages.learn_languages(docs.filter(_remainder(5) != 0))
+    judged = languages.identify_languages(docs, models)
+    return judged.select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score", "bits", "rejected")

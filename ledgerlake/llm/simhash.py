@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import materialise, row_mark
+from ledgerlake.llm.common import keep_documents, materialise, row_mark, same
 from ledgerlake.operators.components import connected_components
 
 BITS = 64
@@ -159,8 +159,9 @@ def link_fingerprints(prints: DataFrame, max_bits: int, bucket_rows: int = BUCKE
 def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """One row for each row of ``docs`` (``doc_id``, ``text``, any others): its near-duplicate group.
 
-    Returns ``doc_id``, ``row_mark``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the smallest
-    ``doc_id`` reachable over links between fingerprints that differ in at most ``max_bits`` bits. Texts are compared
+    Returns ``doc_id``, ``row_mark``, ``fingerprint`` (16 hexadecimal digits), ``component_id``, the smallest
+    ``doc_id`` reachable over links between fingerprints that differ in at most ``max_bits`` bits, and ``group``, a
+    number that tells groups apart even where ids repeat. Texts are compared
     by shingles of ``words`` words with A-Z in lower case. Null and blank texts have fingerprint zero, which links
     like any other. A null id takes part but is never the smallest, unless a group has no other.
     """
@@ -172,7 +173,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) ->
     )
     member = materialise(member)
     smallest = materialise(member.groupBy("group").agg(F.min("first_id").alias("component_id")))
-    named = materialise(member.join(smallest, "group").select("fingerprint", "component_id"))
+    named = materialise(member.join(smallest, "group").select("fingerprint", "group", "component_id"))
     return rows.join(named, "fingerprint").select(
-        "doc_id", "row_mark", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", "row_mark", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "group"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one row left of each near-duplicate group, the one with the smallest id; columns unchanged."""
+    groups = near_duplicate_groups(docs, words, max_bits).filter(same(F.col("doc_id"), F.col("component_id")))
+    return keep_documents(docs, groups.groupBy("group").agg(F.first("doc_id").alias("doc_id"), F.min("row_mark").alias("row_mark")))

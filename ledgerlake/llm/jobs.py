@@ -7,9 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, languages, mixing, packing, simhash
+from ledgerlake.llm import exact_dedup, languages, mixing, packing, secret_scan, simhash, topk, toxicity, url_filter
 from ledgerlake.llm.common import read_columns
 
+#: Host and path beginnings that the crawl takes or leaves.
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
+
+def _tokenizer(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
 
 def _remainder(divisor: int) -> Column:
     """Deals documents into ``divisor`` even parts by their id, to learn from some and hold out others."""
@@ -35,7 +48,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
     ``tokenizer`` is the path of a byte-level ``tokenizer.json``; by default a GPT-2 sized one in ``$TOKENIZER_DIR``.
     """
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
-    pieces = packing.pack_documents(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = packing.pack_documents(docs, _tokenizer(tokenizer))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
@@ -53,3 +66,42 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = languages.learn_languages(docs.filter(_remainder(5) != 0))
     judged = languages.identify_languages(docs, models)
     return judged.select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score", "bits", "rejected")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 embeddings with the largest inner product for every hundredth one, in whole 1024ths."""
+    stored = read_columns(spark, data_dir, "embeddings", "vec_id", "embedding")
+    vectors = stored.select("vec_id", topk.whole_numbers(F.col("embedding"), 1024).alias("vector"))
+    return topk.search_vectors(vectors, vectors.filter("vec_id % 100 = 0"), 10)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL may be used, and the rule that says so."""
+    pages = read_columns(spark, data_dir, "pages", "page_id", "url")
+    return url_filter.judge_urls(pages, spark.createDataFrame(URL_RULES, "rule string, verdict string")).drop("url")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, judged by a model that learns from four fifths of the labels."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    labels = read_columns(spark, data_dir, "labels", "doc_id", "toxic")
+    model = toxicity.learn_toxicity(docs, labels.filter(_remainder(5) != 0))
+    judged = toxicity.score_toxicity(docs, model)
+    return judged.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Numbers and places of secrets in each document; ``base_sha256`` covers the known forms, ``spans`` all."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    found = secret_scan.scan_secrets(docs, _tokenizer(tokenizer))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = listed(F.filter("spans", lambda s: s["kind"] != "random"))
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"), F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(other)}
 
 
+@cache
 def load_encoding(path: str) -> tiktoken.Encoding:
     """A byte-level BPE tokenizer read from a ``tokenizer.json`` file; gives the ids that the file defines.
 

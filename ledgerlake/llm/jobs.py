@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, languages, mixing, packing, secret_scan, simhash, topk, toxicity, url_filter
+from ledgerlake.llm import exact_dedup, languages, lm_scores, mixing, packing, secret_scan, simhash, topk, toxicity, url_filter
 from ledgerlake.llm.common import read_columns
 
 #: Host and path beginnings that the crawl takes or leaves.
@@ -105,3 +105,10 @@ def document_secrets(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return found.select(
         "doc_id", number("assign"), number("access"), number("hex"), F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of each document under a language model that learns from six sevenths of them."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang")
+    scored = lm_scores.score_documents(docs.withColumn("learned", ~(_remainder(7) == 2) | F.col("doc_id").isNull()).withColumnRenamed("lang", "topic"))
+    return scored.select("doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -124,7 +124,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 3000, l
     """Train on about ``most_texts`` labelled documents of up to ``longest`` characters, half of them toxic if there are enough.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``. The sample is chosen by a hash of the ids.
-    A quarter of it sets the bias, so that as many texts as possible fall on their side of one half.
+    An eighth of it sets the bias, so that as many texts as possible fall on their side of one half.
     """
     usable = labels.filter("toxic in (0, 1) and doc_id is not null")
     sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
@@ -135,7 +135,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 3000, l
     sample = short.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
-    held = np.arange(len(toxic)) % 4 == 3
+    held = np.arange(len(toxic)) % 8 == 7
     model = fit_toxicity(texts.filter(pa.array(~held)), toxic[~held])
     if 0 < toxic[held].sum() < held.sum():
         _set_bias(model, model.score(number_words(texts.filter(pa.array(held)))), toxic[held])

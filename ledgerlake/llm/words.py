@@ -55,7 +55,11 @@ class Letters(NamedTuple):
 def spell(words: list[bytes]) -> Letters:
     """Code points of the words in lower case."""
     text = f" {b' '.join(words).decode('utf-8', 'replace').lower()} " if words else " "
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    return place_letters(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"))
+
+
+def place_letters(points: np.ndarray) -> Letters:
+    """Find the words in characters that begin and end with a space and have one between words."""
     gaps = np.flatnonzero(points == 32)
     word = np.cumsum(points == 32) - 1
     word[gaps] -= 1

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ UNKNOWN = "und"
 ORDER = 5
 #: A character never seen in training counts as one of so many.
 ALPHABET = 10_000
+#: Words looked up at a time, to bound memory.
+SLICE = 1 << 14
 _LETTER = np.array([chr(i).isalpha() for i in range(0x110000)])
 
 
@@ -44,6 +47,10 @@ class LanguageModels:
 
     def word_bits(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each word: bits under each language, number of characters, number of letters."""
+        parts = [self._slice_bits(words[i : i + SLICE]) for i in range(0, max(len(words), 1), SLICE)]
+        return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+
+    def _slice_bits(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         letters = spell(words)
         hashes = gram_hashes(letters, len(self.grams))
         chance = np.repeat((self.first_rest / ALPHABET)[None], len(letters.points), axis=0).astype(np.float32)
@@ -146,7 +153,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 400, longest:
     sample = usable.filter(chosen).select("lang", "text").toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     texts = {}
     for name in sample["lang"].unique().to_pylist():
-        mine = sample.filter(pa.compute.equal(sample["lang"], name))["text"].combine_chunks()
+        mine = sample.filter(pc.equal(sample["lang"], name))["text"].combine_chunks()
         texts[name] = mine.chunk(0) if isinstance(mine, pa.ChunkedArray) else mine
     if not texts:
         return LanguageModels([], [], [], [], np.zeros(0))

@@ -95,11 +95,11 @@ def login_permissions(entitlements: DataFrame) -> DataFrame:
     in lower case for case-blind matching."""
     members = (
         entitlements.filter(F.col("entry_kind") == "MEMBER")
-        .select(F.lower("member_name").alias("login_key"), F.col("role_name").alias("__role"))
+        .select(F.lower("member_name").alias("login_key"), F.lower("role_name").alias("__role"))
         .distinct()
     )
     perms = entitlements.filter(F.col("entry_kind") == "PERMISSION").select(
-        F.col("role_name").alias("__role"),
+        F.lower("role_name").alias("__role"),
         F.upper("class_desc").alias("class_desc"),
         F.lower("schema_name").alias("p_schema"),
         F.lower("table_name").alias("p_table"),

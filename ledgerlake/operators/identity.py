@@ -1,11 +1,8 @@
 """Grouping person records that belong to one customer, and reporting shared mailboxes.
 
 Two persons are linked when they share an email key or a phone number. Groups are connected components of those
-links, found by min-label propagation over the bipartite graph of persons and contact keys: each round, every key
-takes the smallest label among its persons and every person the smallest label among its keys. No pair of persons
-is ever materialised, so a mailbox shared by a huge number of records costs one aggregate, not its square. Labels
-are checkpointed to the shared checkpoint folder every round, which bounds the lineage and lets a lost executor's
-work be recomputed from the last round.
+links. A contact links each of its persons to the first of them, so a mailbox shared by a huge number of records costs
+one link for each, not their square.
 """
 
 from __future__ import annotations
@@ -14,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import match_key
+from ledgerlake.operators.components import connected_components
+from ledgerlake.sources.tables import ensure_checkpoint_dir
 
 
 def duplicate_emails(people: DataFrame) -> DataFrame:
@@ -43,48 +42,16 @@ def contact_links(people: DataFrame) -> DataFrame:
     return emails.unionByName(phones).distinct()
 
 
-def identity_groups(people: DataFrame, max_rounds: int = 200) -> DataFrame:
+def identity_groups(people: DataFrame) -> DataFrame:
     """Persons in groups of two or more: ``business_entity_id, group_id`` (smallest id of the group),
-    ``group_size``.
-
-    Needs a checkpoint folder (``spark.checkpoint.dir``); each round's labels are checkpointed there.
-    """
-    links = contact_links(people)
-    # Only contacts shared by two or more persons can link anyone.
-    shared = links.groupBy("contact").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("contact")
-    links = links.join(shared, "contact", "left_semi").checkpoint(eager=True)
-    labels = links.select("business_entity_id").distinct().withColumn("label", F.col("business_entity_id"))
-    for _ in range(max_rounds):
-        contact_label = links.join(labels, "business_entity_id").groupBy("contact").agg(F.min("label").alias("label"))
-        proposed = (
-            links.join(contact_label, "contact").groupBy("business_entity_id").agg(F.min("label").alias("proposed"))
-        )
-        stepped = labels.join(proposed, "business_entity_id", "left").select(
-            "business_entity_id",
-            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("new_label"),
-            F.col("label").alias("old_label"),
-        )
-        # Pointer jumping: a label is a person of the same group, so that person's label may be taken too; this
-        # halves chain lengths each round, so long chains settle in logarithmically many rounds.
-        grand = stepped.select(F.col("business_entity_id").alias("new_label"), F.col("new_label").alias("__grand"))
-        updated = (
-            stepped.join(grand, "new_label", "left")
-            .select(
-                "business_entity_id",
-                F.least(F.col("new_label"), F.coalesce(F.col("__grand"), F.col("new_label"))).alias("new_label"),
-                "old_label",
-            )
-            .checkpoint(eager=True)
-        )
-        changed = updated.filter(F.col("new_label") != F.col("old_label")).limit(1).count()
-        labels = updated.select("business_entity_id", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes, "label")
-        .filter(F.col("group_size") >= 2)
-        .select("business_entity_id", F.col("label").alias("group_id"), F.col("group_size").cast("long"))
-    )
+    ``group_size``. Links are followed through any number of persons."""
+    ensure_checkpoint_dir(people.sparkSession)
+    links = contact_links(people).checkpoint(eager=True)
+    # Each person is linked to the first one with the same contact; the minimum is written out first, so that the
+    # join on a much-shared contact can be split at run time.
+    first = links.groupBy("contact").agg(F.min("business_entity_id").alias("first_id")).checkpoint(eager=True)
+    groups = connected_components(links.join(first, "contact"), "business_entity_id", "first_id").checkpoint(eager=True)
+    sizes = groups.groupBy("component").agg((F.count("*") + 1).alias("group_size")).checkpoint(eager=True)
+    members = groups.join(sizes, "component").select(F.col("node").alias("business_entity_id"), F.col("component").alias("group_id"), "group_size")
+    roots = sizes.select(F.col("component").alias("business_entity_id"), F.col("component").alias("group_id"), "group_size")
+    return members.unionByName(roots)

@@ -8,10 +8,6 @@ a small table with one row per (key, chunk): its first row, last row and row cou
 
 The range-partitioned rows are checkpointed to the shared checkpoint folder (``spark.checkpoint.dir``), which also
 cuts the lineage before the chunk-level steps.
-
-That machinery only pays off for large groups. The input is checkpointed once and its largest group measured (one
-aggregation, reduced map-side); when that group holds at most ``max_group_rows`` rows, a plain window per key is
-used, since no task can then receive more than that many rows of one key.
 """
 
 from __future__ import annotations
@@ -26,9 +22,6 @@ from ledgerlake.sources.tables import ensure_checkpoint_dir
 _CHUNK = "__chunk"
 _POS = "__pos"
 
-# Largest group a single task may order by itself.
-MAX_GROUP_ROWS = 2_000_000
-
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -36,37 +29,6 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest group of ``keys`` (the whole table when there are no keys)."""
-    if not keys:
-        return df.count()
-    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
-def _plain(
-    df: DataFrame,
-    keys: list[str],
-    order: str,
-    prev_cols: Sequence[str],
-    next_cols: Sequence[str],
-    position: str | None,
-    running_count: tuple[str, str] | None = None,
-) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)
-    out = df
-    for c in prev_cols:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-    for c in next_cols:
-        out = out.withColumn(f"next_{c}", F.lead(c).over(w))
-    if position:
-        out = out.withColumn(position, F.row_number().over(w).cast("long"))
-    if running_count:
-        flag, name = running_count
-        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = out.withColumn(name, F.sum(F.col(flag).cast("long")).over(upto))
-    return out
-
-
 def ordered_within_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -75,23 +37,16 @@ def ordered_within_key(
     next_cols: Sequence[str] = (),
     position: str | None = None,
     partitions: int | None = None,
-    max_group_rows: int | None = MAX_GROUP_ROWS,
     running_count: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` (the neighbouring rows' values within the key, by ``order``) and,
     if ``position`` is given, the 1-based position of each row within its key. ``running_count=(flag, name)`` adds
     ``name``, the number of rows up to and including this one, within the key, whose boolean ``flag`` is true.
 
-    ``order`` must be unique within a key. With no ``keys`` the whole table is one sequence. Groups are split
-    into range chunks unless the largest holds at most ``max_group_rows`` rows (``None`` always splits).
+    ``order`` must be unique within a key. With no ``keys`` the whole table is one sequence.
     """
     keys = list(keys)
     ensure_checkpoint_dir(df.sparkSession)
-    if max_group_rows is not None:
-        # Materialised once, so measuring the groups does not run the upstream plan a second time.
-        df = df.checkpoint(eager=True)
-        if largest_group(df, keys) <= max_group_rows:
-            return _plain(df, keys, order, prev_cols, next_cols, position, running_count)
     # The chunk of a row depends on range bounds sampled from the input, and the input's row order after a shuffle
     # is not fixed; materialising the ranged rows once makes every branch below see the same chunks.
     ranged = (
@@ -164,27 +119,20 @@ def rank_descending(
     rank_col: str,
     keys: Sequence[str] = (),
     partitions: int | None = None,
-    max_group_rows: int | None = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """``rank()`` over ``value`` descending within ``keys`` (ties share a rank and leave a gap), computed without
     moving a large group into one partition.
 
-    Groups of at most ``max_group_rows`` rows use a plain ``rank`` window. Larger ones are ordered by value and
-    numbered in range chunks; a row's rank is the smallest number within its value. A row hash breaks ties in the
-    ordering so that range partitioning can split a value shared by many rows.
+    Rows are ordered by value and numbered in range chunks; a row's rank is the smallest number within its value. A
+    row hash breaks ties in the ordering so that range partitioning can split a value shared by many rows. NULL values
+    rank last, and NULL keys form a group.
     """
     keys = list(keys)
-    if max_group_rows is not None:
-        ensure_checkpoint_dir(df.sparkSession)
-        # Materialised once, so measuring the groups does not run the upstream plan a second time.
-        df = df.checkpoint(eager=True)
-        if largest_group(df, keys) <= max_group_rows:
-            w = Window.partitionBy(*keys).orderBy(F.desc(value)) if keys else Window.orderBy(F.desc(value))
-            return df.withColumn(rank_col, F.rank().over(w).cast("int"))
-    ordered = df.withColumn("__order", F.struct((-F.col(value)).alias("v"), F.xxhash64(*df.columns).alias("h")))
-    numbered = ordered_within_key(
-        ordered, keys, "__order", position="__n", partitions=partitions, max_group_rows=None
-    )
-    firsts = numbered.groupBy(*keys, value).agg(F.min("__n").alias(rank_col))
-    ranked = numbered.join(firsts, keys + [value], "inner")
-    return ranked.select(*df.columns, F.col(rank_col).cast("int").alias(rank_col))
+    falling = F.struct(F.col(value).isNull().alias("n"), (-F.col(value)).alias("v"), F.xxhash64(*df.columns).alias("h"))
+    numbered = ordered_within_key(df.withColumn("__order", falling), keys, "__order", position="__n", partitions=partitions)
+    groups = [*keys, value]
+    firsts = numbered.groupBy(*(F.col(g).alias(f"__same_{i}") for i, g in enumerate(groups))).agg(F.min("__n").alias(rank_col))
+    same = F.lit(True)
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"__same_{i}"))
+    return numbered.join(firsts, same).select(*df.columns, F.col(rank_col).cast("int").alias(rank_col))

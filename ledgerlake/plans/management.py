@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import parse_ts, ts_lit
 from ledgerlake.operators import customers, pricing
 from ledgerlake.operators.changes import CUSTOMER_TABLE, PRODUCT_TABLE
+from ledgerlake.operators.sequence import ordered_within_key
 from ledgerlake.sources.schemas import (
     CHANGE_FEED,
     CUSTOMER_ACCOUNT,
@@ -30,6 +31,7 @@ from ledgerlake.sources.tables import (
     path_exists,
     read_path,
     read_table,
+    require_columns,
     table_path,
     write_marker,
     write_table,
@@ -45,11 +47,11 @@ def _scalars(df: DataFrame, **aggs) -> dict:
     return {name: row[name] for name in aggs}
 
 
-def _change_rows(rows: DataFrame, first_seq: int, order_col: str) -> DataFrame:
-    """Give emitted change rows new sequence numbers above ``first_seq`` and one statement each."""
+def _change_rows(rows: DataFrame, first_seq: int, order_col: str, one_statement: bool = False) -> DataFrame:
+    """Give emitted change rows new sequence numbers above ``first_seq``, and one statement each or together."""
     base = rows.agg(F.min(order_col)).first()[0] or 0
     seq = (F.lit(first_seq) + F.col(order_col) - F.lit(base) + F.lit(1)).cast("long")
-    return rows.withColumn("seq", seq).withColumn("statement_id", seq).select(*CHANGE_FEED.fieldNames())
+    return rows.withColumn("seq", seq).withColumn("statement_id", F.lit(first_seq + 1).cast("long") if one_statement else seq).select(*CHANGE_FEED.fieldNames())
 
 
 def validate_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +80,10 @@ def onboard_customers(
     validated = spark.read.parquet(f"{run}/_validated")
 
     limits = _scalars(people, max_person=F.max("business_entity_id"))
-    limits |= _scalars(accounts, max_customer=F.max("customer_id"))
+    limits |= _scalars(accounts, max_customer=F.max("customer_id"), max_named=F.max("person_id"))
     limits |= _scalars(validated, min_request=F.min("request_id"))
     onboarded = customers.onboarding_rows(
-        validated, limits["max_person"] or 0, limits["max_customer"] or 0, limits["min_request"] or 0
+        validated, max(limits["max_person"] or 0, limits["max_named"] or 0), limits["max_customer"] or 0, limits["min_request"] or 0
     )
     new_people = customers.new_person_rows(onboarded)
     new_accounts = customers.new_account_rows(onboarded)
@@ -97,7 +99,7 @@ def onboard_customers(
         F.lit(CUSTOMER_TABLE).alias("table_name"),
         F.lit(actor).alias("actor"),
         F.col("modified_date").alias("changed_at"),
-        F.array(*[F.lit(c) for c in ["customer_id", "person_id", "store_id", "territory_id", "account_number"]]).alias(
+        F.array(*[F.lit(c) for c in ["customer_id", "person_id", "store_id", "territory_id", "account_number", "modified_date"]]).alias(
             "set_columns"
         ),
         "customer_id",
@@ -166,7 +168,9 @@ def update_product_prices(
     )
     actors = requests.select("request_id", "requested_by")
     feed_max = read_table(spark, data_dir, "change_feed").agg(F.max("seq")).first()[0] or 0
-    updates = changes.join(before, "product_id").join(actors, "request_id").select(
+    # A product's row before a change is the row after the accepted change before it.
+    earlier = ordered_within_key(changes, ["product_id"], "request_id", prev_cols=["modified_date"])
+    updates = earlier.join(before, "product_id").join(actors, "request_id").select(
         F.col("request_id").alias("__order"),
         F.lit(PRODUCT_TABLE).alias("table_name"),
         F.col("requested_by").alias("actor"),
@@ -176,7 +180,10 @@ def update_product_prices(
         "product_id",
         F.lit(None).cast(CHANGE_FEED["customer_before"].dataType).alias("customer_before"),
         F.lit(None).cast(CHANGE_FEED["customer_after"].dataType).alias("customer_after"),
-        F.col("img").withField("list_price", F.col("old_list_price")).alias("product_before"),
+        F.col("img")
+        .withField("list_price", F.col("old_list_price"))
+        .withField("modified_date", F.coalesce("prev_modified_date", "img.modified_date"))
+        .alias("product_before"),
         F.col("img")
         .withField("list_price", F.col("new_list_price"))
         .withField("modified_date", F.col("modified_date"))
@@ -243,7 +250,7 @@ def archive_inactive_customers(
         F.lit(None).cast(CHANGE_FEED["product_before"].dataType).alias("product_before"),
         F.lit(None).cast(CHANGE_FEED["product_after"].dataType).alias("product_after"),
     )
-    write_table(_change_rows(deletes, feed_max, "__order"), f"{run}/change_rows")
+    write_table(_change_rows(deletes, feed_max, "__order", one_statement=True), f"{run}/change_rows")
     figures = {
         "customers_archived": appended.count(),
         "customers_deleted": read_path(spark, f"{run}/change_rows", CHANGE_FEED).count(),
@@ -293,6 +300,8 @@ def load_sales_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns the clean headers with ``line_count`` and ``lines_total`` of their clean lines.
     """
     run = new_run_dir(spark, "load_sales_orders", out_dir)
+    for name, schema in (("order_header", ORDER_HEADER), ("order_detail", ORDER_DETAIL)):
+        require_columns(spark, table_path(data_dir, name), schema)
 
     def raw(name: str, schema) -> DataFrame:
         return spark.read.schema(schema).parquet(table_path(data_dir, name))

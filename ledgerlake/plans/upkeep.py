@@ -62,6 +62,8 @@ def build_covering_copies(
 ) -> DataFrame:
     """Write the four key-sorted covering copies, each only if absent, and return the orders-by-date copy.
 
+    A copy whose writing was interrupted is left as it is, and a whole one is written beside it.
+
     The orders-by-date copy carries ``order_day`` (the date of ``order_date``) first in its sort key, so a date
     range filter on it skips files and row groups outside the range.
     """
@@ -73,11 +75,14 @@ def build_covering_copies(
         "orders_by_rep_date": orders,
         "orders_by_customer": orders,
     }
+    paths: dict[str, str] = {}
     for name, (keys, include) in upkeep.COVERING_COPIES.items():
-        path = f"{base}/{name}"
-        if not path_exists(spark, path):
-            write_table(upkeep.covering_copy(sources[name], keys, include), path)
-    return spark.read.parquet(f"{base}/orders_by_date").select(
+        paths[name] = f"{base}/{name}"
+        while path_exists(spark, paths[name]) and not path_exists(spark, f"{paths[name]}/_SUCCESS"):
+            paths[name] += "-again"
+        if not path_exists(spark, paths[name]):
+            write_table(upkeep.covering_copy(sources[name], keys, include), paths[name])
+    return spark.read.parquet(paths["orders_by_date"]).select(
         "sales_order_id", "order_day", "order_date", "customer_id", "total_due"
     )
 
@@ -98,8 +103,8 @@ def compact_table(
     spark: SparkSession, source: str, name: str, target: str, files: int | None = None
 ) -> tuple[DataFrame, dict]:
     """Compact one stored table at ``source`` into ``target`` by the maintenance rule: at or above 30% fragmentation
-    rewrite every file; from 10% rewrite the smallest key span holding every overlapping file and copy the other
-    files unchanged; below 10% leave the table alone.
+    rewrite every file; above 10% rewrite the smallest key span holding every overlapping file and copy the other
+    files unchanged; up to 10% leave the table alone.
 
     Rewritten rows are range-partitioned on the key into as many files as they came from (or ``files``), so output
     files keep their size and do not overlap. Returns the table to use afterwards (the new copy, or the source when
@@ -111,7 +116,7 @@ def compact_table(
     stats = upkeep.file_stats(df, key[0]).cache()
     frag = upkeep.fragmentation(stats).first()
     pct = float(frag["fragmentation_pct"] or 0.0)
-    action = upkeep.advice(pct)
+    action = upkeep.advice(pct) if pct > 10 else "none"
     figures = {"table": name, "fragmentation_pct": pct, "action": action}
     if action == "none":
         stats.unpersist()
@@ -167,17 +172,22 @@ def weekly_maintenance(spark: SparkSession, data_dir: str, out_dir: str | None =
         bad = findings.filter(F.col("violations") > 0).count()
         steps.append({"step": "integrity_check", "outcome": "problems" if bad else "clean", "failed_rules": bad})
     except Exception as exc:
-        steps.append({"step": "integrity_check", "outcome": "error", "error": str(exc)[:500]})
+        steps.append({"step": "integrity_check", "outcome": "error", "error": str(exc)})
+    try:
+        write_table(fragmentation_report(spark, data_dir), f"{run}/fragmentation")
+        steps.append({"step": "fragmentation_report", "outcome": "done"})
+    except Exception as exc:
+        steps.append({"step": "fragmentation_report", "outcome": "error", "error": str(exc)})
     staged = f"{run}/tables"
     current: dict[str, str] = {}
     for name in ["order_header", "order_detail", "product", "customer_account", "person"]:
         try:
             table, figures = compact_table(spark, table_path(data_dir, name), name, f"{staged}/{name}")
             current[name] = f"{staged}/{name}" if figures["action"] != "none" else table_path(data_dir, name)
-            steps.append({"step": "compact", **figures})
+            steps.append({"step": "compact", "outcome": "left alone" if figures["action"] == "none" else "done", **figures})
         except Exception as exc:
             current[name] = table_path(data_dir, name)
-            steps.append({"step": "compact", "table": name, "outcome": "error", "error": str(exc)[:500]})
+            steps.append({"step": "compact", "table": name, "outcome": "error", "error": str(exc)})
     try:
         seq = read_table(spark, data_dir, "change_feed").agg(F.max("seq")).first()[0]
         figures = snapshot_tables(spark, current, f"{run}/snapshot", seq).collect()
@@ -185,7 +195,7 @@ def weekly_maintenance(spark: SparkSession, data_dir: str, out_dir: str | None =
             {"step": "full_snapshot", "outcome": "done", "tables": {r.table_name: r.row_count for r in figures}}
         )
     except Exception as exc:
-        steps.append({"step": "full_snapshot", "outcome": "error", "error": str(exc)[:500]})
+        steps.append({"step": "full_snapshot", "outcome": "error", "error": str(exc)})
     write_marker(spark, f"{run}/_steps.json", json.dumps(steps, default=str))
     return findings
 

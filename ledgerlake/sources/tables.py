@@ -1,7 +1,8 @@
 """Reading and writing stored tables.
 
-Tables are Parquet, one dataset per name under a data folder. Reads always use the declared schema, so column
-pruning and filter pushdown reach the scan and a mismatching file fails instead of being silently re-typed.
+Tables are Parquet, one dataset per name under a data folder. Reads use the declared schema, so column pruning and filter
+pushdown reach the scan. A column that a file lacks reads as NULL; jobs that load raw files call
+:func:`require_columns` first.
 
 Jobs that change data never write over their input: each run writes new table versions into a folder of its
 own under the *work area*. The work area is the shared folder named by ``spark.checkpoint.dir`` (set on any
@@ -29,6 +30,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return spark.read.schema(schema or TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def require_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Fail unless the files at ``path`` together have exactly the declared columns and types.
+
+    Reads the files' footers only. Files whose types contradict each other fail as well.
+    """
+    def plain(kind: str) -> str:
+        return kind.replace("timestamp_ntz", "timestamp")
+
+    stored = {f.name: plain(f.dataType.simpleString()) for f in spark.read.option("mergeSchema", True).parquet(path).schema}
+    declared = {f.name: plain(f.dataType.simpleString()) for f in schema}
+    wrong = sorted(n for n in stored.keys() | declared.keys() if stored.get(n) != declared.get(n))
+    if wrong:
+        raise ValueError(f"{path} does not match its declared columns: {', '.join(wrong)}")
+
+
 def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from ledgerlake.operators import analytics, changes, governance, merge
 from ledgerlake.operators.changes import CUSTOMER_TABLE, PRODUCT_TABLE
 from ledgerlake.sources.schemas import CHANGE_FEED, ORDER_HEADER, REQUEST_LOG, TABLES
-from ledgerlake.sources.tables import new_run_dir, path_exists, read_table
+from ledgerlake.sources.tables import new_run_dir, path_exists, read_table, require_columns, table_path
 
 TRIGGER_EVERY = "30 seconds"
 
@@ -200,6 +200,7 @@ def price_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def start_order_ingest_stream(spark: SparkSession, data_dir: str, target: str, once: bool = True) -> list[StreamingQuery]:
+    require_columns(spark, table_path(data_dir, "order_header"), ORDER_HEADER)
     orders = stream_table(spark, data_dir, "order_header", ORDER_HEADER).dropDuplicates(["sales_order_id"])
     return [_start_files(orders, f"{target}/_checkpoints/orders", f"{target}/order_header", once)]
 

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.analytics import top_k_per_group
+from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.sequence import ordered_within_key, rank_descending
 from ledgerlake.plans import analytics as jobs
 from ledgerlake.sources.tables import read_table
@@ -25,7 +26,7 @@ def _skewed(spark, n=3000):
 def test_neighbours_and_positions_match_a_plain_window(spark):
     df = _skewed(spark)
     got = ordered_within_key(
-        df, ["k"], "o", prev_cols=["payload"], next_cols=["v"], position="pos", partitions=7, max_group_rows=None
+        df, ["k"], "o", prev_cols=["payload"], next_cols=["v"], position="pos", partitions=7
     )
     w = Window.partitionBy("k").orderBy("o")
     want = df.select(
@@ -39,10 +40,9 @@ def test_neighbours_and_positions_match_a_plain_window(spark):
 def test_rank_matches_window_rank_with_ties(spark):
     df = _skewed(spark).select("k", "v", "o")
     want = df.select("k", "o", F.rank().over(Window.partitionBy("k").orderBy(F.desc("v"))).alias("r"))
-    for bound in (None, 10_000):  # split into range chunks, and the plain window below the group bound
-        got = rank_descending(df, "v", "r", keys=["k"], partitions=5, max_group_rows=bound).select("k", "o", "r")
-        assert sorted(got.collect()) == sorted(want.collect())
-    unkeyed = rank_descending(df, "v", "r", partitions=5, max_group_rows=None).select("o", "r")
+    got = rank_descending(df, "v", "r", keys=["k"], partitions=5).select("k", "o", "r")
+    assert sorted(got.collect()) == sorted(want.collect())
+    unkeyed = rank_descending(df, "v", "r", partitions=5).select("o", "r")
     assert sorted(unkeyed.collect()) == sorted(df.select("o", F.rank().over(Window.orderBy(F.desc("v")))).collect())
 
 
@@ -50,17 +50,22 @@ def test_running_counts_match_a_plain_window(spark):
     df = _skewed(spark).withColumn("flag", (F.col("v") % 3 == 0) | F.col("payload").isNull())
     w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.select("k", "o", F.sum(F.col("flag").cast("long")).over(w).alias("n"))
-    for bound in (None, 10_000):
-        got = ordered_within_key(df, ["k"], "o", partitions=6, max_group_rows=bound, running_count=("flag", "n"))
-        assert sorted(got.select("k", "o", "n").collect()) == sorted(want.collect())
+    got = ordered_within_key(df, ["k"], "o", partitions=6, running_count=("flag", "n"))
+    assert sorted(got.select("k", "o", "n").collect()) == sorted(want.collect())
+
+
+def test_rank_keeps_null_values_and_keys(spark):
+    df = spark.createDataFrame([(1, 5, 1), (1, None, 2), (1, None, 3), (None, 7, 4), (None, 9, 5), (1, 8, 6)], "k long, v long, o long")
+    want = df.select("o", F.rank().over(Window.partitionBy("k").orderBy(F.desc("v"))).alias("r"))
+    assert sorted(rank_descending(df, "v", "r", keys=["k"], partitions=3).select("o", "r").collect()) == sorted(want.collect())
 
 
-def test_small_groups_take_the_plain_window(spark):
-    df = _skewed(spark, 500)
-    plain = ordered_within_key(df, ["k"], "o", next_cols=["v"], position="pos", max_group_rows=10_000)
-    split = ordered_within_key(df, ["k"], "o", next_cols=["v"], position="pos", partitions=3, max_group_rows=None)
-    cols = ["k", "o", "next_v", "pos"]
-    assert sorted(plain.select(cols).collect()) == sorted(split.select(cols).collect())
+def test_long_chain_is_one_component(spark):
+    # Ids rise from both ends of the chain towards its middle.
+    chain = [*range(0, 1000, 2), *range(999, 0, -2)]
+    links = spark.createDataFrame(list(zip(chain[:-1], chain[1:], strict=True)) + [(5000, 5000), (None, 7)], "a long, b long")
+    got = connected_components(links, "a", "b").collect()
+    assert sorted(r.node for r in got) == list(range(1, 1000)) and {r.component for r in got} == {0}
 
 
 def test_salted_top_k_matches_plain_window(spark):

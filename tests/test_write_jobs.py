@@ -6,13 +6,14 @@ import json
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import merge, upkeep
 from ledgerlake.plans import backups, management
 from ledgerlake.plans import upkeep as upkeep_jobs
-from ledgerlake.sources.schemas import ORDER_DETAIL
-from ledgerlake.sources.tables import read_marker, read_table
+from ledgerlake.sources.schemas import ORDER_DETAIL, ORDER_HEADER
+from ledgerlake.sources.tables import read_marker, read_table, require_columns
 
 
 def _run_dir(path_of_a_table: str) -> str:
@@ -96,8 +97,8 @@ def test_reorganize_rewrites_only_overlapping_files(spark, sf001, tmp_path):
     bucket = F.lit(0)
     for b in bounds:
         bucket = bucket + (F.col("sales_order_detail_id") > F.lit(b)).cast("int")
-    # Ten key-range files; then move a few rows of range 6 into the file of range 5, so those two overlap.
-    moved = F.when((bucket == 6) & (F.col("sales_order_detail_id") % 10 == 0), F.lit(5)).otherwise(bucket)
+    # Ten key-range files; then move a few rows of ranges 6 and 8 into the files before them, so those overlap.
+    moved = F.when(bucket.isin(6, 8) & (F.col("sales_order_detail_id") % 10 == 0), bucket - 1).otherwise(bucket)
     tagged = lines.withColumn("__b", moved)
     for b in range(10):
         tagged.filter(F.col("__b") == b).drop("__b").coalesce(1).write.mode("append").parquet(table)
@@ -128,3 +129,31 @@ def test_covering_copy_skips_files_outside_a_date_range(spark, sf001, tmp_path):
     mtime = os.path.getmtime(f"{copies}/orders_by_date")
     upkeep_jobs.build_covering_copies(spark, sf001, copies_dir=copies)
     assert os.path.getmtime(f"{copies}/orders_by_date") == mtime
+
+
+def test_table_at_ten_percent_is_left_alone(spark, tmp_path):
+    schema = ORDER_DETAIL
+    for b in range(10):
+        keys = [b * 10, b * 10 + 5, 33] if b == 4 else [b * 10, b * 10 + 5]
+        rows = spark.createDataFrame([(k,) for k in keys], "id long").select(
+            *(F.col("id").cast(f.dataType).alias(f.name) if f.name == "sales_order_detail_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
+        )
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "order_detail.parquet"))
+    report = upkeep_jobs.fragmentation_report(spark, str(tmp_path), tables=["order_detail"]).first()
+    assert report.fragmentation_pct == 10
+    _, figures = upkeep_jobs.compact_table(spark, str(tmp_path / "order_detail.parquet"), "order_detail", str(tmp_path / "out"))
+    assert figures["action"] == "none" and not (tmp_path / "out").exists()
+
+
+def test_loading_fails_on_wrong_columns(spark, sf0001, tmp_path):
+    headers = spark.read.parquet(f"{sf0001}/order_header.parquet")
+    wrong = {
+        "missing": headers.drop("total_due"),
+        "renamed": headers.withColumnRenamed("customer_id", "client_id"),
+        "retyped": headers.withColumn("status", F.col("status").cast("string")),
+    }
+    for name, rows in wrong.items():
+        rows.write.parquet(str(tmp_path / name))
+        with pytest.raises(ValueError, match="does not match"):
+            require_columns(spark, str(tmp_path / name), ORDER_HEADER)
+    require_columns(spark, f"{sf0001}/order_header.parquet", ORDER_HEADER)

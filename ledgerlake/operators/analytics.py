@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import TOTAL, money_div, ts_lit, within
 from ledgerlake.operators.sequence import rank_descending
-from ledgerlake.sources.tables import ensure_checkpoint_dir
+from ledgerlake.sources.tables import ensure_checkpoint_dir, lines_of
+
+# Join keys over which the lines of one product are spread.
+PRODUCT_PARTS = 32
 
 
 def _year_month(col: str = "order_date") -> list[Column]:
@@ -59,11 +62,18 @@ def sales_by_territory_month(headers: DataFrame) -> DataFrame:
 
 def category_sales_month(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Units, orders and line revenue per category and order month; unknown or uncategorised products form the
-    NULL category."""
-    dated = lines.select("sales_order_id", "product_id", "order_qty", "line_total").join(
-        headers.select("sales_order_id", "order_date"), "sales_order_id", "inner"
+    NULL category.
+
+    The lines of one product are spread over ``PRODUCT_PARTS`` join keys, since a best-seller can hold a tenth of all.
+    """
+    dated = (
+        lines.select("sales_order_id", "sales_order_detail_id", "product_id", "order_qty", "line_total")
+        .join(headers.select("sales_order_id", "order_date"), "sales_order_id", "inner")
+        .dropDuplicates(["sales_order_id", "sales_order_detail_id"])
+        .withColumn("__part", F.pmod(F.col("sales_order_detail_id"), F.lit(PRODUCT_PARTS)).cast("int"))
     )
-    categorised = dated.join(products.select("product_id", "category_name"), "product_id", "left")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1))).alias("__part")
+    categorised = dated.join(products.select("product_id", "category_name", parts), ["product_id", "__part"], "left")
     return categorised.groupBy("category_name", *_year_month()).agg(
         F.sum("order_qty").cast("long").alias("units"),
         F.sum("line_total").cast(TOTAL).alias("revenue"),
@@ -148,8 +158,7 @@ def rep_monthly_leaderboard(headers: DataFrame) -> DataFrame:
 
 
 def _period_lines(headers: DataFrame, lines: DataFrame, lower: dt.datetime, upper: dt.datetime) -> DataFrame:
-    orders = headers.filter(within(F.col("order_date"), lower, upper)).select("sales_order_id")
-    return lines.join(orders, "sales_order_id", "left_semi")
+    return lines_of(headers.filter(within(F.col("order_date"), lower, upper)), lines)
 
 
 def top_products_per_category(

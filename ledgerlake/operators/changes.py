@@ -110,21 +110,26 @@ def _description(table: str) -> Column:
 
 def audit_trail(feed: DataFrame, table: str) -> DataFrame:
     """One audit row per change of ``table``. ``audit_id`` is the change's ``seq``: unique, and the same on a retry."""
-    rows = with_action(feed.filter(F.col("table_name") == table))
-    return rows.select(
+    return _audit_rows(feed.filter(F.col("table_name") == table), _description(table))
+
+
+def _audit_rows(changes: DataFrame, description: Column) -> DataFrame:
+    return with_action(changes).select(
         "seq",
         F.col("seq").alias("audit_id"),
-        F.lit(table).alias("table_name"),
+        "table_name",
         "action_type",
         F.col("record_key").cast("string").alias("record_id"),
         F.col("actor").alias("action_user"),
         F.col("changed_at").alias("action_date_time"),
-        _description(table).alias("description"),
+        description.alias("description"),
     )
 
 
 def all_audit_rows(feed: DataFrame) -> DataFrame:
-    return audit_trail(feed, CUSTOMER_TABLE).unionByName(audit_trail(feed, PRODUCT_TABLE))
+    """Audit rows of both tables from one pass over the feed."""
+    texts = F.when(F.col("table_name") == CUSTOMER_TABLE, _description(CUSTOMER_TABLE)).otherwise(_description(PRODUCT_TABLE))
+    return _audit_rows(feed.filter(F.col("table_name").isin(CUSTOMER_TABLE, PRODUCT_TABLE)), texts)
 
 
 def recent_audit(audit: DataFrame, n: int = 20) -> DataFrame:

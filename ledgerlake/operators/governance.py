@@ -8,11 +8,20 @@ grouping per request. The entitlement table only grows with roles and grants.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+from math import floor
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import utf16_slice
 
+# What a statement is cut into, from left to right: comments, quoted texts, numbers, words, single characters.
+STATEMENT_PARTS = (
+    r"--[^\r\n]*|/\*[\s\S]*?(?:\*/|\z)|'[^']*+(?:''[^']*+)*+'"
+    r"|(?<![\p{L}\p{N}_@#$])[0-9]+(?:\.[0-9]+)?(?![\p{L}\p{N}_@#$])|[\p{L}\p{N}_@#$]+|[\s\S]"
+)
+
 # Datasets reviewed for usage by default: (schema_name, table_name).
 USAGE_DATASETS = [
     ("Sales", "SalesOrderHeader"),
@@ -32,10 +41,12 @@ ACCESS_KINDS = [("seek", "seeks"), ("scan", "scans"), ("lookup", "lookups"), ("u
 def long_running_requests(log: DataFrame, threshold_seconds: int | float = 30) -> DataFrame:
     """User requests with text that ran longer than ``threshold_seconds`` (exactly the threshold is out)."""
     micros = F.lit(1000000).cast("decimal(7,0)")
+    # Whole microseconds on the column's own type, so that the scan can skip by it.
+    threshold = floor(Decimal(str(threshold_seconds)) * 1_000_000)
     slow = log.filter(
         F.col("is_user_process")
         & F.col("statement_text").isNotNull()
-        & (F.col("elapsed_us").cast("decimal(20,0)") / micros > F.lit(threshold_seconds))
+        & (F.col("elapsed_us") > F.lit(threshold).cast("long"))
     )
     return slow.select(
         "request_id",
@@ -54,6 +65,34 @@ def long_running_requests(log: DataFrame, threshold_seconds: int | float = 30) -
     )
 
 
+def statement_pattern(statement: Column) -> Column:
+    """``statement`` without what differs between runs of one query.
+
+    Comments become a space, quoted texts and numbers ``?``; letter case and runs of white space do not count.
+    """
+    def plain(part: Column) -> Column:
+        comment = part.startswith("--") | part.startswith("/*")
+        quoted = part.startswith("'") & (F.length(part) > 1)
+        return F.when(comment, " ").when(quoted | part.rlike(r"^[0-9]+(\.[0-9]+)?$"), "?").otherwise(part)
+
+    parts = F.regexp_extract_all(statement, F.lit(STATEMENT_PARTS), F.lit(0))
+    return F.btrim(F.regexp_replace(F.lower(F.array_join(F.transform(parts, plain), "")), r"\s+", " "))
+
+
+def statement_costs(log: DataFrame) -> DataFrame:
+    """Requests, logins and total cost for each statement pattern of user requests."""
+    running = utf16_slice(F.col("statement_text"), F.col("start_offset"), F.col("end_offset"))
+    requests = log.filter(F.col("is_user_process") & F.col("statement_text").isNotNull())
+    return requests.groupBy(statement_pattern(running).alias("statement_pattern")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("login_name").alias("logins"),
+        F.sum("elapsed_us").alias("total_elapsed_us"),
+        F.max("elapsed_us").alias("max_elapsed_us"),
+        F.sum("cpu_us").alias("total_cpu_us"),
+        F.sum("logical_reads").alias("total_logical_reads"),
+    )
+
+
 def dataset_usage(log: DataFrame, datasets: DataFrame) -> DataFrame:
     """Per listed dataset (``schema_name, table_name``): counts and last use per access kind by user requests.
 

@@ -1,7 +1,7 @@
 """Sales reports over order headers, order lines, customers, people, products and sales staff.
 
 Every report takes DataFrames and returns a lazy DataFrame. Inputs are expected with repeated deliveries already
-removed (``sources.tables.read_clean``). Aggregation happens before joins to dimension tables wherever the result
+removed (``sources.tables.read_clean``), except order lines, whose repeats are removed after joining them to their orders. Aggregation happens before joins to dimension tables wherever the result
 allows, so the wide fact tables are shuffled once, on their own key, and dimensions join the small aggregates.
 """
 
@@ -23,6 +23,7 @@ from ledgerlake.functions import (
     within,
 )
 from ledgerlake.operators.sequence import rank_descending
+from ledgerlake.sources.tables import lines_of
 
 
 def lines_per_order(lines: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def monthly_sales(
     orders = headers.filter(within(F.col("order_date"), lower, upper)).select(
         "sales_order_id", "customer_id", "order_date", "sub_total", "tax_amt", "freight", "total_due"
     )
-    joined = orders.join(lines_per_order(lines), "sales_order_id", "inner")
+    joined = orders.join(lines_per_order(lines_of(orders, lines)), "sales_order_id", "inner")
     weight = F.col("line_count") if grain == "line" else F.lit(1)
 
     def weighted(c: str) -> F.Column:
@@ -97,7 +98,7 @@ def top_products(
     """The ``n`` products with the most units sold in the period; ties go to the lower product id."""
     period_orders = headers.filter(within(F.col("order_date"), lower, upper)).select("sales_order_id")
     sold = (
-        lines.join(period_orders, "sales_order_id", "left_semi")
+        lines_of(period_orders, lines)
         .groupBy("product_id")
         .agg(
             F.sum("order_qty").alias("total_units_sold"),

@@ -15,7 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import months_before, ts_lit
+from ledgerlake.functions import TOTAL, months_before, ts_lit
+from ledgerlake.operators.sequence import rank_descending
+from ledgerlake.sources.tables import ensure_checkpoint_dir
 
 FEATURES = ["recency_days", "tenure_days", "orders_total", "orders_recent", "spend_log", "avg_gap_days"]
 
@@ -67,6 +69,9 @@ def churn_scores(headers: DataFrame, cutoff: dt.datetime, horizon_months: int =
             F.count(F.when(F.col("order_date") >= ts_lit(train_at), F.lit(1))).alias("__active_after"),
         )
     )
+    # The scaler, the classifier and the scores all read these figures; written once, the orders are read once.
+    ensure_checkpoint_dir(headers.sparkSession)
+    per_customer = per_customer.checkpoint(eager=True)
     train = per_customer.filter(F.col("t_orders") > 0).select(
         *_features("t", train_at),
         F.when(F.col("__active_after") > 0, F.lit(0.0)).otherwise(F.lit(1.0)).alias("label"),
@@ -83,6 +88,28 @@ def churn_scores(headers: DataFrame, cutoff: dt.datetime, horizon_months: int =
     return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_score"))
 
 
+def rfm_scores(headers: DataFrame) -> DataFrame:
+    """Each buying customer's last order, number of orders and spending, each also as a score from 1 to 5.
+
+    A score is ``1 + floor(5 * lower / customers)``, where ``lower`` counts the customers with a strictly smaller value.
+    """
+    ensure_checkpoint_dir(headers.sparkSession)
+    scored = headers.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("total_due").cast(TOTAL).alias("total_spent"),
+    ).checkpoint(eager=True)
+    customers = scored.count()
+    moment = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', last_order_date)")
+    measures = {"recency_score": moment, "frequency_score": F.col("order_count"), "monetary_score": F.col("total_spent")}
+    for name, value in measures.items():
+        # The rank by falling negative value is one more than the number of smaller values.
+        ranked = rank_descending(scored.withColumn("__falling", -value), "__falling", "__rank")
+        score = 1 + F.floor(5 * (F.col("__rank").cast("long") - 1) / F.lit(customers))
+        scored = ranked.withColumn(name, score.cast("int")).drop("__falling", "__rank")
+    return scored
+
+
 def monthly_territory_revenue(headers: DataFrame, before: dt.datetime) -> DataFrame:
     """Revenue per territory and order month, from orders before ``before``."""
     return (

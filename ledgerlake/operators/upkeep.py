@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import TOTAL
-from ledgerlake.sources.tables import ensure_checkpoint_dir
+from ledgerlake.sources.tables import ensure_checkpoint_dir, lines_of
 
 # Integrity rules, listed even when clean: (table, rule).
 INTEGRITY_RULES = [
@@ -41,34 +41,38 @@ def table_checks(
     references: list[tuple[str, str, DataFrame, str]] = (),
     conditions: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Every rule of one table in one pass: ``(table_name, rule, violations)`` rows.
+    """Every rule of one table: ``(table_name, rule, violations)`` rows.
 
-    ``references`` are ``(rule, column, referenced table, referenced column)``: a row offends when its non-null
-    column is absent from the referenced table. ``conditions`` map a rule to a row predicate. Reference keys are
-    joined as flags, then the rows are grouped once by ``key``; ``duplicate_key`` counts key values held by more
-    than one row, and every other rule counts the distinct keys with an offending row.
+    ``duplicate_key`` counts key values held by more than one row; every other rule counts the distinct keys with an
+    offending row. ``references`` are ``(rule, column, referenced table, referenced column)``: a row offends when its
+    non-null column is absent from the referenced table. ``conditions`` map a rule to a row predicate.
     """
     conditions = conditions or {}
-    flagged = df
-    for rule, col, ref, ref_col in references:
-        known = ref.select(F.col(ref_col).alias(col)).distinct().withColumn(f"__known_{rule}", F.lit(True))
-        flagged = flagged.join(known, col, "left")
-    offends = {
-        rule: F.col(col).isNotNull() & F.col(f"__known_{rule}").isNull() for rule, col, _, _ in references
-    } | dict(conditions)
-    per_key = flagged.groupBy(key).agg(
+    per_key = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("__rows"),
-        *[F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(f"__bad_{rule}") for rule, cond in offends.items()],
+        *[F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(f"__bad_{rule}") for rule, cond in conditions.items()],
     )
     totals = per_key.agg(
         F.count(F.when(F.col("__rows") > 1, F.lit(1))).alias("duplicate_key"),
-        *[F.count(F.when(F.col(f"__bad_{rule}") == 1, F.lit(1))).alias(rule) for rule in offends],
+        *[F.count(F.when(F.col(f"__bad_{rule}") == 1, F.lit(1))).alias(rule) for rule in conditions],
     )
-    rules = ["duplicate_key", *offends]
+    rules = ["duplicate_key", *conditions]
     pairs = ", ".join(f"'{rule}', `{rule}`" for rule in rules)
-    return totals.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, violations)").select(
-        F.lit(table).alias("table_name"), "rule", F.col("violations").cast("long")
-    )
+    found = totals.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, violations)")
+    for rule, col, ref, ref_col in references:
+        found = found.unionByName(_missing(df, key, col, ref, ref_col).select(F.lit(rule).alias("rule"), "violations"))
+    return found.select(F.lit(table).alias("table_name"), "rule", F.col("violations").cast("long"))
+
+
+def _missing(df: DataFrame, key: str, col: str, ref: DataFrame, ref_col: str) -> DataFrame:
+    """Number of keys of ``df`` whose ``col`` names nothing in ``ref``.
+
+    Distinct values are looked up, not rows, so a value that very many rows share costs no more than another. Only rows
+    with an absent value, normally few, are then counted.
+    """
+    named = df.select(F.col(key).alias("__key"), F.col(col).alias("__value")).filter("__value is not null")
+    absent = named.select("__value").distinct().join(ref.select(F.col(ref_col).alias("__value")), "__value", "left_anti")
+    return named.join(absent, "__value", "left_semi").agg(F.count_distinct("__key").alias("violations"))
 
 
 def integrity_check(
@@ -79,8 +83,7 @@ def integrity_check(
     products: DataFrame,
     sales_people: DataFrame,
 ) -> DataFrame:
-    """One row per rule in :data:`INTEGRITY_RULES` with the number of distinct offending keys, from one pass over
-    each checked table.
+    """One row per rule in :data:`INTEGRITY_RULES` with the number of distinct offending keys.
 
     ``missing_*`` rules count offending rows' keys: orders, lines or accounts whose reference is absent.
     """
@@ -137,7 +140,7 @@ def orphan_orders(headers: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def order_total_reconciliation(headers: DataFrame, lines: DataFrame, tolerance: str = "0.01") -> DataFrame:
     """Orders with lines whose sub-total differs from the sum of their line totals by more than ``tolerance``."""
-    sums = lines.groupBy("sales_order_id").agg(
+    sums = lines_of(headers, lines).groupBy("sales_order_id").agg(
         F.sum("line_total").cast(TOTAL).alias("lines_total"), F.count(F.lit(1)).alias("line_count")
     )
     joined = headers.select("sales_order_id", "sub_total").join(sums, "sales_order_id", "inner")

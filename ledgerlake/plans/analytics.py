@@ -11,7 +11,6 @@ from ledgerlake.plans.reports import DEFAULT_END, DEFAULT_START
 from ledgerlake.sources.schemas import MONTHLY_TOTALS
 from ledgerlake.sources.tables import (
     ensure_checkpoint_dir,
-    lines_by_order,
     new_run_dir,
     path_exists,
     read_clean,
@@ -28,7 +27,7 @@ def sales_by_territory_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_sales_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.category_sales_month(
         read_clean(spark, data_dir, "order_header"),
-        lines_by_order(spark, data_dir),
+        read_table(spark, data_dir, "order_detail"),
         read_table(spark, data_dir, "product"),
     )
 
@@ -59,7 +58,7 @@ def top_products_per_category(
     lower, upper = period_bounds(start, end)
     return analytics.top_products_per_category(
         read_clean(spark, data_dir, "order_header", within(F.col("order_date"), lower, upper)),
-        lines_by_order(spark, data_dir),
+        read_table(spark, data_dir, "order_detail"),
         read_table(spark, data_dir, "product"),
         lower,
         upper,
@@ -81,7 +80,7 @@ def product_margin_report(
     lower, upper = period_bounds(start, end)
     return analytics.product_margins(
         read_clean(spark, data_dir, "order_header", within(F.col("order_date"), lower, upper)),
-        lines_by_order(spark, data_dir),
+        read_table(spark, data_dir, "order_detail"),
         read_table(spark, data_dir, "product"),
         lower,
         upper,
@@ -165,6 +164,11 @@ def customer_churn_scores(spark: SparkSession, data_dir: str, cutoff: str = "202
     return scoring.churn_scores(read_clean(spark, data_dir, "order_header"), parse_ts(cutoff))
 
 
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recently, how often and how much each customer bought, scored from 1 to 5, to choose whom to address."""
+    return scoring.rfm_scores(read_clean(spark, data_dir, "order_header"))
+
+
 def monthly_revenue_forecast(
     spark: SparkSession, data_dir: str, start: str = "2025-01-01", horizon: int = 6
 ) -> DataFrame:
@@ -301,7 +305,18 @@ FROM person WHERE email_address IS NOT NULL
 GROUP BY 1 HAVING count(*) >= 2
 """
 
+CUSTOMER_RFM_SCORES_SQL = """
+WITH c AS (SELECT customer_id, max(order_date) AS last_order_date, count(*) AS order_count,
+                  CAST(sum(total_due) AS DECIMAL(29,4)) AS total_spent
+           FROM (SELECT DISTINCT ON (sales_order_id) * FROM order_header) GROUP BY 1)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_spent) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM c
+"""
+
 ORACLE_SQL = {
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,
     "sales_by_territory_month": SALES_BY_TERRITORY_MONTH_SQL,
     "category_sales_month": CATEGORY_SALES_MONTH_SQL,
     "customer_lifetime_summary": CUSTOMER_LIFETIME_SUMMARY_SQL,

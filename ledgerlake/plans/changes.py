@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import changes
-from ledgerlake.sources.schemas import ALERT_OUTBOX, AUDIT
-from ledgerlake.sources.tables import new_run_dir, read_clean, read_path, write_table
+from ledgerlake.operators import changes, feed_review
+from ledgerlake.sources.schemas import ALERT_OUTBOX, AUDIT, CUSTOMER_IMAGE, PRODUCT_IMAGE
+from ledgerlake.sources.tables import new_run_dir, read_clean, read_path, read_table, write_table
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,23 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.product_price_history(_feed(spark, data_dir))
 
 
+def customer_change_velocity(spark: SparkSession, data_dir: str, max_changes: int = 3) -> DataFrame:
+    """Changes per customer and month, to flag accounts that are edited unusually often."""
+    return feed_review.change_velocity(_feed(spark, data_dir), max_changes)
+
+
+def change_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that do not continue what earlier ones left; look here before merging, restoring or mirroring from the feed."""
+    accounts, products = read_table(spark, data_dir, "customer_account"), read_table(spark, data_dir, "product")
+    return feed_review.feed_gaps(_feed(spark, data_dir), accounts, products)
+
+
+def price_change_impact(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Sales of each product before and after every change of its list price."""
+    headers, lines = read_clean(spark, data_dir, "order_header"), read_table(spark, data_dir, "order_detail")
+    return feed_review.price_change_impact(_feed(spark, data_dir), headers, lines, days)
+
+
 # DuckDB statements of the same results over the stored change feed, used by the tests. ``_ACTIONS`` keeps one
 # row per seq and labels each change.
 _ACTIONS = """
@@ -207,7 +224,71 @@ k AS (SELECT *, lead(changed_at) OVER (PARTITION BY product_id ORDER BY seq) AS
 SELECT product_id, seq, list_price, changed_at AS valid_from, nxt AS valid_to FROM k WHERE is_start
 """
 
+_RECORDS = """
+f AS (SELECT DISTINCT ON (seq) *,
+             CASE WHEN table_name = 'Sales.Customer'
+                  THEN coalesce(customer_id, customer_after.customer_id, customer_before.customer_id)
+                  ELSE coalesce(product_id, product_after.product_id, product_before.product_id) END AS rid
+      FROM change_feed)
+"""
+
+CUSTOMER_CHANGE_VELOCITY_SQL = f"""
+WITH {_RECORDS}
+SELECT rid AS customer_id, CAST(date_trunc('month', changed_at) AS DATE) AS change_month, count(*) AS changes,
+       count(*) > 3 AS unusual
+FROM f WHERE table_name = 'Sales.Customer' AND rid IS NOT NULL GROUP BY 1, 2
+"""
+
+PRICE_CHANGE_IMPACT_SQL = f"""
+WITH {_RECORDS},
+h AS (SELECT DISTINCT ON (sales_order_id) * FROM order_header),
+s AS (SELECT d.*, h.order_date FROM (SELECT DISTINCT ON (sales_order_detail_id) * FROM order_detail) d
+      JOIN h USING (sales_order_id)),
+p AS (SELECT seq, rid AS product_id, changed_at, product_before.list_price AS old_price,
+             product_after.list_price AS new_price
+      FROM f WHERE table_name = 'Production.Product' AND product_before IS NOT NULL AND product_after IS NOT NULL
+        AND product_before.list_price IS DISTINCT FROM product_after.list_price)
+SELECT p.*,
+       CAST(coalesce(sum(order_qty) FILTER (WHERE order_date < changed_at), 0) AS BIGINT) AS units_before,
+       CAST(coalesce(sum(order_qty) FILTER (WHERE order_date >= changed_at), 0) AS BIGINT) AS units_after,
+       CAST(coalesce(sum(line_total) FILTER (WHERE order_date < changed_at), 0) AS DECIMAL(29,4)) AS revenue_before,
+       CAST(coalesce(sum(line_total) FILTER (WHERE order_date >= changed_at), 0) AS DECIMAL(29,4)) AS revenue_after,
+       coalesce(changed_at + INTERVAL 30 DAY <= (SELECT max(order_date) FROM h), false) AS after_complete
+FROM p LEFT JOIN s ON s.product_id = p.product_id AND order_date >= changed_at - INTERVAL 30 DAY
+                  AND order_date < changed_at + INTERVAL 30 DAY
+GROUP BY ALL
+"""
+
+
+def _gaps_sql(table: str, entity: str, stored: str, fields: list[str]) -> str:
+    key = f"{entity}_id"
+    image = ", ".join(f"{f} := {f}" for f in fields)
+    differ = ", ".join(f"CASE WHEN expected.{f} IS DISTINCT FROM before.{f} THEN '{f}' END" for f in fields)
+    return f"""
+SELECT seq, '{table}' AS table_name, rid AS record_id,
+       CASE WHEN before IS NULL THEN 'no_before_image' WHEN expected IS NULL THEN 'unexpected_before_image'
+            ELSE 'different_values' END AS finding,
+       CASE WHEN before IS NULL OR expected IS NULL THEN []
+            ELSE list_filter([{differ}], lambda x: x IS NOT NULL) END AS differing_columns
+FROM (SELECT seq, rid, {entity}_before AS before,
+             CASE WHEN row_number() OVER w = 1
+                  THEN (SELECT struct_pack({image}) FROM {stored} t WHERE t.{key} = rid)
+                  ELSE lag({entity}_after) OVER w END AS expected
+      FROM f WHERE table_name = '{table}' AND rid IS NOT NULL WINDOW w AS (PARTITION BY rid ORDER BY seq))
+WHERE before IS DISTINCT FROM expected"""
+
+
+CHANGE_FEED_GAPS_SQL = f"""
+WITH {_RECORDS}
+{_gaps_sql("Sales.Customer", "customer", "customer_account", CUSTOMER_IMAGE.fieldNames())}
+UNION ALL
+{_gaps_sql("Production.Product", "product", "product", PRODUCT_IMAGE.fieldNames())}
+"""
+
 ORACLE_SQL = {
+    "customer_change_velocity": CUSTOMER_CHANGE_VELOCITY_SQL,
+    "change_feed_gaps": CHANGE_FEED_GAPS_SQL,
+    "price_change_impact": PRICE_CHANGE_IMPACT_SQL,
     "classify_changes": CLASSIFY_CHANGES_SQL,
     "customer_audit_trail": CUSTOMER_AUDIT_TRAIL_SQL,
     "product_audit_trail": PRODUCT_AUDIT_TRAIL_SQL,

@@ -12,6 +12,11 @@ def long_running_requests(spark: SparkSession, data_dir: str, threshold_seconds:
     return governance.long_running_requests(read_table(spark, data_dir, "request_log"), threshold_seconds)
 
 
+def statement_cost_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total cost of each statement pattern in the request log, to find the queries most worth tuning."""
+    return governance.statement_costs(read_table(spark, data_dir, "request_log"))
+
+
 def dataset_usage_report(
     spark: SparkSession, data_dir: str, datasets: list[tuple[str, str]] | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_ts, period_bounds, within
 from ledgerlake.operators import reports
-from ledgerlake.sources.tables import lines_by_order, read_clean, read_table
+from ledgerlake.sources.tables import read_clean, read_table
 
 DEFAULT_START = "2024-01-01"
 DEFAULT_END = "2024-12-31"
@@ -23,7 +23,7 @@ def monthly_sales_report(
     """Monthly totals with header amounts repeated once per order line (the line grain)."""
     lower, upper = period_bounds(start, end)
     headers = read_clean(spark, data_dir, "order_header", within(F.col("order_date"), lower, upper))
-    return reports.monthly_sales(headers, lines_by_order(spark, data_dir), lower, upper, "line")
+    return reports.monthly_sales(headers, read_table(spark, data_dir, "order_detail"), lower, upper, "line")
 
 
 def monthly_sales_by_order(
@@ -32,7 +32,7 @@ def monthly_sales_by_order(
     """Monthly totals with each order that has lines counted once (the order grain)."""
     lower, upper = period_bounds(start, end)
     headers = read_clean(spark, data_dir, "order_header", within(F.col("order_date"), lower, upper))
-    return reports.monthly_sales(headers, lines_by_order(spark, data_dir), lower, upper, "order")
+    return reports.monthly_sales(headers, read_table(spark, data_dir, "order_detail"), lower, upper, "order")
 
 
 def top_selling_products(
@@ -41,7 +41,7 @@ def top_selling_products(
     lower, upper = period_bounds(start, end)
     return reports.top_products(
         read_clean(spark, data_dir, "order_header", within(F.col("order_date"), lower, upper)),
-        lines_by_order(spark, data_dir),
+        read_table(spark, data_dir, "order_detail"),
         read_table(spark, data_dir, "product"),
         lower,
         upper,

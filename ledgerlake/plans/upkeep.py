@@ -7,8 +7,10 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import upkeep
+from ledgerlake.functions import parse_ts
+from ledgerlake.operators import reports, upkeep
 from ledgerlake.plans.backups import snapshot_tables
+from ledgerlake.plans.reports import ORDERS_IN_RANGE_SQL
 from ledgerlake.sources.schemas import ORDER_DETAIL, TABLES
 from ledgerlake.sources.tables import (
     new_run_dir,
@@ -53,15 +55,21 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.order_total_reconciliation(
-        read_clean(spark, data_dir, "order_header"), read_clean(spark, data_dir, "order_detail")
+        read_clean(spark, data_dir, "order_header"), read_table(spark, data_dir, "order_detail")
     )
 
 
 def build_covering_copies(
-    spark: SparkSession, data_dir: str, copies_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    copies_dir: str | None = None,
+    out_dir: str | None = None,
+    names: list[str] | None = None,
 ) -> DataFrame:
     """Write the four key-sorted covering copies, each only if absent, and return the orders-by-date copy.
 
+    ``names`` restricts the copies written; ``orders_by_date`` must be among them.
+
     A copy whose writing was interrupted is left as it is, and a whole one is written beside it.
 
     The orders-by-date copy carries ``order_day`` (the date of ``order_date``) first in its sort key, so a date
@@ -76,7 +84,8 @@ def build_covering_copies(
         "orders_by_customer": orders,
     }
     paths: dict[str, str] = {}
-    for name, (keys, include) in upkeep.COVERING_COPIES.items():
+    for name in names or upkeep.COVERING_COPIES:
+        keys, include = upkeep.COVERING_COPIES[name]
         paths[name] = f"{base}/{name}"
         while path_exists(spark, paths[name]) and not path_exists(spark, f"{paths[name]}/_SUCCESS"):
             paths[name] += "-again"
@@ -87,6 +96,24 @@ def build_covering_copies(
     )
 
 
+def orders_in_range_from_copy(
+    spark: SparkSession,
+    data_dir: str,
+    lower: str = "2024-01-01 00:00",
+    upper: str = "2025-01-01 00:00",
+    copies_dir: str | None = None,
+) -> DataFrame:
+    """Orders placed in a range with their buyer, read from the copy sorted by date, which is written if absent.
+
+    The range on ``order_day`` lets the scan skip the copy's files outside it.
+    """
+    lo, hi = parse_ts(lower), parse_ts(upper)
+    copy = build_covering_copies(spark, data_dir, copies_dir, names=["orders_by_date"])
+    days = (F.col("order_day") >= F.lit(lo.date())) & (F.col("order_day") <= F.lit(hi.date()))
+    accounts, people = read_table(spark, data_dir, "customer_account"), read_table(spark, data_dir, "person")
+    return reports.orders_in_range(copy.filter(days), accounts, people, lo, hi)
+
+
 def table_size_report(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> DataFrame:
     names = tables or ["order_header", "order_detail", "customer_account", "person", "product"]
     return upkeep.table_size_report({name: read_table(spark, data_dir, name) for name in names})
@@ -255,6 +282,7 @@ FROM order_header
 """
 
 ORACLE_SQL = {
+    "orders_in_range_from_copy": ORDERS_IN_RANGE_SQL,
     "integrity_check": INTEGRITY_CHECK_SQL,
     "orphan_orders": ORPHAN_ORDERS_SQL,
     "order_total_reconciliation": ORDER_TOTAL_RECONCILIATION_SQL,

@@ -66,14 +66,14 @@ def read_clean(spark: SparkSession, data_dir: str, name: str, where: Column | No
     return distinct_deliveries(df, name)
 
 
-def lines_by_order(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    """Order lines with repeated deliveries removed.
+def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``lines`` whose order is in ``orders``, repeated deliveries counted once.
 
-    De-duplication is keyed on the line id, which spreads evenly over tasks even when one order or product holds
-    a large share of the lines; groupings by order or product that follow are combined map-side before their own
-    shuffle. (Hash-partitioning by order first would save a shuffle but send a very large order to one task.)
+    The join deals the lines by order, and their repeats are removed where they then lie: lines move once, and only
+    those of the wanted orders are compared. Groupings by order that follow need no further move.
     """
-    return read_clean(spark, data_dir, "order_detail", where)
+    wanted = lines.join(orders.select("sales_order_id"), "sales_order_id", "left_semi")
+    return wanted.dropDuplicates(["sales_order_id", "sales_order_detail_id"])
 
 
 def checkpoint_root(spark: SparkSession) -> str:

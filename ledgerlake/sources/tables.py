@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,18 +33,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
 
 
 def require_columns(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Fail unless the files at ``path`` together have exactly the declared columns and types.
-
-    Reads the files' footers only. Files whose types contradict each other fail as well.
-    """
-    def plain(kind: str) -> str:
-        return kind.replace("timestamp_ntz", "timestamp")
-
-    stored = {f.name: plain(f.dataType.simpleString()) for f in spark.read.option("mergeSchema", True).parquet(path).schema}
-    declared = {f.name: plain(f.dataType.simpleString()) for f in schema}
-    wrong = sorted(n for n in stored.keys() | declared.keys() if stored.get(n) != declared.get(n))
-    if wrong:
-        raise ValueError(f"{path} does not match its declared columns: {', '.join(wrong)}")
+    """Fail unless every file at ``path`` has exactly the declared columns and types. Reads the files' footers only."""
+    def plain(fields: StructType) -> dict[str, str]:
+        return {f.name: f.dataType.simpleString().replace("timestamp_ntz", "timestamp") for f in fields}
+
+    def wrong_columns(file: str) -> list[str]:
+        stored = plain(spark.read.parquet(unquote(file)).schema)
+        return sorted(n for n in stored.keys() | declared.keys() if stored.get(n) != declared.get(n))
+
+    declared = plain(schema)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        for file, wrong in zip(files, pool.map(wrong_columns, files), strict=True):
+            if wrong:
+                raise ValueError(f"{file} does not match its declared columns: {', '.join(wrong)}")
 
 
 def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

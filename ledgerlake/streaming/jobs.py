@@ -6,8 +6,8 @@ and writes so that a stop and restart neither loses nor repeats output:
 * repeated deliveries are dropped with streaming ``dropDuplicates`` on the delivery key (the seen keys live in
   Spark's state store, partitioned across executors);
 * per-statement, per-month and per-customer figures are streaming aggregations in update mode, whose state holds
-  the running values; each micro-batch writes the groups it changed into a folder named by its batch id, replacing
-  that folder on a retry, so the current value of a group is the row of the highest batch that touched it;
+  the running values; each micro-batch merges the groups it changed into a written table (see :func:`current_rows`),
+  which so holds every alert, month or customer once;
 * row-level output goes to a file sink (exactly once through its commit log) or to per-batch folders written the
   same idempotent way.
 
@@ -20,18 +20,25 @@ functions read the current result of a target folder at any time.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from ledgerlake.operators import analytics, changes, governance, merge
 from ledgerlake.operators.changes import CUSTOMER_TABLE, PRODUCT_TABLE
-from ledgerlake.sources.schemas import CHANGE_FEED, ORDER_HEADER, REQUEST_LOG, TABLES
+from ledgerlake.sources.schemas import ALERT_OUTBOX, CHANGE_FEED, CUSTOMER_ACCOUNT, MONTHLY_TOTALS, ORDER_HEADER, REQUEST_LOG, TABLES
 from ledgerlake.sources.tables import new_run_dir, path_exists, read_table, require_columns, table_path
 
 TRIGGER_EVERY = "30 seconds"
+RECIPIENTS = "dba-alerts@example.com"
+# Parts in which a maintained table is rewritten. A running stream must keep the number it began with.
+BUCKETS = 64
+# The customer table with a mark for customers who are gone.
+CUSTOMER_COPY = StructType([*CUSTOMER_ACCOUNT.fields]).add("deleted", BooleanType())
 
 
 def stream_table(
@@ -59,50 +66,67 @@ def _per_batch_writer(target: str, transform: Callable[[DataFrame], DataFrame])
     return write
 
 
-def _same(batch: DataFrame) -> DataFrame:
-    return batch
-
+def current_rows(
+    spark: SparkSession, table: str, schema: StructType, before: int | None = None, buckets: list[int] | None = None
+) -> DataFrame:
+    """The current rows of a table that a stream maintains.
 
-def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """The numbers N of sub-folders named ``<prefix>=N`` in ``folder``."""
+    Rows lie in buckets by a hash of their key. A batch writes the buckets it changes anew, as ``version=<batch id>``, and
+    leaves the others alone, so the newest whole version of each bucket counts. A batch that is run again after a failure
+    starts from the versions ``before`` its own, and nothing is counted twice.
+    """
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{prefix}="))
+    fs = jvm.org.apache.hadoop.fs.Path(table).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def found(pattern: str) -> list:
+        return [status.getPath() for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table}/{pattern}")) or []]
 
-def latest_per_group(spark: SparkSession, target: str, keys: list[str]) -> DataFrame | None:
-    """Current rows of an update-mode output: per group, the row written by the highest batch.
+    whole = {path.getParent().getName() for path in found("version=*/_SUCCESS")}
+    newest: dict[int, int] = {}
+    for path in found("version=*/bucket=*"):
+        version, bucket = (int(name.split("=")[1]) for name in (path.getParent().getName(), path.getName()))
+        if path.getParent().getName() in whole and (before is None or version < before):
+            newest[bucket] = max(version, newest.get(bucket, version))
+    paths = [f"{table}/version={v}/bucket={b}" for b, v in newest.items() if buckets is None or b in buckets]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-    When :func:`consolidate_updates` has written a snapshot, only the snapshot and the batches after it are read
-    (a filter on the ``batch_id`` partition column prunes the older folders). The window per group sees one row
-    per batch that changed the group.
-    """
-    if not path_exists(spark, target):
-        return None
-    rows = spark.read.parquet(target)
-    snapshots = _batch_ids(spark, f"{target}_snapshots", "upto")
-    if snapshots:
-        upto = snapshots[-1]
-        snapshot = spark.read.parquet(f"{target}_snapshots/upto={upto}").withColumn("batch_id", F.lit(upto))
-        rows = rows.filter(F.col("batch_id") > upto).unionByName(snapshot)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return rows.withColumn("__r", F.row_number().over(w)).filter("__r = 1").drop("__r", "batch_id")
-
-
-def consolidate_updates(spark: SparkSession, target: str, keys: list[str]) -> int | None:
-    """Write the current rows of an update-mode output as a snapshot up to its highest batch and return that
-    batch id. Later reads skip every batch folder up to it; nothing is deleted."""
-    batches = _batch_ids(spark, target, "batch_id")
-    if not batches:
-        return None
-    upto = batches[-1]
-    current = latest_per_group(spark, target, keys)
-    current.write.mode("overwrite").parquet(f"{target}_snapshots/upto={upto}")
-    return upto
+
+def _write_version(rows: DataFrame, table: str, version: int, key: list[str], buckets: int) -> None:
+    placed = rows.withColumn("bucket", _bucket(key, buckets)).repartition("bucket")
+    placed.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/version={version}")
+
+
+def _bucket(key: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+
+def _table_writer(
+    table: str, schema: StructType, key: list[str], merge_rows: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = BUCKETS
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that replaces the touched buckets of ``table`` by ``merge_rows(their rows, batch)``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Written first, the running figures are computed once for all that follows.
+        changes_path = f"{table}_changes/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(changes_path)
+        batch = batch.sparkSession.read.schema(batch.schema).parquet(changes_path)
+        touched = [row[0] for row in batch.select(_bucket(key, buckets)).distinct().collect()]
+        if touched:
+            stored = current_rows(batch.sparkSession, table, schema, batch_id, touched)
+            _write_version(merge_rows(stored, batch).select(*schema.fieldNames()), table, batch_id, key, buckets)
+
+    return write
+
+
+def _replace(key: list[str], new_rows: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Rows of the batch's groups instead of those stored for them."""
+
+    def merge_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        changed = batch.select(*(F.col(k).alias(f"__{k}") for k in key))
+        same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key))
+        return stored.join(changed, same, "left_anti").unionByName(new_rows(batch))
+
+    return merge_rows
 
 
 def _trigger(writer, once: bool):
@@ -133,30 +157,41 @@ def _drain(queries: list[StreamingQuery]) -> None:
 
 
 def start_audit_stream(
-    spark: SparkSession, data_dir: str, target: str, files_per_batch: int | None = None, once: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    target: str,
+    files_per_batch: int | None = None,
+    once: bool = True,
+    recipients: str = RECIPIENTS,
 ) -> list[StreamingQuery]:
-    """Start the audit query (audit rows per new seq) and the alert query (running per-statement figures)."""
+    """Start the audit query (audit rows per new seq) and the alert query, which keeps the outbox.
+
+    The outbox holds each alert once. The feed does not mark the end of a statement, so an alert's row count and time can
+    still change while later rows of its statement arrive; send alerts once the input is drained.
+    """
     feed = stream_table(spark, data_dir, "change_feed", CHANGE_FEED, files_per_batch).dropDuplicates(["seq"])
     audit_q = _start(
         feed, f"{target}/_checkpoints/audit", _per_batch_writer(f"{target}/audit", changes.all_audit_rows), "append", once
     )
-    figures_q = _start(
+    key = ["statement_id"]
+    alerts = _replace(key, lambda figures: changes.alerts_from_figures(figures, recipients))
+    alerts_q = _start(
         changes.statement_figures(feed),
-        f"{target}/_checkpoints/statement_figures",
-        _per_batch_writer(f"{target}/statement_figures", _same),
+        f"{target}/_checkpoints/alert_outbox",
+        _table_writer(f"{target}/alert_outbox", ALERT_OUTBOX, key, alerts),
         "update",
         once,
     )
-    return [audit_q, figures_q]
+    return [audit_q, alerts_q]
 
 
 def current_audit(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/audit").drop("batch_id").select(*changes.AUDIT_COLUMNS)
 
 
-def current_outbox(spark: SparkSession, target: str, recipients: str = "dba-alerts@example.com") -> DataFrame:
-    """The alert outbox as it stands: every statement's alerts from its latest running figures."""
-    return changes.alerts_from_figures(latest_per_group(spark, f"{target}/statement_figures", ["statement_id"]), recipients)
+def current_outbox(spark: SparkSession, target: str) -> DataFrame:
+    """The alert outbox as it stands."""
+    return current_rows(spark, f"{target}/alert_outbox", ALERT_OUTBOX)
 
 
 def audit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -172,20 +207,14 @@ def start_price_alert_stream(
 ) -> list[StreamingQuery]:
     feed = stream_table(spark, data_dir, "change_feed", CHANGE_FEED).dropDuplicates(["seq"])
     products = feed.filter(F.col("table_name") == PRODUCT_TABLE)
-    return [
-        _start(
-            changes.statement_figures(products),
-            f"{target}/_checkpoints/figures",
-            _per_batch_writer(f"{target}/statement_figures", _same),
-            "update",
-            once,
-        )
-    ]
+    key = ["statement_id"]
+    alerts = _replace(key, lambda figures: changes.alerts_from_figures(figures, RECIPIENTS).filter("alert_type = 'price_change'"))
+    writer = _table_writer(f"{target}/price_alerts", ALERT_OUTBOX, key, alerts)
+    return [_start(changes.statement_figures(products), f"{target}/_checkpoints/price_alerts", writer, "update", once)]
 
 
 def current_price_alerts(spark: SparkSession, target: str) -> DataFrame:
-    figures = latest_per_group(spark, f"{target}/statement_figures", ["statement_id"])
-    return changes.alerts_from_figures(figures).filter(F.col("alert_type") == "price_change")
+    return current_rows(spark, f"{target}/price_alerts", ALERT_OUTBOX).select(*changes.ALERT_COLUMNS)
 
 
 def price_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -216,14 +245,14 @@ def start_monthly_sales_stream(
     spark: SparkSession, data_dir: str, target: str, once: bool = True
 ) -> list[StreamingQuery]:
     orders = stream_table(spark, data_dir, "order_header", ORDER_HEADER).dropDuplicates(["sales_order_id"])
-    totals = analytics.monthly_order_totals(orders)
-    return [
-        _start(totals, f"{target}/_checkpoints/monthly", _per_batch_writer(f"{target}/monthly_totals", _same), "update", once)
-    ]
+    key = ["sales_year", "sales_month"]
+    # A row for each month: one bucket holds them all.
+    writer = _table_writer(f"{target}/monthly_totals", MONTHLY_TOTALS, key, _replace(key, lambda totals: totals), buckets=1)
+    return [_start(analytics.monthly_order_totals(orders), f"{target}/_checkpoints/monthly", writer, "update", once)]
 
 
 def current_monthly_totals(spark: SparkSession, target: str) -> DataFrame:
-    return latest_per_group(spark, f"{target}/monthly_totals", ["sales_year", "sales_month"])
+    return current_rows(spark, f"{target}/monthly_totals", MONTHLY_TOTALS)
 
 
 def monthly_sales_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -283,37 +312,52 @@ def access_violation_stream(spark: SparkSession, data_dir: str, out_dir: str | N
 def start_customer_mirror_stream(
     spark: SparkSession, data_dir: str, target: str, once: bool = True
 ) -> list[StreamingQuery]:
-    """Keep, per customer, the change with the highest seq seen so far (whatever order changes arrive in)."""
+    """Keep a copy of the customer table current.
+
+    The change with the highest seq decides, whatever order changes arrive in. The copy starts as the stored table.
+    """
+    copy = f"{target}/customer_copy"
+    if not path_exists(spark, f"{copy}/version=-1/_SUCCESS"):
+        stored = read_table(spark, data_dir, "customer_account").withColumn("deleted", F.lit(False))
+        _write_version(stored, copy, -1, ["customer_id"], BUCKETS)
     feed = stream_table(spark, data_dir, "change_feed", CHANGE_FEED).dropDuplicates(["seq"])
     latest = (
         feed.filter((F.col("table_name") == CUSTOMER_TABLE) & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.max_by(F.struct(F.col("customer_after").alias("img"), F.col("seq").alias("seq")), F.col("seq")).alias("__last"))
-    )
-    return [_start(latest, f"{target}/_checkpoints/mirror", _per_batch_writer(f"{target}/changes", _same), "update", once)]
-
-
-def current_mirror(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """The stored customer table merged with the latest change per key seen by the mirror stream."""
-    base = read_table(spark, data_dir, "customer_account")
-    current = latest_per_group(spark, f"{target}/changes", ["customer_id"])
-    if current is None:
-        return base
-    # Latest change per key as a one-row-per-key feed: an after image means insert or update, none means delete.
-    as_feed = current.select(
-        F.lit(CUSTOMER_TABLE).alias("table_name"),
-        "customer_id",
-        F.col("__last.seq").alias("seq"),
-        F.lit(None).cast(CHANGE_FEED["customer_before"].dataType).alias("customer_before"),
-        F.col("__last.img").alias("customer_after"),
-        F.lit(None).cast(CHANGE_FEED["product_before"].dataType).alias("product_before"),
-        F.lit(None).cast(CHANGE_FEED["product_after"].dataType).alias("product_after"),
+        .agg(F.max_by(F.struct(F.col("customer_after").alias("image")), F.col("seq")).alias("last"))
     )
-    return merge.apply_changes(base, as_feed, "customer")
+    writer = _table_writer(copy, CUSTOMER_COPY, ["customer_id"], _with_latest)
+    return [_start(latest, f"{target}/_checkpoints/mirror", writer, "update", once)]
+
+
+def _with_latest(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """``stored`` customers after their ``latest`` changes.
+
+    Deleted ones stay, marked: columns that the feed lacks are theirs again if they are inserted anew.
+    """
+    changed = latest.select(F.col("customer_id").alias("__key"), F.col("last.image").alias("__image"))
+    joined = stored.join(changed, F.col("customer_id") == F.col("__key"), "full_outer")
+    columns = []
+    for name in stored.columns:
+        if name == "customer_id":
+            value = F.coalesce("customer_id", "__key")
+        elif name == "deleted":
+            value = F.when(F.col("__key").isNotNull(), F.col("__image").isNull()).otherwise(F.col(name))
+        elif name in merge.CUSTOMER_IMAGE_COLUMNS:
+            value = F.when(F.col("__image").isNotNull(), F.col(f"__image.{name}")).otherwise(F.col(name))
+        else:
+            value = F.col(name)
+        columns.append(value.alias(name))
+    return joined.select(*columns)
+
+
+def current_mirror(spark: SparkSession, target: str) -> DataFrame:
+    """The customer copy as it stands."""
+    return current_rows(spark, f"{target}/customer_copy", CUSTOMER_COPY).filter("not deleted").drop("deleted")
 
 
 def customer_mirror_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A current copy of the customer table, kept by applying customer changes as they stream in."""
     run = new_run_dir(spark, "customer_mirror_stream", out_dir)
     _drain(start_customer_mirror_stream(spark, data_dir, run))
-    return current_mirror(spark, data_dir, run)
+    return current_mirror(spark, run)

@@ -25,25 +25,38 @@ def test_audit_stream_survives_restart_and_repeats(spark, sf001, tmp_path):
     table = f"{source}/change_feed.parquet"
     first.coalesce(2).write.mode("append").parquet(table)
     second.coalesce(2).write.mode("append").parquet(table)
-    for q in streams.start_audit_stream(spark, source, target, files_per_batch=1):
+    for q in streams.start_audit_stream(spark, source, target, files_per_batch=1, recipients="ops@example.com"):
         q.awaitTermination()
-    # Consolidate the running figures; later reads use the snapshot plus the batches after it.
-    assert streams.consolidate_updates(spark, f"{target}/statement_figures", ["statement_id"]) is not None
     # After the restart: new rows plus deliveries repeated from the first part.
     third.unionByName(first.limit(50)).coalesce(2).write.mode("append").parquet(table)
-    for q in streams.start_audit_stream(spark, source, target, files_per_batch=1):
+    for q in streams.start_audit_stream(spark, source, target, files_per_batch=1, recipients="ops@example.com"):
         q.awaitTermination()
 
     clean = feed.dropDuplicates(["seq"])
     audit = spark.read.parquet(f"{target}/audit").drop("batch_id")
     assert audit.count() == audit.select("seq").distinct().count()
     assert _rows(audit, changes.AUDIT_COLUMNS) == _rows(changes.all_audit_rows(clean), changes.AUDIT_COLUMNS)
-    outbox = streams.current_outbox(spark, target, "ops@example.com")
+    outbox = streams.current_outbox(spark, target)
     want = changes.alert_outbox(clean, "ops@example.com")
     cols = want.columns
     assert _rows(outbox, cols) == _rows(want, cols)
 
 
+def test_maintained_tables_survive_restarts_and_failed_batches(spark, sf001, tmp_path):
+    source, target = str(tmp_path / "data"), str(tmp_path / "out")
+    read_table(spark, sf001, "customer_account").write.parquet(f"{source}/customer_account.parquet")
+    for part in read_table(spark, sf001, "change_feed").randomSplit([1.0, 1.0, 1.0], seed=5):
+        part.coalesce(1).write.mode("append").parquet(f"{source}/change_feed.parquet")
+        for q in streams.start_customer_mirror_stream(spark, source, target):
+            q.awaitTermination()
+    # A batch that failed while it wrote leaves a version without a success mark.
+    newest = max((tmp_path / "out" / "customer_copy").glob("version=*"), key=lambda p: int(p.name.split("=")[1]))
+    unfinished = newest.with_name("version=99") / "bucket=0"
+    unfinished.mkdir(parents=True)
+    mirror, merged = streams.current_mirror(spark, target), backups.apply_customer_changes(spark, sf001)
+    assert _rows(mirror, merged.columns) == _rows(merged)
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_streams_equal_batch_results(spark, data_root, folder_name):
     sf001 = os.path.join(data_root, folder_name)

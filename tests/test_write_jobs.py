@@ -156,4 +156,7 @@ def test_loading_fails_on_wrong_columns(spark, sf0001, tmp_path):
         rows.write.parquet(str(tmp_path / name))
         with pytest.raises(ValueError, match="does not match"):
             require_columns(spark, str(tmp_path / name), ORDER_HEADER)
+        headers.write.mode("append").parquet(str(tmp_path / name))  # one good file beside the bad one
+        with pytest.raises(ValueError, match="does not match"):
+            require_columns(spark, str(tmp_path / name), ORDER_HEADER)
     require_columns(spark, f"{sf0001}/order_header.parquet", ORDER_HEADER)

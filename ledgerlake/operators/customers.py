@@ -145,6 +145,12 @@ def onboarding_rows(
     )
 
 
+def _guid(kind: str, key: Column) -> Column:
+    """A GUID that depends on the new key alone, so that a repeated task gives the same one."""
+    digits = F.upper(F.md5(F.concat(F.lit(kind), key.cast("string"))))
+    return F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+
+
 def new_person_rows(onboarded: DataFrame) -> DataFrame:
     """Person rows for onboarded customers: individual customers, no name style, no promotions."""
     return onboarded.select(
@@ -162,7 +168,7 @@ def new_person_rows(onboarded: DataFrame) -> DataFrame:
         "city",
         "state_province_id",
         "postal_code",
-        F.md5(F.concat(F.lit("person:"), F.col("person_id").cast("string"))).alias("rowguid"),
+        _guid("person:", F.col("person_id")).alias("rowguid"),
         F.col("requested_at").alias("modified_date"),
     )
 
@@ -180,7 +186,7 @@ def new_account_rows(onboarded: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("store_id"),
         F.lit(None).cast("int").alias("territory_id"),
         F.concat(F.lit("AC"), _padded(F.col("customer_id").cast("string"), 8)).alias("account_number"),
-        F.md5(F.concat(F.lit("customer:"), F.col("customer_id").cast("string"))).alias("rowguid"),
+        _guid("customer:", F.col("customer_id")).alias("rowguid"),
         F.col("requested_at").alias("modified_date"),
     )
 

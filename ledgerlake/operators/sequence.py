@@ -38,10 +38,12 @@ def ordered_within_key(
     position: str | None = None,
     partitions: int | None = None,
     running_count: tuple[str, str] | None = None,
+    later_min: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` (the neighbouring rows' values within the key, by ``order``) and,
     if ``position`` is given, the 1-based position of each row within its key. ``running_count=(flag, name)`` adds
     ``name``, the number of rows up to and including this one, within the key, whose boolean ``flag`` is true.
+    ``later_min=(value, name)`` adds ``name``, the smallest ``value`` of all later rows within the key.
 
     ``order`` must be unique within a key. With no ``keys`` the whole table is one sequence.
     """
@@ -63,10 +65,14 @@ def ordered_within_key(
     if running_count:
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = local.withColumn("__run", F.sum(F.col(running_count[0]).cast("long")).over(upto))
+    if later_min:
+        local = local.withColumn("__later", F.min(later_min[0]).over(w.rowsBetween(1, Window.unboundedFollowing)))
 
     edge_aggs: list[Column] = [F.count(F.lit(1)).alias("__cnt")]
     if running_count:
         edge_aggs.append(F.sum(F.col(running_count[0]).cast("long")).alias("__flags"))
+    if later_min:
+        edge_aggs.append(F.min(later_min[0]).alias("__least"))
     if next_cols:
         edge_aggs.append(F.min_by(F.struct(*[F.col(c) for c in next_cols]), F.col(order)).alias("__head"))
     if prev_cols:
@@ -84,6 +90,8 @@ def ordered_within_key(
     if running_count:
         before = wc.rowsBetween(Window.unboundedPreceding, -1)
         edge_cols.append(F.coalesce(F.sum("__flags").over(before), F.lit(0)).alias("__flag_offset"))
+    if later_min:
+        edge_cols.append(F.min("__least").over(wc.rowsBetween(1, Window.unboundedFollowing)).alias("__later_chunks"))
     edges = chunks.select(*edge_cols)
     renamed = {k: f"__edge_{i}" for i, k in enumerate(keys)}
     edges = edges.select(*[F.col(k).alias(renamed[k]) for k in keys], *[c for c in edges.columns if c not in renamed])
@@ -106,6 +114,9 @@ def ordered_within_key(
     if running_count:
         out = out.withColumn(running_count[1], (F.col("__flag_offset") + F.coalesce(F.col("__run"), F.lit(0))).cast("long"))
         helper += ["__run", "__flag_offset"]
+    if later_min:
+        out = out.withColumn(later_min[1], F.least("__later", "__later_chunks"))
+        helper += ["__later", "__later_chunks"]
     if next_cols:
         helper.append("__next_head")
     if prev_cols:

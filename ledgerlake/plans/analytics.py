@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_ts, period_bounds, within
-from ledgerlake.operators import analytics, identity, scoring, sketches
+from ledgerlake.operators import analytics, identity, recommendations, scoring, sketches
 from ledgerlake.plans.reports import DEFAULT_END, DEFAULT_START
 from ledgerlake.sources.schemas import MONTHLY_TOTALS
 from ledgerlake.sources.tables import (
@@ -164,6 +164,12 @@ def customer_churn_scores(spark: SparkSession, data_dir: str, cutoff: str = "202
     return scoring.churn_scores(read_clean(spark, data_dir, "order_header"), parse_ts(cutoff))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01 00:00", k: int = 10) -> DataFrame:
+    """Up to ``k`` products that each customer has not bought yet, best first, learned from orders before ``cutoff``."""
+    headers, lines = read_table(spark, data_dir, "order_header"), read_table(spark, data_dir, "order_detail")
+    return recommendations.recommend_products(headers, lines, parse_ts(cutoff), k)
+
+
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recently, how often and how much each customer bought, scored from 1 to 5, to choose whom to address."""
     return scoring.rfm_scores(read_clean(spark, data_dir, "order_header"))

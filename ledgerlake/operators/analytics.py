@@ -19,6 +19,8 @@ from ledgerlake.sources.tables import ensure_checkpoint_dir, lines_of
 
 # Join keys over which the lines of one product are spread.
 PRODUCT_PARTS = 32
+# Products of one order that one task pairs with as many others.
+PAIRED_PRODUCTS = 256
 
 
 def _year_month(col: str = "order_date") -> list[Column]:
@@ -200,10 +202,18 @@ def product_pairs(
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders_with"))
     frequent = support.filter(F.col("orders_with") >= min_orders)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("sales_order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("sales_order_id", F.col("product_id").alias("product_b"))
+    # An order with very many products is dealt into parts, and each pair of parts meets in a task of its own.
+    parts = kept.groupBy("sales_order_id").agg(F.ceil(F.count("*") / PAIRED_PRODUCTS).cast("int").alias("parts"))
+    dealt = kept.join(parts, "sales_order_id").select(
+        "sales_order_id",
+        "product_id",
+        F.pmod(F.xxhash64("product_id"), F.col("parts")).cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
+    )
+    a = dealt.select("sales_order_id", F.col("own").alias("part_a"), F.col("other").alias("part_b"), F.col("product_id").alias("product_a"))
+    b = dealt.select("sales_order_id", F.col("other").alias("part_a"), F.col("own").alias("part_b"), F.col("product_id").alias("product_b"))
     pairs = (
-        a.join(b, "sales_order_id")
+        a.join(b, ["sales_order_id", "part_a", "part_b"])
         .filter(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders_together"))

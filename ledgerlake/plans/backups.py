@@ -10,19 +10,18 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import parse_ts
+from ledgerlake.functions import parse_ts, ts_lit
 from ledgerlake.operators import merge
-from ledgerlake.operators.changes import CUSTOMER_TABLE, as_of_filter
+from ledgerlake.operators.changes import CUSTOMER_TABLE, PRODUCT_TABLE
 from ledgerlake.sources.schemas import CHANGE_FEED, CUSTOMER_ACCOUNT, PRODUCT, TABLES
 from ledgerlake.sources.tables import (
     new_run_dir,
     read_clean,
     read_path,
     read_table,
-    table_path,
     write_marker,
     write_table,
 )
@@ -39,17 +38,17 @@ def full_snapshot(
     run = new_run_dir(spark, "full_snapshot", out_dir)
     names = tables or SNAPSHOT_TABLES
     seq = read_table(spark, data_dir, "change_feed").agg(F.max("seq")).first()[0]
-    return snapshot_tables(spark, {name: table_path(data_dir, name) for name in names}, run, seq)
+    return snapshot_tables(spark, {name: read_table(spark, data_dir, name) for name in names}, run, seq)
 
 
-def snapshot_tables(spark: SparkSession, sources: dict[str, str], run: str, change_seq: int | None) -> DataFrame:
-    """Copy each stored table (name -> path) into ``run`` and return row counts and checksums of the copies.
+def snapshot_tables(spark: SparkSession, sources: dict[str, DataFrame], run: str, change_seq: int | None) -> DataFrame:
+    """Copy each table into ``run`` and return row counts and checksums of the copies.
 
     The manifest records the tables and the change sequence number the snapshot covers.
     """
     parts = []
-    for name, path in sources.items():
-        write_table(read_path(spark, path, TABLES[name]), f"{run}/{name}")
+    for name, table in sources.items():
+        write_table(table, f"{run}/{name}")
         copy = read_path(spark, f"{run}/{name}", TABLES[name])
         parts.append(merge.table_checksum(copy).select(F.lit(name).alias("table_name"), "row_count", "checksum"))
     write_marker(spark, f"{run}/_manifest.json", json.dumps({"tables": sorted(sources), "change_seq": change_seq}))
@@ -59,8 +58,10 @@ def snapshot_tables(spark: SparkSession, sources: dict[str, str], run: str, chan
     return out
 
 
-def _customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_clean(spark, data_dir, "change_feed").filter(F.col("table_name") == CUSTOMER_TABLE)
+def _customer_changes(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Customer changes, filtered in the scan before repeated deliveries are removed."""
+    own = F.col("table_name") == CUSTOMER_TABLE
+    return read_clean(spark, data_dir, "change_feed", own if where is None else own & where)
 
 
 def apply_customer_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,7 +75,7 @@ def apply_customer_changes(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def apply_product_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    feed = read_clean(spark, data_dir, "change_feed")
+    feed = read_clean(spark, data_dir, "change_feed", F.col("table_name") == PRODUCT_TABLE)
     merged = merge.apply_changes(read_table(spark, data_dir, "product"), feed, "product")
     run = new_run_dir(spark, "apply_product_changes", out_dir)
     write_table(merged, f"{run}/product")
@@ -96,7 +97,7 @@ def change_log_backup(
     spark: SparkSession, data_dir: str, from_seq: int = 100, to_seq: int = 2000, out_dir: str | None = None
 ) -> DataFrame:
     """Change-feed rows with ``from_seq < seq <= to_seq``, each seq once, written as a log backup."""
-    rows = read_clean(spark, data_dir, "change_feed").filter((F.col("seq") > from_seq) & (F.col("seq") <= to_seq))
+    rows = read_clean(spark, data_dir, "change_feed", (F.col("seq") > from_seq) & (F.col("seq") <= to_seq))
     run = new_run_dir(spark, "change_log_backup", out_dir)
     write_table(rows, f"{run}/change_log")
     return read_path(spark, f"{run}/change_log", CHANGE_FEED)
@@ -140,10 +141,11 @@ def restore_from_backups(
     ``(diff_seq, to_seq]``. The backups are written to the run folder first; the live table is only read."""
     run = new_run_dir(spark, "restore_from_backups", out_dir)
     snapshot = read_table(spark, data_dir, "customer_account")
-    changes = _customer_changes(spark, data_dir)
-    as_of_diff = merge.apply_changes(snapshot, as_of_filter(changes, upto_seq=diff_seq), "customer")
+    early = _customer_changes(spark, data_dir, F.col("seq") <= diff_seq)
+    later = _customer_changes(spark, data_dir, (F.col("seq") > diff_seq) & (F.col("seq") <= to_seq))
+    as_of_diff = merge.apply_changes(snapshot, early, "customer")
     write_table(merge.differential(snapshot, as_of_diff, "customer_id", DIFF_COLUMNS), f"{run}/differential")
-    write_table(changes.filter((F.col("seq") > diff_seq) & (F.col("seq") <= to_seq)), f"{run}/change_log")
+    write_table(later, f"{run}/change_log")
     return restore_customers(
         spark,
         snapshot,
@@ -158,7 +160,7 @@ def point_in_time_restore(
 ) -> DataFrame:
     """The customer table as of ``moment``: changes with ``changed_at <= moment`` applied in seq order."""
     run = new_run_dir(spark, "point_in_time_restore", out_dir)
-    log = as_of_filter(_customer_changes(spark, data_dir), upto_time=parse_ts(moment))
+    log = _customer_changes(spark, data_dir, F.col("changed_at") <= ts_lit(parse_ts(moment)))
     return restore_customers(spark, read_table(spark, data_dir, "customer_account"), None, log, f"{run}/customer_account_at")
 
 

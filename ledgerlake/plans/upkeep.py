@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,8 +131,8 @@ def compact_table(
     spark: SparkSession, source: str, name: str, target: str, files: int | None = None
 ) -> tuple[DataFrame, dict]:
     """Compact one stored table at ``source`` into ``target`` by the maintenance rule: at or above 30% fragmentation
-    rewrite every file; above 10% rewrite the smallest key span holding every overlapping file and copy the other
-    files unchanged; up to 10% leave the table alone.
+    rewrite every file; above 10% rewrite the smallest key span holding every overlapping file and leave the other
+    files in place, listed in ``_kept_files.json`` beside the new ones; up to 10% leave the table alone.
 
     Rewritten rows are range-partitioned on the key into as many files as they came from (or ``files``), so output
     files keep their size and do not overlap. Returns the table to use afterwards (the new copy, or the source when
@@ -148,6 +149,7 @@ def compact_table(
     if action == "none":
         stats.unpersist()
         return df, figures
+    kept: list[str] = []
     if action == "rebuild":
         write_table(upkeep.compacted(df, key, files or int(frag["file_count"])), target)
     else:
@@ -156,24 +158,12 @@ def compact_table(
         rewrite = stats.filter(inside).select(F.col("file_path").alias("__file"))
         rows = df.withColumn("__file", F.col("_metadata.file_path")).join(rewrite, "__file", "left_semi").drop("__file")
         write_table(upkeep.compacted(rows, key, files or rewrite.count()), target)
-        # Files wholly outside the span cannot overlap the rewritten rows; they are copied as they are.
+        # Files wholly outside the span cannot overlap the rewritten rows; they stay where they are.
         kept = [r.file_path for r in stats.filter(~inside).select("file_path").collect()]
-        copy_files(spark, kept, target)
-        figures |= {"rewritten_files": rewrite.count(), "copied_files": len(kept)}
+        write_marker(spark, f"{target}/_kept_files.json", json.dumps(kept))
+        figures |= {"rewritten_files": rewrite.count(), "kept_files": len(kept)}
     stats.unpersist()
-    return read_path(spark, target, schema), figures
-
-
-def copy_files(spark: SparkSession, paths: list[str], target: str) -> None:
-    """Copy stored files byte for byte into the folder ``target`` through the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    dest_dir = jvm.org.apache.hadoop.fs.Path(target)
-    dest_fs = dest_dir.getFileSystem(conf)
-    for path in paths:
-        src = jvm.org.apache.hadoop.fs.Path(path)
-        dest = jvm.org.apache.hadoop.fs.Path(dest_dir, f"kept-{src.getName()}")
-        jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dest_fs, dest, False, conf)
+    return spark.read.schema(schema).parquet(target, *map(unquote, kept)), figures
 
 
 def compact_tables(
@@ -206,14 +196,13 @@ def weekly_maintenance(spark: SparkSession, data_dir: str, out_dir: str | None =
     except Exception as exc:
         steps.append({"step": "fragmentation_report", "outcome": "error", "error": str(exc)})
     staged = f"{run}/tables"
-    current: dict[str, str] = {}
+    current: dict[str, DataFrame] = {}
     for name in ["order_header", "order_detail", "product", "customer_account", "person"]:
         try:
-            table, figures = compact_table(spark, table_path(data_dir, name), name, f"{staged}/{name}")
-            current[name] = f"{staged}/{name}" if figures["action"] != "none" else table_path(data_dir, name)
+            current[name], figures = compact_table(spark, table_path(data_dir, name), name, f"{staged}/{name}")
             steps.append({"step": "compact", "outcome": "left alone" if figures["action"] == "none" else "done", **figures})
         except Exception as exc:
-            current[name] = table_path(data_dir, name)
+            current[name] = read_table(spark, data_dir, name)
             steps.append({"step": "compact", "table": name, "outcome": "error", "error": str(exc)})
     try:
         seq = read_table(spark, data_dir, "change_feed").agg(F.max("seq")).first()[0]

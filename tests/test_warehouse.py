@@ -1,11 +1,13 @@
-"""Versions of dimension rows, masked copies and recommendations, on small made-up tables and against plain counting."""
+"""Versions of dimension rows, masked copies, recommendations and product pairs, on small made-up tables and against plain counting."""
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import analytics
 from ledgerlake.operators.changes import CUSTOMER_TABLE
 from ledgerlake.operators.identity import identity_groups
 from ledgerlake.operators.recommendations import recommend_products
@@ -96,3 +98,13 @@ def test_recommendations_hit_as_often_as_best_sellers(spark, data_root):
     judged = past.keys() & future.keys()
     popular = sum(bool(future[c] & set([p for p in ranking if p not in past[c]][:10])) for c in judged)
     assert sum(bool(future[c] & set(offers[c])) for c in judged) >= 0.95 * popular
+
+
+def test_pairs_of_a_large_order_are_formed_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(analytics, "PAIRED_PRODUCTS", 4)
+    baskets = {1: range(30), 2: range(20, 40), 3: [1, 2], 4: [5]}
+    headers = frame(spark, ORDER_HEADER, [{"sales_order_id": o, "order_date": ts("2024-01-01 00:00")} for o in baskets])
+    lines = [{"sales_order_id": o, "sales_order_detail_id": 100 * o + p, "product_id": p} for o, ps in baskets.items() for p in ps]
+    got = analytics.product_pairs(headers, frame(spark, ORDER_DETAIL, lines), ts("2024-01-01 00:00"), ts("2025-01-01 00:00"), min_orders=2)
+    together = Counter(pair for ps in baskets.values() for pair in combinations(ps, 2))
+    assert {(r.product_a, r.product_b): r.orders_together for r in got.collect()} == {p: n for p, n in together.items() if n > 1}

@@ -21,6 +21,8 @@ from ledgerlake.llm.packing import load_encoding, ship_file
 KINDS = ("assign", "access", "hex", "random")
 #: Characters a token below which a string counts as random. Words have about 4, random letters and digits under 2.
 MOST_EFFICIENCY = 2.2
+#: The same for letters of one case, which may be a long or foreign word.
+WORD_EFFICIENCY = 2.1
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _KEYWORDS = ("passw", "secret", "token", "apikey", "api_key")
@@ -32,13 +34,14 @@ _RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _DIGESTS = (32, 40, 56, 64, 96, 128)
 _HEX_ONLY = re.compile(r"[0-9a-fA-F]+")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
-#: Names, paths and numbers: parts of only letters or only digits, joined by signs.
+_NUMBER = re.compile(r"[0-9]+(?:[+/_=-]+[0-9]+)*")
+#: Names and paths: parts of only letters or only digits, joined by signs.
 _IDENTIFIER = re.compile(r"(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+|$))+")
 
 
 def _known_form(run: str) -> bool:
     run = run.strip("+/_=-")
-    if _UUID.fullmatch(run) or _IDENTIFIER.fullmatch(run):
+    if _UUID.fullmatch(run) or _NUMBER.fullmatch(run):
         return True
     return len(run) in _DIGESTS and bool(_HEX_ONLY.fullmatch(run))
 
@@ -54,7 +57,8 @@ def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int,
         found = [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text, *run.span())]
         found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text, *run.span())]
         taken = found or any(start < run.end() and run.start() < end for start, end, _ in spans)
-        if not taken and not _known_form(run[0]) and len(run[0]) < MOST_EFFICIENCY * len(encoding.encode_ordinary(run[0])):
+        limit = WORD_EFFICIENCY if _IDENTIFIER.fullmatch(run[0]) else MOST_EFFICIENCY
+        if not taken and not _known_form(run[0]) and len(run[0]) < limit * len(encoding.encode_ordinary(run[0])):
             found.append((*run.span(), "random"))
         spans += found
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))

@@ -1,7 +1,7 @@
 """Secrets in texts: known forms by pattern, others by how badly a tokenizer compresses them.
 
 A vocabulary learned from ordinary text covers words with few tokens and random strings with many. Long strings with few
-characters a token are therefore reported, unless they have the form of a digest or an identifier.
+characters a token are therefore reported, also behind ordinary words, unless they are a number, a digest or a UUID.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ KINDS = ("assign", "access", "hex", "random")
 MOST_EFFICIENCY = 2.2
 #: The same for letters of one case, which may be a long or foreign word.
 WORD_EFFICIENCY = 2.1
+#: Characters in the shortest random string.
+SHORTEST = 20
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _KEYWORDS = ("passw", "secret", "token", "apikey", "api_key")
@@ -33,33 +35,70 @@ _RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hexadecimal digits.
 _DIGESTS = (32, 40, 56, 64, 96, 128)
 _HEX_ONLY = re.compile(r"[0-9a-fA-F]+")
-_UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
-_NUMBER = re.compile(r"[0-9]+(?:[+/_=-]+[0-9]+)*")
-#: Names and paths: parts of only letters or only digits, joined by signs.
-_IDENTIFIER = re.compile(r"(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+|$))+")
-
-
-def _known_form(run: str) -> bool:
-    run = run.strip("+/_=-")
-    if _UUID.fullmatch(run) or _NUMBER.fullmatch(run):
-        return True
-    return len(run) in _DIGESTS and bool(_HEX_ONLY.fullmatch(run))
+_UUID = re.compile(r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])")
+_PART = re.compile(r"[A-Za-z0-9](?:[A-Za-z0-9+]*[A-Za-z0-9])?")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+def _excess(part: str, encoding: tiktoken.Encoding) -> float:
+    """By how many characters ``part`` is shorter than ordinary text of as many tokens; 0 for numbers and digests."""
+    if part.isdigit() or (len(part) in _DIGESTS and _HEX_ONLY.fullmatch(part)):
+        return 0
+    tokens = len(encoding.encode_ordinary(part))
+    if _WORD.fullmatch(part):
+        excess = WORD_EFFICIENCY * tokens - len(part)
+        # Initials and short words are no sign of a secret.
+        return min(excess, 0) if len(part) < 4 else excess
+    return MOST_EFFICIENCY * tokens - len(part)
+
+
+def _random_spans(text: str, start: int, end: int, encoding: tiktoken.Encoding) -> list[tuple[int, int, str]]:
+    """Random strings in a stretch of letters, digits and signs: all of it, or those neighbouring parts that stand out."""
+    if end - start < SHORTEST:
+        return []
+    parts = [(m.start(), m.end(), _excess(m[0], encoding)) for m in _PART.finditer(text, start, end)]
+    mixed = any(not (text[a:b].isdigit() or _WORD.fullmatch(text, a, b)) and excess for a, b, excess in parts)
+    if mixed and end - start < MOST_EFFICIENCY * len(encoding.encode_ordinary(text[start:end])):
+        return [(start, end, "random")]
+    spans, at = [], 0
+    while at < len(parts):
+        # From here, the parts with the largest sum before it falls to nothing.
+        total = most = 0.0
+        last = at
+        for i in range(at, len(parts)):
+            total += parts[i][2]
+            if total <= 0:
+                break
+            if total > most:
+                most, last = total, i
+        if most and parts[last][1] - parts[at][0] >= SHORTEST:
+            spans.append((parts[at][0], parts[last][1], "random"))
+        at = last + 1
+    return spans
 
 
 def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, str]]:
     """Spans ``(start, end, kind)`` in code points, by start and then in the order of ``KINDS``."""
-    spans = []
+    assigns, assigned = [], 0
     lower = text.lower()
     if any(word in lower for word in _KEYWORDS):
         # A match whose value is too short is dropped, yet the text it covers is not searched again.
-        spans += [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+        assigns = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    spans = assigns.copy()
     for run in _RUN.finditer(text):
         found = [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text, *run.span())]
         found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text, *run.span())]
-        taken = found or any(start < run.end() and run.start() < end for start, end, _ in spans)
-        limit = WORD_EFFICIENCY if _IDENTIFIER.fullmatch(run[0]) else MOST_EFFICIENCY
-        if not taken and not _known_form(run[0]) and len(run[0]) < limit * len(encoding.encode_ordinary(run[0])):
-            found.append((*run.span(), "random"))
+        while assigned < len(assigns) and assigns[assigned][1] <= run.start():
+            assigned += 1
+        covered = [(start, end) for start, end, _ in found] + [m.span() for m in _UUID.finditer(text, *run.span())]
+        ahead = assigned
+        while ahead < len(assigns) and assigns[ahead][0] < run.end():
+            covered.append(assigns[ahead][:2])
+            ahead += 1
+        at = run.start()
+        for start, end in [*sorted(covered), (run.end(), run.end())]:
+            found += _random_spans(text, at, start, encoding)
+            at = max(at, end)
         spans += found
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 

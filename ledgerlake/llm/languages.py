@@ -1,7 +1,7 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Each language has a model of how its words are spelled. A text gets the language whose model needs the fewest bits for
-a character. All models share one sorted array of n-gram hashes for each n-gram length, with a column for each language.
+a character. All models share one sorted array of n-gram hashes for each n-gram length, with an entry for each language that has the n-gram.
 """
 
 from __future__ import annotations
@@ -23,8 +23,12 @@ UNKNOWN = "und"
 ORDER = 5
 #: A character never seen in training counts as one of so many.
 ALPHABET = 10_000
-#: Words looked up at a time, to bound memory.
+#: Words looked up at a time for up to eight languages, to bound memory; fewer for more.
 SLICE = 1 << 14
+#: Texts to learn from in all, dealt evenly over the languages, and how many each has at least.
+TEXTS, FEWEST_TEXTS = 40_000, 40
+#: Characters learned from the beginning of a text that is too long to be learned whole.
+PIECE = 20_000
 _LETTER = np.array([chr(i).isalpha() for i in range(0x110000)])
 
 
@@ -32,13 +36,16 @@ _LETTER = np.array([chr(i).isalpha() for i in range(0x110000)])
 class LanguageModels:
     """Models of several languages, looked up together.
 
-    ``grams[k]`` holds the sorted hashes of all strings of ``k + 1`` characters; ``seen[k]`` the discounted probability
-    of the last character after the others and ``rest[k]`` the weight that the string, as a context, leaves to shorter
-    ones. Both have a column for each language.
+    ``grams[k]`` holds the sorted hashes of all strings of ``k + 1`` characters. Entries ``starts[k][i]`` up to
+    ``starts[k][i + 1]`` belong to string ``i``, one for each language that has it: ``owner[k]`` is the language, ``seen[k]``
+    the discounted probability of the last character after the others, and ``rest[k]`` the weight that the string, as a
+    context, leaves to shorter ones.
     """
 
     languages: list[str]
     grams: list[np.ndarray]
+    starts: list[np.ndarray]
+    owner: list[np.ndarray]
     seen: list[np.ndarray]
     rest: list[np.ndarray]
     first_rest: np.ndarray
@@ -47,7 +54,8 @@ class LanguageModels:
 
     def word_bits(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each word: bits under each language, number of characters, number of letters."""
-        parts = [self._slice_bits(words[i : i + SLICE]) for i in range(0, max(len(words), 1), SLICE)]
+        step = max(SLICE * 8 // max(len(self.languages), 8), 64)
+        parts = [self._slice_bits(words[i : i + step]) for i in range(0, max(len(words), 1), step)]
         return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
 
     def _slice_bits(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,17 +63,24 @@ class LanguageModels:
         hashes = gram_hashes(letters, len(self.grams))
         chance = np.repeat((self.first_rest / ALPHABET)[None], len(letters.points), axis=0).astype(np.float32)
         weight = None
-        for k, (sorted_hashes, seen, rest) in enumerate(zip(self.grams, self.seen, self.rest, strict=True)):
+        for k, sorted_hashes in enumerate(self.grams):
             place = np.minimum(np.searchsorted(sorted_hashes, hashes[k]), len(sorted_hashes) - 1)
-            found = (sorted_hashes[place] == hashes[k])[:, None]
-            known = np.where(found, seen[place], np.float32(0))
+            first = self.starts[k][place]
+            entries = np.where(sorted_hashes[place] == hashes[k], self.starts[k][place + 1] - first, 0)
+            before = np.cumsum(entries) - entries
+            entry = np.arange(entries.sum()) + np.repeat(first - before, entries)
+            cell = np.repeat(np.arange(len(place)) * len(self.languages), entries) + self.owner[k][entry]
+            known = np.zeros_like(chance)
+            known.ravel()[cell] = self.seen[k][entry]
             if k == 0:
                 chance += known
             else:
                 deep = letters.depth >= k
                 chance[deep] = known[deep] + weight[deep] * chance[deep]
+            left = np.ones_like(chance)
+            left.ravel()[cell] = self.rest[k][entry]
             weight = np.ones_like(chance)
-            weight[1:] = np.where(found, rest[place], np.float32(1))[:-1]
+            weight[1:] = left[:-1]
         counted = letters.word >= 0
         word = letters.word[counted]
         bits = -np.log2(chance[counted])
@@ -114,49 +129,64 @@ def fit_models(texts: dict[str, pa.Array]) -> LanguageModels:
     """Kneser-Ney models from texts by language."""
     languages = sorted(texts)
     counted = [_count_grams(number_words(texts[name])) for name in languages]
-    grams, seen, rest, first_rest = [], [], [], np.ones(len(languages), np.float32)
-    for k in range(ORDER):
-        contexts = [c[k + 1][1] for c in counted] if k + 1 < ORDER else []
-        grams.append(np.unique(np.concatenate([c[k][0] for c in counted] + contexts + [np.zeros(1, np.uint64)])))
-        seen.append(np.zeros((len(grams[k]), len(languages)), np.float32))
-        rest.append(np.ones((len(grams[k]), len(languages)), np.float32))
+    grams, starts, owner, seen, rest, first_rest = [], [], [], [], [], np.ones(len(languages), np.float32)
+    parts = [[] for _ in range(ORDER)]
     for column, tables in enumerate(counted):
+        lefts = [(np.zeros(0, np.uint64), np.zeros(0))] * (ORDER + 1)
+        chances = []
         for k, (own, context, counts, _) in enumerate(tables):
-            if not len(own):
-                continue
             once, twice = (counts == 1).sum(), (counts == 2).sum()
             discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
             groups, inverse = np.unique(context, return_inverse=True)
-            total = np.bincount(inverse, counts)
-            seen[k][np.searchsorted(grams[k], own), column] = (counts - discount) / total[inverse]
-            left = discount * np.bincount(inverse) / total
-            if k:
-                rest[k - 1][np.searchsorted(grams[k - 1], groups), column] = left
-            else:
-                first_rest[column] = left[0]
-    return LanguageModels(languages, grams, seen, rest, first_rest)
-
-
-def learn_languages(labelled: DataFrame, texts_per_language: int = 400, longest: int = 200_000, max_languages: int = 100) -> LanguageModels:
-    """Models for the most frequent values of ``lang`` in ``labelled`` (``doc_id``, ``text``, ``lang``).
-
-    Learns from a sample of about ``texts_per_language`` texts of up to ``longest`` characters for each of at most
-    ``max_languages`` languages, chosen by a hash of their ids. Three quarters of them give the counts; the others set
-    how sharply probabilities differ, and above how many bits a character a text is in none of the languages.
+            total = np.bincount(inverse, counts, len(groups))
+            chances.append((own, (counts - discount) / total[inverse]))
+            lefts[k] = (groups, discount * np.bincount(inverse, minlength=len(groups)) / total)
+        if len(lefts[0][1]):
+            first_rest[column] = lefts[0][1][0]
+        for k, (own, chance) in enumerate(chances):
+            contexts, left = lefts[k + 1]
+            strings = np.union1d(own, contexts)
+            values = np.zeros((2, len(strings)), np.float32)
+            values[1] = 1
+            values[0, np.searchsorted(strings, own)] = chance
+            values[1, np.searchsorted(strings, contexts)] = left
+            parts[k].append((strings, np.full(len(strings), column, np.int32), *values))
+    for some in parts:
+        strings, owners, chances, lefts = (np.concatenate(column) for column in zip(*some, strict=True))
+        order = np.argsort(strings, kind="stable")
+        distinct, first = np.unique(strings[order], return_index=True)
+        # One string without entries, so that there is always one to look at.
+        grams.append(np.append(distinct, np.uint64(2**64 - 1)))
+        starts.append(np.r_[first, len(order), len(order)])
+        owner.append(owners[order])
+        seen.append(chances[order])
+        rest.append(lefts[order])
+    return LanguageModels(languages, grams, starts, owner, seen, rest, first_rest)
+
+
+def learn_languages(labelled: DataFrame, texts_per_language: int = 400, longest: int = 200_000) -> LanguageModels:
+    """Models for all values of ``lang`` in ``labelled`` (``doc_id``, ``text``, ``lang``).
+
+    Learns from a sample of about ``texts_per_language`` texts for each language, chosen by a hash of their ids; from fewer
+    where there are more than a hundred languages. Of texts with more than ``longest`` characters it takes the beginning.
+    Three quarters of the sample give the counts; the others set how sharply probabilities differ, and above how many bits
+    a character a text is in none of the languages.
     """
-    usable = labelled.filter("lang is not null and text is not null").filter(F.length("text") <= longest)
-    sizes = labelled.filter("lang is not null and text is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    usable = labelled.filter("lang is not null and text is not null")
+    sizes = usable.groupBy("lang").count().orderBy("lang").collect()
     if not sizes:
-        return LanguageModels([], [], [], [], np.zeros(0))
-    share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], min(1.0, texts_per_language / r["count"]))))
+        return LanguageModels([], [], [], [], [], [], np.zeros(0))
+    wanted = min(texts_per_language, max(TEXTS // len(sizes), FEWEST_TEXTS))
+    share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], min(1.0, wanted / r["count"]))))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.element_at(share, F.col("lang")) * 1_000_003
-    sample = usable.filter(chosen).select("lang", "text").toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    piece = F.when(F.length("text") <= longest, F.col("text")).otherwise(F.substring("text", 1, PIECE))
+    sample = usable.filter(chosen).select("lang", piece.alias("text")).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     texts = {}
     for name in sample["lang"].unique().to_pylist():
         mine = sample.filter(pc.equal(sample["lang"], name))["text"].combine_chunks()
         texts[name] = mine.chunk(0) if isinstance(mine, pa.ChunkedArray) else mine
     if not texts:
-        return LanguageModels([], [], [], [], np.zeros(0))
+        return LanguageModels([], [], [], [], [], [], np.zeros(0))
     held = {name: np.arange(len(t)) % 4 == 3 for name, t in texts.items()}
     models = fit_models({name: t.filter(pa.array(~held[name])) for name, t in texts.items()})
     _calibrate(models, {name: t.filter(pa.array(held[name])) for name, t in texts.items()})

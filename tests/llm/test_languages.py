@@ -41,3 +41,17 @@ def test_odd_texts(spark):
     nothing = learn_languages(train.limit(0))
     assert {r.lang_pred for r in identify_languages(train, nothing).collect()} == {"und"}
     assert identify_languages(train.limit(0), models).count() == 0
+
+
+def test_every_labelled_language_is_learned(spark):
+    # Made-up languages, each with three letters of its own; the last has only texts of over 200,000 characters.
+    def text(n, i):
+        a, b, c = (chr(0x4E00 + 3 * n + k) for k in range(3))
+        return f"{a}{b} {b}{c}{a} {c}{c} {a}{b}{c} " * (2 + i % 3 if n < 129 else 20_000)
+
+    rows = [(10 * n + i, text(n, i), f"l{n:03}", None) for n in range(130) for i in range(4 + (n < 100))]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    models = learn_languages(docs)
+    assert models.languages == [f"l{n:03}" for n in range(130)]
+    judged = identify_languages(docs, models).join(docs.select("doc_id", "lang"), "doc_id").collect()
+    assert all(r.lang_pred == r.lang and not r.rejected for r in judged)

@@ -31,6 +31,8 @@ INTEGRITY_RULES = [
 
 # Advice thresholds for fragmentation, in percent.
 REBUILD_AT = 30.0
+# Tables of no more bytes gain nothing from being rewritten.
+LEAST_BYTES = 64 * 1024
 REORGANIZE_AT = 10.0
 
 
@@ -220,6 +222,7 @@ def fragmentation(stats: DataFrame) -> DataFrame:
     return flagged.agg(
         F.count(F.lit(1)).alias("file_count"),
         F.sum(F.col("rows")).alias("row_count"),
+        F.sum("bytes").alias("byte_count"),
         F.count(F.when(F.col("__overlaps"), F.lit(1))).alias("overlapping_files"),
     ).withColumn("fragmentation_pct", F.round(F.col("overlapping_files") * 100.0 / F.col("file_count"), 2))
 
@@ -251,8 +254,9 @@ def advice(pct: float, rebuild_at: float = REBUILD_AT, reorganize_at: float = RE
     return "none"
 
 
-def fragmentation_report(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Per table (DataFrame, key column): files, overlapping files, fragmentation and advice."""
+def fragmentation_report(tables: dict[str, tuple[DataFrame, str]], least_bytes: int = LEAST_BYTES) -> DataFrame:
+    """Per table (DataFrame, key column): files, overlapping files, fragmentation and advice, which is ``none`` for
+    tables of no more than ``least_bytes``."""
     parts = []
     for name, (df, key) in tables.items():
         frag = fragmentation(file_stats(df, key)).withColumn("table_name", F.lit(name)).withColumn(
@@ -270,9 +274,11 @@ def fragmentation_report(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         F.col("row_count").cast("long"),
         F.col("overlapping_files").cast("long"),
         pct.cast("double").alias("fragmentation_pct"),
-        F.when(pct >= REBUILD_AT, F.lit("rebuild")).when(pct >= REORGANIZE_AT, F.lit("reorganize")).otherwise(
-            F.lit("none")
-        ).alias("advice"),
+        F.when(F.col("byte_count") <= least_bytes, F.lit("none"))
+        .when(pct >= REBUILD_AT, F.lit("rebuild"))
+        .when(pct >= REORGANIZE_AT, F.lit("reorganize"))
+        .otherwise(F.lit("none"))
+        .alias("advice"),
     )
 
 

@@ -120,10 +120,12 @@ def table_size_report(spark: SparkSession, data_dir: str, tables: list[str] | No
     return upkeep.table_size_report({name: read_table(spark, data_dir, name) for name in names})
 
 
-def fragmentation_report(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> DataFrame:
+def fragmentation_report(
+    spark: SparkSession, data_dir: str, tables: list[str] | None = None, least_bytes: int = upkeep.LEAST_BYTES
+) -> DataFrame:
     names = tables or ["order_header", "order_detail", "product"]
     return upkeep.fragmentation_report(
-        {name: (read_table(spark, data_dir, name), TABLE_KEYS[name][0]) for name in names}
+        {name: (read_table(spark, data_dir, name), TABLE_KEYS[name][0]) for name in names}, least_bytes
     )
 
 

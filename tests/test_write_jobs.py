@@ -160,3 +160,12 @@ def test_loading_fails_on_wrong_columns(spark, sf0001, tmp_path):
         with pytest.raises(ValueError, match="does not match"):
             require_columns(spark, str(tmp_path / name), ORDER_HEADER)
     require_columns(spark, f"{sf0001}/order_header.parquet", ORDER_HEADER)
+
+
+def test_small_tables_get_no_advice(spark, tmp_path):
+    for _ in range(2):
+        spark.range(100).coalesce(1).write.mode("append").parquet(str(tmp_path / "small"))
+    table = {"small": (spark.read.parquet(str(tmp_path / "small")), "id")}
+    report = upkeep.fragmentation_report(table).first()
+    assert (report.fragmentation_pct, report.advice) == (50, "none")
+    assert upkeep.fragmentation_report(table, least_bytes=1).first().advice == "rebuild"

@@ -3,7 +3,8 @@
 Words seen in training are predicted by their counts, and what the counts leave over goes to a bit-level model of spelling
 (:mod:`ledgerlake.llm.bit_model`). Training texts come in topics, for instance languages, with counts of their own; a text
 is scored as a mixture of topics, so that each further word is predicted from what the earlier ones say about the topic.
-Words that the text itself has used before are expected again.
+Words that the text itself has used before are expected again, and so are words that followed the one or two words before
+them in training (:mod:`ledgerlake.llm.word_order`).
 
 A text meets the word table through a batch of texts: each distinct word of a batch is looked up once, which moves far
 fewer rows than one for each word of each text.
@@ -22,12 +23,15 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.bit_model import SLOTS, BitModel, count_bits
 from ledgerlake.llm.common import materialise, row_mark
+from ledgerlake.llm.word_order import CELLS, CODES, count_order, order_chances, word_hashes
 from ledgerlake.llm.words import WordBatch, number_words, sum_by_text
 
 #: Topics with counts of their own; texts of rarer topics share one more.
 MOST_TOPICS = 7
 #: Weight of the text's own earlier words in predicting the next, and probability of an end for spelling.
 RECALL, END = 0.1, 1e-3
+#: Weight of the words before in predicting the next.
+FOLLOW = 0.5
 #: Tokens scored at a time, to bound memory.
 TOKENS = 1 << 19
 #: Slots summed as one row when tasks' counts are put together, and how many tasks count.
@@ -146,6 +150,39 @@ def _fit_bits(words: DataFrame) -> BitModel:
     return model
 
 
+def _token_hashes(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A batch's tokens with an end after each text: their word numbers, hashes, and where each text starts."""
+    starts = np.array(row["starts"])
+    tokens = np.insert(_unpacked(row["codes"], starts[-1], "i4"), starts[1:], row["word_count"])
+    words = pa.decompress(row["words"], row["word_bytes"], "zstd", asbytes=True).split() if row["word_count"] else []
+    return tokens, word_hashes(words)[tokens], starts + np.arange(len(starts))
+
+
+def _fit_order(batches: DataFrame) -> np.ndarray:
+    """Counts of how words follow each other in the training texts, summed over tasks block by block."""
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS + CODES, np.float32)
+        for part in parts:
+            for row in part.to_pylist():
+                _, hashes, starts = _token_hashes(row)
+                lengths, learned = np.diff(starts), np.array(row["learned"], bool)
+                count_order(hashes[np.repeat(learned, lengths)], np.r_[0, np.cumsum(lengths[learned])], total)
+        for block, piece in enumerate(total.reshape(-1, CODES)):
+            if piece.any():
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_packed(piece)], pa.binary())], ["block", "counts"])
+
+    def add(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"block": block, "counts": [_packed(sum(_unpacked(c, CODES, "f4") for c in rows["counts"]))]})
+
+    schema = "block long, counts binary"
+    counts = np.zeros((CELLS // CODES + 1, CODES), np.float32)
+    dealt = batches.select("starts", "codes", "words", "word_bytes", "word_count", "learned").coalesce(COUNTING_TASKS)
+    for row in dealt.mapInArrow(count, schema).groupBy("block").applyInPandas(add, schema).toLocalIterator():
+        counts[row["block"]] = _unpacked(bytes(row["counts"]), CODES, "f4")
+    return counts.ravel()
+
+
 def _with_spelling(words: DataFrame, model: BitModel) -> DataFrame:
     """Adds ``spelled``, the base-10 logarithm of the probability of each word's spelling."""
     shared = words.sparkSession.sparkContext.broadcast(model)
@@ -196,6 +233,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     spelled = _with_spelling(known, _fit_bits(trained))
     looked_up = rows.select("batch", "code", "word").join(spelled, "word").drop("word")
 
+    order = docs.sparkSession.sparkContext.broadcast(_fit_order(batches))
+
     def discount(once: int, twice: int) -> float:
         return min(max(once / max(once + 2 * twice, 1), 0.1), 0.98)
 
@@ -220,22 +259,30 @@ def score_documents(docs: DataFrame) -> DataFrame:
         logs[new] = np.log10(open_share * new_share) + spelled[new, None]
         return logs
 
-    def text_logs(logs: np.ndarray, texts: WordBatch) -> np.ndarray:
-        """log10 probability of the texts' words under each topic, the texts' earlier words taken into account."""
+    follow = FOLLOW if train_tokens else 0.0
+
+    def text_logs(logs: np.ndarray, texts: WordBatch, following: np.ndarray) -> np.ndarray:
+        """log10 probability of the texts' words under each topic, the texts' earlier words taken into account.
+
+        ``following`` has the probability of each word after the ones before it.
+        """
         lengths = np.diff(texts.starts)
         place = np.arange(len(texts.codes)) - np.repeat(texts.starts[:-1], lengths)
         key = np.repeat(np.arange(len(lengths)), lengths) * len(logs) + texts.codes
-        order = np.argsort(key, kind="stable")
-        first = np.flatnonzero(np.r_[True, np.diff(key[order]) > 0]) if len(key) else order
+        by_word = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.r_[True, np.diff(key[by_word]) > 0]) if len(key) else by_word
         before = np.empty(len(key), np.int64)
-        before[order] = np.arange(len(key)) - np.repeat(first, np.diff(np.r_[first, len(key)]))
+        before[by_word] = np.arange(len(key)) - np.repeat(first, np.diff(np.r_[first, len(key)]))
         again = np.flatnonzero(before)
-        recalled = RECALL * before[again] / place[again]
+        fresh = np.where(place > 0, 1 - RECALL, 1.0)
+        expected = follow * fresh * following
+        expected[again] += RECALL * before[again] / place[again]
+        lifted = np.flatnonzero(expected)
         filled = np.flatnonzero(lengths)
         out = np.zeros((len(lengths), topics))
         for i in range(topics if len(filled) else 0):
-            each = logs[texts.codes, i] + np.where(place > 0, np.log10(1 - RECALL), 0)
-            each[again] = np.log10(np.power(10.0, each[again]) + recalled)
+            each = logs[texts.codes, i] + np.log10((1 - follow) * fresh)
+            each[lifted] = np.log10(np.power(10.0, each[lifted]) + expected[lifted])
             out[filled, i] = np.add.reduceat(each, texts.starts[filled])
         return out
 
@@ -254,10 +301,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
             base = np.log10((every + 1) / (train_tokens + types + 1))
             logs = word_logs(counts, spelled_logs + np.log10(1 - END))
             end = word_logs(np.array([ends], float), np.full(1, np.log10(END)))[0]
+            tokens, hashes, token_starts = _token_hashes(row)
+            own = np.repeat(np.array(row["learned"], np.float32), np.diff(token_starts))
+            following = order_chances(order.value, hashes, token_starts, own) * np.append(every, end_count)[tokens]
+            last = token_starts[1:] - 1
+            end = np.log10((1 - follow) * np.power(10.0, end) + follow * following[last, None])
+            following = np.delete(following, last)
             cuts = np.unique(np.searchsorted(starts, np.arange(0, starts[-1] + TOKENS, TOKENS)).clip(0, len(starts) - 1))
             cuts = np.unique(np.r_[0, cuts, len(starts) - 1])
-            pieces = [WordBatch([], numbered.codes[starts[a] : starts[b]], starts[a : b + 1] - starts[a]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            by_topic = np.concatenate([text_logs(logs, piece) for piece in pieces]) + end + np.log10(topic_share)
+            pieces = [(WordBatch([], numbered.codes[starts[a] : starts[b]], starts[a : b + 1] - starts[a]), following[starts[a] : starts[b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            by_topic = np.concatenate([text_logs(logs, *piece) for piece in pieces]) + end + np.log10(topic_share)
             best = by_topic.max(axis=1)
             columns = {
                 "doc_id": pa.array(row["doc_id"], batch.schema.field("doc_id").type.value_type),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.bit_model import BitModel, count_bits
 from ledgerlake.llm.lm_scores import score_documents
+from ledgerlake.llm.word_order import CELLS, CODES, count_order, order_chances, word_hashes
 
 SCHEMA = "doc_id long, text string, learned boolean, topic string, score string"
 
@@ -53,3 +54,22 @@ def test_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumnRenamed("lang", "topic").withColumn("learned", F.col("doc_id") % 7 != 2)
     held = score_documents(docs).filter("not learned").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
     assert (held[0] - held[1]) / held[2] > 0.2
+
+
+def test_word_order_counts(spark):
+    # Made-up sentences: the held-out ones have the same known words, once in order and once scrambled.
+    train = [(i, f"the {a} cat sat on the {b} mat", True, "x", None) for i, (a, b) in enumerate(product(["old", "red", "big"], repeat=2))]
+    held = [(100, "the old cat sat on a red mat", False, "x", None), (101, "mat a on red sat old the cat", False, "x", None)]
+    got = {r.doc_id: r for r in score_documents(spark.createDataFrame(train + held, SCHEMA)).collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score)
+    assert got[100].score > got[101].score + 2
+
+
+def test_following_words_are_a_distribution():
+    words = [str(i).encode() for i in range(300)]
+    hashes, total = word_hashes(words), np.zeros(CELLS + CODES, np.float32)
+    text = np.random.default_rng(1).integers(0, 301, 5000)
+    count_order(hashes[text], np.array([0, len(text)]), total)
+    pairs = np.stack([np.full(301, 7), np.arange(301)], axis=1).ravel()
+    chances = order_chances(total, hashes[pairs], np.arange(0, 603, 2), np.zeros(602))[1::2]
+    assert (chances * np.bincount(text, minlength=301)).sum() == pytest.approx(1, abs=0.01)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.tables import ensure_checkpoint_dir
+from ledgerlake.sources.tables import new_run_dir, stored_step
 
 
 def _low_first(links: DataFrame) -> DataFrame:
@@ -15,18 +15,18 @@ def _low_first(links: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, folder: str) -> DataFrame:
     """Every node's larger neighbours are linked to the smallest of its neighbours and itself."""
     around = links.select(F.col("high").alias("node"), F.col("low").alias("next")).unionByName(
         links.select(F.col("low").alias("node"), F.col("high").alias("next"))
     )
-    smallest = around.groupBy("node").agg(F.least(F.min("next"), F.first("node")).alias("centre")).checkpoint()
+    smallest = stored_step(around.groupBy("node").agg(F.least(F.min("next"), F.first("node")).alias("centre")), folder)
     return _low_first(around.join(smallest, "node").filter("next > node").select(F.col("next").alias("a"), F.col("centre").alias("b")))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, folder: str) -> DataFrame:
     """Every node and its smaller neighbours are linked to the smallest of them."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("centre")).checkpoint()
+    smallest = stored_step(links.groupBy("high").agg(F.min("low").alias("centre")), folder)
     moved = links.join(smallest, "high").select(F.col("low").alias("a"), F.col("centre").alias("b"))
     return _low_first(moved.unionByName(smallest.select(F.col("high").alias("a"), F.col("centre").alias("b"))))
 
@@ -44,11 +44,12 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     the number of nodes, whatever the shape of the graph. A step never gathers the neighbours of a node: it takes
     their minimum, written out first so that the join on a much-linked node can be split at run time.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    current = _low_first(links.select(F.col(a).alias("a"), F.col(b).alias("b"))).checkpoint()
+    folder = new_run_dir(links.sparkSession, "components")
+    current = stored_step(_low_first(links.select(F.col(a).alias("a"), F.col(b).alias("b"))), folder)
     state = _state(current)
     while state[0]:
-        current = _small_star(_large_star(current).checkpoint()).checkpoint()
+        starred = stored_step(_large_star(current, folder), folder)
+        current = stored_step(_small_star(starred, folder), folder)
         before, state = state, _state(current)
         if state == before:
             break

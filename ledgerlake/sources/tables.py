@@ -130,6 +130,17 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def stored_step(df: DataFrame, folder: str) -> DataFrame:
+    """Write an intermediate result once and go on from the written rows.
+
+    Unlike a checkpoint, which keeps the size that the planner guessed, the result has the size of its files. Loops
+    need that: a guess grows with every join and would soon rule out any good plan.
+    """
+    path = f"{folder}/step-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a dataset exists, asked through Hadoop so that any shared file system works."""
     jvm = spark.sparkContext._jvm

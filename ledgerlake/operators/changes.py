@@ -80,6 +80,15 @@ def record_key() -> Column:
     return F.when(F.col("table_name") == CUSTOMER_TABLE, F.col("customer_id")).otherwise(F.col("product_id"))
 
 
+def named_customers(feed: DataFrame) -> DataFrame:
+    """``feed`` with ``customer_id`` filled in where a change names its customer only in its row images.
+
+    The key in the after image counts first, then the one in the before image.
+    """
+    keys = F.coalesce("customer_id", "customer_after.customer_id", "customer_before.customer_id")
+    return feed.withColumn("customer_id", keys)
+
+
 def with_action(feed: DataFrame) -> DataFrame:
     return feed.withColumn("action_type", action_type()).withColumn("record_key", record_key())
 
@@ -107,12 +116,15 @@ def _description(table: str) -> Column:
 
 
 def audit_trail(feed: DataFrame, table: str) -> DataFrame:
-    """One audit row per change of ``table``. ``audit_id`` is the change's ``seq``: unique, and the same on a retry."""
+    """One audit row per change of ``table``. ``audit_id`` is the change's ``seq``: unique, and the same on a retry.
+
+    A customer change without a key is recorded under the key in its images; one without any has no description.
+    """
     return _audit_rows(feed.filter(F.col("table_name") == table), _description(table))
 
 
 def _audit_rows(changes: DataFrame, description: Column) -> DataFrame:
-    return with_action(changes).select(
+    return with_action(named_customers(changes)).select(
         "seq",
         F.col("seq").alias("audit_id"),
         "table_name",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_ts, ts_lit
 from ledgerlake.operators import merge
-from ledgerlake.operators.changes import CUSTOMER_TABLE, PRODUCT_TABLE
+from ledgerlake.operators.changes import CUSTOMER_TABLE, PRODUCT_TABLE, named_customers
 from ledgerlake.sources.schemas import CHANGE_FEED, CUSTOMER_ACCOUNT, PRODUCT, TABLES
 from ledgerlake.sources.tables import (
     new_run_dir,
@@ -64,11 +64,15 @@ def _customer_changes(spark: SparkSession, data_dir: str, where: Column | None =
     return read_clean(spark, data_dir, "change_feed", own if where is None else own & where)
 
 
+def _current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table after every change, also those that name their customer only in their images."""
+    changes = named_customers(_customer_changes(spark, data_dir))
+    return merge.apply_changes(read_table(spark, data_dir, "customer_account"), changes, "customer")
+
+
 def apply_customer_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every customer change into ``customer_account`` and write the result as a new table version."""
-    merged = merge.apply_changes(
-        read_table(spark, data_dir, "customer_account"), _customer_changes(spark, data_dir), "customer"
-    )
+    merged = _current_customers(spark, data_dir)
     run = new_run_dir(spark, "apply_customer_changes", out_dir)
     write_table(merged, f"{run}/customer_account")
     return read_path(spark, f"{run}/customer_account", CUSTOMER_ACCOUNT)
@@ -86,8 +90,7 @@ def differential_snapshot(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Customer keys inserted, updated or deleted between the stored table (the full snapshot) and the table with
     every change applied."""
     snapshot = read_table(spark, data_dir, "customer_account")
-    current = merge.apply_changes(snapshot, _customer_changes(spark, data_dir), "customer")
-    diff = merge.differential(snapshot, current, "customer_id", DIFF_COLUMNS)
+    diff = merge.differential(snapshot, _current_customers(spark, data_dir), "customer_id", DIFF_COLUMNS)
     run = new_run_dir(spark, "differential_snapshot", out_dir)
     write_table(diff, f"{run}/customer_account_diff")
     return spark.read.parquet(f"{run}/customer_account_diff")
@@ -169,13 +172,14 @@ def customer_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the same results, used by the tests. ``_LAST`` is the last change per customer key among
-# the rows selected by ``{where}``.
+# the rows selected by ``{where}``; ``{key}`` says which customer a change belongs to.
 _CUSTOMER_LAST = """
 f AS (SELECT * FROM change_feed QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),
-l AS (SELECT customer_id AS k,
+l AS (SELECT {key} AS k,
              arg_max(struct_pack(img := customer_after, del := customer_after IS NULL), seq) AS last
-      FROM f WHERE table_name = 'Sales.Customer' AND customer_id IS NOT NULL AND {where} GROUP BY 1)
+      FROM f WHERE table_name = 'Sales.Customer' AND {key} IS NOT NULL AND {where} GROUP BY 1)
 """
+_ANY_KEY = "coalesce(customer_id, customer_after.customer_id, customer_before.customer_id)"
 
 _CUSTOMER_MERGE = """
 SELECT coalesce(l.k, c.customer_id) AS customer_id,
@@ -189,10 +193,10 @@ FROM customer_account c FULL OUTER JOIN l ON l.k = c.customer_id
 WHERE l.k IS NULL OR NOT l.last.del
 """
 
-APPLY_CUSTOMER_CHANGES_SQL = "WITH " + _CUSTOMER_LAST.format(where="true") + _CUSTOMER_MERGE
-RESTORE_FROM_BACKUPS_SQL = "WITH " + _CUSTOMER_LAST.format(where="seq <= 2000") + _CUSTOMER_MERGE
+APPLY_CUSTOMER_CHANGES_SQL = "WITH " + _CUSTOMER_LAST.format(key=_ANY_KEY, where="true") + _CUSTOMER_MERGE
+RESTORE_FROM_BACKUPS_SQL = "WITH " + _CUSTOMER_LAST.format(key="customer_id", where="seq <= 2000") + _CUSTOMER_MERGE
 POINT_IN_TIME_RESTORE_SQL = (
-    "WITH " + _CUSTOMER_LAST.format(where="changed_at <= TIMESTAMP '2025-01-01 00:00:00'") + _CUSTOMER_MERGE
+    "WITH " + _CUSTOMER_LAST.format(key="customer_id", where="changed_at <= TIMESTAMP '2025-01-01 00:00:00'") + _CUSTOMER_MERGE
 )
 
 APPLY_PRODUCT_CHANGES_SQL = """

@@ -131,7 +131,8 @@ SELECT seq, seq AS audit_id, 'Sales.Customer' AS table_name, action_type, CAST(r
            WHEN 'UPDATE' THEN 'Customer info updated for CustomerID: ' || CAST(rid AS VARCHAR)
            ELSE 'The record that was deleted by ' || actor || ' belong to customer with CustomerId: '
                 || CAST(rid AS VARCHAR) END AS description
-FROM c WHERE table_name = 'Sales.Customer'
+FROM (SELECT * REPLACE (coalesce(rid, customer_after.customer_id, customer_before.customer_id) AS rid) FROM c)
+WHERE table_name = 'Sales.Customer'
 """
 
 PRODUCT_AUDIT_TRAIL_SQL = f"""

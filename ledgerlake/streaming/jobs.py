@@ -322,7 +322,8 @@ def start_customer_mirror_stream(
         _write_version(stored, copy, -1, ["customer_id"], BUCKETS)
     feed = stream_table(spark, data_dir, "change_feed", CHANGE_FEED).dropDuplicates(["seq"])
     latest = (
-        feed.filter((F.col("table_name") == CUSTOMER_TABLE) & F.col("customer_id").isNotNull())
+        changes.named_customers(feed.filter(F.col("table_name") == CUSTOMER_TABLE))
+        .filter("customer_id is not null")
         .groupBy("customer_id")
         .agg(F.max_by(F.struct(F.col("customer_after").alias("image")), F.col("seq")).alias("last"))
     )

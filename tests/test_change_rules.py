@@ -224,3 +224,28 @@ def test_access_review_grants_denies_and_scopes(spark):
 
 def test_money_values_keep_scale(spark):
     assert money("110.005") == Decimal("110.0050")
+
+
+def test_changes_without_a_key_belong_to_the_customer_in_their_images(spark, tmp_path):
+    from ledgerlake.plans import backups
+    from ledgerlake.streaming import jobs as streams
+
+    accounts = frame(spark, CUSTOMER_ACCOUNT, [dict(_customer(n, 10 * n), rowguid=f"g{n}") for n in (1, 2, 3)])
+    rows = [
+        _change(1, 1, changes.CUSTOMER_TABLE, _customer(1, 10), _customer(1, 11)),
+        _change(2, 2, changes.CUSTOMER_TABLE, _customer(2, 20), None),
+        _change(3, 3, changes.CUSTOMER_TABLE, None, _customer(4, 40)),
+        _change(4, 4, changes.CUSTOMER_TABLE, dict(_customer(3, 30), customer_id=None), None),
+    ]
+    feed = frame(spark, CHANGE_FEED, [dict(row, customer_id=None) for row in rows])
+    accounts.write.parquet(f"{tmp_path}/customer_account.parquet")
+    feed.write.parquet(f"{tmp_path}/change_feed.parquet")
+
+    want = {1: 11, 3: 30, 4: 40}
+    for job in (backups.apply_customer_changes, streams.customer_mirror_stream):
+        assert {r.customer_id: r.person_id for r in job(spark, str(tmp_path)).collect()} == want
+    found = {r.customer_id: r.change_type for r in backups.differential_snapshot(spark, str(tmp_path)).collect()}
+    assert found == {1: "updated", 2: "deleted", 4: "inserted"}
+    audit = {r.seq: (r.record_id, r.description) for r in changes.all_audit_rows(feed).collect()}
+    assert audit[2] == ("2", "The record that was deleted by ann belong to customer with CustomerId: 2")
+    assert audit[3] == ("4", "New customer added with CustomerID: 4") and audit[4] == (None, None)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, languages, lm_scores, mixing, packing, secret_scan, simhash, topk, toxicity, url_filter
+from ledgerlake.llm import exact_dedup, languages, lm_scores, mixing, packing, quality_rules, secret_scan, simhash, topk, toxicity, url_filter
 from ledgerlake.llm.common import read_columns
 
 #: Host and path beginnings that the crawl takes or leaves.
@@ -112,3 +112,12 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang")
     scored = lm_scores.score_documents(docs.withColumn("learned", ~(_remainder(7) == 2) | F.col("doc_id").isNull()).withColumnRenamed("lang", "topic"))
     return scored.select("doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are long enough, not made of repeats, and like the others of their language and source."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang", "source")
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    judged = quality_rules.judge_quality(docs).withColumn("base_failed", failed)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", (~F.col("base_failed") & F.col("usual")).alias("kept"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, languages, lm_scores, mixing, packing, quality_rules, secret_scan, simhash, topk, toxicity, url_filter
+from ledgerlake.llm import exact_dedup, languages, lm_scores, mixing, packing, quality_rules, secret_scan, simhash, topk, toxicity, url_filter, whitening
 from ledgerlake.llm.common import read_columns
 
 #: Host and path beginnings that the crawl takes or leaves.
@@ -75,6 +75,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.search_vectors(vectors, vectors.filter("vec_id % 100 = 0"), 10)
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings along their 32 leading components, each of variance 1, computed on whole 64ths.
+
+    ``deviation`` is null where it exceeds a long, which takes tens of millions of vectors.
+    """
+    stored = read_columns(spark, data_dir, "embeddings", "vec_id", "embedding")
+    whole = F.transform(topk.whole_numbers(F.col("embedding"), 64), lambda x: x + 1_000_000)
+    return whitening.whiten(stored.select("vec_id", whole.alias("vector")), 32).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL may be used, and the rule that says so."""
     pages = read_columns(spark, data_dir, "pages", "page_id", "url")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, languages, lm_scores, mixing, packing, quality_rules, secret_scan, simhash, topk, toxicity, url_filter, whitening
+from ledgerlake.llm import exact_dedup, languages, lexical_search, lm_scores, mixing, packing, quality_rules, secret_scan, simhash, topk, toxicity, url_filter, whitening
 from ledgerlake.llm.common import read_columns
 
 #: Host and path beginnings that the crawl takes or leaves.
@@ -131,3 +131,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.judge_quality(docs).withColumn("base_failed", failed)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", (~F.col("base_failed") & F.col("usual")).alias("kept"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share the weightiest terms with each benchmark item, to look for leaked items."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    return lexical_search.search_documents(docs, read_columns(spark, data_dir, "benchmark", "item_id", "text"), 50)

@@ -28,7 +28,9 @@ LETTERS = bytes(ord(chr(c).lower()) if c > 127 or chr(c).isalnum() else 32 for c
 #: Queries, and bytes of their texts, that are answered in one pass over the documents.
 QUERIES_AT_ONCE, BYTES_AT_ONCE = 4096, 64 << 20
 #: Documents in a leaf, unless more have the same terms.
-LEAF = 32
+LEAF = 8
+#: Leaves that are scored together, best first, before the next are held against the results.
+LEAVES_AT_ONCE = 64
 #: Places for term maxima in each branch. Terms that share one share the larger value: the bound stays right.
 SLOTS = 4096
 
@@ -59,12 +61,18 @@ def shares(counts: np.ndarray, length_terms: np.ndarray) -> np.ndarray:
     return (1_000_000_000 * counts) // (1000 * counts + 20 * length_terms)
 
 
+def joined_ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one range after another."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class Branches(NamedTuple):
     """A tree over documents in path order. Branch 0 is the root; the children of a branch follow one another."""
 
     #: First document, end of the documents, first child, end of the children; a leaf has no children.
     spans: np.ndarray
-    #: The most that a document of the branch has of the terms in each slot, and its lowest length term.
+    #: By slot and branch, the most that a document of the branch has of a term; and its lowest length term.
     maxima: np.ndarray
     shortest: np.ndarray
 
@@ -105,16 +113,16 @@ class Documents:
             spans.append([start, end, 0, 0])
             span[3] = len(spans)
         table = np.array(spans)
-        maxima, shortest = np.zeros((len(table), SLOTS), np.int64), np.zeros(len(table), np.int64)
+        maxima, shortest = np.zeros((SLOTS, len(table)), np.int64), np.zeros(len(table), np.int64)
         leaves = np.flatnonzero(table[:, 3] == 0)
         leaves = leaves[np.argsort(table[leaves, 0])]
         held = np.repeat(leaves, self.starts[table[leaves, 1]] - self.starts[table[leaves, 0]])
-        np.maximum.at(maxima.reshape(-1), held * SLOTS + self.terms % SLOTS, self.counts)
+        np.maximum.at(maxima.reshape(-1), self.terms % SLOTS * len(table) + held, self.counts)
         shortest[leaves] = np.minimum.reduceat(self.length_terms, table[leaves, 0])
         for branch in range(len(table) - 1, -1, -1):
             if table[branch, 3]:
                 children = slice(*table[branch, 2:])
-                maxima[branch], shortest[branch] = maxima[children].max(0), shortest[children].min()
+                maxima[:, branch], shortest[branch] = maxima[:, children].max(1), shortest[children].min()
         return Branches(table, maxima, shortest)
 
     def search(self, query: np.ndarray, asked: np.ndarray, best: Best) -> None:
@@ -128,20 +136,31 @@ class Documents:
                 continue
             first, end, child, last = spans[branch]
             if not last:
-                best.add(self.ids[first:end], self._scores(first, end, asked))
+                best.add(self.ids[first:end], self._scores(np.arange(first, end), asked))
                 continue
-            bounds = shares(maxima[child:last, slots], shortest[child:last, None]) @ weights
+            bounds = weights @ shares(maxima[slots, child:last], shortest[child:last])
             good = np.flatnonzero(bounds >= best.least)
-            good = good[np.argsort(bounds[good])]
-            waiting += zip((good + child).tolist(), bounds[good].tolist(), strict=True)
-
-    def _scores(self, first: int, end: int, asked: np.ndarray) -> np.ndarray:
-        held = slice(self.starts[first], self.starts[end])
+            good = good[np.argsort(-bounds[good])]
+            leaf = spans[good + child, 3] == 0
+            waiting += zip((good[~leaf] + child)[::-1].tolist(), bounds[good[~leaf]][::-1].tolist(), strict=True)
+            leaves = good[leaf]
+            for at in range(0, len(leaves), LEAVES_AT_ONCE):
+                some = leaves[at : at + LEAVES_AT_ONCE]
+                some = some[bounds[some] >= best.least] + child
+                if not len(some):
+                    break
+                documents = joined_ranges(spans[some, 0], spans[some, 1])
+                best.add(self.ids[documents], self._scores(documents, asked))
+
+    def _scores(self, documents: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        starts, ends = self.starts[documents], self.starts[documents + 1]
+        held = joined_ranges(starts, ends)
         at = np.flatnonzero(asked[self.terms[held]])
-        terms, counts = self.terms[held][at], self.counts[held][at]
-        owner = np.searchsorted(self.starts[first + 1 : end + 1] - self.starts[first], at, "right")
-        scores = np.zeros(end - first, np.int64)
-        np.add.at(scores, owner, self.weights[terms] * shares(counts, self.length_terms[first:end][owner]))
+        owner = np.searchsorted(np.cumsum(ends - starts), at, "right")
+        held = held[at]
+        parts = self.weights[self.terms[held]] * shares(self.counts[held], self.length_terms[documents][owner])
+        scores = np.zeros(len(documents), np.int64)
+        np.add.at(scores, owner, parts)
         return scores
 
 

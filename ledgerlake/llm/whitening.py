@@ -22,9 +22,9 @@ from ledgerlake.llm.spectrum import enough_primes, join_remainders, polynomial_m
 EXACT = pa.decimal128(38, 0)
 
 
-def rows_of(column: pa.Array) -> np.ndarray:
-    """A matrix from lists of equal length."""
-    return column.flatten().to_numpy().reshape(len(column), -1)
+def rows_of(column: pa.Array, origin: np.ndarray) -> np.ndarray:
+    """A matrix from lists of equal length, seen from ``origin``."""
+    return column.flatten().to_numpy().reshape(len(column), -1) - origin
 
 
 def exact_products(rows: np.ndarray) -> np.ndarray:
@@ -50,16 +50,18 @@ def _in_each_task(items: list, spark: SparkSession, work: Callable[[int], list],
     return spark.range(0, len(items), 1, len(items)).mapInArrow(run, columns).collect() if items else []
 
 
-def scatter(vectors: DataFrame, width: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """Number of vectors, sums of their components and of the products of components, all exact.
+def scatter(vectors: DataFrame, origin: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Number of vectors, sums of their components and of the products of components, all exact and seen from ``origin``.
 
-    ``vectors`` has a column ``vector`` of arrays of ``width`` longs.
+    ``vectors`` has a column ``vector`` of arrays of longs, as many as ``origin`` has.
     """
+    width = len(origin)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A leading 1 in each vector turns its products into the count and the sums as well.
         total = np.zeros((width + 1, width + 1), object)
         for batch in batches:
-            rows = rows_of(batch.column("vector"))
+            rows = rows_of(batch.column("vector"), origin)
             total += exact_products(np.hstack([np.ones((len(rows), 1), np.int64), rows])) if len(rows) else 0
         above = np.triu_indices(width + 1)
         yield pa.RecordBatch.from_arrays([pa.array(above[0]), pa.array(above[1]), pa.array([Decimal(int(v)) for v in total[above]], EXACT)], ["i", "j", "total"])
@@ -96,13 +98,16 @@ def whiten(vectors: DataFrame, components: int = 32) -> DataFrame:
     Null and empty vectors take no part, nor do those of another length than most (the longer one, if two are equally
     common). Repeated rows and null ids count like any others. Components without variance are left out, so one vector, or
     equal ones only, give no rows. The work on the matrix grows with the fourth power of the number of dimensions, which
-    suits a few hundred of them; the work on vectors is three passes over the table.
+    suits a few hundred of them; the work on vectors is three passes over the table. Components may differ by up to ``2**62``.
     """
     spark = vectors.sparkSession
     common = vectors.filter("size(vector) > 0").groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
     width = common.width if common else 1
     fit = vectors.filter(F.size("vector") == width).select("vec_id", "vector")
-    n, sums, products = scatter(fit, width)
+    # No result depends on the origin. One of the vectors keeps the numbers small, and so within what doubles hold exactly.
+    first = fit.first()
+    origin = np.array(first.vector if first else [0])
+    n, sums, products = scatter(fit, origin)
     matrix = n * products - np.outer(sums, sums)
     found = principal_components(spark, matrix, components) if n else []
     trace = int(np.trace(matrix))
@@ -113,7 +118,7 @@ def whiten(vectors: DataFrame, components: int = 32) -> DataFrame:
     count = len(found)
 
     def project(batch: pa.RecordBatch) -> np.ndarray:
-        return (rows_of(batch.column("vector")) - mean) @ weights
+        return (rows_of(batch.column("vector"), origin) - mean) @ weights
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((count + 1, count + 1))
@@ -146,7 +151,7 @@ def whiten(vectors: DataFrame, components: int = 32) -> DataFrame:
                 batch.column("vec_id").take(pa.array(each)),
                 pa.array(np.tile(np.arange(1, count + 1, dtype=np.int32), size)),
                 pa.array(np.full(size * count, n)),
-                deviations(rows_of(batch.column("vector"))).take(pa.array(each)),
+                deviations(rows_of(batch.column("vector"), origin)).take(pa.array(each)),
                 pa.array(project(batch).ravel()),
                 pa.array(np.tile(explained, size)),
                 pa.array(np.full(size * count, error)),

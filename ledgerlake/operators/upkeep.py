@@ -158,8 +158,11 @@ COVERING_COPIES = {
     "orders_by_date": (["order_day", "order_date", "sales_order_id"], ["customer_id", "total_due"]),
     "products_by_name_price": (["name", "list_price", "product_id"], ["standard_cost", "product_subcategory_id"]),
     "orders_by_rep_date": (["sales_person_id", "order_date", "sales_order_id"], ["total_due"]),
+    "orders_without_rep": (["order_date", "sales_order_id"], ["total_due"]),
     "orders_by_customer": (["customer_id", "sales_order_id"], ["order_date", "total_due"]),
 }
+# These serve reports by key, not ranges: they are kept in buckets by their first key, so that grouping moves nothing.
+BUCKETED_COPIES = {"orders_by_rep_date", "orders_by_customer"}
 
 
 def covering_copy(df: DataFrame, keys: list[str], include: list[str], files: int | None = None) -> DataFrame:

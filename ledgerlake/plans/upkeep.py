@@ -12,6 +12,7 @@ from ledgerlake.functions import parse_ts
 from ledgerlake.operators import reports, upkeep
 from ledgerlake.plans.backups import snapshot_tables
 from ledgerlake.plans.reports import ORDERS_IN_RANGE_SQL
+from ledgerlake.sources.buckets import buckets_for, write_bucketed
 from ledgerlake.sources.schemas import ORDER_DETAIL, TABLES
 from ledgerlake.sources.tables import (
     new_run_dir,
@@ -60,41 +61,47 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_covering_copies(
-    spark: SparkSession,
-    data_dir: str,
-    copies_dir: str | None = None,
-    out_dir: str | None = None,
-    names: list[str] | None = None,
-) -> DataFrame:
-    """Write the four key-sorted covering copies, each only if absent, and return the orders-by-date copy.
-
-    ``names`` restricts the copies written; ``orders_by_date`` must be among them.
+def covering_copy(spark: SparkSession, data_dir: str, copies_dir: str, name: str) -> str:
+    """The path of one covering copy under ``copies_dir``, which is written if absent.
 
     A copy whose writing was interrupted is left as it is, and a whole one is written beside it.
+    """
+    keys, include = upkeep.COVERING_COPIES[name]
+    bucketed = name in upkeep.BUCKETED_COPIES
+    path, whole = f"{copies_dir}/{name}", "_buckets.json" if bucketed else "_SUCCESS"
+    while path_exists(spark, path) and not path_exists(spark, f"{path}/{whole}"):
+        path += "-again"
+    if path_exists(spark, path):
+        return path
+    if name == "products_by_name_price":
+        rows = read_table(spark, data_dir, "product")
+    else:
+        rows = read_clean(spark, data_dir, "order_header").withColumn("order_day", F.to_date("order_date"))
+    if name in ("orders_by_rep_date", "orders_without_rep"):
+        rows = rows.filter(F.col("sales_person_id").isNotNull() == F.lit(bucketed))
+    if bucketed:
+        buckets = buckets_for(spark, table_path(data_dir, "order_header"))
+        write_bucketed(rows.select(*keys, *include), path, keys[0], keys[1:], buckets)
+    else:
+        write_table(upkeep.covering_copy(rows, keys, include), path)
+    return path
+
+
+def build_covering_copies(spark: SparkSession, data_dir: str, copies_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the covering copies, each only if absent, and return the orders-by-date copy.
 
-    The orders-by-date copy carries ``order_day`` (the date of ``order_date``) first in its sort key, so a date
-    range filter on it skips files and row groups outside the range.
+    Copies for ranges (orders by date, products by name and price) are sorted across their files. The orders-by-date copy
+    carries ``order_day`` (the date of ``order_date``) first in its sort key, so a date range filter on it skips files and
+    row groups outside the range. Copies for reports by sales rep and by customer are kept in buckets; orders without a
+    rep, which would all share one, have a copy of their own.
     """
     base = copies_dir or new_run_dir(spark, "covering_copies", out_dir)
-    orders = read_clean(spark, data_dir, "order_header").withColumn("order_day", F.to_date("order_date"))
-    sources = {
-        "orders_by_date": orders,
-        "products_by_name_price": read_table(spark, data_dir, "product"),
-        "orders_by_rep_date": orders,
-        "orders_by_customer": orders,
-    }
-    paths: dict[str, str] = {}
-    for name in names or upkeep.COVERING_COPIES:
-        keys, include = upkeep.COVERING_COPIES[name]
-        paths[name] = f"{base}/{name}"
-        while path_exists(spark, paths[name]) and not path_exists(spark, f"{paths[name]}/_SUCCESS"):
-            paths[name] += "-again"
-        if not path_exists(spark, paths[name]):
-            write_table(upkeep.covering_copy(sources[name], keys, include), paths[name])
-    return spark.read.parquet(paths["orders_by_date"]).select(
-        "sales_order_id", "order_day", "order_date", "customer_id", "total_due"
-    )
+    paths = {name: covering_copy(spark, data_dir, base, name) for name in upkeep.COVERING_COPIES}
+    return _orders_by_date(spark, paths["orders_by_date"])
+
+
+def _orders_by_date(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select("sales_order_id", "order_day", "order_date", "customer_id", "total_due")
 
 
 def orders_in_range_from_copy(
@@ -109,7 +116,8 @@ def orders_in_range_from_copy(
     The range on ``order_day`` lets the scan skip the copy's files outside it.
     """
     lo, hi = parse_ts(lower), parse_ts(upper)
-    copy = build_covering_copies(spark, data_dir, copies_dir, names=["orders_by_date"])
+    base = copies_dir or new_run_dir(spark, "covering_copies")
+    copy = _orders_by_date(spark, covering_copy(spark, data_dir, base, "orders_by_date"))
     days = (F.col("order_day") >= F.lit(lo.date())) & (F.col("order_day") <= F.lit(hi.date()))
     accounts, people = read_table(spark, data_dir, "customer_account"), read_table(spark, data_dir, "person")
     return reports.orders_in_range(copy.filter(days), accounts, people, lo, hi)

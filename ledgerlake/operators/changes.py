@@ -209,10 +209,9 @@ def price_change_alerts(feed: DataFrame, threshold: str = "0.10") -> DataFrame:
     return _statement_alerts(flagged, "price_change", F.lit(PRICE_ALERT[0]), F.lit(PRICE_ALERT[1]))
 
 
-def statement_figures(feed: DataFrame, watched: str = "person_id", threshold: str = "0.10") -> DataFrame:
-    """Per statement, in one aggregation: table, earliest change time and the number of rows qualifying for each
-    alert kind (deletes, sensitive assignments, price moves). Mergeable, so it also serves as streaming state."""
-    rows = with_action(feed)
+def with_alert_flags(feed: DataFrame, watched: str = "person_id", threshold: str = "0.10") -> DataFrame:
+    """``feed`` with what each change means for alerts: ``is_delete``, ``is_sensitive`` (assigns ``watched``) and
+    ``is_price_move`` (a list price moved by more than ``threshold`` of a positive old one)."""
     old = F.col("product_before.list_price")
     new = F.col("product_after.list_price")
     is_update = F.col("action_type") == "UPDATE"
@@ -224,12 +223,22 @@ def statement_figures(feed: DataFrame, watched: str = "person_id", threshold: st
         & (money_div(F.abs(new - old), old) > F.lit(threshold).cast("decimal(19,4)"))
     )
     sensitive = is_update & (F.col("table_name") == CUSTOMER_TABLE) & F.array_contains("set_columns", watched)
-    return rows.groupBy("statement_id").agg(
+    return with_action(feed).withColumns({
+        "is_delete": F.col("action_type") == "DELETE",
+        "is_sensitive": F.coalesce(sensitive, F.lit(False)),
+        "is_price_move": F.coalesce(price_moved, F.lit(False)),
+    })
+
+
+def statement_figures(feed: DataFrame, watched: str = "person_id", threshold: str = "0.10") -> DataFrame:
+    """Per statement, in one aggregation: table, earliest change time and the number of rows qualifying for each
+    alert kind (deletes, sensitive assignments, price moves). Mergeable, so it also serves as streaming state."""
+    return with_alert_flags(feed, watched, threshold).groupBy("statement_id").agg(
         F.first("table_name").alias("table_name"),
         F.min("changed_at").alias("raised_at"),
-        F.count(F.when(F.col("action_type") == "DELETE", F.lit(1))).alias("deletes"),
-        F.count(F.when(F.coalesce(sensitive, F.lit(False)), F.lit(1))).alias("sensitive"),
-        F.count(F.when(F.coalesce(price_moved, F.lit(False)), F.lit(1))).alias("price_moves"),
+        F.count(F.when(F.col("is_delete"), F.lit(1))).alias("deletes"),
+        F.count(F.when(F.col("is_sensitive"), F.lit(1))).alias("sensitive"),
+        F.count(F.when(F.col("is_price_move"), F.lit(1))).alias("price_moves"),
     )
 
 

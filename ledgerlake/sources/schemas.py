@@ -180,6 +180,13 @@ CHANGE_FEED = _struct(
     ("product_after", PRODUCT_IMAGE),
 )
 
+STATEMENT_END = _struct(
+    ("statement_id", LongType()),
+    ("ended_at", TS),
+    ("first_seq", LongType()),
+    ("last_seq", LongType()),
+)
+
 REQUEST_LOG = _struct(
     ("request_id", LongType()),
     ("session_id", IntegerType()),
@@ -270,6 +277,7 @@ TABLES: dict[str, StructType] = {
     "customer_request": CUSTOMER_REQUEST,
     "price_request": PRICE_REQUEST,
     "change_feed": CHANGE_FEED,
+    "statement_end": STATEMENT_END,
     "request_log": REQUEST_LOG,
     "role_entitlement": ROLE_ENTITLEMENT,
 }
@@ -279,4 +287,5 @@ DELIVERY_KEYS: dict[str, list[str]] = {
     "order_header": ["sales_order_id"],
     "order_detail": ["sales_order_detail_id"],
     "change_feed": ["seq"],
+    "statement_end": ["statement_id"],
 }

@@ -57,7 +57,7 @@ def stream_table(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def _per_batch_writer(target: str, transform: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def per_batch_writer(target: str, transform: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing ``transform(batch)`` to ``target/batch_id=<id>``, replacing it on a retry."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -133,12 +133,12 @@ def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=TRIGGER_EVERY)
 
 
-def _start(stream: DataFrame, checkpoint: str, writer, mode: str = "append", once: bool = True) -> StreamingQuery:
+def start_batches(stream: DataFrame, checkpoint: str, writer, mode: str = "append", once: bool = True) -> StreamingQuery:
     w = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
     return _trigger(w, once).start()
 
 
-def _start_files(stream: DataFrame, checkpoint: str, path: str, once: bool = True) -> StreamingQuery:
+def start_files(stream: DataFrame, checkpoint: str, path: str, once: bool = True) -> StreamingQuery:
     w = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -148,7 +148,7 @@ def _start_files(stream: DataFrame, checkpoint: str, path: str, once: bool = Tru
     return _trigger(w, once).start()
 
 
-def _drain(queries: list[StreamingQuery]) -> None:
+def drain(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
 
@@ -170,12 +170,12 @@ def start_audit_stream(
     still change while later rows of its statement arrive; send alerts once the input is drained.
     """
     feed = stream_table(spark, data_dir, "change_feed", CHANGE_FEED, files_per_batch).dropDuplicates(["seq"])
-    audit_q = _start(
-        feed, f"{target}/_checkpoints/audit", _per_batch_writer(f"{target}/audit", changes.all_audit_rows), "append", once
+    audit_q = start_batches(
+        feed, f"{target}/_checkpoints/audit", per_batch_writer(f"{target}/audit", changes.all_audit_rows), "append", once
     )
     key = ["statement_id"]
     alerts = _replace(key, lambda figures: changes.alerts_from_figures(figures, recipients))
-    alerts_q = _start(
+    alerts_q = start_batches(
         changes.statement_figures(feed),
         f"{target}/_checkpoints/alert_outbox",
         _table_writer(f"{target}/alert_outbox", ALERT_OUTBOX, key, alerts),
@@ -198,7 +198,7 @@ def audit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Run the audit stream over all available changes and return the audit rows; the alert outbox of the same
     run is :func:`current_outbox` of its folder."""
     run = new_run_dir(spark, "audit_stream", out_dir)
-    _drain(start_audit_stream(spark, data_dir, run))
+    drain(start_audit_stream(spark, data_dir, run))
     return current_audit(spark, run)
 
 
@@ -210,7 +210,7 @@ def start_price_alert_stream(
     key = ["statement_id"]
     alerts = _replace(key, lambda figures: changes.alerts_from_figures(figures, RECIPIENTS).filter("alert_type = 'price_change'"))
     writer = _table_writer(f"{target}/price_alerts", ALERT_OUTBOX, key, alerts)
-    return [_start(changes.statement_figures(products), f"{target}/_checkpoints/price_alerts", writer, "update", once)]
+    return [start_batches(changes.statement_figures(products), f"{target}/_checkpoints/price_alerts", writer, "update", once)]
 
 
 def current_price_alerts(spark: SparkSession, target: str) -> DataFrame:
@@ -221,7 +221,7 @@ def price_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Price-change alerts from the change feed as a stream; a statement is judged on all its distinct rows,
     however they were split over batches."""
     run = new_run_dir(spark, "price_alert_stream", out_dir)
-    _drain(start_price_alert_stream(spark, data_dir, run))
+    drain(start_price_alert_stream(spark, data_dir, run))
     return current_price_alerts(spark, run)
 
 
@@ -231,13 +231,13 @@ def price_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 def start_order_ingest_stream(spark: SparkSession, data_dir: str, target: str, once: bool = True) -> list[StreamingQuery]:
     require_columns(spark, table_path(data_dir, "order_header"), ORDER_HEADER)
     orders = stream_table(spark, data_dir, "order_header", ORDER_HEADER).dropDuplicates(["sales_order_id"])
-    return [_start_files(orders, f"{target}/_checkpoints/orders", f"{target}/order_header", once)]
+    return [start_files(orders, f"{target}/_checkpoints/orders", f"{target}/order_header", once)]
 
 
 def order_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each order once to the clean order table, whatever batch or restart a repeat arrives in."""
     run = new_run_dir(spark, "order_ingest_stream", out_dir)
-    _drain(start_order_ingest_stream(spark, data_dir, run))
+    drain(start_order_ingest_stream(spark, data_dir, run))
     return spark.read.schema(ORDER_HEADER).parquet(f"{run}/order_header")
 
 
@@ -248,7 +248,7 @@ def start_monthly_sales_stream(
     key = ["sales_year", "sales_month"]
     # A row for each month: one bucket holds them all.
     writer = _table_writer(f"{target}/monthly_totals", MONTHLY_TOTALS, key, _replace(key, lambda totals: totals), buckets=1)
-    return [_start(analytics.monthly_order_totals(orders), f"{target}/_checkpoints/monthly", writer, "update", once)]
+    return [start_batches(analytics.monthly_order_totals(orders), f"{target}/_checkpoints/monthly", writer, "update", once)]
 
 
 def current_monthly_totals(spark: SparkSession, target: str) -> DataFrame:
@@ -258,7 +258,7 @@ def current_monthly_totals(spark: SparkSession, target: str) -> DataFrame:
 def monthly_sales_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly order counts and revenue kept current as orders stream in; late orders restate their month."""
     run = new_run_dir(spark, "monthly_sales_stream", out_dir)
-    _drain(start_monthly_sales_stream(spark, data_dir, run))
+    drain(start_monthly_sales_stream(spark, data_dir, run))
     return current_monthly_totals(spark, run)
 
 
@@ -270,7 +270,7 @@ def start_slow_request_stream(
 ) -> list[StreamingQuery]:
     log = stream_table(spark, data_dir, "request_log", REQUEST_LOG)
     slow = governance.long_running_requests(log, threshold_seconds)
-    return [_start_files(slow, f"{target}/_checkpoints/slow", f"{target}/slow_requests", once)]
+    return [start_files(slow, f"{target}/_checkpoints/slow", f"{target}/slow_requests", once)]
 
 
 def slow_request_stream(
@@ -278,7 +278,7 @@ def slow_request_stream(
 ) -> DataFrame:
     """Long-running user requests flagged from the request log as a stream."""
     run = new_run_dir(spark, "slow_request_stream", out_dir)
-    _drain(start_slow_request_stream(spark, data_dir, run, threshold_seconds))
+    drain(start_slow_request_stream(spark, data_dir, run, threshold_seconds))
     return spark.read.parquet(f"{run}/slow_requests")
 
 
@@ -293,13 +293,13 @@ def start_access_violation_stream(
     def violations(batch: DataFrame) -> DataFrame:
         return governance.access_review(batch, entitlements).filter(~F.col("covered"))
 
-    return [_start(log, f"{target}/_checkpoints/violations", _per_batch_writer(f"{target}/violations", violations), once=once)]
+    return [start_batches(log, f"{target}/_checkpoints/violations", per_batch_writer(f"{target}/violations", violations), once=once)]
 
 
 def access_violation_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Logged accesses no role grant covers, from the request log as a stream."""
     run = new_run_dir(spark, "access_violation_stream", out_dir)
-    _drain(start_access_violation_stream(spark, data_dir, run))
+    drain(start_access_violation_stream(spark, data_dir, run))
     if not path_exists(spark, f"{run}/violations"):
         entitlements = read_table(spark, data_dir, "role_entitlement")
         return governance.access_review(read_table(spark, data_dir, "request_log").limit(0), entitlements)
@@ -328,7 +328,7 @@ def start_customer_mirror_stream(
         .agg(F.max_by(F.struct(F.col("customer_after").alias("image")), F.col("seq")).alias("last"))
     )
     writer = _table_writer(copy, CUSTOMER_COPY, ["customer_id"], _with_latest)
-    return [_start(latest, f"{target}/_checkpoints/mirror", writer, "update", once)]
+    return [start_batches(latest, f"{target}/_checkpoints/mirror", writer, "update", once)]
 
 
 def _with_latest(stored: DataFrame, latest: DataFrame) -> DataFrame:
@@ -360,5 +360,5 @@ def current_mirror(spark: SparkSession, target: str) -> DataFrame:
 def customer_mirror_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A current copy of the customer table, kept by applying customer changes as they stream in."""
     run = new_run_dir(spark, "customer_mirror_stream", out_dir)
-    _drain(start_customer_mirror_stream(spark, data_dir, run))
+    drain(start_customer_mirror_stream(spark, data_dir, run))
     return current_mirror(spark, run)

@@ -10,7 +10,7 @@ from ledgerlake.functions.dates import (
     ts_lit,
     within,
 )
-from ledgerlake.functions.text import cut, is_blank, match_key, utf16_slice
+from ledgerlake.functions.text import cut, is_blank, match_key, row_fingerprint, utf16_slice
 
 __all__ = [
     "MONEY",
@@ -28,5 +28,6 @@ __all__ = [
     "cut",
     "is_blank",
     "match_key",
+    "row_fingerprint",
     "utf16_slice",
 ]

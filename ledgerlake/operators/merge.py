@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions import row_fingerprint
 from ledgerlake.operators.changes import CUSTOMER_TABLE, PRODUCT_TABLE, action_type
 from ledgerlake.operators.sequence import ordered_within_key
 
@@ -105,13 +106,6 @@ def customer_versions(accounts: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def row_fingerprint(df: DataFrame) -> Column:
-    """64-bit hash of a row in which a NULL is marked distinctly from every value, so that NULLs in different
-    columns do not collide."""
-    parts = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in df.columns]
-    return F.xxhash64(F.concat_ws("\u0001", *parts))
-
-
 def table_checksum(df: DataFrame) -> DataFrame:
     """Row count and an order-insensitive fingerprint of the multiset of rows: the sum of row hashes, kept exact
     in a wide decimal, plus the count."""

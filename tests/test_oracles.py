@@ -8,7 +8,7 @@ import pytest
 
 from tests.oracle_support import compare
 
-MODULES = ["reports", "analytics", "changes", "backups", "management", "upkeep", "governance", "warehouse", "commissions"]
+MODULES = ["reports", "analytics", "changes", "backups", "management", "upkeep", "governance", "warehouse", "commissions", "backup_cycle"]
 
 
 def _cases():

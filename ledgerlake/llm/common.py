@@ -69,13 +69,5 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return repeat_documents(docs, kept.select("doc_id", "row_mark").distinct().withColumn("copies", F.lit(1)))
 
 
-def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``(doc_id, row_mark)`` occurs in ``dropped``; columns unchanged."""
-    gone = dropped.select(F.col("doc_id").alias("__doc"), F.col("row_mark").alias("__mark"))
-    marked = docs.withColumn("__row_mark", row_mark())
-    left = marked.join(gone, same(marked["doc_id"], gone["__doc"]) & (marked["__row_mark"] == gone["__mark"]), "left_anti")
-    return left.select(*_quoted(docs.columns))
-
-
 def _quoted(names: Sequence[str]) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in names]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.bloom import build_filter, flag_possible
-from ledgerlake.llm.common import keep_documents, materialise, row_mark, same, without_spaces
+from ledgerlake.llm.common import keep_documents, materialise, row_mark, without_spaces
 
 #: Characters of the squeezed text that the prefix hash covers.
 PREFIX = 128
@@ -29,8 +29,7 @@ def find_exact_duplicates(docs: DataFrame, hash_all: bool = False) -> DataFrame:
     ``text_sha256`` of the text without white space (null for documents that a shorter key proves unique, unless
     ``hash_all``). Of equal texts the longest original stays, counted in code points, then the smallest ``doc_id``.
     A null text counts as empty, and all empty texts are equal. Null ids order before others. Of rows repeated with
-    the same id and text, all name the same ``keep_id`` and all are marked as kept; :func:`drop_exact_duplicates`
-    returns one of them.
+    the same id and text, one is kept.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     keyed = texts.select("doc_id", "text", without_spaces(F.col("text")).alias("squeezed"))
@@ -41,12 +40,14 @@ def find_exact_duplicates(docs: DataFrame, hash_all: bool = False) -> DataFrame:
         rows.select(
             "doc_id",
             row_mark().alias("row_mark"),
+            # Tells repeated rows apart; fixed once the rows are written.
+            F.monotonically_increasing_id().alias("row_number"),
             F.length("text").alias("code_points"),
             "possible",
             (digest if hash_all else F.when(F.col("possible"), digest)).alias("text_sha256"),
         )
     )
-    first = F.min(F.struct(-F.col("code_points"), "doc_id"))
+    first = F.min(F.struct(-F.col("code_points"), "doc_id", "row_number"))
     groups = materialise(
         hashed.filter("possible").groupBy(F.col("text_sha256").alias("digest")).agg(first.alias("first"), F.count("*").alias("size")).filter("size > 1")
     )
@@ -57,7 +58,7 @@ def find_exact_duplicates(docs: DataFrame, hash_all: bool = False) -> DataFrame:
         "row_mark",
         keep_id.alias("keep_id"),
         F.coalesce("size", F.lit(1).cast("long")).alias("group_size"),
-        (same(keep_id, F.col("doc_id")) & (F.col("size").isNull() | (F.col("first.col1") == -F.col("code_points")))).alias("kept"),
+        (F.col("size").isNull() | (F.col("first.row_number") == F.col("row_number"))).alias("kept"),
         "text_sha256",
     )
 

@@ -230,11 +230,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         own = shared.value
         labels = np.array([*own.languages, UNKNOWN], object)
         for batch in batches:
-            size = batch.num_rows
-            if own.languages and size:
-                best, score, bits, lettered = own.judge(number_words(batch.column("text")))
-            else:
-                best, score, bits, lettered = np.zeros(size, int), np.zeros(size), np.zeros(size), np.zeros(size, bool)
+            best, score, bits, lettered = _judge(own, batch.column("text"))
             columns = [
                 batch.column("doc_id"),
                 batch.column("row_mark"),
@@ -247,3 +243,22 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     schema = f"doc_id {id_type}, row_mark long, lang_pred string, score double, bits double, rejected boolean"
     return docs.select("doc_id", row_mark().alias("row_mark"), "text").mapInArrow(run, schema)
+
+
+def _judge(models: LanguageModels, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    size = len(texts)
+    if models.languages and size:
+        return models.judge(number_words(texts))
+    return np.zeros(size, int), np.zeros(size), np.zeros(size), np.zeros(size, bool)
+
+
+def drop_unidentified(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """``docs`` without the rows that :func:`identify_languages` rejects; columns unchanged. Rows stay where they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, _, bits, lettered = _judge(shared.value, batch.column("text"))
+            yield batch.filter(pa.array(lettered & (bits <= shared.value.limit)))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -27,10 +27,13 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
-def _lookups(host: Column, path: Column, lengths: list[int]) -> Column:
-    """All listed forms that would cover a URL: the host and each domain above it, with each beginning of the path."""
+def _lookups(host: Column, path: Column, lengths: list[int], most_labels: int) -> Column:
+    """All listed forms that would cover a URL: the host and the domains above it, with each beginning of the path.
+
+    Only names of up to ``most_labels`` parts are tried, as the list has no longer ones.
+    """
     labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    domains = F.transform(F.sequence(F.greatest(F.size(labels) - (most_labels - 1), F.lit(1)), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.array_compact(F.array(*(F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in lengths)))
     return F.array_distinct(F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda s: F.concat(d, s)))))
 
@@ -45,10 +48,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame, unlisted: str = "allow") ->
     """
     rules = listed.filter("rule is not null").groupBy("rule").agg(F.max("verdict").alias("verdict"))
     lengths = sorted(r[0] for r in rules.select(F.length("rule") - F.instr("rule", "/") + 1).distinct().collect())
+    most_labels = rules.agg(F.max(F.size(F.split(F.substring_index("rule", "/", 1), r"\.")))).first()[0]
     parts = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     if not lengths:
         return parts.withColumn("rule", F.lit(None).cast("string")).withColumn("verdict", F.lit(unlisted))
-    lookups = parts.select("page_id", "url", F.explode(_lookups(F.col("host"), F.col("path"), lengths)).alias("rule"))
+    lookups = parts.select("page_id", "url", F.explode(_lookups(F.col("host"), F.col("path"), lengths, most_labels)).alias("rule"))
     possible = flag_possible(lookups, "rule", materialise(build_filter(rules, "rule")), "possible").filter("possible").drop("possible")
     order = F.struct(F.length("rule"), F.instr("rule", "/"), "rule", "verdict")
     best = possible.join(rules, "rule").groupBy(F.col("page_id").alias("__page"), F.col("url").alias("__url")).agg(F.max(order).alias("__best"))

@@ -34,6 +34,7 @@ def test_matches_plain_grouping(spark):
 def test_repeated_rows_null_ids_and_empty_table(spark):
     rows = [(1, "t", None, 1), (1, "t", None, 1), (1, "other", "de", 2), (None, "t", None, 3), (None, None, None, 4)]
     docs = spark.createDataFrame(rows, SCHEMA)
+    assert sorted((r.doc_id or 0, r.kept) for r in find_exact_duplicates(docs).collect()) == [(0, True), (0, True), (1, False), (1, False), (1, True)]
     left = drop_exact_duplicates(docs)
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect()), key=str) == sorted([(None, "t", None, 3), (1, "other", "de", 2), (None, None, None, 4)], key=str)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.languages import fit_models, identify_languages, learn_languages
+from ledgerlake.llm.languages import drop_unidentified, fit_models, identify_languages, learn_languages
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 
@@ -38,8 +38,12 @@ def test_odd_texts(spark):
     assert [got[i].lang_pred for i in range(9)] == ["und"] * 4 + ["en", "de", "en", "en", "en"]
     assert all(got[i].rejected and got[i].score == 0 for i in range(4))
     assert all(0.5 <= got[i].score <= 1 and not got[i].rejected for i in range(4, 9))
+    rows = spark.createDataFrame([(i, t, None, str(i)) for i, t in enumerate(texts)], SCHEMA)
+    left = drop_unidentified(rows, models)
+    assert left.columns == rows.columns and sorted(map(tuple, left.collect())) == sorted(map(tuple, rows.filter("doc_id >= 4").collect()))
     nothing = learn_languages(train.limit(0))
     assert {r.lang_pred for r in identify_languages(train, nothing).collect()} == {"und"}
+    assert drop_unidentified(train, nothing).isEmpty()
     assert identify_languages(train.limit(0), models).count() == 0
 
 

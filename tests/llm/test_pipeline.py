@@ -3,7 +3,7 @@
 import os
 
 import corpus_pipeline
-from ledgerlake.llm.common import drop_documents, keep_documents, repeat_documents, row_mark
+from ledgerlake.llm.common import keep_documents, repeat_documents, row_mark
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -12,7 +12,6 @@ def test_choosing_documents(spark):
     docs = spark.createDataFrame([(1, "a", None, "x", 1), (1, "a", None, "x", 1), (2, None, None, "x", 0), (None, "b", None, "x", 1)], SCHEMA)
     marks = docs.select("doc_id", row_mark().alias("row_mark"))
     assert sorted(r.doc_id or 0 for r in keep_documents(docs, marks).collect()) == [0, 1, 2]
-    assert [r.doc_id for r in drop_documents(docs, marks.filter("doc_id is null or doc_id = 1")).collect()] == [2]
     copies = marks.selectExpr("doc_id", "row_mark", "case when doc_id = 1 then 2 when doc_id = 2 then 0 else 1 end copies")
     repeated = repeat_documents(docs, copies)
     assert repeated.columns == docs.columns

@@ -17,7 +17,7 @@ def plain(url):
 
 
 def test_matches_plain_search(spark):
-    urls = [None, "", "no scheme", "http://", "http://org", "HTTP://WWW.Example.ORG/en/1?x", "https://a.example.org/es/9#t", "https://notexample.org/es/", "http://x.com/de/", "http://x.com/fr", "ftp://com/fr/://org/", "http://É.b.c/x/yy/z", "http://b.c/x/yyz", "http://..org/", "http://a.org\n/x", "https://example.org/en/2" + "0" * 50_000]
+    urls = [None, "", "no scheme", "http://", "http://org", "HTTP://WWW.Example.ORG/en/1?x", "https://a.example.org/es/9#t", "https://notexample.org/es/", "http://x.com/de/", "http://x.com/fr", "ftp://com/fr/://org/", "http://É.b.c/x/yy/z", "http://b.c/x/yyz", "http://..org/", "http://a.org\n/x", "https://example.org/en/2" + "0" * 50_000, "https://" + "a." * 100_000 + "example.org/es/"]
     urls += [f"https://{h}/{p}" for h in ("m.example.org", "example.com", "t.example.net") for p in ("es/", "en/1", "en/2", "de/5", "fr/")]
     rows = [(i, u, "x") for i, u in enumerate(urls)] + [(0, None, "x"), (None, "http://a.org/", "x"), (1, "http://b.org/", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, rule string")

@@ -2,6 +2,9 @@
 
 Every stage reads what the one before it kept, and its result is written before the next begins. A run that fails can
 so be looked at stage by stage, and no stage repeats the work of an earlier one.
+
+Null texts count as empty: they hold no letter, so the first stage drops them. Null languages and sources, null ids and
+extra columns are kept as they are. Of repeated rows the second stage leaves one. An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -11,14 +14,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm import exact_dedup, languages, mixing, packing, simhash
-from ledgerlake.llm.common import drop_documents, repeat_documents
+from ledgerlake.llm.common import repeat_documents
 from ledgerlake.sources.tables import new_run_dir, table_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written in one of the labelled languages; text without letters and text in no such language goes."""
-    judged = languages.identify_languages(docs, languages.learn_languages(docs))
-    return drop_documents(docs, judged.filter("rejected"))
+    return languages.drop_unidentified(docs, languages.learn_languages(docs))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def balance(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-9) -> Da
     state = targets.join(shape, same(F.col("source"), F.col("own"))).select(
         "source", "source_size", "target", "mean_size",
         F.when(full, top).otherwise(F.lit(0.0)).alias("tilt"), F.lit(float("-inf")).alias("low"), top.alias("high"),
-    )
+    )
     keys = state.columns
     state = materialise(state)
     sizes = cells.withColumnRenamed("source", "own")

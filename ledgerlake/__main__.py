@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import argparse
 
-from ledgerlake.plans import analytics, backups, changes, governance, management, reports, upkeep
+from ledgerlake.plans import analytics, backup_cycle, backups, changes, commissions, duplicates, governance, management, reports, upkeep, warehouse
 from ledgerlake.session import build_session
-from ledgerlake.streaming import jobs as streams
+from ledgerlake.streaming import activity, jobs, statement_alerts
 
-MODULES = (reports, analytics, changes, backups, management, upkeep, governance, streams)
+MODULES = (
+    reports, commissions, analytics, changes, backups, backup_cycle, management, duplicates, upkeep, governance, warehouse,
+    jobs, statement_alerts, activity,
+)
 
 
 def find_job(name: str):

@@ -37,4 +37,4 @@ def masked_people(people: DataFrame, secret: str) -> DataFrame:
         "email_address": F.concat(email, F.lit("@masked.test")),
         "phone_number": phone,
         "address_line1": own("address_line1", "Street "),
-    })
+    })

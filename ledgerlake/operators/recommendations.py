@@ -39,7 +39,7 @@ def recommend_products(headers: DataFrame, lines: DataFrame, cutoff: dt.datetime
         local.filter("territory is not null").join(crowds, "territory").join(overall, "product_id").select("territory", "product_id", score.alias("score"))
         .unionByName(overall.select(F.lit(None).cast("int").alias("territory"), "product_id", share.alias("score")))
         .withColumn("best_first", F.struct(-F.col("score"), "product_id"))
-    )
+    )
     lists = ordered_within_key(lists, ["territory"], "best_first", position="place")
     lists = lists.select(F.col("territory").alias("list"), F.col("place").alias("list_place"), "product_id")
 

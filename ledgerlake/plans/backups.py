@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import parse_ts, ts_lit
 from ledgerlake.operators import merge
 from ledgerlake.operators.changes import CUSTOMER_TABLE, PRODUCT_TABLE, named_customers
+from ledgerlake.operators.undo import replay_products
 from ledgerlake.sources.schemas import CHANGE_FEED, CUSTOMER_ACCOUNT, PRODUCT, TABLES
 from ledgerlake.sources.tables import (
     new_run_dir,
@@ -167,6 +168,17 @@ def point_in_time_restore(
     return restore_customers(spark, read_table(spark, data_dir, "customer_account"), None, log, f"{run}/customer_account_at")
 
 
+def undo_actor_changes(
+    spark: SparkSession, data_dir: str, actor: str = "pricing_team", since: str = "2025-01-01 00:00", out_dir: str | None = None
+) -> DataFrame:
+    """The product table as if ``actor`` had changed nothing since a moment, written as a new table version."""
+    undone = (F.col("actor") == actor) & (F.col("changed_at") >= ts_lit(parse_ts(since)))
+    feed = read_clean(spark, data_dir, "change_feed", F.col("table_name") == PRODUCT_TABLE)
+    run = new_run_dir(spark, "undo_actor_changes", out_dir)
+    write_table(replay_products(read_table(spark, data_dir, "product"), feed, undone), f"{run}/product")
+    return read_path(spark, f"{run}/product", PRODUCT).select(*merge.PRODUCT_IMAGE_COLUMNS)
+
+
 def customer_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.customer_versions(read_table(spark, data_dir, "customer_account"), _customer_changes(spark, data_dir))
 
@@ -250,7 +262,31 @@ SELECT customer_id, CAST(v AS INTEGER) AS version, person_id, store_id, territor
 FROM o
 """
 
+
+def _undo_value(name: str) -> str:
+    """The last assignment to a column after the product's last insert, else that insert's value, else the stored one."""
+    return f"""CASE WHEN EXISTS (FROM u WHERE u.k = i.k AND u.seq > i.seq AND list_contains(set_columns, '{name}'))
+            THEN (SELECT arg_max(struct_pack(v := product_after.{name}), seq) FROM u
+                  WHERE u.k = i.k AND u.seq > i.seq AND list_contains(set_columns, '{name}')).v
+            ELSE i.s.{name} END AS {name}"""
+
+
+UNDO_ACTOR_CHANGES_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (seq) *, coalesce(product_id, product_after.product_id, product_before.product_id) AS k
+           FROM change_feed WHERE table_name = 'Production.Product'
+             AND NOT (actor = 'pricing_team' AND changed_at >= TIMESTAMP '2025-01-01')),
+u AS (SELECT * FROM f WHERE product_before IS NOT NULL AND product_after IS NOT NULL),
+w AS (SELECT k, seq, product_after AS s FROM f WHERE k IS NOT NULL AND (product_before IS NULL OR product_after IS NULL)
+      UNION ALL
+      SELECT product_id, -1, struct_pack(product_id, name, list_price, standard_cost, product_subcategory_id, modified_date)
+      FROM product),
+i AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1)
+SELECT i.k AS product_id, {", ".join(_undo_value(c) for c in merge.PRODUCT_IMAGE_COLUMNS[1:])}
+FROM i WHERE i.s IS NOT NULL
+"""
+
 ORACLE_SQL = {
+    "undo_actor_changes": UNDO_ACTOR_CHANGES_SQL,
     "apply_customer_changes": APPLY_CUSTOMER_CHANGES_SQL,
     "restore_from_backups": RESTORE_FROM_BACKUPS_SQL,
     "point_in_time_restore": POINT_IN_TIME_RESTORE_SQL,

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerlake.operators import changes, feed_review
 from ledgerlake.sources.schemas import ALERT_OUTBOX, AUDIT, CUSTOMER_IMAGE, PRODUCT_IMAGE
-from ledgerlake.sources.tables import new_run_dir, read_clean, read_path, read_table, write_table
+from ledgerlake.sources.tables import new_run_dir, path_exists, read_clean, read_path, read_table, write_table
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,23 +18,26 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.classify_changes(_feed(spark, data_dir))
 
 
-def append_rows(spark: SparkSession, rows: DataFrame, run: str, target: str, schema) -> DataFrame:
-    """Write ``rows`` once into the run folder, append that copy to the table at ``target`` and return it.
+def append_rows(spark: SparkSession, rows: DataFrame, run: str, target: str, schema: StructType, key: list[str]) -> DataFrame:
+    """Write ``rows`` once into the run folder, append to the table at ``target`` those whose ``key`` it lacks, and return
+    all of them.
 
-    The rows are computed once; the append copies files already written, so a failed append can be retried from
-    the run folder without recomputing anything.
+    A job can therefore run again on the same table, also after an append that failed halfway: every row is there once.
     """
     staged = f"{run}/_appended"
     write_table(rows.select(*schema.fieldNames()), staged)
     written = read_path(spark, staged, schema)
-    written.write.mode("append").parquet(target)
+    new = written
+    if path_exists(spark, target):
+        new = written.join(read_path(spark, target, schema).select(*key), key, "left_anti").select(*schema.fieldNames())
+    new.write.mode("append").parquet(target)
     return written
 
 
 def _audit_job(spark: SparkSession, data_dir: str, table: str, audit_dir: str | None, out_dir: str | None) -> DataFrame:
     run = new_run_dir(spark, "audit", out_dir)
     rows = changes.audit_trail(_feed(spark, data_dir), table)
-    return append_rows(spark, rows, run, audit_dir or f"{run}/audit", AUDIT)
+    return append_rows(spark, rows, run, audit_dir or f"{run}/audit", AUDIT, ["seq"])
 
 
 def customer_audit_trail(
@@ -71,7 +75,7 @@ def alert_outbox(
     """All alerts as messages, appended to the outbox table; returns the appended rows as written."""
     run = new_run_dir(spark, "alert_outbox", out_dir)
     rows = changes.alert_outbox(_feed(spark, data_dir), recipients)
-    return append_rows(spark, rows, run, outbox_dir or f"{run}/alert_outbox", ALERT_OUTBOX)
+    return append_rows(spark, rows, run, outbox_dir or f"{run}/alert_outbox", ALERT_OUTBOX, ["statement_id", "alert_type"])
 
 
 def recent_audit_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -36,7 +36,7 @@ def build_sales_warehouse(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{run}/order_lines").filter("orphan = 'false'").select(
         "sales_order_detail_id", "sales_order_id", "order_date", "customer_id", "product_id", "order_qty", "line_total",
         "customer_territory_id", *priced,
-    )
+    )
 
 
 def masked_test_copy(spark: SparkSession, data_dir: str, secret: str = "test-secret", out_dir: str | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def masked_test_copy(spark: SparkSession, data_dir: str, secret: str = "test-sec
     return read_path(spark, f"{run}/person_masked", PERSON).select(
         "business_entity_id", "person_type", "first_name", "middle_name", "last_name", "email_address", "phone_number",
         "address_line1", "city", "state_province_id", "postal_code",
-    )
+    )
 
 
 # DuckDB statement of the same result, used by the tests.

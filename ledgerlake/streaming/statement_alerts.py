@@ -56,7 +56,7 @@ class CompleteStatements(StatefulProcessor):
                 yield pd.DataFrame({
                     "statement_id": [key[0]], "table_name": [whole.table_name.iloc[0]], "raised_at": [whole.changed_at.min()],
                     "deletes": [int(whole.is_delete.sum())], "sensitive": [int(whole.is_sensitive.sum())], "price_moves": [int(whole.is_price_move.sum())],
-                })
+                })
                 return
         for seq, *change in new.itertuples(index=False):
             self.changes.updateValue((int(seq),), tuple(change))

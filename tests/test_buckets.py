@@ -47,7 +47,7 @@ def test_bonus_is_due_once_in_the_month_that_reaches_the_quota(spark):
     assert figures == [
         (1, 2024, 1, 60, 6.0, 60, 0), (1, 2024, 3, 40, 4.0, 100, 25), (1, 2024, 4, 10, 1.0, 110, 0), (1, 2025, 2, 100, 10.0, 100, 25),
         (2, 2024, 1, 500, 50.0, 500, 0), (3, 2024, 1, 5, 0.5, 5, 0),
-    ]
+    ]
 
 
 def test_commission_reads_only_the_copy_by_rep(spark, sf001, tmp_path):

@@ -249,3 +249,24 @@ def test_changes_without_a_key_belong_to_the_customer_in_their_images(spark, tmp
     audit = {r.seq: (r.record_id, r.description) for r in changes.all_audit_rows(feed).collect()}
     assert audit[2] == ("2", "The record that was deleted by ann belong to customer with CustomerId: 2")
     assert audit[3] == ("4", "New customer added with CustomerID: 4") and audit[4] == (None, None)
+
+
+def test_undoing_one_actor_keeps_what_others_assigned(spark):
+    from ledgerlake.operators.undo import replay_products
+
+    products = frame(spark, PRODUCT, [dict(_product(1, 10), color="red"), _product(2, 20), _product(3, 30)])
+    rows = [
+        _change(1, 1, changes.PRODUCT_TABLE, _product(1, 10), _product(1, 11), ["list_price"]),
+        # The mistake: its price goes, while the name set by another statement stays.
+        dict(_change(2, 2, changes.PRODUCT_TABLE, _product(1, 11), _product(1, 99), ["list_price"]), actor="bob"),
+        _change(3, 3, changes.PRODUCT_TABLE, _product(1, 99), dict(_product(1, 99), name="New"), ["name"]),
+        dict(_change(4, 4, changes.PRODUCT_TABLE, _product(2, 20), None), actor="bob"),
+        _change(5, 5, changes.PRODUCT_TABLE, _product(3, 30), None),
+        _change(6, 6, changes.PRODUCT_TABLE, _product(3, 30), _product(3, 31), ["list_price"]),
+        dict(_change(7, 7, changes.PRODUCT_TABLE, None, _product(4, 40)), actor="bob"),
+        _change(8, 8, changes.PRODUCT_TABLE, _product(4, 40), _product(4, 41), ["list_price"]),
+        _change(9, 9, changes.PRODUCT_TABLE, None, _product(5, 50)),
+    ]
+    feed = frame(spark, CHANGE_FEED, rows)
+    got = {r.product_id: (r.name, int(r.list_price), r.color) for r in replay_products(products, feed, F.col("actor") == "bob").collect()}
+    assert got == {1: ("New", 11, "red"), 2: ("P2", 20, None), 5: ("P5", 50, None)}

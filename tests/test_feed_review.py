@@ -29,7 +29,7 @@ def test_gaps_in_a_feed(spark):
         change(4, 1, _image(1, 7), _image(1, 8)),  # the row was deleted
         change(5, 2, None, _image(2, 1)),  # inserted anew
         change(6, 2, None, _image(2, 2)),  # inserted while it exists
-    ])
+    ])
     accounts = frame(spark, CUSTOMER_ACCOUNT, [{"customer_id": 1, "territory_id": 4}])
     got = feed_review.feed_gaps(feed, accounts, frame(spark, PRODUCT, [])).orderBy("seq").collect()
     assert [(r.seq, r.record_id, r.finding, r.differing_columns) for r in got] == [
@@ -46,7 +46,7 @@ def test_sales_around_a_price_change(spark):
     feed = frame(spark, CHANGE_FEED, [
         {"seq": 1, "table_name": PRODUCT_TABLE, "changed_at": ts("2024-03-31 12:00"), "product_before": price(1), "product_after": price(2)},
         {"seq": 2, "table_name": PRODUCT_TABLE, "changed_at": ts("2024-04-30 12:00"), "product_before": price(2), "product_after": price(2)},
-    ])
+    ])
     moments = ["2024-03-01 12:00", "2024-03-01 11:59", "2024-03-31 12:00", "2024-04-30 11:59", "2024-04-30 12:00"]
     headers = frame(spark, ORDER_HEADER, [{"sales_order_id": i, "order_date": ts(m)} for i, m in enumerate(moments)])
     lines = [{"sales_order_id": i, "sales_order_detail_id": i, "product_id": 7, "order_qty": 10**i, "line_total": money(i)} for i in range(5)]

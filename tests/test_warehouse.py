@@ -31,7 +31,7 @@ def test_a_fact_gets_the_version_of_its_time(spark):
         change(3, "04-01", 4),  # recorded after, but in force before, the change above: that one never holds
         change(4, "08-01", None),
         change(5, "10-01", 5),
-    ])
+    ])
     accounts = frame(spark, CUSTOMER_ACCOUNT, [{"customer_id": 1, "territory_id": 1}, {"customer_id": 2, "territory_id": 9}])
     versions = dimension_versions(accounts, feed, "customer_id", ["territory_id"])
     assert versions.count() == 6

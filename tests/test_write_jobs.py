@@ -169,3 +169,15 @@ def test_small_tables_get_no_advice(spark, tmp_path):
     report = upkeep.fragmentation_report(table).first()
     assert (report.fragmentation_pct, report.advice) == (50, "none")
     assert upkeep.fragmentation_report(table, least_bytes=1).first().advice == "rebuild"
+
+
+def test_audit_and_outbox_hold_each_row_once_after_a_second_run(spark, sf0001, tmp_path):
+    from ledgerlake.plans import changes
+
+    for _ in range(2):
+        rows = changes.customer_audit_trail(spark, sf0001, audit_dir=f"{tmp_path}/audit", out_dir=f"{tmp_path}/runs").count()
+        changes.product_audit_trail(spark, sf0001, audit_dir=f"{tmp_path}/audit", out_dir=f"{tmp_path}/runs")
+        alerts = changes.alert_outbox(spark, sf0001, outbox_dir=f"{tmp_path}/outbox", out_dir=f"{tmp_path}/runs").count()
+    audit = spark.read.parquet(f"{tmp_path}/audit")
+    assert rows > 0 and audit.filter("table_name = 'Sales.Customer'").count() == rows
+    assert audit.count() == audit.select("seq").distinct().count() and spark.read.parquet(f"{tmp_path}/outbox").count() == alerts

@@ -1,10 +1,10 @@
-"""Language-model scores of whole texts.
+"""Language-model scores of whole texts by logistic context mixing.
 
-Words seen in training are predicted by their counts, and what the counts leave over goes to a bit-level model of spelling
-(:mod:`ledgerlake.llm.bit_model`). Training texts come in topics, for instance languages, with counts of their own; a text
-is scored as a mixture of topics, so that each further word is predicted from what the earlier ones say about the topic.
-Words that the text itself has used before are expected again, and so are words that followed the one or two words before
-them in training (:mod:`ledgerlake.llm.word_order`).
+Words seen in training are predicted bit by bit from the words before them and from the text's topic, under gated weights that
+adapt to how each predictor turned out (:mod:`ledgerlake.llm.word_order`). New words are spelled by a second such model over
+the bits of their letters (:mod:`ledgerlake.llm.bit_model`). Training texts come in topics, for instance languages, with
+counts of their own; a text's topic is judged anew at each word from the words before it. Words that the text itself has used
+before are expected again.
 
 A text meets the word table through a batch of texts: each distinct word of a batch is looked up once, which moves far
 fewer rows than one for each word of each text.
@@ -23,19 +23,28 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.bit_model import SLOTS, BitModel, count_bits
 from ledgerlake.llm.common import materialise, row_mark
-from ledgerlake.llm.word_order import CELLS, CODES, count_order, order_chances, word_hashes
+from ledgerlake.llm.word_order import CELLS, CODES, OrderModel, count_order, word_codes, word_hashes
 from ledgerlake.llm.words import WordBatch, number_words, sum_by_text
 
 #: Topics with counts of their own; texts of rarer topics share one more.
 MOST_TOPICS = 7
 #: Weight of the text's own earlier words in predicting the next, and probability of an end for spelling.
 RECALL, END = 0.1, 1e-3
-#: Weight of the words before in predicting the next.
-FOLLOW = 0.5
+#: How many words of a topic the words of all topics are worth in judging it.
+SHARED = 1000
+#: How many words of a code in one topic the words of all topics are worth in sharing its probability.
+BORROWED = 0.5
 #: Tokens scored at a time, to bound memory.
 TOKENS = 1 << 19
-#: Slots summed as one row when tasks' counts are put together, and how many tasks count.
-BLOCK, COUNTING_TASKS = 1 << 12, 128
+#: Slots summed as one row when tasks' counts are put together.
+BLOCK = 1 << 12
+#: Tasks that count: at least so many where there is enough to do, and one for so many parts of a large input.
+COUNTING_TASKS, PARTS_EACH = 128, 16
+
+
+def _for_counting(rows: DataFrame) -> DataFrame:
+    """Each counting task passes on a table of a fixed size, so a few parts of the input share one."""
+    return rows.coalesce(max(COUNTING_TASKS, rows.rdd.getNumPartitions() // PARTS_EACH))
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -49,7 +58,7 @@ def _unpacked(data: bytes, size: int, kind: str) -> np.ndarray:
 def _number_batches(docs: DataFrame, topics: int, id_type: str) -> DataFrame:
     """One row for each batch of texts: their ids, the texts as packed word numbers, and the words with training counts."""
     schema = (
-        f"batch long, doc_id array<{id_type}>, row_mark array<long>, learned array<boolean>, starts array<long>, codes binary,"
+        f"batch long, doc_id array<{id_type}>, row_mark array<long>, learned array<boolean>, topic array<int>, starts array<long>, codes binary,"
         "words binary, word_bytes long, word_count long, counts binary"
     )
 
@@ -68,6 +77,7 @@ def _number_batches(docs: DataFrame, topics: int, id_type: str) -> DataFrame:
                 "doc_id": texts.column("doc_id").to_pylist(),
                 "row_mark": texts.column("row_mark").to_pylist(),
                 "learned": learned.tolist(),
+                "topic": texts.column("topic").to_pylist(),
                 "starts": batch.starts.tolist(),
                 "codes": _packed(batch.codes),
                 "words": pa.compress(words, "zstd", asbytes=True),
@@ -77,7 +87,7 @@ def _number_batches(docs: DataFrame, topics: int, id_type: str) -> DataFrame:
             }
             number += 1
             ids = pa.list_(texts.column("doc_id").type)
-            kinds = [pa.int64(), ids, pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.binary()]
+            kinds = [pa.int64(), ids, pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds, strict=True)], list(row))
 
     return docs.select("doc_id", "row_mark", "learned", "topic", "text").mapInArrow(run, schema)
@@ -109,27 +119,27 @@ def _fit_bits(words: DataFrame) -> BitModel:
     Tasks count in tables of a fixed size, which are summed block by block; then each goes through its words once more to
     adapt the weights, and the tasks' weights are averaged.
     """
-    dealt = words.select("word").coalesce(COUNTING_TASKS)
+    dealt = _for_counting(words.select("word"))
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
         for batch in batches:
             yield batch.column("word").to_pylist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, SLOTS), np.float32)
+        total = np.zeros((2, SLOTS), np.int64)
         for part in lists(batches):
-            total += count_bits(part)
+            total += count_bits(part).astype(np.int64)
         for block in np.flatnonzero(total.reshape(2, -1, BLOCK).any(axis=(0, 2))).tolist():
             piece = total[:, block * BLOCK : (block + 1) * BLOCK]
             yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([piece.tobytes()])], ["block", "counts"])
 
     def add(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"block": block, "counts": [sum(np.frombuffer(c, np.float32) for c in rows["counts"]).tobytes()]})
+        return pd.DataFrame({"block": block, "counts": [sum(np.frombuffer(c, np.int64) for c in rows["counts"]).tobytes()]})
 
     schema = "block long, counts binary"
     counts = np.zeros((2, SLOTS), np.float32)
     for row in dealt.mapInArrow(count, schema).groupBy("block").applyInPandas(add, schema).toLocalIterator():
-        counts[:, row["block"] * BLOCK : (row["block"] + 1) * BLOCK] = np.frombuffer(row["counts"], np.float32).reshape(2, BLOCK)
+        counts[:, row["block"] * BLOCK : (row["block"] + 1) * BLOCK] = np.frombuffer(row["counts"], np.int64).reshape(2, BLOCK)
     shared = words.sparkSession.sparkContext.broadcast(counts)
 
     def adapt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,37 +160,101 @@ def _fit_bits(words: DataFrame) -> BitModel:
     return model
 
 
-def _token_hashes(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A batch's tokens with an end after each text: their word numbers, hashes, and where each text starts."""
+def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A batch's tokens with an end after each text: their word numbers, where each text starts, and a hash for each word."""
     starts = np.array(row["starts"])
     tokens = np.insert(_unpacked(row["codes"], starts[-1], "i4"), starts[1:], row["word_count"])
     words = pa.decompress(row["words"], row["word_bytes"], "zstd", asbytes=True).split() if row["word_count"] else []
-    return tokens, word_hashes(words)[tokens], starts + np.arange(len(starts))
+    return tokens, starts + np.arange(len(starts)), word_hashes(words)
 
 
-def _fit_order(batches: DataFrame) -> np.ndarray:
-    """Counts of how words follow each other in the training texts, summed over tasks block by block."""
+def _fit_order(batches: DataFrame, topics: int) -> OrderModel:
+    """The model of how words follow each other in the training texts.
 
-    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS + CODES, np.float32)
+    Tasks count in tables of a fixed size, which are summed block by block; then each goes through its texts once more to
+    adapt the weights, and the tasks' weights are averaged.
+    """
+    dealt = _for_counting(batches.select("starts", "codes", "words", "word_bytes", "word_count", "learned", "topic"))
+    blocks = CELLS // CODES + topics
+
+    def learned_texts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for part in parts:
             for row in part.to_pylist():
-                _, hashes, starts = _token_hashes(row)
+                tokens, starts, hashes = _tokens(row)
                 lengths, learned = np.diff(starts), np.array(row["learned"], bool)
-                count_order(hashes[np.repeat(learned, lengths)], np.r_[0, np.cumsum(lengths[learned])], total)
+                if learned.any():
+                    topic = np.repeat(np.array(row["topic"])[learned], lengths[learned])
+                    yield hashes[tokens[np.repeat(learned, lengths)]], np.r_[0, np.cumsum(lengths[learned])], topic
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(blocks * CODES, np.int64)
+        for texts in learned_texts(parts):
+            count_order(*texts, total)
         for block, piece in enumerate(total.reshape(-1, CODES)):
             if piece.any():
                 yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_packed(piece)], pa.binary())], ["block", "counts"])
 
     def add(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"block": block, "counts": [_packed(sum(_unpacked(c, CODES, "f4") for c in rows["counts"]))]})
+        return pd.DataFrame({"block": block, "counts": [_packed(sum(_unpacked(c, CODES, "i8") for c in rows["counts"]))]})
 
     schema = "block long, counts binary"
-    counts = np.zeros((CELLS // CODES + 1, CODES), np.float32)
-    dealt = batches.select("starts", "codes", "words", "word_bytes", "word_count", "learned").coalesce(COUNTING_TASKS)
+    counts = np.zeros((blocks, CODES), np.int64)
     for row in dealt.mapInArrow(count, schema).groupBy("block").applyInPandas(add, schema).toLocalIterator():
-        counts[row["block"]] = _unpacked(bytes(row["counts"]), CODES, "f4")
-    return counts.ravel()
+        counts[row["block"]] = _unpacked(bytes(row["counts"]), CODES, "i8")
+    model = OrderModel(counts.ravel())
+    shared = batches.sparkSession.sparkContext.broadcast(model)
+
+    def adapt(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen = shared.value.fresh_copy(), 0
+        speed = np.full(own.weights.shape, 1e-6)
+        for texts in learned_texts(parts):
+            own.learn(*texts, speed)
+            seen += len(texts[0])
+        if seen:
+            outcome = [pa.array([seen]), pa.array([own.weights.tobytes()]), pa.array([(own.refined - shared.value.refined).tobytes()])]
+            yield pa.RecordBatch.from_arrays(outcome, ["seen", "weights", "refined"])
+
+    seen, weights = 0, np.zeros(model.weights.shape)
+    for row in dealt.mapInArrow(adapt, "seen long, weights binary, refined binary").toLocalIterator():
+        seen += row["seen"]
+        weights += row["seen"] * np.frombuffer(row["weights"], np.float32).reshape(weights.shape)
+        model.refined += np.frombuffer(row["refined"]).reshape(model.refined.shape)
+    if seen:
+        model.weights = (weights / seen).astype(np.float32)
+    return model
+
+
+def _likely_topics(logs: np.ndarray, tokens: np.ndarray, starts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each token the topic that the words before it in its text speak for.
+
+    ``logs`` has the logarithm of each word's frequency in each topic, and ``first`` that of each topic's share of texts.
+    """
+    best, out = np.full(len(tokens), -np.inf), np.zeros(len(tokens), np.int64)
+    for topic, share in enumerate(first):
+        each = logs[:, topic][tokens]
+        before = np.cumsum(each) - each
+        before += share - np.repeat(before[starts[:-1]], np.diff(starts))
+        better = before > best
+        best[better], out[better] = before[better], topic
+    return out
+
+
+def _text_logs(logs: np.ndarray, texts: WordBatch) -> np.ndarray:
+    """log10 probability of each text's words, given that of each word; the text's earlier words are expected again."""
+    lengths = np.diff(texts.starts)
+    place = np.arange(len(texts.codes)) - np.repeat(texts.starts[:-1], lengths)
+    key = np.repeat(np.arange(len(lengths)), lengths) * (int(texts.codes.max(initial=0)) + 1) + texts.codes
+    by_word = np.argsort(key, kind="stable")
+    first = np.flatnonzero(np.r_[True, np.diff(key[by_word]) > 0]) if len(key) else by_word
+    before = np.empty(len(key), np.int64)
+    before[by_word] = np.arange(len(key)) - np.repeat(first, np.diff(np.r_[first, len(key)]))
+    again = np.flatnonzero(before)
+    each = logs + np.where(place > 0, np.log10(1 - RECALL), 0.0)
+    each[again] = np.log10(np.power(10.0, each[again]) + RECALL * before[again] / place[again])
+    filled, out = np.flatnonzero(lengths), np.zeros(len(lengths))
+    if len(filled):
+        out[filled] = np.add.reduceat(each, texts.starts[filled])
+    return out
 
 
 def _with_spelling(words: DataFrame, model: BitModel) -> DataFrame:
@@ -202,8 +276,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id``, ``text``, ``learned``, ``topic`` (a string that groups training texts, such as their language;
     never used to score) and any other columns. A text is its words, A-Z in lower case, and an end, which counts as a token;
     null and blank texts are just the end. Returns ``doc_id``, ``row_mark``, ``learned``, ``n_tokens``, ``n_known`` (tokens
-    that occur in training), ``train_tokens``, ``base_score`` (log10 probability with add-one counts) and ``score`` (the model's)
-   . With nothing to learn from, scores come from untrained spelling.
+    that occur in training), ``train_tokens``, ``base_score`` (log10 probability with add-one counts) and ``score`` (the model's).
+    With nothing to learn from, scores come from untrained spelling.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sizes = docs.filter("learned").groupBy("topic").count().orderBy(F.desc("count"), "topic").limit(MOST_TOPICS).collect()
@@ -224,67 +298,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
     known = materialise(known)
     total = sum(F.col(n) for n in names)
     trained = known.filter(total > 0)
-    shared = sum((F.col(n) > 0).cast("int") for n in names)
-    numbers = {"types": F.count("*"), "tokens": F.coalesce(F.sum(total), F.lit(0)), "alone": F.count_if(shared == 1), "pairs": F.count_if(shared == 2)}
+    numbers = {"types": F.count("*"), "tokens": F.coalesce(F.sum(total), F.lit(0))}
     for n in names:
-        numbers |= {n: F.coalesce(F.sum(n), F.lit(0)), f"{n}_types": F.count_if(F.col(n) > 0)}
-        numbers |= {f"{n}_once": F.count_if(F.col(n) == 1), f"{n}_twice": F.count_if(F.col(n) == 2)}
+        numbers |= {n: F.coalesce(F.sum(n), F.lit(0)), f"{n}_once": F.count_if((F.col(n) == 1) & (total == 1))}
     figures = trained.agg(*(column.alias(n) for n, column in numbers.items())).first()
     spelled = _with_spelling(known, _fit_bits(trained))
     looked_up = rows.select("batch", "code", "word").join(spelled, "word").drop("word")
 
-    order = docs.sparkSession.sparkContext.broadcast(_fit_order(batches))
-
-    def discount(once: int, twice: int) -> float:
-        return min(max(once / max(once + 2 * twice, 1), 0.1), 0.98)
-
+    order = docs.sparkSession.sparkContext.broadcast(_fit_order(batches, topics))
     end_count = sum(ends)
     train_tokens, types = figures["tokens"] + end_count, figures["types"] + bool(end_count)
     topic_tokens = np.array([figures[n] + e for n, e in zip(names, ends, strict=True)], float)
-    topic_types = np.array([figures[f"{n}_types"] + (e > 0) for n, e in zip(names, ends, strict=True)], float)
-    taken = np.array([discount(figures[f"{n}_once"], figures[f"{n}_twice"]) for n in names])
-    topic_share = np.array([e + 0.5 for e in ends]) / (end_count + 0.5 * topics)
-    # How much of a topic's probability its own counts leave to words of other topics and to new ones.
-    open_share = np.where(topic_tokens > 0, taken * topic_types / np.maximum(topic_tokens, 1), 1.0)
-    taken_alone, all_types = discount(figures["alone"], figures["pairs"]), max(topic_types.sum(), 1)
-    new_share = taken_alone * types / all_types if types else 1.0
-
-    def word_logs(counts: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-        """log10 probability of tokens under each topic, from their counts by topic and the logarithm of their spelling."""
-        in_topics = (counts > 0).sum(axis=1)
-        elsewhere = np.maximum(in_topics - taken_alone, 0) / all_types + new_share * np.power(10.0, spelled)
-        own = np.maximum(counts - taken, 0) / np.maximum(topic_tokens, 1)
-        logs = np.log10(np.maximum(own + open_share * elsewhere[:, None], 1e-300))
-        new = in_topics == 0  # their spelling may be too unlikely for anything but a logarithm
-        logs[new] = np.log10(open_share * new_share) + spelled[new, None]
-        return logs
-
-    follow = FOLLOW if train_tokens else 0.0
-
-    def text_logs(logs: np.ndarray, texts: WordBatch, following: np.ndarray) -> np.ndarray:
-        """log10 probability of the texts' words under each topic, the texts' earlier words taken into account.
-
-        ``following`` has the probability of each word after the ones before it.
-        """
-        lengths = np.diff(texts.starts)
-        place = np.arange(len(texts.codes)) - np.repeat(texts.starts[:-1], lengths)
-        key = np.repeat(np.arange(len(lengths)), lengths) * len(logs) + texts.codes
-        by_word = np.argsort(key, kind="stable")
-        first = np.flatnonzero(np.r_[True, np.diff(key[by_word]) > 0]) if len(key) else by_word
-        before = np.empty(len(key), np.int64)
-        before[by_word] = np.arange(len(key)) - np.repeat(first, np.diff(np.r_[first, len(key)]))
-        again = np.flatnonzero(before)
-        fresh = np.where(place > 0, 1 - RECALL, 1.0)
-        expected = follow * fresh * following
-        expected[again] += RECALL * before[again] / place[again]
-        lifted = np.flatnonzero(expected)
-        filled = np.flatnonzero(lengths)
-        out = np.zeros((len(lengths), topics))
-        for i in range(topics if len(filled) else 0):
-            each = logs[texts.codes, i] + np.log10((1 - follow) * fresh)
-            each[lifted] = np.log10(np.power(10.0, each[lifted]) + expected[lifted])
-            out[filled, i] = np.add.reduceat(each, texts.starts[filled])
-        return out
+    topic_share = np.log10((np.array(ends) + 0.5) / (end_count + 0.5 * topics))
+    # New words are as likely as words were that occur only once in training.
+    new = np.array([figures[f"{n}_once"] + 0.5 for n in names]) / (topic_tokens + 1) if train_tokens else np.ones(topics)
 
     def score(batch: pa.Table, words: pa.Table) -> pa.Table:
         out = []
@@ -292,26 +319,31 @@ def score_documents(docs: DataFrame) -> DataFrame:
             size = row["word_count"]
             starts = np.array(row["starts"])
             numbered = WordBatch([], _unpacked(row["codes"], starts[-1], "i4"), starts)
-            counts, spelled_logs = np.zeros((size, topics)), np.zeros(size)
+            counts, spelled = np.zeros((size + 1, topics)), np.full(size + 1, np.log10(END))
             code = words["code"].to_numpy()
             for i, name in enumerate(names):
                 counts[code, i] = words[name].to_numpy()
-            spelled_logs[code] = words["spelled"].to_numpy()
+            counts[size] = ends
+            spelled[code] = words["spelled"].to_numpy() + np.log10(1 - END)
             every = counts.sum(axis=1)
-            base = np.log10((every + 1) / (train_tokens + types + 1))
-            logs = word_logs(counts, spelled_logs + np.log10(1 - END))
-            end = word_logs(np.array([ends], float), np.full(1, np.log10(END)))[0]
-            tokens, hashes, token_starts = _token_hashes(row)
+            overall = (every + 1) / (train_tokens + types + 1)
+            base = np.log10(overall)
+
+            tokens, token_starts, hashes = _tokens(row)
+            topic = _likely_topics(np.log10((counts + SHARED * overall[:, None]) / (topic_tokens + SHARED)), tokens, token_starts, topic_share)
             own = np.repeat(np.array(row["learned"], np.float32), np.diff(token_starts))
-            following = order_chances(order.value, hashes, token_starts, own) * np.append(every, end_count)[tokens]
+            chance = order.value.code_chances(hashes[tokens], token_starts, topic, own)
+            codes = order.value.code_counts[:, word_codes(hashes)].T
+            # Words of one code share its probability as they do in the topic, or overall where that has few of them.
+            share = (counts + BORROWED * (every / np.maximum(codes.sum(axis=1), 1))[:, None]) / (codes + BORROWED)
+            known = every[tokens] > 0
+            logs = np.log10(np.where(known, (1 - new[topic]) * chance * share[tokens, topic], new[topic])) + np.where(known, 0, spelled[tokens])
             last = token_starts[1:] - 1
-            end = np.log10((1 - follow) * np.power(10.0, end) + follow * following[last, None])
-            following = np.delete(following, last)
+            end = logs[last] + np.where(np.diff(starts) > 0, np.log10(1 - RECALL), 0)
+            logs = np.delete(logs, last)
             cuts = np.unique(np.searchsorted(starts, np.arange(0, starts[-1] + TOKENS, TOKENS)).clip(0, len(starts) - 1))
             cuts = np.unique(np.r_[0, cuts, len(starts) - 1])
-            pieces = [(WordBatch([], numbered.codes[starts[a] : starts[b]], starts[a : b + 1] - starts[a]), following[starts[a] : starts[b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            by_topic = np.concatenate([text_logs(logs, *piece) for piece in pieces]) + end + np.log10(topic_share)
-            best = by_topic.max(axis=1)
+            pieces = [(logs[starts[a] : starts[b]], WordBatch([], numbered.codes[starts[a] : starts[b]], starts[a : b + 1] - starts[a])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             columns = {
                 "doc_id": pa.array(row["doc_id"], batch.schema.field("doc_id").type.value_type),
                 "row_mark": row["row_mark"],
@@ -319,8 +351,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 "n_tokens": np.diff(starts) + 1,
                 "n_known": sum_by_text(every > 0, numbered).astype(np.int64) + bool(end_count),
                 "train_tokens": np.full(len(starts) - 1, train_tokens, np.int64),
-                "base_score": sum_by_text(base, numbered) + np.log10((end_count + 1) / (train_tokens + types + 1)),
-                "score": best + np.log10(np.power(10.0, by_topic - best[:, None]).sum(axis=1)),
+                "base_score": sum_by_text(base, numbered) + base[size],
+                "score": np.concatenate([_text_logs(*piece) for piece in pieces]) + end,
             }
             out.append(pa.table(columns))
         return pa.concat_tables(out)

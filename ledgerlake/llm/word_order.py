@@ -1,85 +1,180 @@
-"""How words follow each other: binary codes of words, predicted in hashed contexts of the one and two words before.
+"""Which word comes next: logistic mixing of hashed-context predictors over the bits of words' codes.
 
-Each bit of a word's code is predicted from how often it was 0 or 1 after the same words. The longer context leans on the
-shorter one, and that on the code's overall frequency. Bits make the codes' probabilities add up to 1 even where contexts
-share a slot. Words with the same code share its probability by their counts.
+Every word has a binary code. Each bit of it is predicted from how often it was 0 or 1 in texts of the same topic, after the
+word before, and after the two words before. The log-odds of these predictors are added up under weights that a gate chooses:
+the place of the bit, and how well its contexts are known. A last table refines the sum by how such predictions turned out
+before. Bits make the codes' probabilities add up to 1 even where contexts share a slot. Words with the same code share its
+probability by their counts.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from copy import copy
+from typing import NamedTuple
 
 import numpy as np
 
 CODE_BITS = 14
 CODES = 1 << CODE_BITS
 #: Hash slots of each context length have this many bits; each slot counts zeros and ones.
-SLOT_BITS, CONTEXTS = 20, 2
+SLOT_BITS, CONTEXTS = 21, 2
 CELLS = CONTEXTS << (SLOT_BITS + 1)
 #: How many observations the prediction of the shorter context is worth.
-TRUST = 1.0
-#: Tokens at a time, to bound memory.
-SLICE = 1 << 17
+TRUST = 4.0
+#: Predictors of a bit: its topic, and each context. A context is unknown, or has been seen once, a few times, or often.
+INPUTS, KNOWN = 1 + CONTEXTS, 4
+#: How well known a context is after so many observations, the last for more.
+FAMILIAR = np.array([0, 1, 2, 2, 2, 2, 2, 2, 2, 3])
+#: Gates of one place in the code, and of all.
+SHADES = KNOWN**CONTEXTS
+GATES = CODE_BITS * SHADES
+#: How fast weights are corrected at first.
+RATE = 0.1
+#: Weights of the predictors before any correction.
+FIRST_WEIGHTS = [0.5, 0.3, 0.4]
+#: Keeps odds finite.
+TINY = np.float32(1e-6)
+#: Steps of the refining table over log-odds from -8 to 8, and how many outcomes its first guess is worth.
+STEPS, GUESS = 33, 20.0
+#: Tokens at a time, to bound memory; the weights are corrected after each bit of so many.
+SLICE = 1 << 14
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _EDGE = np.uint64(0xD6E8FEB86659FD93)
 
 
+class Bits(NamedTuple):
+    """One bit of some tokens' codes."""
+
+    tokens: slice
+    #: Place of the bit in the code, the first being 0.
+    level: int
+    #: The branch of the code tree that each token takes here.
+    node: np.ndarray
+    #: For each context the slot that counts this bit.
+    slots: list[np.ndarray]
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A hash for each word, and a last one for the end of a text."""
     return np.append(np.fromiter(map(zlib.crc32, words), np.uint64, len(words)) * _MIX, _EDGE)
 
 
-def _codes(hashes: np.ndarray) -> np.ndarray:
+def word_codes(hashes: np.ndarray) -> np.ndarray:
+    """The code of each word: the first bits of its hash."""
     return (hashes >> np.uint64(64 - CODE_BITS)).astype(np.int64)
 
 
-def _steps(hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray]]]:
-    """For each bit of some tokens' codes: the tokens, the node that the bit leads to, and the cell of each context."""
+def _bits(hashes: np.ndarray, starts: np.ndarray) -> Iterator[Bits]:
     before = np.r_[_EDGE, hashes[:-1]]
     before[starts[:-1]] = _EDGE
     earlier = np.r_[_EDGE, before[:-1]]
     earlier[starts[:-1]] = _EDGE
+    scattered = ((np.arange(CODES, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
     for at in range(0, len(hashes), SLICE):
-        some = slice(at, at + SLICE)
-        contexts = [before[some], (before[some] ^ (earlier[some] >> np.uint64(7))) * _MIX]
-        leaf = _codes(hashes[some]) | CODES
-        for left in range(CODE_BITS - 1, -1, -1):
-            node = leaf >> left
-            place = (node >> 1).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-            cells = []
-            for k, context in enumerate(contexts):
-                mixed = (context ^ place) * _MIX
-                mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
-                cells.append(((mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + (k << SLOT_BITS)) * 2 + (node & 1))
-            yield some, node, cells
-
-
-def count_order(hashes: np.ndarray, starts: np.ndarray, total: np.ndarray) -> None:
-    """Add the tokens of texts, ends included, to ``total``: ``CELLS`` counts of bits and then ``CODES`` of codes."""
+        some = slice(at, min(at + SLICE, len(hashes)))
+        places = []
+        for context in (before[some], (before[some] ^ (earlier[some] >> np.uint64(7))) * _MIX):
+            mixed = (context ^ (context >> np.uint64(32))) * _MIX
+            places.append((mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64))
+        leaf = word_codes(hashes[some]) | CODES
+        for level in range(CODE_BITS):
+            node = leaf >> (CODE_BITS - 1 - level)
+            place = scattered.take(node >> 1)
+            yield Bits(some, level, node, [(p ^ place) + (k << SLOT_BITS) for k, p in enumerate(places)])
+
+
+def count_order(hashes: np.ndarray, starts: np.ndarray, topic: np.ndarray, total: np.ndarray) -> None:
+    """Add the tokens of texts, ends included, to ``total``: ``CELLS`` counts of bits, then ``CODES`` of codes for each topic."""
     if len(hashes):
-        for _, _, cells in _steps(hashes, starts):
-            np.add.at(total, np.concatenate(cells), np.float32(1))
-        total[CELLS:] += np.bincount(_codes(hashes), minlength=CODES)
-
-
-def order_chances(counts: np.ndarray, hashes: np.ndarray, starts: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Probability of each token's code after the words before it, divided by how often that code was counted.
-
-    ``own`` is 1 for tokens that are themselves among the counts, from which they are then taken out, and otherwise 0.
-    """
-    tree = np.r_[np.zeros(CODES), counts[CELLS:].astype(float)]
-    for level in range(CODE_BITS - 1, -1, -1):
-        nodes = np.arange(1 << level, 2 << level)
-        tree[nodes] = tree[2 * nodes] + tree[2 * nodes + 1]
-    share = np.ones(2 * CODES)
-    share[2:] = tree[2:] / np.maximum(np.repeat(tree[1:CODES], 2), 1)
-    out = np.ones(len(hashes))
-    for some, node, cells in _steps(hashes, starts):
-        chance = share[node]
-        for cell in cells:
-            same = np.maximum(counts[cell] - own[some], 0)
-            chance = (same + TRUST * chance) / (same + counts[cell ^ 1] + TRUST)
-        # Where no code lies the other way, the bit is certain, whatever shares its slot.
-        out[some] *= np.where(share[node] < 1, chance, 1)
-    return out / np.maximum(tree[CODES + _codes(hashes)], 1)
+        for bits in _bits(hashes, starts):
+            for slots in bits.slots:
+                np.add.at(total, slots * 2 + (bits.node & 1), 1)
+        total[CELLS:] += np.bincount(topic * CODES + word_codes(hashes), minlength=len(total) - CELLS)
+
+
+class OrderModel:
+    """Counts of bits, the predictors' weights for each gate, and the refining table."""
+
+    def __init__(self, total: np.ndarray):
+        self.zeros, self.ones = total[:CELLS].reshape(-1, 2).T.astype(np.float32, order="C")
+        by_topic = total[CELLS:].reshape(-1, CODES).astype(np.float64)
+        self.code_counts = by_topic
+        every = self._tree(by_topic.sum(axis=0))
+        #: Probability that a node's second branch is taken, for each topic, and its log-odds.
+        self.second = np.concatenate([self._second(self._tree(own), every) for own in by_topic]).astype(np.float32)
+        self.odds = np.log((self.second + TINY) / (1 - self.second + TINY))
+        self.weights = np.repeat(np.float32(FIRST_WEIGHTS)[:, None], GATES, axis=1)
+        expected = 1 / (1 + np.exp(-np.linspace(-8, 8, STEPS)))
+        self.refined = GUESS * np.repeat(np.stack([1 - expected, expected])[:, None], GATES, axis=1)
+
+    def fresh_copy(self) -> OrderModel:
+        """A model with the same counts whose weights can be corrected without changing this one's."""
+        other = copy(self)
+        other.weights, other.refined = self.weights.copy(), self.refined.copy()
+        return other
+
+    @staticmethod
+    def _tree(leaves: np.ndarray) -> np.ndarray:
+        tree = np.r_[np.zeros(CODES), leaves]
+        for level in range(CODE_BITS - 1, -1, -1):
+            nodes = np.arange(1 << level, 2 << level)
+            tree[nodes] = tree[2 * nodes] + tree[2 * nodes + 1]
+        return tree
+
+    @staticmethod
+    def _second(own: np.ndarray, every: np.ndarray) -> np.ndarray:
+        overall = every[1::2] / np.maximum(every[:CODES], 1)
+        overall[0] = 0
+        return np.clip((own[1::2] + TRUST * overall) / (own[:CODES] + TRUST), 1e-6, 1 - 1e-6)
+
+    def _predict(self, bits: Bits, topic: np.ndarray, own: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Log-odds of a 1 by each predictor, the gates, and the mixed log-odds."""
+        place = topic * CODES + (bits.node >> 1)
+        chance, odds, gate = self.second.take(place), [self.odds.take(place)], np.full(len(place), bits.level)
+        one = own * (bits.node & 1)
+        zero = own - one
+        for slots in bits.slots:
+            ones, zeros = np.maximum(self.ones.take(slots) - one, 0), np.maximum(self.zeros.take(slots) - zero, 0)
+            every = ones + zeros
+            ones += TRUST * chance
+            chance = ones / (every + TRUST)
+            odds.append(np.log(ones / (every + TRUST - ones + TINY)))
+            gate = gate * KNOWN + FAMILIAR.take(np.minimum(every, len(FAMILIAR) - 1).astype(np.int64))
+        mixed = sum(self.weights[k].take(gate) * o for k, o in enumerate(odds))
+        return odds, gate, np.clip(mixed, -8, 8)
+
+    def learn(self, hashes: np.ndarray, starts: np.ndarray, topic: np.ndarray, speed: np.ndarray) -> None:
+        """Go through counted texts once and correct the weights after every few predictions.
+
+        Each token is predicted as if it were new: it is taken out of its contexts' counts first. ``speed`` has the squared
+        corrections so far, in the shape of the weights, and slows later ones down.
+        """
+        own = np.ones(min(SLICE, len(hashes)), np.float32)
+        for bits in _bits(hashes, starts):
+            odds, gate, mixed = self._predict(bits, topic[bits.tokens], own[: len(bits.node)])
+            one = (bits.node & 1).astype(np.float32)
+            error = one - 1 / (1 + np.exp(-mixed))
+            # All these bits have one place in the code, and so neighbouring gates.
+            low, size = bits.level * SHADES, SHADES
+            shade = gate - low
+            step = np.stack([np.bincount(shade, error * o, size) for o in odds]) / np.maximum(np.bincount(shade, minlength=size), 1)
+            speed[:, low : low + size] += step**2
+            self.weights[:, low : low + size] += (RATE * step / np.sqrt(speed[:, low : low + size])).astype(np.float32)
+            cell = shade * STEPS + np.rint((mixed + 8) * 2).astype(np.int64)
+            hit = np.bincount(cell, one, size * STEPS)
+            self.refined[:, low : low + size] += np.stack([np.bincount(cell, minlength=size * STEPS) - hit, hit]).reshape(2, size, STEPS)
+
+    def code_chances(self, hashes: np.ndarray, starts: np.ndarray, topic: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Probability of each token's code after the words before it.
+
+        ``own`` is 1 for tokens that are themselves among the counts, from which they are then taken out, and otherwise 0.
+        """
+        refined = (self.refined[1] / self.refined.sum(axis=0)).astype(np.float32).ravel()
+        own, out = own.astype(np.float32), np.ones(len(hashes))
+        for bits in _bits(hashes, starts):
+            _, gate, mixed = self._predict(bits, topic[bits.tokens], own[bits.tokens])
+            one = (1 / (1 + np.exp(-mixed)) + refined.take(gate * STEPS + np.rint((mixed + 8) * 2).astype(np.int64))) / 2
+            out[bits.tokens] *= np.where(bits.node & 1, one, 1 - one)
+        return out

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.bit_model import BitModel, count_bits
 from ledgerlake.llm.lm_scores import score_documents
-from ledgerlake.llm.word_order import CELLS, CODES, count_order, order_chances, word_hashes
+from ledgerlake.llm.word_order import CELLS, CODES, OrderModel, count_order, word_codes, word_hashes
 
 SCHEMA = "doc_id long, text string, learned boolean, topic string, score string"
 
@@ -67,9 +67,32 @@ def test_word_order_counts(spark):
 
 def test_following_words_are_a_distribution():
     words = [str(i).encode() for i in range(300)]
-    hashes, total = word_hashes(words), np.zeros(CELLS + CODES, np.float32)
-    text = np.random.default_rng(1).integers(0, 301, 5000)
-    count_order(hashes[text], np.array([0, len(text)]), total)
-    pairs = np.stack([np.full(301, 7), np.arange(301)], axis=1).ravel()
-    chances = order_chances(total, hashes[pairs], np.arange(0, 603, 2), np.zeros(602))[1::2]
-    assert (chances * np.bincount(text, minlength=301)).sum() == pytest.approx(1, abs=0.01)
+    hashes, total = word_hashes(words), np.zeros(CELLS + 2 * CODES, np.int64)
+    rng = np.random.default_rng(1)
+    text = rng.integers(0, 301, 5000)
+    starts, topic = np.array([0, len(text)]), np.zeros(len(text), np.int64)
+    count_order(hashes[text], starts, topic, total)
+    model = OrderModel(total)
+    model.learn(hashes[text], starts, topic, np.full(model.weights.shape, 1e-6))
+    # Every code there is, each after the same word.
+    codes = np.arange(CODES, dtype=np.uint64) << np.uint64(50)
+    pairs = np.stack([np.full(CODES, hashes[7]), codes], axis=1).ravel()
+    chances = model.code_chances(pairs, np.arange(0, 2 * CODES + 1, 2), np.zeros(2 * CODES, np.int64), np.zeros(2 * CODES))[1::2]
+    assert chances.sum() == pytest.approx(1, abs=1e-4)
+    assert chances[np.unique(word_codes(hashes))].sum() > 0.95
+
+
+def test_weights_prefer_what_predicts():
+    # Made-up texts in which the word before decides the next, and others in which it says nothing.
+    words = [str(i).encode() for i in range(64)]
+    hashes, rng = word_hashes(words), np.random.default_rng(3)
+    for text, gain in ((np.arange(6000) * 5 % 64, 3.5), (rng.integers(0, 64, 6000), -0.2)):
+        total, starts, topic = np.zeros(CELLS + CODES, np.int64), np.array([0, len(text)]), np.zeros(len(text), np.int64)
+        count_order(hashes[text], starts, topic, total)
+        model = OrderModel(total)
+        before = np.log(model.code_chances(hashes[text], starts, topic, np.ones(len(text)))).mean()
+        for _ in range(5):
+            model.learn(hashes[text], starts, topic, np.full(model.weights.shape, 1e-6))
+        after = np.log(model.code_chances(hashes[text], starts, topic, np.ones(len(text)))).mean()
+        assert after >= before - 0.01
+        assert after > gain - np.log(64)

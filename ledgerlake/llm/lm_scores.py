@@ -215,7 +215,8 @@ def _fit_order(batches: DataFrame, topics: int) -> OrderModel:
             yield pa.RecordBatch.from_arrays(outcome, ["seen", "weights", "refined"])
 
     seen, weights = 0, np.zeros(model.weights.shape)
-    for row in dealt.mapInArrow(adapt, "seen long, weights binary, refined binary").toLocalIterator():
+    # Written first, since rows fetched one part at a time would also be made one part at a time.
+    for row in materialise(dealt.mapInArrow(adapt, "seen long, weights binary, refined binary")).toLocalIterator():
         seen += row["seen"]
         weights += row["seen"] * np.frombuffer(row["weights"], np.float32).reshape(weights.shape)
         model.refined += np.frombuffer(row["refined"]).reshape(model.refined.shape)

@@ -13,6 +13,7 @@ from math import floor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlake.functions import utf16_slice
 
@@ -22,6 +23,9 @@ STATEMENT_PARTS = (
     r"|(?<![\p{L}\p{N}_@#$])[0-9]+(?:\.[0-9]+)?(?![\p{L}\p{N}_@#$])|[\p{L}\p{N}_@#$]+|[\s\S]"
 )
 
+# An hour in microseconds, and hours in a week.
+HOUR, WEEK = 3_600_000_000, 168
+
 # Datasets reviewed for usage by default: (schema_name, table_name).
 USAGE_DATASETS = [
     ("Sales", "SalesOrderHeader"),
@@ -192,6 +196,85 @@ def access_review(log: DataFrame, entitlements: DataFrame) -> DataFrame:
     )
 
 
+def permission_usage(log: DataFrame, entitlements: DataFrame) -> DataFrame:
+    """For each permission granted to a role: requests and logins that used it, and when it was last used.
+
+    A request uses every grant of its login's roles that applies to it (see :func:`access_review`), unless a denial
+    applies too. Requests are first counted by login, object and permission, which is all that decides this; only these
+    counts meet the entitlements.
+    """
+    access = ["login_name", "r_schema", "r_table", "r_permission"]
+    accesses = (
+        log.filter(F.col("schema_name").isNotNull() & F.col("table_name").isNotNull() & F.col("permission_name").isNotNull())
+        .groupBy("login_name", F.lower("schema_name").alias("r_schema"), F.lower("table_name").alias("r_table"), F.upper("permission_name").alias("r_permission"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.max("start_time").alias("last_used"))
+        .withColumn("login_key", F.lower("login_name"))
+    )
+    members = entitlements.filter(F.col("entry_kind") == "MEMBER").select(F.lower("member_name").alias("login_key"), F.lower("role_name").alias("role_key")).distinct()
+    stored = ["role_name", "class_desc", "schema_name", "table_name", "permission_name"]
+    permissions = entitlements.filter(F.col("entry_kind") == "PERMISSION").select(*stored, F.upper("state_desc").alias("state"), F.lower("role_name").alias("role_key")).distinct()
+    scope, same_schema = F.upper("class_desc"), F.lower("schema_name") == F.col("r_schema")
+    in_scope = (
+        (scope == "DATABASE")
+        | ((scope == "SCHEMA") & same_schema)
+        | ((scope == "OBJECT_OR_COLUMN") & same_schema & (F.lower("table_name") == F.col("r_table")))
+    )
+    applies = (F.upper("permission_name") == "CONTROL") | (F.upper("permission_name") == F.col("r_permission"))
+    applied = accesses.join(members, "login_key").join(permissions, "role_key").filter(applies & in_scope)
+    denied = F.max((F.col("state") == "DENY").cast("int")).over(Window.partitionBy(*access))
+    used = applied.withColumn("denied", F.coalesce(denied, F.lit(0))).filter("denied = 0 and state = 'GRANT'")
+    unused = permissions.filter("state = 'GRANT'").select(*stored, F.lit(0).cast("long").alias("requests"), F.lit(None).cast("string").alias("login_name"), F.lit(None).cast("timestamp_ntz").alias("last_used"))
+    return (
+        used.select(*unused.columns)
+        .unionByName(unused)
+        .groupBy(*stored)
+        .agg(F.sum("requests").alias("requests"), F.count_distinct("login_name").alias("logins"), F.max("last_used").alias("last_used"))
+    )
+
+
+def hourly_load(log: DataFrame) -> DataFrame:
+    """Running time of user requests for each weekday and hour of day, with the quietest ranked first.
+
+    The log covers the clock hours from its first to its last start; running time outside them is left out. A request
+    adds to each hour what falls into it. Its hours are never listed: the time up to its start is taken from the time up to
+    its end, and both are summed by hour of the week, so that a request of a year costs no more than one of a second.
+    """
+    day = F.datediff("start_time", F.lit("1970-01-05").cast("date"))
+    into = F.minute("start_time") * F.lit(60_000_000).cast("long") + (F.date_part(F.lit("SECOND"), "start_time") * 1_000_000).cast("long")
+    timed = log.filter(F.col("start_time").isNotNull()).select("is_user_process", "elapsed_us", (day * 24 + F.hour("start_time")).cast("long").alias("hour"), into.alias("into"))
+    first, last = timed.agg(F.min("hour"), F.max("hour")).first()
+    if first is None:
+        first, last = 0, -1
+
+    stop = F.col("into") + F.col("elapsed_us")
+    stop_hour = F.col("hour") + F.floor(stop / HOUR)
+    late = stop_hour > last
+    start = F.struct(F.lit(-1).alias("sign"), F.col("hour").alias("at"), F.col("into").alias("part"))
+    end = F.struct(F.lit(1).alias("sign"), F.when(late, F.lit(last + 1)).otherwise(stop_hour).alias("at"), F.when(late, F.lit(0)).otherwise(F.pmod(stop, F.lit(HOUR))).alias("part"))
+    moments = timed.filter(F.col("is_user_process") & (F.col("elapsed_us") > 0)).select(F.inline(F.array(start, end)))
+    slot = F.pmod("at", F.lit(WEEK))
+    sums = moments.groupBy(slot.alias("slot")).agg(
+        F.sum("sign").alias("passed"),
+        F.sum(F.col("sign") * ((F.col("at") - slot) / WEEK).cast("long")).alias("weeks"),
+        F.sum(F.col("sign") * F.col("part")).alias("part"),
+    )
+    # At most 168 rows from here on.
+    slots = log.sparkSession.range(WEEK).withColumnRenamed("id", "slot").join(sums, "slot", "left").fillna(0)
+    later = F.coalesce(F.sum("passed").over(Window.orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    weeks = F.sum("weeks").over(Window.partitionBy())
+    logged = F.floor((F.lit(last + WEEK) - F.col("slot")) / WEEK) - F.floor((F.lit(first - 1 + WEEK) - F.col("slot")) / WEEK)
+    busy = slots.select("slot", logged.alias("hours_logged"), ((weeks + later) * HOUR + F.col("part")).alias("busy_us")).filter("hours_logged > 0")
+    average = busy.withColumn("avg_busy_us", F.col("busy_us") / F.col("hours_logged"))
+    return average.select(
+        (F.floor(F.col("slot") / 24) + 1).cast("int").alias("day_of_week"),
+        (F.col("slot") % 24).cast("int").alias("hour_of_day"),
+        "hours_logged",
+        "busy_us",
+        "avg_busy_us",
+        F.rank().over(Window.orderBy("avg_busy_us")).alias("quiet_rank"),
+    )
+
+
 def access_summary(review: DataFrame) -> DataFrame:
     """Per login: requests checked, uncovered requests and distinct uncovered objects."""
     uncovered = ~F.col("covered")

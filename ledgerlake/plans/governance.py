@@ -44,6 +44,16 @@ def access_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.access_summary(access_review(spark, data_dir))
 
 
+def role_permission_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each permission granted to a role was used, so that unused ones can be revoked."""
+    return governance.permission_usage(read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "role_entitlement"))
+
+
+def quiet_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load of each hour of the week in the request log, to choose when weekly upkeep should run."""
+    return governance.hourly_load(read_table(spark, data_dir, "request_log"))
+
+
 # DuckDB statements of the same results, used by the tests.
 DATASET_USAGE_REPORT_SQL = """
 WITH ds(schema_name, table_name) AS (VALUES ('Sales', 'SalesOrderHeader'), ('Production', 'Product'),
@@ -98,7 +108,36 @@ SELECT login_name, count(*) AS requests_checked, count(*) FILTER (WHERE NOT cove
 FROM a GROUP BY 1
 """
 
+ROLE_PERMISSION_USAGE_SQL = f"""
+WITH a AS ({ACCESS_REVIEW_SQL}),
+     g AS (SELECT DISTINCT role_name, class_desc, schema_name, table_name, permission_name FROM role_entitlement
+           WHERE entry_kind = 'PERMISSION' AND upper(state_desc) = 'GRANT'),
+     m AS (SELECT DISTINCT lower(role_name) AS role, lower(member_name) AS login FROM role_entitlement WHERE entry_kind = 'MEMBER'),
+     c AS (SELECT a.*, m.role, r.start_time FROM a JOIN request_log r USING (request_id) JOIN m ON m.login = lower(a.login_name) WHERE covered)
+SELECT g.role_name, g.class_desc, g.schema_name, g.table_name, g.permission_name,
+       count(c.request_id) AS requests, count(DISTINCT c.login_name) AS logins, max(c.start_time) AS last_used
+FROM g LEFT JOIN c ON c.role = lower(g.role_name) AND upper(g.permission_name) IN (upper(c.permission_name), 'CONTROL')
+     AND (upper(g.class_desc) = 'DATABASE'
+          OR (upper(g.class_desc) = 'SCHEMA' AND lower(g.schema_name) = lower(c.schema_name))
+          OR (upper(g.class_desc) = 'OBJECT_OR_COLUMN' AND lower(g.schema_name) = lower(c.schema_name)
+              AND lower(g.table_name) = lower(c.table_name)))
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+QUIET_HOURS_SQL = """
+WITH h AS (SELECT unnest(generate_series(date_trunc('hour', min(start_time)), date_trunc('hour', max(start_time)), INTERVAL 1 HOUR)) AS h
+           FROM request_log),
+     r AS (SELECT epoch_us(start_time) AS start, epoch_us(start_time) + elapsed_us AS stop FROM request_log WHERE is_user_process),
+     b AS (SELECT h, coalesce(sum(least(stop, epoch_us(h) + 3600000000) - greatest(start, epoch_us(h))) FILTER (WHERE stop IS NOT NULL), 0) AS busy
+           FROM h LEFT JOIN r ON start < epoch_us(h) + 3600000000 AND stop > epoch_us(h) GROUP BY h),
+     s AS (SELECT isodow(h)::INT AS day_of_week, hour(h)::INT AS hour_of_day, count(*) AS hours_logged, sum(busy)::BIGINT AS busy_us
+           FROM b GROUP BY 1, 2)
+SELECT *, busy_us / hours_logged AS avg_busy_us, rank() OVER (ORDER BY busy_us / hours_logged) AS quiet_rank FROM s
+"""
+
 ORACLE_SQL = {
+    "role_permission_usage": ROLE_PERMISSION_USAGE_SQL,
+    "quiet_hours": QUIET_HOURS_SQL,
     "dataset_usage_report": DATASET_USAGE_REPORT_SQL,
     "role_member_listing": ROLE_MEMBER_LISTING_SQL,
     "role_permission_listing": ROLE_PERMISSION_LISTING_SQL,

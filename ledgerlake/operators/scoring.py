@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import TOTAL, months_before, ts_lit
-from ledgerlake.operators.sequence import rank_descending
+from ledgerlake.operators.sequence import smaller_values
 from ledgerlake.sources.tables import ensure_checkpoint_dir
 
 FEATURES = ["recency_days", "tenure_days", "orders_total", "orders_recent", "spend_log", "avg_gap_days"]
@@ -99,15 +99,30 @@ def rfm_scores(headers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"),
         F.sum("total_due").cast(TOTAL).alias("total_spent"),
     ).checkpoint(eager=True)
-    customers = scored.count()
     moment = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', last_order_date)")
     measures = {"recency_score": moment, "frequency_score": F.col("order_count"), "monetary_score": F.col("total_spent")}
+    return with_scores(scored, {name: value.cast(TOTAL) for name, value in measures.items()})
+
+
+def with_scores(rows: DataFrame, measures: dict[str, Column], scores: int = 5) -> DataFrame:
+    """Adds for each of ``measures`` a column that rates its value from 1 to ``scores`` by the share of smaller values.
+
+    Equal values get equal scores, and nulls count as the largest. All measures need one type. Only their distinct values are
+    sorted, once for all of them, to find the few values where a score begins; the rows themselves stay where they are.
+    """
+    total = rows.count()
+    each = F.inline(F.array(*(F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in measures.items())))
+    placed = smaller_values(rows.select(each), "measure", "value")
+    reached = [F.min(F.when(scores * F.col("smaller") >= k * total, F.struct(F.col("value").isNull().alias("none"), "value"))) for k in range(1, scores)]
+    begins = {r["measure"]: r["begins"] for r in placed.groupBy("measure").agg(F.array(*reached).alias("begins")).collect()}
     for name, value in measures.items():
-        # The rank by falling negative value is one more than the number of smaller values.
-        ranked = rank_descending(scored.withColumn("__falling", -value), "__falling", "__rank")
-        score = 1 + F.floor(5 * (F.col("__rank").cast("long") - 1) / F.lit(customers))
-        scored = ranked.withColumn(name, score.cast("int")).drop("__falling", "__rank")
-    return scored
+        score = F.lit(1)
+        for start in begins.get(name, []):
+            if start is not None:
+                at_least = F.lit(False) if start["none"] else F.coalesce(value >= F.lit(start["value"]), F.lit(False))
+                score = score + (value.isNull() | at_least).cast("int")
+        rows = rows.withColumn(name, score)
+    return rows
 
 
 def monthly_territory_revenue(headers: DataFrame, before: dt.datetime) -> DataFrame:

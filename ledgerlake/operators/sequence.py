@@ -147,3 +147,22 @@ def rank_descending(
     for i, g in enumerate(groups):
         same = same & F.col(g).eqNullSafe(F.col(f"__same_{i}"))
     return numbered.join(firsts, same).select(*df.columns, F.col(rank_col).cast("int").alias(rank_col))
+
+
+def smaller_values(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each distinct ``value`` within ``key``, with ``smaller``, the number of rows of the key whose value is smaller.
+
+    Nulls count as the largest value. Rows are counted by value before anything is sorted. The values are dealt into ranges,
+    and each range adds the counts of the ranges before it, so one key may hold all rows.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    counted = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("__rows"))
+    rising = F.asc_nulls_last(value)
+    # Stored, because ranges are drawn from a sample and may differ when they are drawn again.
+    placed = counted.repartitionByRange(F.col(key), rising).withColumn(_CHUNK, F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = placed.groupBy(F.col(key).alias("__key"), F.col(_CHUNK).alias("__at")).agg(F.sum("__rows").alias("__sum"))
+    chunks = chunks.withColumn("__earlier", F.sum("__sum").over(before.partitionBy("__key").orderBy("__at")))
+    inside = F.sum("__rows").over(before.partitionBy(key, _CHUNK).orderBy(rising))
+    joined = placed.withColumn("__inside", inside).join(chunks, F.col(key).eqNullSafe(F.col("__key")) & (F.col(_CHUNK) == F.col("__at")))
+    return joined.select(key, value, (F.coalesce("__earlier", F.lit(0)) + F.coalesce("__inside", F.lit(0))).alias("smaller"))

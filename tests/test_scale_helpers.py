@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.analytics import top_k_per_group
 from ledgerlake.operators.components import connected_components
-from ledgerlake.operators.sequence import ordered_within_key, rank_descending
+from ledgerlake.operators.sequence import ordered_within_key, rank_descending, smaller_values
+from ledgerlake.operators.scoring import with_scores
 from ledgerlake.plans import analytics as jobs
 from ledgerlake.sources.tables import read_table
 
@@ -216,3 +217,20 @@ def test_revenue_forecast_error(spark, data_root):
     assert set(forecast) >= set(actual)
     error = sum(abs(forecast.get(k, 0.0) - a) for k, (a, _) in actual.items())
     assert error / sum(a for a, _ in actual.values()) <= 0.25
+
+
+def test_smaller_values_of_hot_and_null_keys(spark):
+    rows = [("a", i % 50) for i in range(2000)] + [("a", None)] * 3 + [(None, 7), (None, 8), ("b", None)]
+    got = {(r.k, r.v): r.smaller for r in smaller_values(spark.createDataFrame(rows, "k string, v int"), "k", "v").collect()}
+    largest = 10**9
+    want = {(k, v): sum(k2 == k and (largest if v2 is None else v2) < (largest if v is None else v) for k2, v2 in rows) for k, v in set(rows)}
+    assert got == want
+
+
+def test_scores_by_share_of_smaller_values(spark):
+    values = [1, 1, 1, 1, 2, 3, 4, 5, 6, None]
+    df = with_scores(spark.createDataFrame([(v, 0) for v in values], "v int, same int"), {"s": F.col("v"), "t": F.col("same")})
+    assert sorted(((r.v, r.s, r.t) for r in df.collect()), key=str) == sorted(
+        ((v, 1 + 5 * sum(u is not None and (v is None or u < v) for u in values) // 10, 1) for v in values), key=str
+    )
+    assert with_scores(df.select("v").limit(0), {"s": F.col("v")}).count() == 0

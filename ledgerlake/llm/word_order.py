@@ -23,8 +23,8 @@ SLOT_BITS, CONTEXTS = 21, 2
 CELLS = CONTEXTS << (SLOT_BITS + 1)
 #: How many observations the prediction of the shorter context is worth.
 TRUST = 4.0
-#: Predictors of a bit: its topic, and each context. A context is unknown, or has been seen once, a few times, or often.
-INPUTS, KNOWN = 1 + CONTEXTS, 4
+#: A context is unknown, or has been seen once, a few times, or often.
+KNOWN = 4
 #: How well known a context is after so many observations, the last for more.
 FAMILIAR = np.array([0, 1, 2, 2, 2, 2, 2, 2, 2, 3])
 #: Gates of one place in the code, and of all.
@@ -32,7 +32,7 @@ SHADES = KNOWN**CONTEXTS
 GATES = CODE_BITS * SHADES
 #: How fast weights are corrected at first.
 RATE = 0.1
-#: Weights of the predictors before any correction.
+#: Weights of the predictors before any correction: the topic, and each context.
 FIRST_WEIGHTS = [0.5, 0.3, 0.4]
 #: Keeps odds finite.
 TINY = np.float32(1e-6)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import TOTAL, money_div, ts_lit, within
 from ledgerlake.operators.sequence import rank_descending
-from ledgerlake.sources.tables import ensure_checkpoint_dir, lines_of
+from ledgerlake.sources.tables import deal_lines, ensure_checkpoint_dir, lines_of
 
 # Join keys over which the lines of one product are spread.
 PRODUCT_PARTS = 32
@@ -69,7 +69,7 @@ def category_sales_month(headers: DataFrame, lines: DataFrame, products: DataFra
     The lines of one product are spread over ``PRODUCT_PARTS`` join keys, since a best-seller can hold a tenth of all.
     """
     dated = (
-        lines.select("sales_order_id", "sales_order_detail_id", "product_id", "order_qty", "line_total")
+        deal_lines(lines.select("sales_order_id", "sales_order_detail_id", "product_id", "order_qty", "line_total"))
         .join(headers.select("sales_order_id", "order_date"), "sales_order_id", "inner")
         .dropDuplicates(["sales_order_id", "sales_order_detail_id"])
         .withColumn("__part", F.pmod(F.col("sales_order_detail_id"), F.lit(PRODUCT_PARTS)).cast("int"))

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.analytics import top_k_per_group
+from ledgerlake.operators.analytics import category_sales_month, top_k_per_group
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.sequence import ordered_within_key, rank_descending, smaller_values
 from ledgerlake.operators.scoring import with_scores
 from ledgerlake.plans import analytics as jobs
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import read_clean, read_table
 
 
 def _skewed(spark, n=3000):
@@ -234,3 +235,14 @@ def test_scores_by_share_of_smaller_values(spark):
         ((v, 1 + 5 * sum(u is not None and (v is None or u < v) for u in values) // 10, 1) for v in values), key=str
     )
     assert with_scores(df.select("v").limit(0), {"s": F.col("v")}).count() == 0
+
+
+def _lines_keep_their_tasks(report):
+    """Whether lines are dealt by order in a way that adaptive planning leaves alone."""
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    return re.search(r"hashpartitioning\(sales_order_id#\d+L, 8\), REPARTITION_BY_NUM", plan) is not None
+
+
+def test_lines_by_category_are_not_merged_into_few_tasks(spark, sf0001):
+    headers, lines, products = read_clean(spark, sf0001, "order_header"), read_table(spark, sf0001, "order_detail"), read_table(spark, sf0001, "product")
+    assert _lines_keep_their_tasks(category_sales_month(headers, lines, products))

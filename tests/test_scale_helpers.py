@@ -12,6 +12,7 @@ from ledgerlake.operators.analytics import category_sales_month, top_k_per_group
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.sequence import ordered_within_key, rank_descending, smaller_values
 from ledgerlake.operators.scoring import with_scores
+from ledgerlake.operators.upkeep import order_total_reconciliation
 from ledgerlake.plans import analytics as jobs
 from ledgerlake.sources.tables import read_clean, read_table
 
@@ -246,3 +247,8 @@ def _lines_keep_their_tasks(report):
 def test_lines_by_category_are_not_merged_into_few_tasks(spark, sf0001):
     headers, lines, products = read_clean(spark, sf0001, "order_header"), read_table(spark, sf0001, "order_detail"), read_table(spark, sf0001, "product")
     assert _lines_keep_their_tasks(category_sales_month(headers, lines, products))
+
+
+def test_reconciled_lines_are_not_merged_into_few_tasks(spark, sf0001):
+    headers, lines = read_clean(spark, sf0001, "order_header"), read_table(spark, sf0001, "order_detail")
+    assert _lines_keep_their_tasks(order_total_reconciliation(headers, lines))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
 from ledgerlake.operators import changes
 from ledgerlake.sources.schemas import CHANGE_FEED, CUSTOMER_IMAGE, STATEMENT_END
 from ledgerlake.sources.tables import read_table
@@ -46,3 +48,48 @@ def test_batches_do_not_matter(spark, sf0001, tmp_path):
     alerts.start_statement_alerts(spark, source, str(tmp_path / "out"), files_per_batch=1).awaitTermination()
     want = alerts.statement_alert_stream(spark, sf0001)
     assert sorted(map(tuple, alerts.current_statement_alerts(spark, str(tmp_path / "out")).collect())) == sorted(map(tuple, want.collect()))
+
+
+class _State(dict):
+    """Map state in memory that counts its uses."""
+
+    uses = 0
+
+    def _used(self, result=None):
+        _State.uses += 1
+        return result
+
+    def exists(self):
+        return self._used(bool(self))
+
+    def containsKey(self, key):
+        return self._used(key in self)
+
+    def getValue(self, key):
+        return self._used(self[key])
+
+    def updateValue(self, key, value):
+        self._used(self.__setitem__(key, value))
+
+    def removeKey(self, key):
+        self._used(self.pop(key, None))
+
+
+class _Handle:
+    def getMapState(self, name, *schemas):
+        return _State()
+
+    getValueState = getMapState
+
+
+def test_statements_complete_at_once_share_their_use_of_the_state():
+    step = alerts.CompleteStatements()
+    step.init(_Handle())
+    change = {"table_name": changes.PRODUCT_TABLE, "changed_at": "2025-01-01", "is_delete": True, "is_sensitive": False, "is_price_move": False, "last_seq": 0, "is_notice": False}
+    notice = dict.fromkeys(change) | {"is_delete": False, "is_sensitive": False, "is_price_move": False, "is_notice": True}
+    rows = [row for s in range(1000) for row in (change | {"statement_id": s, "seq": s}, notice | {"statement_id": s, "seq": s, "last_seq": s})]
+    _State.uses = 0
+    figures = pd.concat(step.handleInputRows((0,), iter([pd.DataFrame(rows)]), None))
+    assert figures.deletes.tolist() == [1] * 1000
+    assert _State.uses < 20
+    assert not list(step.handleInputRows((0,), iter([pd.DataFrame(rows)]), None))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.bit_model import BitModel, count_bits
-from ledgerlake.llm.lm_scores import score_documents
+from ledgerlake.llm.lm_scores import _by_batch, _for_counting, _packed, _unpacked, score_documents
 from ledgerlake.llm.word_order import CELLS, CODES, OrderModel, count_order, word_codes, word_hashes
 
 SCHEMA = "doc_id long, text string, learned boolean, topic string, score string"
@@ -96,3 +96,19 @@ def test_weights_prefer_what_predicts():
         after = np.log(model.code_chances(hashes[text], starts, topic, np.ones(len(text)))).mean()
         assert after >= before - 0.01
         assert after > gain - np.log(64)
+
+
+def test_little_is_stored(spark):
+    counts = np.random.default_rng(5).integers(0, 16, 10_000)
+    assert len(_packed(counts)) < 5_500
+    for kept in (counts, counts[:0], -counts):
+        assert _unpacked(_packed(kept), len(kept), "i8").tolist() == kept.tolist()
+    # Each counting task passes on a whole table, so a small input in many parts is not counted in as many tasks.
+    assert _for_counting(spark.range(0, 1000, 1, 100)).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    words = spark.range(0, 1000, 1, 3).selectExpr("id % 7 batch", "int(1000 - id) code", "float(-id) spelled", "id t0", "id * id t1")
+    found = {}
+    for row in _by_batch(words, ["t0", "t1"]).collect():
+        code = np.cumsum(_unpacked(row["steps"], row["size"], "i4"))
+        first, second = _unpacked(row["counts"], 2 * row["size"], "i8").reshape(2, -1)
+        found |= {(row["batch"], c): v for c, *v in zip(code.tolist(), _unpacked(row["spelled"], row["size"], "f4").tolist(), first.tolist(), second.tolist(), strict=True)}
+    assert found == {(i % 7, 1000 - i): [-i, i, i * i] for i in range(1000)}
